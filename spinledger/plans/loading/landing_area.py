@@ -47,7 +47,7 @@ class LandingArea:
     def contents(self, spark: SparkSession) -> DataFrame:
         """Each market's stored document, with its number of albums and how many documents it beat."""
         ledger = _newest(self.ledger.read(spark))
-        texts = read_document_texts(spark, self.documents_path, "file_name STRING")
+        texts = read_document_texts(spark, self.documents_path)
         stored = with_parsed_object(texts, F.col("document"), "market STRING, data ARRAY<STRUCT<id: STRING>>", "parsed")
         return (
             stored.select("parsed.market", F.array_size("parsed.data").alias("album_count"), "document")

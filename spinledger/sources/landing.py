@@ -49,6 +49,12 @@ def write_document_lines(documents: DataFrame, folder: str, partition_by: str) -
     replacing_partitions(documents.select(partition_by, "document"), partition_by).text(folder)
 
 
-def read_document_texts(spark: SparkSession, folder: str, partition: str) -> DataFrame:
-    """The unparsed `document` texts of a folder written here, with its declared `partition` column."""
-    return spark.read.schema(f"document STRING, {partition}").text(folder)
+def read_document_texts(spark: SparkSession, folder: str, **partition_types: str) -> DataFrame:
+    """The unparsed `document` texts of a folder written here, with the named partition columns."""
+    texts = spark.read.text(folder)
+    # A folder without documents has no sub-folders to take the columns from.
+    partitions = (
+        (F.col(name) if name in texts.columns else F.lit(None)).cast(kind).alias(name)
+        for name, kind in partition_types.items()
+    )
+    return texts.select(*partitions, F.col("value").alias("document"))
