@@ -37,11 +37,6 @@ def member(value: Column, key: str) -> Column:
     return F.try_variant_get(value, f"$.{key}", "variant")
 
 
-def member_as_text(value: Column, key: str) -> Column:
-    """A member of a VARIANT object as a string; a number becomes its digits."""
-    return F.try_variant_get(value, f"$.{key}", "string")
-
-
 def only_if_string(value: Column) -> Column:
     """A VARIANT's text if it is a JSON string, else null."""
     return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
@@ -56,15 +51,23 @@ def to_text(value: Column) -> Column:
     return F.to_json(value, {"ignoreNullFields": "false"})
 
 
-def text_without_member(value: Column, key: str) -> Column:
-    """A VARIANT object as JSON text, less one member."""
-    return F.to_json(F.map_filter(value.cast("map<string, variant>"), lambda name, _: name != key))
+def without_member(object_text: Column, key: str) -> Column:
+    """The text of an object less one member. It is parsed only if the key stands somewhere in it."""
+    members = F.try_parse_json(object_text).cast("map<string, variant>")
+    rewritten = F.to_json(F.map_filter(members, lambda name, _: name != key))
+    return F.coalesce(F.when(object_text.contains(f'"{key}"'), rewritten), object_text)
 
 
 def with_member(object_text: Column, key: str, value_text: Column) -> Column:
-    """Add a member, given as JSON text, to the text of a non-empty object without parsing either."""
+    """Put a member, given as JSON text, first in the text of a non-empty object without parsing either."""
     return F.concat(F.lit(f'{{"{key}":'), value_text, F.lit(","), F.substr(object_text, F.lit(2)))
 
 
+def split_off_number(object_text: Column) -> tuple[Column, Column]:
+    """Undo `with_member` for a whole number: the number, and the object's text without it."""
+    number = F.substring_index(F.substring_index(object_text, ",", 1), ":", -1).cast("long")
+    return number, F.concat(F.lit("{"), F.substr(object_text, F.instr(object_text, ",") + 1))
+
+
 def array_text(element_texts: Column) -> Column:
     return F.concat(F.lit("["), F.concat_ws(",", element_texts), F.lit("]"))

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from spinledger.plans.catalog import albums, artists, duplicates, tracks
-from spinledger.plans.dashboard import durations, estimates, markets, overview, rankings, trends
-from spinledger.plans.history import exports, quality, upkeep
-from spinledger.plans.ingestion import documents, fetching, monitoring, responses
+from spinledger.plans.dashboard import charts, durations, estimates, markets, overview, rankings, trends
+from spinledger.plans.history import credits, exports, quality, upkeep
+from spinledger.plans.ingestion import documents, fetching, monitoring, recovery, responses
 from spinledger.plans.loading import landed_files, refresh
 from spinledger.plans.models import albums as album_models
 from spinledger.plans.models import markets as market_models
@@ -26,8 +26,10 @@ SUBJECTS = {
         monitoring.fetch_audit,
         monitoring.run_summary,
         monitoring.peak_request_rate,
+        monitoring.retry_outcomes,
         monitoring.albums_lost_in_load,
         monitoring.incomplete_track_lists,
+        recovery.recover_lost_albums,
     ],
     "loading": [
         refresh.weekly_refresh_cycle,
@@ -47,11 +49,13 @@ SUBJECTS = {
         quality.missing_market_loads,
         quality.reconcile_history_with_archive,
         quality.normalize_release_dates,
+        credits.split_history_credits,
         exports.load_to_load_changes,
         exports.nest_history_documents,
         exports.export_bounded_documents,
     ],
     "dashboard": [
+        charts.hosted_dashboard_report,
         overview.latest_market_snapshot,
         overview.market_load_summary,
         overview.dashboard_totals_cube,

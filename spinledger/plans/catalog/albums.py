@@ -65,7 +65,8 @@ def album_versions(documents: DataFrame) -> DataFrame:
         following={"next": next_mark},
     )
     replaced = F.col("next.starts")
-    last_sighting = F.when(replaced, F.col("next.sighting_no") - 1).otherwise(F.coalesce("next.sighting_no", "sighting_no"))
+    next_no = F.col("next.sighting_no")
+    last_sighting = F.when(replaced, next_no - 1).otherwise(F.coalesce(next_no, "sighting_no"))
     return versions.where("starts").select(
         "album_id",
         F.col("version_no").cast("int"),
@@ -97,6 +98,7 @@ def rank_movements(documents: DataFrame) -> DataFrame:
     as the week before, has 'returned' after a break, or is 'new'."""
     by_week = Window.partitionBy("market", "album_id").orderBy("week_start")
     listed_before = F.lag("week_start").over(by_week)
+    listed_last_week = weeks_between(listed_before, "week_start") == 1
     place, previous = F.col("best_place"), F.col("previous_place")
     movement = (
         F.when(place < previous, "up")
@@ -109,7 +111,7 @@ def rank_movements(documents: DataFrame) -> DataFrame:
         weekly_listings(documents)
         .groupBy("market", "week_start", "album_id")
         .agg(F.min("place").alias("best_place"))
-        .withColumn("previous_place", F.when(weeks_between(listed_before, "week_start") == 1, F.lag(place).over(by_week)))
+        .withColumn("previous_place", F.when(listed_last_week, F.lag(place).over(by_week)))
         .withColumn("movement", movement)
     )
 

@@ -49,21 +49,28 @@ def group_recordings(documents: DataFrame, tolerance_ms: int = DURATION_TOLERANC
     chain_start = F.last(F.when(F.col("joins_previous"), None).otherwise(F.col("least_id")), ignorenulls=True)
     cells = (
         placed.groupBy(*cell)
-        .agg(F.min("track_id").alias("least_id"), F.min("duration_ms").alias("shortest"), F.max("duration_ms").alias("longest"))
+        .agg(
+            F.min("track_id").alias("least_id"),
+            F.min("duration_ms").alias("shortest"),
+            F.max("duration_ms").alias("longest"),
+        )
         .withColumn("joins_previous", joins_previous)
         .select(*cell, chain_start.over(by_length).alias("target"))
     )
     edges = join_on(placed, cells, cell).select(F.col("track_id").alias("source"), "target")
-    matched = graphs.connected_components(edges.where(F.col("source") != F.col("target")))
-    groups = graphs.with_group_sizes(materialize(matched).toDF("track_id", "recording_id"), "recording_id", "group_size")
+    matched = materialize(graphs.connected_components(edges.where(F.col("source") != F.col("target"))))
+    groups = graphs.with_group_sizes(matched.toDF("track_id", "recording_id"), "recording_id", "group_size")
     return tracks.join(groups, "track_id", "left").select(
-        "track_id", F.coalesce("recording_id", "track_id").alias("recording_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+        "track_id",
+        F.coalesce("recording_id", "track_id").alias("recording_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )
 
 
 def same_recording_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recordings of all tracks in the archive."""
-    return group_recordings(read_archive(spark, data_dir, track=["id", "name", "duration_ms", "artists"], artist=["id"]))
+    fields = {"track": ["id", "name", "duration_ms", "artists"], "artist": ["id"]}
+    return group_recordings(read_archive(spark, data_dir, **fields))
 
 
 def similar_albums(documents: DataFrame, threshold: Fraction = ALBUM_SIMILARITY) -> DataFrame:

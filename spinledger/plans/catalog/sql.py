@@ -65,7 +65,8 @@ SELECT p.*, q.best_place AS previous_place,
         WHEN p.best_place = q.best_place THEN 'same'
         WHEN p.week_start > min(p.week_start) OVER (PARTITION BY p.market, p.album_id) THEN 'returned'
         ELSE 'new' END AS movement
-FROM places p LEFT JOIN places q ON q.market = p.market AND q.album_id = p.album_id AND q.week_start = p.week_start - 7"""
+FROM places p
+LEFT JOIN places q ON q.market = p.market AND q.album_id = p.album_id AND q.week_start = p.week_start - 7"""
 
 MARKET_ROLLOUT_DELAY = f"""
 WITH {SIGHTINGS}, firsts AS (

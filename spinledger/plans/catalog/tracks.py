@@ -76,7 +76,8 @@ def current_credits(documents: DataFrame) -> DataFrame:
     sightings = track_sightings(documents).select("track_id", *TRACK_ORDER, "track.artists")
     return (
         last_per_key(sightings, ["track_id"], TRACK_ORDER)
-        .select("track_id", F.array_size("artists").alias("credit_count"), F.posexplode("artists").alias("artist_pos", "artist"))
+        .withColumn("credit_count", F.array_size("artists"))
+        .select("track_id", "credit_count", F.posexplode("artists").alias("artist_pos", "artist"))
         .select(
             "track_id",
             "artist_pos",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_of
-from spinledger.plans.history.terms import ENTRY, TRACK, listed_tracks
+from spinledger.plans.history.terms import ENTRY, TRACK, listed_tracks, positive_duration
 from spinledger.sources.tables import output_folder, read_history, write_table
 from spinledger.workspace import materialize
 
@@ -33,7 +33,7 @@ def latest_market_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_loads(history: DataFrame) -> DataFrame:
     """Rows, tracks, credits and playing time per load and market. All but `row_count` count each track
     once, so a load that ran twice doesn't change them."""
-    length = F.when(F.col("duration_ms") > 0, F.col("duration_ms"))
+    length = positive_duration()
     return (
         listed_tracks(history)
         .groupBy("load_date", "market", *TRACK)
@@ -62,8 +62,10 @@ def filter_totals(history: DataFrame) -> DataFrame:
     """
     flags = {"load_month": "by_month", "market": "by_market", "release_year": "by_year"}
     year = F.nullif(F.regexp_extract("release_date", "^[0-9]{4}", 0), F.lit("")).cast("int")
-    finest = history.groupBy(month_of("load_date").alias("load_month"), "market", year.alias("release_year"), *TRACK).agg(
-        F.count("*").alias("rows"), F.sum("duration_ms").alias("length")
+    finest = (
+        history.withColumns({"load_month": month_of("load_date"), "release_year": year})
+        .groupBy(*flags, *TRACK)
+        .agg(F.count("*").alias("rows"), F.sum("duration_ms").alias("length"))
     )
     # A distinct count skips rows with any null. That is wanted for the name but not for the duration.
     tracks = F.count_distinct("track_name", "artists", F.coalesce(F.col("duration_ms").cast("long"), F.lit(2**32)))

@@ -28,7 +28,8 @@ def rank_credits(history: DataFrame, places: int = 10) -> DataFrame:
     return (
         top_per_key(credits, group, [F.desc("track_count"), F.asc("artists")], places)
         .join(totals, group)
-        .select(*group, "place", "artists", "track_count", (F.col("track_count") / F.col("all_tracks")).alias("track_share"))
+        .withColumn("track_share", F.col("track_count") / F.col("all_tracks"))
+        .select(*group, "place", "artists", "track_count", "track_share")
     )
 
 
@@ -39,6 +40,7 @@ def top_artists_per_market(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rank_by_reach(history: DataFrame, places: int = 20) -> DataFrame:
     """The tracks of each load that the most markets list, with those markets."""
+    # A track's set holds one code per market at most.
     reach = (
         listed_tracks(history)
         .groupBy("load_date", *TRACK)
@@ -46,7 +48,8 @@ def rank_by_reach(history: DataFrame, places: int = 20) -> DataFrame:
         .withColumn("market_count", F.array_size("market_list").cast("long"))
     )
     order = [F.desc("market_count"), F.asc("track_name"), F.asc("artists"), F.asc_nulls_last("duration_ms")]
-    return top_per_key(reach, ["load_date"], order, places).select("load_date", "place", *TRACK, "market_count", "market_list")
+    ranked = top_per_key(reach, ["load_date"], order, places)
+    return ranked.select("load_date", "place", *TRACK, "market_count", "market_list")
 
 
 def widest_released_tracks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -110,7 +110,9 @@ FROM lags WHERE days IS NOT NULL GROUP BY market"""
 WEEKLY_NEW_TRACK_TREND = f"""
 WITH {LISTED}, firsts AS (SELECT market, min(week) AS week FROM listed GROUP BY market, {TRACK}),
 weeks AS (SELECT unnest(generate_series(min(week), max(week), INTERVAL 7 DAY))::DATE AS week_start FROM listed),
-counted AS (SELECT market, week_start, count(*) FILTER (week = week_start) AS new_tracks FROM firsts, weeks GROUP BY ALL)
+counted AS (
+    SELECT market, week_start, count(*) FILTER (week = week_start) AS new_tracks FROM firsts, weeks GROUP BY ALL
+)
 SELECT *, new_tracks - lag(new_tracks) OVER by_week AS week_change,
     avg(new_tracks) OVER (by_week ROWS 3 PRECEDING) AS avg_4_weeks,
     (sum(new_tracks) OVER by_week)::BIGINT AS total_so_far
@@ -144,3 +146,23 @@ SELECT a.market AS market_a, b.market AS market_b, coalesce(tracks, 0) AS shared
     shared_tracks / (a.size + b.size - shared_tracks) AS similarity
 FROM sizes a JOIN sizes b ON a.market < b.market
 LEFT JOIN shared ON shared.market_a = a.market AND shared.market_b = b.market"""
+
+HOSTED_DASHBOARD_REPORT = f"""
+WITH {LISTED}, views AS (
+    SELECT load_date, market, {TRACK}, min({FULL_DATE}) AS released_on FROM listed GROUP BY ALL
+    UNION ALL
+    SELECT load_date, NULL, {TRACK}, min({FULL_DATE}) FROM listed GROUP BY load_date, {TRACK}
+), labelled AS (
+    SELECT *, 'total' AS chart, 'all' AS label FROM views
+    UNION ALL SELECT *, 'release_day', released_on::VARCHAR FROM views
+    UNION ALL SELECT *, 'minutes', CASE WHEN duration_ms > 0 THEN least(duration_ms // 60000, 10)::VARCHAR END
+        FROM views
+    UNION ALL SELECT *, 'artists', artists FROM views WHERE artists <> ''
+), bars AS (
+    SELECT load_date, market, chart, label, count(*) AS track_count,
+        avg(duration_ms) FILTER (duration_ms > 0) AS avg_duration_ms
+    FROM labelled GROUP BY ALL
+)
+SELECT * FROM bars
+QUALIFY chart <> 'artists'
+    OR row_number() OVER (PARTITION BY load_date, market, chart ORDER BY track_count DESC, label) <= 10"""

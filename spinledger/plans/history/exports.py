@@ -11,7 +11,6 @@ from spinledger.operators.expansion import BLOCK, explode_range
 from spinledger.operators.ordered import scan_in_order
 from spinledger.plans.history.terms import TRACK, listed_tracks, load_calendar
 from spinledger.schemas import HISTORY_COLUMNS
-from spinledger.sources.landing import write_document_lines
 from spinledger.sources.tables import output_folder, read_history, read_table
 from spinledger.workspace import materialize
 
@@ -60,10 +59,11 @@ def nest_history(history: DataFrame, tracks_per_document: int = TRACKS_PER_DOCUM
 
     chunk_start = F.col("chunk") * tracks_per_document
     in_chunk = (F.least(end, chunk_start + tracks_per_document) - F.greatest(start, chunk_start)).cast("int")
-    track = F.struct(
-        F.col("track_name").alias("name"), "duration_ms", F.array(F.struct(F.col("artists").alias("name"))).alias("artists")
-    )
-    tracks = F.flatten(F.sort_array(F.collect_list(F.struct(end, F.array_repeat(track, in_chunk).alias("tracks"))))["tracks"])
+    credit = F.array(F.struct(F.col("artists").alias("name")))
+    track = F.struct(F.col("track_name").alias("name"), "duration_ms", credit.alias("artists"))
+    # A chunk's list holds `tracks_per_document` rows at most.
+    in_order = F.sort_array(F.collect_list(F.struct(end, F.array_repeat(track, in_chunk).alias("copies"))))
+    tracks = F.flatten(in_order["copies"])
     chunk = [*snapshot, BLOCK, "chunk"]
     releases = dealt.groupBy(*chunk, "release_date").agg(
         tracks.alias("tracks"), F.sum(in_chunk.cast("long") * F.col("duration_ms")).alias("duration_ms")
@@ -91,7 +91,8 @@ def nest_history(history: DataFrame, tracks_per_document: int = TRACKS_PER_DOCUM
 def nest_history_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the history as JSON Lines in folders by load date, and return the documents with their figures."""
     documents = materialize(nest_history(read_history(spark, data_dir)))
-    write_document_lines(documents, output_folder(spark, output, "history-documents"), "load_date")
+    lines = documents.select("load_date", "document")
+    lines.write.partitionBy("load_date").text(output_folder(spark, output, "history-documents"))
     return documents
 
 
@@ -103,7 +104,8 @@ def split_documents(documents: DataFrame, albums_per_document: int = ALBUMS_PER_
     pieces = F.when(F.array_size("data") == 0, F.array("data")).otherwise(chunks("data", albums_per_document))
     return (
         documents.select("doc_id", "market", pieces.alias("pieces"))
-        .select("doc_id", "market", F.array_size("pieces").alias("chunk_total"), F.posexplode("pieces").alias("at", "data"))
+        .withColumn("chunk_total", F.array_size("pieces"))
+        .select("doc_id", "market", "chunk_total", F.posexplode("pieces").alias("at", "data"))
         .select(
             "doc_id",
             (F.col("at") + 1).alias("chunk_no"),
@@ -117,6 +119,6 @@ def split_documents(documents: DataFrame, albums_per_document: int = ALBUMS_PER_
 
 def export_bounded_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the archive as JSON Lines of small documents, and return them with their origin."""
-    documents = split_documents(read_table(spark, data_dir, "market_documents"))
+    documents = materialize(split_documents(read_table(spark, data_dir, "market_documents")))
     documents.select("document").write.text(output_folder(spark, output, "bounded-documents"))
     return documents

@@ -84,7 +84,8 @@ def find_stale_loads(history: DataFrame) -> DataFrame:
         snapshots.withColumn("fresh_on", F.when(stale, None).otherwise(F.col("load_date")))
         .withColumn("fresh_load_date", F.max("fresh_on").over(by_date))
         .where(F.col("fresh_on").isNull())
-        .select("market", "load_date", "fresh_load_date", F.datediff("load_date", "fresh_load_date").alias("days_stale"), size)
+        .withColumn("days_stale", F.datediff("load_date", "fresh_load_date"))
+        .select("market", "load_date", "fresh_load_date", "days_stale", "distinct_rows")
     )
 
 

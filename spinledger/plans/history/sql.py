@@ -121,3 +121,21 @@ later AS (
 )
 SELECT *, 'added' AS change_type FROM (FROM later EXCEPT FROM earlier)
 UNION ALL SELECT *, 'removed' FROM (FROM earlier EXCEPT FROM later)"""
+
+SPLIT_HISTORY_CREDITS = f"""
+WITH {SIGHTINGS}, named AS (
+    SELECT *, {joined_names("track.artists")} AS artists,
+        list_filter(track.artists, lambda artist: artist.name IS NOT NULL) AS lineup
+    FROM tracks
+), lineups AS (
+    SELECT artists, last(lineup ORDER BY fetched_at, doc_id, album_pos, track_pos) AS lineup,
+        count(DISTINCT lineup) AS lineup_count
+    FROM named GROUP BY artists
+), members AS (
+    SELECT artists, lineup_count, unnest(lineup) AS artist, (generate_subscripts(lineup, 1) - 1)::INT AS artist_pos
+    FROM lineups
+)
+SELECT artists, artist_pos, artist.id AS artist_id, artist.name AS artist_name,
+    coalesce(lineup_count, 0) AS lineup_count, row_count
+FROM (SELECT artists, count(*) AS row_count FROM track_history WHERE artists <> '' GROUP BY artists)
+LEFT JOIN members USING (artists)"""

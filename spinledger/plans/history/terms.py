@@ -29,6 +29,11 @@ def credited_rows(history: DataFrame) -> DataFrame:
     return history.where(F.col("market").isNotNull() & (F.col("artists") != ""))
 
 
+def positive_duration() -> Column:
+    """The duration if it is a plausible length, else null."""
+    return F.when(F.col("duration_ms") > 0, F.col("duration_ms"))
+
+
 def total_duration() -> Column:
     return F.coalesce(F.sum("duration_ms"), F.lit(0)).alias("duration_ms_total")
 

@@ -31,8 +31,11 @@ def backfill(history: HistoryTable, facts: DataFrame) -> DataFrame:
     spark = facts.sparkSession
     before = materialize(history.read(spark).groupBy(*LOAD_AND_MARKET).agg(F.count("*").alias("rows_before")))
     history.append(facts)
-    after = history.read(spark).groupBy(*LOAD_AND_MARKET)
-    figures = after.agg(F.count("*").alias("row_count"), total_duration(), F.count_distinct("artists").alias("credit_count"))
+    figures = (
+        history.read(spark)
+        .groupBy(*LOAD_AND_MARKET)
+        .agg(F.count("*").alias("row_count"), total_duration(), F.count_distinct("artists").alias("credit_count"))
+    )
     return join_on(figures, before, LOAD_AND_MARKET, "left").select(
         *LOAD_AND_MARKET,
         "row_count",

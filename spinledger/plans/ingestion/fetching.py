@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.arrays import chunk_count, chunks
@@ -10,7 +10,14 @@ from spinledger.operators.joins import join_on
 from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.responses import ALBUM_KEY, ALBUMS_PER_LISTING, ENTRY_KEY, LISTING_KEY
 from spinledger.sources.replay import RecordedApi
-from spinledger.sources.tables import output_folder, read_logs, read_table, write_table
+from spinledger.sources.tables import (
+    output_folder,
+    read_for_parsing,
+    read_logs,
+    read_logs_for_parsing,
+    read_table,
+    write_table,
+)
 from spinledger.sources.web_api import THROTTLED, WebApi
 
 # The pace that keeps one run under the API's rate limit.
@@ -24,9 +31,14 @@ def recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
     return RecordedApi(listing_log=listing_log, track_log=track_log)
 
 
+def market_codes(markets: DataFrame) -> Column:
+    """The configured markets as one array. They are a setting of a few dozen codes and never grow with the data."""
+    return markets.agg(F.collect_set("market")).scalar()
+
+
 def due_listings(runs: DataFrame, markets: DataFrame) -> DataFrame:
     """The listings that the runs have to fetch: each run asks once for every configured market."""
-    codes = markets.agg(F.collect_set("market")).scalar()
+    codes = market_codes(markets)
     return runs.select("run_id", codes.alias("codes")).select("run_id", F.explode("codes").alias("market"))
 
 
@@ -60,9 +72,8 @@ def fetch_listings(spark: SparkSession, data_dir: str, output: str | None = None
 
 def fetch_album_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repeat every run's track requests against the recorded API, and return each one's final answer."""
-    api = recorded_api(spark, data_dir)
-    entries = responses.listing_entries(api.listing_log)
-    log = send_track_requests(entries, api, output_folder(spark, output, "track-log"))
+    entries = responses.listing_entries(read_for_parsing(spark, data_dir, "listing_responses"))
+    log = send_track_requests(entries, recorded_api(spark, data_dir), output_folder(spark, output, "track-log"))
     return log.where("is_final").select(
         *ENTRY_KEY, "album_id", F.col("attempt").alias("attempts"), "wait_seconds", "status", "body"
     )
@@ -71,6 +82,7 @@ def fetch_album_tracks(spark: SparkSession, data_dir: str, output: str | None =
 def plan_batches(listing_log: DataFrame, markets: DataFrame) -> DataFrame:
     """The batches in which a run that visits the markets in turn asks for tracks, and the seconds it has
     paused before each. Every market costs its pause, whatever became of its listing."""
+    # This orders only the configured markets, and the window below holds one row per market of a run.
     turns = markets.select("market", (F.row_number().over(Window.orderBy("market_pos", "market")) - 1).alias("turn"))
     earlier_markets = Window.partitionBy("run_id").orderBy("turn").rowsBetween(Window.unboundedPreceding, -1)
     batches = (
@@ -95,7 +107,7 @@ def plan_batches(listing_log: DataFrame, markets: DataFrame) -> DataFrame:
 
 def fetch_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches and pauses of all recorded runs."""
-    return plan_batches(read_table(spark, data_dir, "listing_responses"), read_table(spark, data_dir, "markets"))
+    return plan_batches(read_for_parsing(spark, data_dir, "listing_responses"), read_table(spark, data_dir, "markets"))
 
 
 def one_entry_per_album(entries: DataFrame) -> DataFrame:
@@ -127,7 +139,8 @@ def share_requests(listing_log: DataFrame, track_log: DataFrame) -> DataFrame:
 
 def fetch_once_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared requests of all recorded runs."""
-    return share_requests(*read_logs(spark, data_dir))
+    listing_log = read_for_parsing(spark, data_dir, "listing_responses")
+    return share_requests(listing_log, read_table(spark, data_dir, "track_responses"))
 
 
 def outstanding_requests(
@@ -164,5 +177,5 @@ def outstanding_requests(
 def resume_stopped_ingestion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the work list for restarting the recorded runs."""
     runs, markets = read_table(spark, data_dir, "ingest_runs"), read_table(spark, data_dir, "markets")
-    work = outstanding_requests(runs, markets, *read_logs(spark, data_dir))
+    work = outstanding_requests(runs, markets, *read_logs_for_parsing(spark, data_dir))
     return write_table(work, output_folder(spark, output, "work-list"))

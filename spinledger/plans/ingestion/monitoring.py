@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions import json_text
 from spinledger.functions.dates import utc_hour
 from spinledger.operators.ordered import scan_in_order
 from spinledger.plans.ingestion import responses
-from spinledger.plans.ingestion.responses import ALBUM_KEY, ENTRY_KEY, LISTING_KEY
-from spinledger.sources.tables import read_logs, read_table
+from spinledger.plans.ingestion.fetching import market_codes
+from spinledger.plans.ingestion.responses import ALBUM_KEY, ATTEMPT_KEY, ENTRY_KEY, LISTING_KEY
+from spinledger.sources.tables import read_for_parsing, read_logs, read_logs_for_parsing, read_table
 from spinledger.sources.web_api import OK, THROTTLED
 
 RATE_WINDOW_SECONDS = 30
@@ -54,7 +55,7 @@ def fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def summarize_runs(runs: DataFrame, markets: DataFrame, listing_log: DataFrame, track_log: DataFrame) -> DataFrame:
     """How far each run got, how long it took and how often it was throttled; also for silent runs."""
     is_listing, status = F.col("kind") == "listing", F.col("status")
-    configured = F.array_contains(markets.agg(F.collect_set("market")).scalar(), F.col("market"))
+    configured = F.array_contains(market_codes(markets), F.col("market"))
     requests = (
         distinct_attempts(listing_log, track_log)
         .withColumn("configured", is_listing & configured)
@@ -137,7 +138,41 @@ def peak_request_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return hourly_peaks(*read_logs(spark, data_dir))
 
 
-def lost_entries(listing_log: DataFrame, track_log: DataFrame) -> DataFrame:
+def judge_retries(track_log: DataFrame) -> DataFrame:
+    """Per wait that the API asked for, how the throttled requests fared: how many were retried, how many
+    of those recovered or were throttled again, and how many came too early. It shows whether one retry
+    is enough."""
+
+    def of_attempt(number: int, value: Column) -> Column:
+        return F.max(F.when(F.col("attempt") == number, value))
+
+    status, sent_at = F.col("status"), F.unix_micros("requested_at")
+    return (
+        track_log.where((status == THROTTLED) | (F.col("attempt") == 2))
+        .groupBy(*ENTRY_KEY)
+        .agg(
+            of_attempt(1, responses.asked_wait()).alias("wait_seconds"),
+            of_attempt(2, status).alias("retry_status"),
+            (of_attempt(2, sent_at) - of_attempt(1, sent_at)).alias("waited_micros"),
+        )
+        .where(F.col("wait_seconds").isNotNull())
+        .groupBy("wait_seconds")
+        .agg(
+            F.count("*").alias("throttled_count"),
+            F.count("waited_micros").alias("retried_count"),
+            F.count_if(F.col("retry_status") == OK).alias("recovered_count"),
+            F.count_if(F.col("retry_status") == THROTTLED).alias("throttled_again_count"),
+            F.count_if(F.col("waited_micros") < F.col("wait_seconds") * 1e6).alias("too_early_count"),
+        )
+    )
+
+
+def retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcomes of all recorded retries."""
+    return judge_retries(read_table(spark, data_dir, "track_responses"))
+
+
+def lost_entries(listing_log: DataFrame, track_log: DataFrame, *details: str) -> DataFrame:
     """The listing entries that get no tracks, and so silently vanish from the history, with the cause."""
     outcomes = responses.album_outcomes(track_log).withColumn("recorded", F.lit(True))
     status = F.col("last_status")
@@ -150,16 +185,16 @@ def lost_entries(listing_log: DataFrame, track_log: DataFrame) -> DataFrame:
         .otherwise("http_error")
     )
     return (
-        responses.listing_entries(listing_log)
+        responses.listing_entries(listing_log, *details)
         .join(outcomes, ALBUM_KEY, "left")
         .where(~F.col("has_tracks").eqNullSafe(True))
-        .select(*ENTRY_KEY, "album_id", cause.alias("cause"))
+        .select(*ENTRY_KEY, "album_id", *details, cause.alias("cause"))
     )
 
 
 def albums_lost_in_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lost entries of all recorded runs."""
-    return lost_entries(*read_logs(spark, data_dir))
+    return lost_entries(*read_logs_for_parsing(spark, data_dir))
 
 
 def cut_off_albums(track_log: DataFrame) -> DataFrame:
@@ -172,7 +207,7 @@ def cut_off_albums(track_log: DataFrame) -> DataFrame:
     return (
         responses.successes(track_log, "items ARRAY<STRUCT<id: STRING>>, total INT, next VARIANT")
         .where(F.col("answer.items").isNotNull())
-        .select("album_id", "market", F.struct("requested_at", *ENTRY_KEY, "attempt").alias("sent"), page.alias("page"))
+        .select("album_id", "market", F.struct("requested_at", *ATTEMPT_KEY).alias("sent"), page.alias("page"))
         .groupBy("album_id")
         .agg(F.max_by("page", "sent").alias("page"), F.count_distinct("market").alias("market_count"))
         .select("album_id", "page.*", "market_count")
@@ -182,4 +217,4 @@ def cut_off_albums(track_log: DataFrame) -> DataFrame:
 
 def incomplete_track_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The albums that were cut off in the recorded responses."""
-    return cut_off_albums(read_table(spark, data_dir, "track_responses"))
+    return cut_off_albums(read_for_parsing(spark, data_dir, "track_responses"))

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from spinledger.functions import json_text
 from spinledger.functions.text import percent_encoded
 from spinledger.operators.parsing import with_computed, with_parsed_object
-from spinledger.sources.tables import read_table
-from spinledger.sources.web_api import OK, WebApi
+from spinledger.sources.tables import read_for_parsing
+from spinledger.sources.web_api import DEFAULT_RETRY_SECONDS, OK, WHOLE_SECONDS, WebApi
 
 ALBUMS_PER_LISTING = 50
 
@@ -22,6 +22,9 @@ ALBUM_KEY = ["run_id", "market", "album_id"]
 ENTRY_KEY = ["run_id", "market", "album_pos"]
 ATTEMPT_KEY = ["run_id", "market", "album_pos", "attempt"]
 
+# A VARIANT tells a JSON string from a number, which a STRING field would take just as well.
+_LISTING = "albums STRUCT<items: ARRAY<STRUCT<id: VARIANT, name: STRING, release_date: STRING>>, next: VARIANT>"
+
 
 def parse_listings(listing_log: DataFrame) -> DataFrame:
     """Judge each row of the log, and add what a usable listing says about its first 50 albums.
@@ -30,18 +33,21 @@ def parse_listings(listing_log: DataFrame) -> DataFrame:
     missing or an array of objects with string ids. `outcome` is then 'ok'; else it is 'unusable' for
     status 200, 'no_answer' for none, and 'failed' for any other. Spark computes only the columns used.
     """
-    status, page = F.col("status"), F.col("answer.albums")
-    items = json_text.member(page, "items")
-    no_items = page.isNull() | (items.isNull() & json_text.is_object(page))
-    albums = F.when(no_items, F.array().cast("array<variant>")).otherwise(items.try_cast("array<variant>"))
-    parsed = with_parsed_object(listing_log, F.when(status == OK, F.col("body")), "albums VARIANT", "answer")
-    parsed = with_computed(parsed, "albums", F.when(F.col("answer").isNotNull(), albums))
-    ids = F.transform("albums", lambda album: json_text.only_if_string(json_text.member(album, "id")))
-    parsed = with_computed(parsed, "ids", ids)
-
-    def of_kept(value) -> Column:
-        return F.transform(F.slice("albums", 1, ALBUMS_PER_LISTING), lambda album: value(album))
-
+    status, body = F.col("status"), F.col("body")
+    items = F.col("answer.albums.items")
+    # With declared types, a missing key looks like a null or a wrong type. Those few bodies are parsed again.
+    page = json_text.member(F.try_parse_json(body), "albums")
+    lists_nothing = page.isNull() | (json_text.is_object(page) & json_text.member(page, "items").isNull())
+    albums = F.when(items.isNotNull(), items).when(F.col("answer").isNotNull() & lists_nothing, F.array())
+    parsed = with_parsed_object(listing_log, F.when(status == OK, body), _LISTING, "answer")
+    parsed = with_computed(parsed, "ids", F.transform(albums, lambda album: json_text.only_if_string(album["id"])))
+    texts = json_text.parse_enclosed(body, "albums STRUCT<items: ARRAY<STRING>>")["value"]["albums"]["items"]
+    per_album = {
+        "album_id": F.col("ids"),
+        "album_name": items["name"],
+        "release_date": items["release_date"],
+        "album_text": texts,
+    }
     return parsed.select(
         *listing_log.columns,
         F.when(F.forall("ids", lambda album_id: album_id.isNotNull()), "ok")
@@ -50,11 +56,8 @@ def parse_listings(listing_log: DataFrame) -> DataFrame:
         .otherwise("failed")
         .alias("outcome"),
         F.array_size("ids").alias("albums_returned"),
-        json_text.only_if_string(json_text.member(page, "next")).alias("next_page"),
-        F.slice("ids", 1, ALBUMS_PER_LISTING).alias("album_id"),
-        of_kept(lambda album: json_text.member_as_text(album, "name")).alias("album_name"),
-        of_kept(lambda album: json_text.member_as_text(album, "release_date")).alias("release_date"),
-        of_kept(lambda album: json_text.text_without_member(album, "tracks")).alias("album_text"),
+        json_text.only_if_string(F.col("answer.albums.next")).alias("next_page"),
+        *(F.slice(values, 1, ALBUMS_PER_LISTING).alias(name) for name, values in per_album.items()),
     )
 
 
@@ -93,6 +96,12 @@ def attempt_order() -> Column:
     return F.struct("album_pos", "attempt")
 
 
+def asked_wait() -> Column:
+    """The seconds that a throttled attempt was told to wait, read as the sending code reads them."""
+    header = F.col("retry_after")
+    return F.when(header.rlike(rf"\A{WHOLE_SECONDS}\z"), header.try_cast("int")).otherwise(DEFAULT_RETRY_SECONDS)
+
+
 def album_outcomes(track_log: DataFrame) -> DataFrame:
     """Per run, market and album: the `last_status`, and whether the last success `has_tracks`, which is
     null if no attempt succeeded."""
@@ -123,7 +132,7 @@ def describe_entries(listing_log: DataFrame, api: WebApi = WebApi()) -> DataFram
 
 def listed_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The albums of all usable listings."""
-    return describe_entries(read_table(spark, data_dir, "listing_responses"))
+    return describe_entries(read_for_parsing(spark, data_dir, "listing_responses"))
 
 
 def count_listed_albums(listing_log: DataFrame) -> DataFrame:
@@ -144,7 +153,7 @@ def count_listed_albums(listing_log: DataFrame) -> DataFrame:
 
 def albums_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of all usable listings."""
-    return count_listed_albums(read_table(spark, data_dir, "listing_responses"))
+    return count_listed_albums(read_for_parsing(spark, data_dir, "listing_responses"))
 
 
 def merge_track_responses(track_log: DataFrame) -> DataFrame:
@@ -169,4 +178,4 @@ def merge_track_responses(track_log: DataFrame) -> DataFrame:
 
 def last_successful_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that counts for each run, market and album."""
-    return merge_track_responses(read_table(spark, data_dir, "track_responses"))
+    return merge_track_responses(read_for_parsing(spark, data_dir, "track_responses"))

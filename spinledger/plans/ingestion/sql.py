@@ -42,6 +42,14 @@ final_attempts AS (
         AND final.attempt = CASE WHEN first.status = 429 THEN 2 ELSE 1 END
 )"""
 
+DURATION = """CASE WHEN json_type(track, '$.duration_ms') LIKE '%BIGINT'
+    THEN try_cast(track ->> '$.duration_ms' AS INT) END"""
+
+# The history's columns for a JSON value named `track`.
+TRACK_COLUMNS = f"""track ->> '$.name' AS track_name, {DURATION} AS duration_ms,
+    coalesce(array_to_string(list_transform(json_extract(track, '$.artists[*]'), lambda a: a ->> '$.name'), ', '), '')
+        AS artists"""
+
 RETRY_SECONDS = "CASE WHEN regexp_full_match(retry_after, '[0-9]{1,9}') THEN retry_after::INT ELSE 1 END"
 
 LISTED_ALBUMS = f"""
@@ -183,3 +191,27 @@ WITH {RESPONSES}, pages AS (
         PARTITION BY album_id ORDER BY requested_at DESC, run_id DESC, market DESC, album_pos DESC, attempt DESC) = 1
 )
 SELECT * FROM pages WHERE next_url IS NOT NULL OR tracks_total > tracks_received"""
+
+RETRY_OUTCOMES = f"""
+WITH attempts AS (SELECT DISTINCT * FROM track_responses),
+throttled AS (SELECT *, {RETRY_SECONDS} AS wait_seconds FROM attempts WHERE attempt = 1 AND status = 429)
+SELECT wait_seconds, count(*) AS throttled_count, count(retry.attempt) AS retried_count,
+    count(*) FILTER (retry.status = 200) AS recovered_count,
+    count(*) FILTER (retry.status = 429) AS throttled_again_count,
+    count(*) FILTER (epoch_us(retry.requested_at) - epoch_us(t.requested_at) < wait_seconds * 1e6) AS too_early_count
+FROM throttled t LEFT JOIN (FROM attempts WHERE attempt = 2) retry USING (run_id, market, album_pos)
+GROUP BY wait_seconds"""
+
+RECOVER_LOST_ALBUMS = f"""
+WITH {RESPONSES}, latest AS (
+    SELECT album_id, run_id AS source_run_id, market AS source_market, json_extract(answer, '$.items[*]') AS tracks
+    FROM attempts WHERE succeeded AND json_array_length(answer, '$.items') > 0
+    QUALIFY row_number() OVER (
+        PARTITION BY album_id ORDER BY requested_at DESC, run_id DESC, market DESC, album_pos DESC, attempt DESC) = 1
+), recovered AS (
+    SELECT *, unnest(tracks) AS track, (generate_subscripts(tracks, 1) - 1)::INT AS track_pos
+    FROM entries ANTI JOIN last_successes USING (run_id, market, album_id) JOIN latest USING (album_id)
+)
+SELECT run_id, market, album_pos, track_pos, album ->> '$.release_date' AS release_date, {TRACK_COLUMNS},
+    source_run_id, source_market
+FROM recovered"""

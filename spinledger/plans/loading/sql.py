@@ -1,14 +1,6 @@
 """What the loading jobs return, in plain DuckDB SQL over views named after the tables."""
 
-from spinledger.plans.ingestion.sql import RESPONSES
-
-DURATION = """CASE WHEN json_type(track, '$.duration_ms') LIKE '%BIGINT'
-    THEN try_cast(track ->> '$.duration_ms' AS INT) END"""
-
-# The history's columns for a JSON value named `track`.
-TRACK_COLUMNS = f"""track ->> '$.name' AS track_name, {DURATION} AS duration_ms,
-    coalesce(array_to_string(list_transform(json_extract(track, '$.artists[*]'), lambda a: a ->> '$.name'), ', '), '')
-        AS artists"""
+from spinledger.plans.ingestion.sql import DURATION, RESPONSES, TRACK_COLUMNS
 
 FILES = f"""
 file_values AS (

@@ -76,7 +76,7 @@ def predict_relisting(documents: DataFrame, week: date) -> DataFrame:
         )
     )
     # Each listing week, filed under the week before it, to which it gives an outcome.
-    follow_ups = listed.select("market", F.date_sub("week_start", 7).alias("week_start"), F.lit(False).alias("otherwise"))
+    follow_ups = listed.select("market", F.date_sub("week_start", 7).alias("week_start")).distinct()
     by_week = Window.partitionBy("market", "album_id").orderBy("week_start")
     stays = weeks_between("week_start", F.lead("week_start").over(by_week)) == 1
     features = {
@@ -87,7 +87,8 @@ def predict_relisting(documents: DataFrame, week: date) -> DataFrame:
         "reach_scale": capped(F.floor(F.log2(F.count("*").over(Window.partitionBy("album_id", "week_start")))), 0, 6),
     }
     examples = materialize(
-        join_on(listed.withColumns({**features, "stays": stays}), follow_ups.distinct(), ["market", "week_start"], "left")
+        listed.withColumns({**features, "stays": stays})
+        .transform(join_on, follow_ups.withColumn("otherwise", F.lit(False)), ["market", "week_start"], "left")
         .withColumn("relisted", F.when(F.col("stays"), True).otherwise(F.col("otherwise")))
         .select("market", "week_start", "album_id", *features, "relisted")
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinledger.operators.joins import join_on
 from spinledger.operators.ranking import top_per_key
 from spinledger.plans.dashboard.markets import market_similarities
-from spinledger.plans.history.terms import TRACK, credited_rows, listed_tracks, load_calendar
+from spinledger.plans.history.terms import TRACK, credited_rows, listed_tracks
 from spinledger.sources.tables import read_history
 from spinledger.workspace import materialize
 
@@ -23,6 +23,10 @@ HALF_LIFE_DAYS = 14
 FORECAST_LOADS = 4
 BLEND_WEIGHTS = [step / 10 for step in range(11)]
 
+_SEGMENT = pa.schema(
+    {"market": pa.string(), "segment": pa.int32(), "distance": pa.float64(), "credit_count": pa.int64()}
+)
+
 
 def _cosine() -> Column:
     return F.col("shared") / F.sqrt(F.col("first_size").cast("double") * F.col("second_size"))
@@ -42,8 +46,8 @@ def segment_markets(history: DataFrame, segments: int = 6) -> DataFrame:
     cosines = pairs.select("first", "second", _cosine().alias("cosine")).toArrow()
     products = cosines.sort_by([("first", "ascending"), ("second", "ascending")])["cosine"].to_numpy()
     segment, distance = _k_means(products.reshape(sizes.num_rows, sizes.num_rows), segments)
-    found = pa.table({"market": sizes["first"], "segment": segment, "distance": distance, "credit_count": sizes["shared"]})
-    return history.sparkSession.createDataFrame(found, "market STRING, segment INT, distance DOUBLE, credit_count BIGINT")
+    found = pa.table([sizes["first"], segment, distance, sizes["shared"]], _SEGMENT.names)
+    return history.sparkSession.createDataFrame(found.cast(_SEGMENT))
 
 
 def _k_means(products: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,7 +96,8 @@ def suggest_credits(history: DataFrame, cutoff: date, places: int = 10) -> DataF
         .agg(F.max("load_date").alias("last_load"))
     )
     age_days = F.datediff(holdings.agg(F.max("last_load")).scalar(), "last_load")
-    votes = holdings.select(F.col("market").alias("voter"), "artists", F.pow(0.5, age_days / HALF_LIFE_DAYS).alias("freshness"))
+    freshness = F.pow(0.5, age_days / HALF_LIFE_DAYS)
+    votes = holdings.select(F.col("market").alias("voter"), "artists", freshness.alias("freshness"))
     likeness = materialize(
         market_similarities(holdings, ["artists"]).select(
             F.col("first").alias("market"), F.col("second").alias("voter"), F.pow(_cosine(), 2).alias("likeness")
@@ -130,7 +135,8 @@ def forecast_volumes(history: DataFrame, loads: int = FORECAST_LOADS) -> DataFra
         .groupBy("market", "load_date")
         .agg(F.count("*").alias("volume"))
     )
-    dates = sorted(row.load_date for row in load_calendar(volumes).collect())
+    # There is at most one load date per calendar day.
+    dates = sorted(row.load_date for row in volumes.select("load_date").distinct().collect())
     last_taught = dates[-loads - 1] if len(dates) > loads else None
     is_taught = F.col("load_date") <= F.lit(last_taught).cast("date")
     by_date = Window.partitionBy("market").orderBy("load_date")

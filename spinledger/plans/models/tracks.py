@@ -13,6 +13,7 @@ from spinledger.operators.joins import join_on
 from spinledger.operators.quantiles import exact_percentiles, value_counts
 from spinledger.operators.ranking import first_per_key
 from spinledger.plans.catalog.sightings import TRACK_ORDER, track_sightings
+from spinledger.plans.models.training import capped
 from spinledger.sources.tables import read_archive
 from spinledger.workspace import materialize
 
@@ -49,13 +50,15 @@ def predict_durations(documents: DataFrame, cutoff: date) -> DataFrame:
         return tracks.select("track_id", "actual_ms", F.lit(None).cast("double").alias("predicted_ms")).limit(0)
 
     tracks = tracks.withColumn("estimate", F.log(F.lit(median["median"])))
-    residual = F.least(F.greatest(F.log("taught_ms") - F.col("estimate"), F.lit(-LARGEST_RESIDUAL)), F.lit(LARGEST_RESIDUAL))
+    residual = capped(F.log("taught_ms") - F.col("estimate"), -LARGEST_RESIDUAL, LARGEST_RESIDUAL)
+    improved = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
     for trait, imagined_tracks in TRAITS.items():
         effect = F.sum(F.round(residual * 1e6).cast("long")) / 1e6 / (F.count("*") + imagined_tracks)
         effects = tracks.dropna(subset=["taught_ms", trait]).groupBy(trait).agg(effect.alias("effect"))
-        improved = F.col("estimate") + F.coalesce("effect", F.lit(0.0))
-        tracks = materialize(join_on(tracks, effects, [trait], "left").withColumn("estimate", improved).drop(trait, "effect"))
-    return tracks.where(F.col("taught_ms").isNull()).select("track_id", "actual_ms", F.exp("estimate").alias("predicted_ms"))
+        with_effect = join_on(tracks, effects, [trait], "left")
+        tracks = materialize(with_effect.withColumn("estimate", improved).drop(trait, "effect"))
+    untaught = tracks.where(F.col("taught_ms").isNull())
+    return untaught.select("track_id", "actual_ms", F.exp("estimate").alias("predicted_ms"))
 
 
 def impute_track_durations(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 8, 5)) -> DataFrame:

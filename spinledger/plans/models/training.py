@@ -26,6 +26,6 @@ def weighted_cells(examples: DataFrame, features: Sequence[str], label: str) ->
     return in_fixed_order.select(feature_vector(features).alias("features"), label, "weight")
 
 
-def capped(value: Column, lowest: int, highest: int) -> Column:
+def capped(value: Column, lowest: float, highest: float) -> Column:
     """The value limited to a range; null counts as the lowest."""
     return F.least(F.greatest(value, F.lit(lowest)), F.lit(highest))

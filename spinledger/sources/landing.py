@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.functions.json_text import split_off_number, with_member
 from spinledger.functions.text import landing_file_name, percent_encoded
 from spinledger.schemas import LANDED_DOCUMENT
 from spinledger.sources.tables import replacing_partitions
@@ -17,9 +18,7 @@ from spinledger.sources.tables import replacing_partitions
 DOCUMENT_FILES = "{*.json,part-*.txt}"
 
 
-def read_documents(
-    spark: SparkSession, folder: str, *, json_lines: bool = False, strict: bool = False
-) -> DataFrame:
+def read_documents(spark: SparkSession, folder: str, *, json_lines: bool = False, strict: bool = False) -> DataFrame:
     """Read the documents in and below `folder` with the declared schema.
 
     Each file holds one document, on any number of lines, unless `json_lines` says that each line does.
@@ -44,17 +43,18 @@ def publish_documents(documents: DataFrame, landing: str) -> None:
     replacing_partitions(named, "file_name").text(landing)
 
 
-def write_document_lines(documents: DataFrame, folder: str, partition_by: str) -> None:
-    """Write the `document` column as JSON Lines, replacing the sub-folders of the values written."""
-    replacing_partitions(documents.select(partition_by, "document"), partition_by).text(folder)
+def read_document_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The unparsed `document` texts of a folder written here."""
+    return spark.read.text(folder).select(F.col("value").alias("document"))
 
 
-def read_document_texts(spark: SparkSession, folder: str, **partition_types: str) -> DataFrame:
-    """The unparsed `document` texts of a folder written here, with the named partition columns."""
-    texts = spark.read.text(folder)
-    # A folder without documents has no sub-folders to take the columns from.
-    partitions = (
-        (F.col(name) if name in texts.columns else F.lit(None)).cast(kind).alias(name)
-        for name, kind in partition_types.items()
-    )
-    return texts.select(*partitions, F.col("value").alias("document"))
+def write_run_documents(documents: DataFrame, folder: str) -> DataFrame:
+    """Write the (`run_id`, `document`) rows to a new folder as JSON Lines, and return a scan of them.
+
+    A stored document names its run in a further member, which the load skips. Runs have no folders of
+    their own, because their number has no bound.
+    """
+    documents.select(with_member(F.col("document"), "run_id", F.col("run_id").cast("string"))).write.text(folder)
+    run_id, document = split_off_number(F.col("document"))
+    stored = read_document_texts(documents.sparkSession, folder)
+    return stored.select(run_id.alias("run_id"), document.alias("document"))

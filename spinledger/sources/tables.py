@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from spinledger.schemas import ARTIST_FIELDS, TABLES, archive_schema
-from spinledger.workspace import new_folder
+from spinledger.workspace import new_folder, stored_bytes
+
+# Spark gives a task at least twice this much of a file, so a smaller table leaves most cores idle.
+BYTES_PER_BUSY_CORE = 2 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -15,6 +18,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """`read_table` for jobs that parse the table's JSON text.
+
+    Such text compresses fortyfold, so a table of a few megabytes holds many seconds of work and yet is
+    read by one task. Its rows are dealt out to all cores first. A larger table is never shuffled.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    is_small = stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * BYTES_PER_BUSY_CORE
+    return rows.repartition(cores) if is_small else rows
+
+
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "track_history")
 
@@ -24,6 +38,11 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, "listing_responses"), read_table(spark, data_dir, "track_responses")
 
 
+def read_logs_for_parsing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """`read_logs` for jobs that parse the bodies of both."""
+    return read_for_parsing(spark, data_dir, "listing_responses"), read_for_parsing(spark, data_dir, "track_responses")
+
+
 def read_archive(
     spark: SparkSession,
     data_dir: str,
@@ -47,6 +66,6 @@ def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def replacing_partitions(rows: DataFrame, *partition_by: str):
+def replacing_partitions(rows: DataFrame, *partition_by: str) -> DataFrameWriter:
     """A writer that replaces the partitions for which `rows` has rows and leaves all others alone."""
     return rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)

@@ -15,6 +15,7 @@ from typing import Any, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spinledger.operators.shipping import ship_with_tasks
@@ -32,8 +33,6 @@ ATTEMPT_SCHEMA = (
     "attempt INT, requested_at TIMESTAMP, logged_at TIMESTAMP, status INT, retry_after STRING, body STRING, "
     "error STRING, wait_seconds INT, is_final BOOLEAN"
 )
-_INSTANT = pa.timestamp("us", "UTC")
-_ATTEMPT_TYPES = (pa.int32(), _INSTANT, _INSTANT, pa.int32(), pa.string(), pa.string(), pa.string(), pa.int32(), pa.bool_())
 
 
 class Request(NamedTuple):
@@ -65,7 +64,8 @@ def http_get(request: Request) -> Answer:
 def bearer_headers(token_url: str, client_id: str, client_secret: str) -> dict[str, str]:
     """Get one access token by the OAuth 2.0 client credentials grant, for all workers of a run to share."""
     credentials = base64.b64encode(f"{client_id}:{client_secret}".encode()).decode()
-    grant = urllib.request.Request(token_url, b"grant_type=client_credentials", {"Authorization": f"Basic {credentials}"})
+    headers = {"Authorization": f"Basic {credentials}"}
+    grant = urllib.request.Request(token_url, b"grant_type=client_credentials", headers)
     with urllib.request.urlopen(grant, timeout=TIMEOUT_SECONDS) as response:
         return {"Authorization": f"Bearer {json.load(response)['access_token']}"}
 
@@ -112,7 +112,7 @@ def send_requests(requests: DataFrame, client: Client, identity: Sequence[str],
     spacing = workers / client.requests_per_second if client.requests_per_second else 0.0
     kept = [*identity, "url"]
     schema = StructType([*requests.select(*kept).schema, *StructType.fromDDL(ATTEMPT_SCHEMA)])
-    names = schema.names
+    names, types = schema.names, to_arrow_schema(StructType.fromDDL(ATTEMPT_SCHEMA)).types
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +123,7 @@ def send_requests(requests: DataFrame, client: Client, identity: Sequence[str],
             ]
             if made:
                 numbers, *columns = zip(*made)
-                outcome = [pa.array(values, kind) for values, kind in zip(columns, _ATTEMPT_TYPES)]
+                outcome = [pa.array(values, kind) for values, kind in zip(columns, types)]
                 yield pa.record_batch([*batch.select(kept).take(list(numbers)).columns, *outcome], names=names)
 
     ordered = requests.repartition(workers, "run_id", "market").sortWithinPartitions(*identity)

@@ -39,7 +39,8 @@ def update_first_seen_albums(spark: SparkSession, archive_dir: str, state_dir: s
     )
     table = KeyedTable(
         f"{state_dir}/table",
-        "market STRING, album_id STRING, first_seen_at TIMESTAMP, doc_id BIGINT, album_name STRING, release_date STRING",
+        "market STRING, album_id STRING, first_seen_at TIMESTAMP, doc_id BIGINT, "
+        "album_name STRING, release_date STRING",
         ["market", "album_id"],
     )
     apply_changes(firsts, table.upsert, state_dir)
@@ -61,7 +62,9 @@ def update_weekly_artist_counts(spark: SparkSession, archive_dir: str, state_dir
         "week_start DATE, artist_id STRING, track_count BIGINT, market_count BIGINT, document_count BIGINT",
         key,
     )
-    values = (F.struct(F.lit(kind).alias("kind"), F.col(name).cast("string").alias("value")) for kind, name in kinds.items())
+    values = (
+        F.struct(F.lit(kind).alias("kind"), F.col(name).cast("string").alias("value")) for kind, name in kinds.items()
+    )
     documents = arrivals(spark, archive_schema(album=[], track=["id", "artists"], artist=["id"])).parquet(archive_dir)
     credits = (
         track_elements(documents)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from spinledger.functions.arrays import quotient
 from spinledger.functions.dates import utc_day
 from spinledger.operators.ordered import scan_in_order
-from spinledger.plans.ingestion.responses import ATTEMPT_KEY
+from spinledger.plans.ingestion.responses import ATTEMPT_KEY, asked_wait
 from spinledger.schemas import LISTING_LOG, TRACK_LOG
 from spinledger.sources.batch_tables import BatchLog, KeyedTable
-from spinledger.sources.web_api import DEFAULT_RETRY_SECONDS, OK, THROTTLED, WHOLE_SECONDS
+from spinledger.sources.web_api import OK, THROTTLED
 from spinledger.streaming.runner import apply_changes, arrivals
 
 RATE_WINDOW = "5 minutes"
@@ -53,9 +53,8 @@ def find_episodes(attempts: DataFrame) -> DataFrame:
     run's cells are bounded by its duration, whatever its number of attempts.
     """
     at = F.unix_micros("requested_at")
-    cells = (
-        attempts.groupBy("run_id", quotient(at, EPISODE_GAP_MICROS).alias("cell"), "market")
-        .agg(F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("attempts"), F.sum("wait").alias("wait"))
+    cells = attempts.groupBy("run_id", quotient(at, EPISODE_GAP_MICROS).alias("cell"), "market").agg(
+        F.min(at).alias("first"), F.max(at).alias("last"), F.count("*").alias("attempts"), F.sum("wait").alias("wait")
     )
     in_order = Window.partitionBy("run_id").orderBy("first", "market")
     gap = F.col("first") - F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -80,12 +79,12 @@ def update_throttle_episodes(spark: SparkSession, track_dir: str, state_dir: str
     A late attempt can extend an episode or unite two, which a session window allows only within a
     watermark. So the throttled attempts are kept, and a run that gets a new one is grouped afresh.
     """
-    asked = F.when(F.col("retry_after").rlike(rf"\A{WHOLE_SECONDS}\z"), F.col("retry_after").try_cast("int"))
-    wait = F.when(F.col("attempt") == 1, F.coalesce(asked, F.lit(DEFAULT_RETRY_SECONDS))).otherwise(0)
+    wait = F.when(F.col("attempt") == 1, asked_wait()).otherwise(0)
     log = arrivals(spark, TRACK_LOG).parquet(track_dir)
     throttled = log.where(F.col("status") == THROTTLED).select(*ATTEMPT_KEY, "requested_at", wait.alias("wait"))
     attempts = BatchLog(
-        f"{state_dir}/attempts", "run_id BIGINT, market STRING, album_pos INT, attempt INT, requested_at TIMESTAMP, wait INT"
+        f"{state_dir}/attempts",
+        "run_id BIGINT, market STRING, album_pos INT, attempt INT, requested_at TIMESTAMP, wait INT",
     )
     table = KeyedTable(
         f"{state_dir}/table",
@@ -129,16 +128,20 @@ def combine_days(days: DataFrame) -> DataFrame:
     """Each market's state from its daily summaries. A streak that spans days is known by the number of
     oks before it, and is the sum of one day's end, any days without an ok, and another day's start."""
     oks_so_far = F.sum("oks").over(Window.partitionBy("market").orderBy("day"))
+    after_an_ok = F.when(F.col("oks") > 0, F.col("trailing")).otherwise(0)
     pieces = F.array(
         F.struct((F.col("oks_so_far") - F.col("oks")).alias("streak"), F.col("leading").alias("failures")),
-        F.struct(F.col("oks_so_far").alias("streak"), F.when(F.col("oks") > 0, F.col("trailing")).otherwise(0).alias("failures")),
+        F.struct(F.col("oks_so_far").alias("streak"), after_an_ok.alias("failures")),
     )
     since_ok = F.max_by("failures", "streak")
     return (
         days.withColumn("oks_so_far", oks_so_far)
         .select("market", "last", "last_ok_at", "longest", F.inline(pieces))
         .groupBy("market", "streak")
-        .agg(F.sum("failures").alias("failures"), *(F.max(name).alias(name) for name in ("last", "last_ok_at", "longest")))
+        .agg(
+            F.sum("failures").alias("failures"),
+            *(F.max(name).alias(name) for name in ("last", "last_ok_at", "longest")),
+        )
         .groupBy("market")
         .agg(
             F.max("last")["run_id"].alias("last_run_id"),
@@ -158,7 +161,9 @@ def update_market_freshness(spark: SparkSession, listing_dir: str, state_dir: st
     again only the days that it has requests for.
     """
     log = arrivals(spark, LISTING_LOG).parquet(listing_dir)
-    requests = BatchLog(f"{state_dir}/requests", "market STRING, day DATE, requested_at TIMESTAMP, run_id BIGINT, status INT")
+    requests = BatchLog(
+        f"{state_dir}/requests", "market STRING, day DATE, requested_at TIMESTAMP, run_id BIGINT, status INT"
+    )
     days = KeyedTable(
         f"{state_dir}/table",
         "market STRING, day DATE, last STRUCT<requested_at: TIMESTAMP, run_id: BIGINT, status: INT>, "

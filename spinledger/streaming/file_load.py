@@ -19,7 +19,8 @@ def load_new_files(spark: SparkSession, inbox: str, target: str, state_dir: str)
     load date is the day in an enclosing folder `written_on=<day>`, or else the UTC day on which the file
     was last modified. Spark's file sink commits a batch's rows together with the progress.
     """
-    files = arrivals(spark, LANDED_DOCUMENT).json(inbox, multiLine=True, pathGlobFilter="*.json", recursiveFileLookup=True)
+    reader = arrivals(spark, LANDED_DOCUMENT)
+    files = reader.json(inbox, multiLine=True, pathGlobFilter="*.json", recursiveFileLookup=True)
     folder_day = F.regexp_extract("_metadata.file_path", r"/written_on=([0-9-]+)/", 1).try_cast("date")
     documents = files.withColumns(
         {

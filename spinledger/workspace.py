@@ -48,6 +48,12 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
+def stored_bytes(spark: SparkSession, location: str) -> int:
+    """The size of a file, or of all files in and below a folder."""
+    file_system, path = _locate(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def _locate(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

@@ -10,6 +10,7 @@ from email.message import Message
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from spinledger.operators.shipping import ship_with_tasks
 from spinledger.plans.ingestion import documents, fetching, monitoring
@@ -59,7 +60,7 @@ def events(diary: Path) -> list:
 def run_ingestion(spark, api: WebApi, folder: Path, *codes: str, **options) -> dict:
     runs = spark.createDataFrame([(1,)], "run_id BIGINT")
     markets = spark.createDataFrame([(code,) for code in codes], "market STRING")
-    landed = documents.fetch_and_ingest(runs, markets, api, str(folder), **options).collect()
+    landed = documents.fetch_and_ingest(runs, markets, api, str(folder), **options).documents.collect()
     return {document["market"]: document["data"] for document in (json.loads(row.document) for row in landed)}
 
 
@@ -86,7 +87,7 @@ def test_each_failure_stays_with_its_own_market_or_album(spark, tmp_path, worker
     assert [album["tracks"] for album in landed["DK"]] == [
         *([{"name": "One"}], [{"name": "Two"}], [], [], [], [], None, [{"name": "Three"}])
     ]
-    skipped = spark.read.parquet(f"{tmp_path}/run/skipped_listings")
+    skipped = spark.read.parquet(f"{tmp_path}/run/listing_report").where("outcome <> 'ok'")
     assert bag(skipped) == bag([(1, "NO", 429, "failed"), (1, "FI", 200, "unusable"), (1, "IS", None, "no_answer")])
     # Five listings, eight albums and two retries were each sent once, however often the logs were read.
     assert sum(isinstance(event, str) for event in events(tmp_path / "diary")) == 15
@@ -166,9 +167,12 @@ def expected_documents(spark, data_dir: str) -> dict[tuple, dict]:
 @pytest.mark.parametrize("data_dir", ["medium", "odd"], indirect=True)
 def test_documents_keep_every_field_and_value(spark, data_dir, tmp_path):
     expected = expected_documents(spark, data_dir)
-    documents.ingest_market_documents(spark, data_dir, str(tmp_path))
     landed = documents.ingest_market_documents(spark, data_dir, str(tmp_path)).collect()
-    assert len(landed) == len(expected)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        documents.ingest_market_documents(spark, data_dir, str(tmp_path))
+    stored = [json.loads(line) for path in (tmp_path / "documents").glob("part-*") for line in path.open()]
+    assert len(landed) == len(stored) == len(expected)
+    assert {(line.pop("run_id"), line["market"]): line for line in stored} == expected
     for row in landed:
         document = expected[row.run_id, row.market]
         # As text, so that 2000.0 doesn't pass for 2000.
