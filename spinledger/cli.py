@@ -9,13 +9,13 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from spinledger.jobs import JOBS, SUBJECTS
 from spinledger.plans.loading.facts import load_landing
 from spinledger.plans.loading.refresh import refresh_from_api
 from spinledger.session import build_session
 from spinledger.sources.history import HistoryTable
+from spinledger.sources.markets import EUROPEAN_MARKETS, market_table
 from spinledger.sources.tables import write_table
 from spinledger.sources.web_api import Client, WebApi, bearer_headers
 from spinledger.streaming import archive_feeds, fetch_health, file_load, track_facts
@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("folder", help="holds the landing area and each run's logs and documents")
     _add_history_options(refresh)
     refresh.add_argument("--run-id", type=int, required=True)
-    refresh.add_argument("--markets", nargs="+", required=True, metavar="CODE")
+    refresh.add_argument("--markets", nargs="+", default=EUROPEAN_MARKETS, metavar="CODE", help="by default Europe's")
     refresh.add_argument("--token-url", required=True)
     refresh.add_argument("--listing-url", required=True, help="with {limit} and {market} in it")
     refresh.add_argument("--tracks-url", required=True, help="with {album_id} in it")
@@ -152,7 +152,7 @@ def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     )
     counts = refresh_from_api(
         options.run_id,
-        spark.range(1).select(F.explode(F.lit(options.markets)).alias("market")),
+        market_table(spark, options.markets),
         WebApi(client, options.listing_url, options.tracks_url),
         options.folder,
         _history(options),

@@ -10,6 +10,7 @@ from spinledger.operators.joins import join_on
 from spinledger.operators.sampling import sample_per_key
 from spinledger.plans.history.terms import TRACK, credited_rows, listed_tracks
 from spinledger.sources.tables import output_folder, read_history, write_table
+from spinledger.workspace import materialize
 
 # 2**14 registers of HyperLogLog take 8 KB and have a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -19,6 +20,8 @@ QUANTILE_ACCURACY = 1_000
 # Tracking this many credits keeps a count's error below 0.006% of all rows.
 TRACKED_CREDITS = 40_000
 FREQUENT_SHARE = 0.001
+# The tasks' sketches of credits take megabytes each, too much for one task to merge them all.
+MERGE_GROUPS = 1_000
 
 
 def estimate_distinct_tracks(history: DataFrame) -> DataFrame:
@@ -79,18 +82,27 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def estimate_frequent_credits(history: DataFrame) -> DataFrame:
-    """The credits that hold more than a thousandth of the credited rows, from a frequent-items sketch.
+    """The credits that hold more than a thousandth of the credited rows, from frequent-items sketches.
 
-    The bar is set a tenth lower, which is more than the sketch's error, so that none is missed.
+    Each group of tasks gives one sketch, and a credit's counts in them are added up. The bar is set a
+    tenth lower, which is more than the sketches' error, so that no credit is missed.
     """
-    bar = 0.9 * FREQUENT_SHARE
-    leaders = F.call_function("approx_top_k", F.col("artists"), F.lit(round(2 / bar)), F.lit(TRACKED_CREDITS))
-    return (
+    tracked = F.lit(TRACKED_CREDITS)
+    summaries = materialize(
         history.where(F.col("artists") != "")
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
-        .select(F.inline("leaders"), "total_rows")
-        .where(F.col("count") >= bar * F.col("total_rows"))
-        .select(F.col("item").alias("artists"), F.col("count").alias("row_estimate"), "total_rows")
+        .withColumn("group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("group")
+        .agg(
+            F.call_function("approx_top_k", F.col("artists"), tracked, tracked).alias("leaders"),
+            F.count("*").alias("rows"),
+        )
+    )
+    return (
+        summaries.select(F.inline("leaders"))
+        .groupBy(F.col("item").alias("artists"))
+        .agg(F.sum("count").alias("row_estimate"))
+        .withColumn("total_rows", summaries.agg(F.sum("rows")).scalar())
+        .where(F.col("row_estimate") >= 0.9 * FREQUENT_SHARE * F.col("total_rows"))
     )
 
 

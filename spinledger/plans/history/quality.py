@@ -120,8 +120,9 @@ def missing_market_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconcile(history: DataFrame, facts: DataFrame) -> DataFrame:
     """Per market, on the load dates that both sides have, the rows that match and those that only the
     history or only the archive's facts hold. Copies count one by one."""
-    # There is at most one row per calendar day to broadcast; it keeps all other dates from being read.
-    common_dates = F.broadcast(materialize(history.select("load_date").intersect(facts.select("load_date"))))
+    stored_dates, archived_dates = (rows.select("load_date").distinct() for rows in (history, facts))
+    # There is at most one row per calendar day to broadcast; it keeps all other dates from being shuffled.
+    common_dates = F.broadcast(materialize(stored_dates.join(archived_dates, "load_date")))
 
     def side(rows: DataFrame, is_history: bool) -> DataFrame:
         return rows.join(common_dates, "load_date", "left_semi").withColumn("is_history", F.lit(is_history))

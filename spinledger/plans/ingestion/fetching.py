@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.arrays import chunk_count, chunks
 from spinledger.operators.joins import join_on
 from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.responses import ALBUM_KEY, ALBUMS_PER_LISTING, ENTRY_KEY, LISTING_KEY
+from spinledger.sources.markets import market_codes
 from spinledger.sources.replay import RecordedApi
 from spinledger.sources.tables import (
     output_folder,
@@ -31,11 +32,6 @@ def recorded_api(spark: SparkSession, data_dir: str) -> RecordedApi:
     return RecordedApi(listing_log=listing_log, track_log=track_log)
 
 
-def market_codes(markets: DataFrame) -> Column:
-    """The configured markets as one array. They are a setting of a few dozen codes and never grow with the data."""
-    return markets.agg(F.collect_set("market")).scalar()
-
-
 def due_listings(runs: DataFrame, markets: DataFrame) -> DataFrame:
     """The listings that the runs have to fetch: each run asks once for every configured market."""
     codes = market_codes(markets)

@@ -9,8 +9,8 @@ from spinledger.functions import json_text
 from spinledger.functions.dates import utc_hour
 from spinledger.operators.ordered import scan_in_order
 from spinledger.plans.ingestion import responses
-from spinledger.plans.ingestion.fetching import market_codes
 from spinledger.plans.ingestion.responses import ALBUM_KEY, ATTEMPT_KEY, ENTRY_KEY, LISTING_KEY
+from spinledger.sources.markets import market_codes
 from spinledger.sources.tables import read_for_parsing, read_logs, read_logs_for_parsing, read_table
 from spinledger.sources.web_api import OK, THROTTLED
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+FILE_OPEN_COST = "256k"
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -14,7 +17,7 @@ SETTINGS = {
     # A row can hold a whole JSON document, so the default batch of 4,096 rows can take a gigabyte.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
     # The tables compress twenty- to fortyfold: even a small file holds enough work to be split.
-    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.files.openCostInBytes": FILE_OPEN_COST,
 }
 
 # Streaming state is kept for as long as late rows may come, which outgrows the heap on a cluster.
@@ -34,3 +37,24 @@ def build_session(local_cores: int | None = None, overrides: Mapping[str, str] |
     else:
         builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map=dict(overrides or {})).getOrCreate()
+
+
+@contextmanager
+def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
+    """Suit the session to folders of very many small files for the length of a block.
+
+    By default Spark starts a task per path to list a stream's new files, and another for every 32 files to
+    read them, each of which writes a file of its own. What the session already sets is left as it is.
+    """
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": FILE_OPEN_COST,
+    }
+    added = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
+    for key, value in added.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key in added:
+            spark.conf.unset(key)

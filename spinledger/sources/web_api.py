@@ -10,7 +10,6 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
-from datetime import datetime, timezone
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -134,22 +133,26 @@ def retry_seconds(retry_after: str | None) -> int:
     return int(retry_after) if re.fullmatch(WHOLE_SECONDS, retry_after or "") else DEFAULT_RETRY_SECONDS
 
 
+def _now_micros() -> int:
+    return time.time_ns() // 1000
+
+
 def _attempts(row: Mapping[str, Any], client: Client, spacing: float, retry: bool) -> Iterator[tuple]:
     """Make one request's attempts and yield each as the values of `ATTEMPT_SCHEMA`."""
     waited = 0
     for attempt in (1, 2):
-        sent_at = datetime.now(timezone.utc)
+        sent_at = _now_micros()
         try:
             answer, error = client.transport(Request(row["url"], client.headers, attempt, row)), None
         except Exception as failure:
             # Only the kind is kept, because a message can quote the headers.
             answer, error = Answer(None), type(failure).__name__
-        answered_at = datetime.now(timezone.utc)
+        answered_at = _now_micros()
         again = retry and attempt == 1 and answer.status == THROTTLED
         yield attempt, sent_at, answered_at, answer.status, answer.retry_after, answer.body, error, waited, not again
 
         waited = retry_seconds(answer.retry_after) if again else row["pause_seconds"]
-        pause = max(waited, spacing - (answered_at - sent_at).total_seconds())
+        pause = max(waited, spacing - (answered_at - sent_at) / 1e6)
         if pause > 0:
             client.wait(pause)
         if not again:

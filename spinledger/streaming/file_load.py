@@ -29,5 +29,5 @@ def load_new_files(spark: SparkSession, inbox: str, target: str, state_dir: str)
         }
     )
     facts = flatten_tracks(documents, "file_id", "load_date")
-    catch_up(facts.writeStream.format("parquet").partitionBy("load_date").option("path", target), state_dir)
+    catch_up(spark, facts.writeStream.format("parquet").partitionBy("load_date").option("path", target), state_dir)
     return HistoryTable(target, lineage="file_id BIGINT").read(spark)

@@ -7,6 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
+from spinledger.session import tuned_for_small_files
+
 # A backlog is worked off in batches of this size, which also bounds what one key can put on one task.
 BYTES_PER_BATCH = 16 * 2**30
 # By default the file source silently skips files that are a week older than the newest it has seen.
@@ -18,11 +20,13 @@ def arrivals(spark: SparkSession, schema: str) -> DataStreamReader:
     return spark.readStream.schema(schema).options(maxFileAge=NO_AGE_LIMIT, maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
-def catch_up(writer: DataStreamWriter, state_dir: str) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, state_dir: str) -> None:
     """Process all that has arrived and then stop. A failure raises."""
-    writer.option("checkpointLocation", f"{state_dir}/progress").trigger(availableNow=True).start().awaitTermination()
+    resuming = writer.option("checkpointLocation", f"{state_dir}/progress").trigger(availableNow=True)
+    with tuned_for_small_files(spark):
+        resuming.start().awaitTermination()
 
 
 def apply_changes(stream: DataFrame, apply: Callable[[DataFrame, int], None], state_dir: str) -> None:
     """Hand each batch's new or changed rows to `apply`, which must bear being called twice for a batch."""
-    catch_up(stream.writeStream.outputMode("update").foreachBatch(apply), state_dir)
+    catch_up(stream.sparkSession, stream.writeStream.outputMode("update").foreachBatch(apply), state_dir)

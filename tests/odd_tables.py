@@ -45,7 +45,9 @@ class OddTables:
         self.pick = self.random.choice
 
     def tables(self) -> dict[str, list[dict]]:
-        runs = [{"run_id": run, "started_at": START + timedelta(days=self.pick([0, 0, 1, 7]))} for run in (9, 3, 5, 7, 1)]
+        runs = [
+            {"run_id": run, "started_at": START + timedelta(days=self.pick([0, 0, 1, 7]))} for run in (9, 3, 5, 7, 1)
+        ]
         listings, attempts = self.logs([*runs[:-1], {"run_id": 99, "started_at": START}])
         return {
             "markets": [{"market": code, "market_pos": self.pick([0, 1, 4])} for code in [*MARKETS, "XX"]],
@@ -106,7 +108,15 @@ class OddTables:
             for market in [*MARKETS, "ZZ"]:
                 albums = [self.json_album() for _ in range(self.pick([0, 1, 3, 5, 11, 20, 52]))]
                 page = {"items": albums, "next": self.pick([None, "more", 5])}
-                odd_pages = [None, 7, {}, {"items": None}, {"items": {}}, {"items": [None]}, {"items": [*albums, {"id": 1}]}]
+                odd_pages = [
+                    None,
+                    7,
+                    {},
+                    {"items": None},
+                    {"items": {}},
+                    {"items": [None]},
+                    {"items": [*albums, {"id": 1}]},
+                ]
                 body = {} if self.rarely(0.05) else {"albums": self.pick(odd_pages) if self.rarely(0.2) else page}
                 if not self.rarely():
                     listings.append(self.response(run, market, body, [200] * 9 + [429, 500, None]))
@@ -118,14 +128,22 @@ class OddTables:
         made = []
         for attempt in self.pick([[1], [1], [1], [1, 2], [1, 2], [2], []]):
             items = self.pick([{"name": "x"}, "[oops", 3]) if self.rarely(0.06) else self.some(self.json_track, 3)
-            body = {"items": items, "total": self.pick([0, 2, 30, "30", 2.5, None]), "next": self.pick([None] * 5 + ["u", 5])}
+            body = {
+                "items": items,
+                "total": self.pick([0, 2, 30, "30", 2.5, None]),
+                "next": self.pick([None] * 5 + ["u", 5]),
+            }
             row = self.response(run, market, self.thinned(body), [200] * 5 + [429, 429, 404, None])
             retry_after = self.pick([None, "0", "007", "3", "999999999", "1000000000", "1.5", "3\n", "٣", "soon"])
-            made.append({**row, "album_pos": position, "attempt": attempt, "album_id": album_id, "retry_after": retry_after})
+            made.append(
+                {**row, "album_pos": position, "attempt": attempt, "album_id": album_id, "retry_after": retry_after}
+            )
         return made
 
     def response(self, run: dict, market: str, body: dict, statuses: list) -> dict:
-        sent = run["started_at"] + timedelta(seconds=self.random.randrange(0, 400, 5), microseconds=self.pick([0, 0, 1]))
+        sent = run["started_at"] + timedelta(
+            seconds=self.random.randrange(0, 400, 5), microseconds=self.pick([0, 0, 1])
+        )
         status = self.pick(statuses)
         return {
             "run_id": run["run_id"],
@@ -158,7 +176,10 @@ class OddTables:
         week = self.pick([0, 0, 1, 2, 3, 3, 4, 4])
 
         def artist() -> dict:
-            return {"id": self.optional_id() if self.rarely(0.2) else f"x{self.random.randrange(400)}", "name": self.pick(NAMES)}
+            return {
+                "id": self.optional_id() if self.rarely(0.2) else f"x{self.random.randrange(400)}",
+                "name": self.pick(NAMES),
+            }
 
         def track() -> dict:
             return {
@@ -198,11 +219,19 @@ class OddTables:
             for market in [*dict.fromkeys(STRAY_MARKETS), None]:
                 if market not in snapshots or self.rarely(0.6):
                     kept = [row for row in snapshots.get(market, []) if self.rarely(0.6)]
-                    new = [{**self.pick(tracks), "release_date": self.pick(RELEASE_DATES)} for _ in range(self.pick([0, 2, 12]))]
+                    new = [
+                        {**self.pick(tracks), "release_date": self.pick(RELEASE_DATES)}
+                        for _ in range(self.pick([0, 2, 12]))
+                    ]
                     snapshots[market] = kept + new
                 if not self.rarely(0.15):
-                    load += [{**row, "market": market, "load_date": date(2024, 1, 8) + timedelta(days)} for row in snapshots[market]]
+                    load += [
+                        {**row, "market": market, "load_date": date(2024, 1, 8) + timedelta(days)}
+                        for row in snapshots[market]
+                    ]
             rows += self.with_repeats(load) * times
         rows += [{**tracks[0], "market": "DK", "load_date": date(2024, 6, 4)}] * 450
         archived = {"market": "DK", "release_date": "2024-07-26", "artists": "", "load_date": date(2024, 7, 29)}
-        return rows + [{**archived, "track_name": name, "duration_ms": length} for name in NAMES[:4] for length in DURATIONS]
+        return rows + [
+            {**archived, "track_name": name, "duration_ms": length} for name in NAMES[:4] for length in DURATIONS
+        ]

@@ -43,17 +43,23 @@ def test_rolling_credits(spark, data_dir, tmp_path):
     }
     rows = estimates.approx_rolling_distinct_artists(spark, data_dir, str(tmp_path / "sketches")).collect()
     assert {row[:2]: row.load_count for row in rows} == {key: len(period) for key, period in periods.items()}
-    assert_near({row[:2]: row.credit_estimate for row in rows}, {key: len(set().union(*period)) for key, period in periods.items()})
+    assert_near(
+        {row[:2]: row.credit_estimate for row in rows},
+        {key: len(set().union(*period)) for key, period in periods.items()},
+    )
     assert spark.read.parquet(str(tmp_path / "sketches")).count() == len(loads)
 
 
 @on_both
 def test_duration_deciles(spark, data_dir):
     durations = defaultdict(list)
-    for row in read_history(spark, data_dir).where("market IS NOT NULL AND duration_ms > 0").sort("duration_ms").collect():
+    timed = read_history(spark, data_dir).where("market IS NOT NULL AND duration_ms > 0")
+    for row in timed.sort("duration_ms").collect():
         durations[row.market].append(row.duration_ms)
     rows = estimates.approx_duration_quantiles(spark, data_dir).collect()
-    assert sorted(row[:2] for row in rows) == sorted((market, decile) for market in durations for decile in range(1, 10))
+    assert sorted(row[:2] for row in rows) == sorted(
+        (market, decile) for market in durations for decile in range(1, 10)
+    )
     for market, decile, row_count, estimate in rows:
         values = durations[market]
         assert row_count == len(values) and estimate in values
@@ -106,8 +112,13 @@ def test_sample_is_balanced_weighted_and_repeatable(spark, data_dir):
         assert Counter(row[:6] for row in drawn[market]) <= Counter(map(tuple, rows))
         assert {row.weight for row in drawn[market]} == {len(rows) / len(drawn[market])}
         for column in ("load_date", "duration_ms"):
-            everything, part = (sorted(row[column] for row in side if row[column] is not None) for side in (rows, drawn[market]))
-            gaps = (bisect_right(everything, value) / len(rows) - bisect_right(part, value) / len(drawn[market]) for value in everything)
+            everything, part = (
+                sorted(row[column] for row in side if row[column] is not None) for side in (rows, drawn[market])
+            )
+            gaps = (
+                bisect_right(everything, value) / len(rows) - bisect_right(part, value) / len(drawn[market])
+                for value in everything
+            )
             assert max(map(abs, gaps)) <= 0.2
 
     assert bag(estimates.sample_markets(history.repartition(7))) == bag(sample)

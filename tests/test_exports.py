@@ -31,7 +31,9 @@ def test_history_documents_match_brute_force(spark, data_dir):
             data = [
                 {
                     "release_date": release_date,
-                    "tracks": [{"name": name, "duration_ms": ms, "artists": [{"name": by}]} for _, name, ms, by in tracks],
+                    "tracks": [
+                        {"name": name, "duration_ms": ms, "artists": [{"name": by}]} for _, name, ms, by in tracks
+                    ],
                 }
                 for release_date, tracks in groupby(chunk, key=lambda entry: entry[0])
             ]
@@ -60,7 +62,9 @@ def test_bounded_documents_restore_the_archive(spark, data_dir, tmp_path):
     for original in read_table(spark, data_dir, "market_documents").toArrow().to_pylist():
         data, found = original["data"], pieces[original["doc_id"]]
         wanted = [] if data is None else [data[start : start + 10] for start in range(0, max(len(data), 1), 10)]
-        assert [json.loads(row.document) for row in found] == [{"data": albums, "market": original["market"]} for albums in wanted]
+        assert [json.loads(row.document) for row in found] == [
+            {"data": albums, "market": original["market"]} for albums in wanted
+        ]
         assert [row[1:5] for row in found] == [
             (number, len(wanted), original["market"], [album and album["id"] for album in albums])
             for number, albums in enumerate(wanted, 1)

@@ -17,6 +17,7 @@ from spinledger.plans.ingestion import documents, fetching, monitoring
 from spinledger.plans.loading.facts import StageCounts
 from spinledger.plans.loading.refresh import refresh_from_api, weekly_refresh_cycle
 from spinledger.sources.history import HistoryTable
+from spinledger.sources.markets import market_table
 from spinledger.sources.tables import read_logs
 from spinledger.sources.web_api import Answer, Client, Request, WebApi, bearer_headers, http_get
 from tests.comparison import bag
@@ -59,7 +60,7 @@ def events(diary: Path) -> list:
 
 def run_ingestion(spark, api: WebApi, folder: Path, *codes: str, **options) -> dict:
     runs = spark.createDataFrame([(1,)], "run_id BIGINT")
-    markets = spark.createDataFrame([(code,) for code in codes], "market STRING")
+    markets = market_table(spark, codes)
     landed = documents.fetch_and_ingest(runs, markets, api, str(folder), **options).documents.collect()
     return {document["market"]: document["data"] for document in (json.loads(row.document) for row in landed)}
 
@@ -91,7 +92,8 @@ def test_each_failure_stays_with_its_own_market_or_album(spark, tmp_path, worker
     assert bag(skipped) == bag([(1, "NO", 429, "failed"), (1, "FI", 200, "unusable"), (1, "IS", None, "no_answer")])
     # Five listings, eight albums and two retries were each sent once, however often the logs were read.
     assert sum(isinstance(event, str) for event in events(tmp_path / "diary")) == 15
-    assert sorted(event for event in events(tmp_path / "diary") if not isinstance(event, str)) == [1, 2, 3, 5, 5, 5, 5, 5]
+    waits = [event for event in events(tmp_path / "diary") if not isinstance(event, str)]
+    assert sorted(waits) == [1, 2, 3, 5, 5, 5, 5, 5]
 
     logs = read_logs(spark, f"{tmp_path}/run")
     assert ("DK", "tracks", "failed_after_retry", 1, 1) in bag(monitoring.fetch_audit(spark, f"{tmp_path}/run"))
@@ -100,6 +102,11 @@ def test_each_failure_stays_with_its_own_market_or_album(spark, tmp_path, worker
         assert "made-up-token" not in str(spark.read.parquet(f"{tmp_path}/run/{name}.parquet").collect())
 
 
+def test_markets_keep_their_order_and_stand_once(spark):
+    assert bag(market_table(spark, ["SE", "DK", "SE"])) == [("DK", 1), ("SE", 0)]
+    assert market_table(spark).count() == 48
+
+
 def test_tracks_are_asked_for_in_order_with_a_pause_after_every_ten(spark, tmp_path):
     ids = [f"album{number}" for number in range(23)]
     script = {"DK?50": [listing(*ids)], **{album_id: [tracks()] for album_id in ids}}
@@ -118,12 +125,15 @@ def test_an_album_can_be_fetched_once_for_all_markets(spark, tmp_path):
     script = {"DK?50": [listing("a", "a")], "NO?50": [listing("a")], "a": [tracks("One")]}
     api = scripted_api(script, tmp_path / "diary")
     album = {"id": "a", "tracks": [{"name": "One"}]}
-    assert run_ingestion(spark, api, tmp_path / "run", "DK", "NO", once_per_album=True) == {"DK": [album] * 2, "NO": [album]}
+    assert run_ingestion(spark, api, tmp_path / "run", "DK", "NO", once_per_album=True) == {
+        "DK": [album] * 2,
+        "NO": [album],
+    }
     assert events(tmp_path / "diary").count("a") == 1
 
 
 def test_a_failed_market_is_loaded_from_its_stale_document(spark, tmp_path):
-    markets = spark.createDataFrame([("DK",), ("NO",)], "market STRING")
+    markets = market_table(spark, ["DK", "NO"])
     history = HistoryTable(str(tmp_path / "history"))
 
     def refresh(run_id: int, script: dict, day: int) -> StageCounts:
@@ -158,7 +168,9 @@ def expected_documents(spark, data_dir: str) -> dict[tuple, dict]:
         answer, key = as_object(row), (row["run_id"], row["market"])
         page = None if answer is None else answer.get("albums", {})
         items = page.get("items", []) if isinstance(page, dict) else None
-        if isinstance(items, list) and all(isinstance(item, dict) and isinstance(item.get("id"), str) for item in items):
+        if isinstance(items, list) and all(
+            isinstance(item, dict) and isinstance(item.get("id"), str) for item in items
+        ):
             albums = [{**item, "tracks": found.get((*key, item["id"]), [])} for item in items[:50]]
             expected[key] = {"data": albums, "market": row["market"]}
     return expected
@@ -179,7 +191,9 @@ def test_documents_keep_every_field_and_value(spark, data_dir, tmp_path):
         assert json.dumps(json.loads(row.document), sort_keys=True) == json.dumps(document, sort_keys=True)
         assert row.file_name == f"new_releases_{row.market}.json"
         assert row.album_ids == [album["id"] for album in document["data"]]
-        assert row.track_count == sum(len(album["tracks"]) for album in document["data"] if isinstance(album["tracks"], list))
+        assert row.track_count == sum(
+            len(album["tracks"]) for album in document["data"] if isinstance(album["tracks"], list)
+        )
 
 
 def test_the_cycle_leaves_each_markets_last_document_in_the_landing_area(spark, odd_dir, odd_rows, tmp_path):

@@ -25,9 +25,16 @@ def track(name, duration_ms, *artists):
 
 DOCUMENTS = {
     "DK": [
-        {"release_date": "2024-01-05", "extra": [1], "tracks": [track("Solo", 180, "Ada"), track("Duet", 200, "Søren", "Ada")]},
+        {
+            "release_date": "2024-01-05",
+            "extra": [1],
+            "tracks": [track("Solo", 180, "Ada"), track("Duet", 200, "Søren", "Ada")],
+        },
         {"release_date": "2024", "tracks": []},
-        {"release_date": "2024-01", "tracks": [track("Empty", 1), {"name": "Bare"}, track("Gap", 2, "Bo, Jr.", None, "Cy"), None]},
+        {
+            "release_date": "2024-01",
+            "tracks": [track("Empty", 1), {"name": "Bare"}, track("Gap", 2, "Bo, Jr.", None, "Cy"), None],
+        },
         {"release_date": "2024-01-06", "tracks": None},
     ],
     "NO": [{"release_date": "2023", "tracks": [track("Twin", 5, "Di")] * 2}],
@@ -141,14 +148,18 @@ def test_verdicts(spark):
         '{"Market": "DK"}': "no_market",
         '{"market": "dk"}': "misnamed",
     }
-    files = spark.createDataFrame([(0, "new_releases_DK.json", None, text) for text in verdicts], TABLES["landed_files"])
+    files = spark.createDataFrame(
+        [(0, "new_releases_DK.json", None, text) for text in verdicts], TABLES["landed_files"]
+    )
     assert {row.file_text: row.verdict for row in judge_files(files).collect()} == verdicts
 
 
 def test_bad_files_are_quarantined_with_their_text(spark, odd_dir, odd_rows, tmp_path):
     sort_out_files(read_table(spark, odd_dir, "landed_files"), str(tmp_path / "sorted"))
     texts = {row["file_id"]: row["file_text"] for row in odd_rows["landed_files"]}
-    accepted, quarantined = (spark.read.parquet(f"{tmp_path}/sorted/shelf={name}").collect() for name in ("accepted", "quarantine"))
+    accepted, quarantined = (
+        spark.read.parquet(f"{tmp_path}/sorted/shelf={name}").collect() for name in ("accepted", "quarantine")
+    )
     assert {row.verdict for row in accepted} == {"ok"}
     assert {row.verdict for row in quarantined} == {"empty", "corrupt", "mistyped", "no_market", "misnamed"}
     assert all(row.file_text == texts[row.file_id] for row in accepted + quarantined)
@@ -165,7 +176,12 @@ def test_landing_area_ends_with_each_markets_newest_document_in_any_order(spark,
     for row in stored:
         if row["market"] is not None and row["data"] is not None:
             beaten = expected[row["market"]][2] + 1 if row["market"] in expected else 0
-            expected[row["market"]] = (row["doc_id"], len(row["data"]), beaten, {"data": row["data"], "market": row["market"]})
+            expected[row["market"]] = (
+                row["doc_id"],
+                len(row["data"]),
+                beaten,
+                {"data": row["data"], "market": row["market"]},
+            )
     contents = area.contents(spark).collect()
     assert len(contents) == len(expected)
     assert {row.market: (*row[1:4], json.loads(row.document)) for row in contents} == expected

@@ -31,7 +31,9 @@ def query(sql: str, data_dir: str) -> list[tuple]:
 
 def with_albums_changed_from(documents, day: date, change):
     changed = F.transform("data", change)
-    return documents.withColumn("data", F.when(utc_day("fetched_at") >= day, changed).otherwise(F.col("data"))).repartition(5)
+    return documents.withColumn(
+        "data", F.when(utc_day("fetched_at") >= day, changed).otherwise(F.col("data"))
+    ).repartition(5)
 
 
 @on_all
@@ -78,7 +80,9 @@ def test_durations_beat_the_median(spark, data_dir):
 
 def test_durations_ignore_the_answers(spark, medium_dir):
     def shortened(album):
-        return album.withField("tracks", F.transform(album["tracks"], lambda track: track.withField("duration_ms", F.lit(1))))
+        return album.withField(
+            "tracks", F.transform(album["tracks"], lambda track: track.withField("duration_ms", F.lit(1)))
+        )
 
     documents = read_table(spark, medium_dir, "market_documents")
     changed = with_albums_changed_from(documents, CUTOFF, shortened)
@@ -88,7 +92,12 @@ def test_durations_ignore_the_answers(spark, medium_dir):
 
 @on_all
 def test_relisted_albums_get_higher_probabilities(spark, data_dir):
-    listed = set(query(f"WITH {SIGHTINGS} SELECT market, album.id, week_start FROM albums WHERE market || album.id IS NOT NULL", data_dir))
+    listed = set(
+        query(
+            f"WITH {SIGHTINGS} SELECT market, album.id, week_start FROM albums WHERE market || album.id IS NOT NULL",
+            data_dir,
+        )
+    )
     following = {(market, album) for market, album, week in listed if week == WEEK + timedelta(7)}
     active = {market for market, _ in following}
     rows = albums.album_relisting_prediction(spark, data_dir).collect()
@@ -112,7 +121,8 @@ def test_relisting_ignores_later_documents(spark, medium_dir):
 
 def credits_by_market(data_dir: str, condition: str = "true") -> dict[str, set]:
     held = defaultdict(set)
-    sql = f"SELECT DISTINCT market, artists FROM track_history WHERE market IS NOT NULL AND artists <> '' AND {condition}"
+    sql = f"""SELECT DISTINCT market, artists FROM track_history
+        WHERE market IS NOT NULL AND artists <> '' AND {condition}"""
     for market, credit in query(sql, data_dir):
         held[market].add(credit)
     return held
@@ -128,7 +138,9 @@ def test_segments_are_a_settled_k_means_of_the_full_profiles(spark, data_dir):
     profiles /= np.linalg.norm(profiles, axis=1, keepdims=True)
     segments = np.array([row.segment for row in rows])
     assert set(segments) == set(range(6))
-    distances = np.array([np.linalg.norm(profiles - profiles[segments == number].mean(axis=0), axis=1) for number in range(6)])
+    distances = np.array(
+        [np.linalg.norm(profiles - profiles[segments == number].mean(axis=0), axis=1) for number in range(6)]
+    )
     own = np.array([row.distance for row in rows])
     assert own == pytest.approx(distances[segments, np.arange(len(rows))], abs=1e-7)
     assert (own <= distances.min(axis=0) + 1e-7).all()
@@ -179,7 +191,9 @@ def test_suggestions_come_from_markets_of_the_same_taste(spark, odd_rows, tmp_pa
 def test_suggestions_ignore_later_loads(spark, medium_dir):
     history = read_history(spark, medium_dir)
     earlier = history.where(F.col("load_date") < SUGGESTION_CUTOFF).repartition(5)
-    assert bag(markets.suggest_credits(history, SUGGESTION_CUTOFF)) == bag(markets.suggest_credits(earlier, SUGGESTION_CUTOFF))
+    assert bag(markets.suggest_credits(history, SUGGESTION_CUTOFF)) == bag(
+        markets.suggest_credits(earlier, SUGGESTION_CUTOFF)
+    )
 
 
 @on_all
@@ -190,7 +204,9 @@ def test_forecasts_do_no_worse_than_mean_or_last(spark, data_dir):
     *taught, a, b, c, d = sorted({day for _, day in volumes})
     known = {market for market, day in volumes if day in taught}
     rows = markets.forecast_market_volume(spark, data_dir).collect()
-    assert bag(row[:3] for row in rows) == bag((market, day, volumes[market, day]) for market in known for day in (a, b, c, d))
+    assert bag(row[:3] for row in rows) == bag(
+        (market, day, volumes[market, day]) for market in known for day in (a, b, c, d)
+    )
     error = fmean(abs(row.forecast_tracks - row.actual_tracks) for row in rows)
     by_mean = fmean(abs(fmean(volumes[row.market, day] for day in taught) - row.actual_tracks) for row in rows)
     by_last = fmean(abs(volumes[row.market, taught[-1]] - row.actual_tracks) for row in rows)
@@ -200,7 +216,9 @@ def test_forecasts_do_no_worse_than_mean_or_last(spark, data_dir):
 def test_forecasts_ignore_the_answers_and_need_five_loads(spark, medium_dir):
     history = read_history(spark, medium_dir)
     tested = F.col("load_date") >= sorted(row[0] for row in history.select("load_date").distinct().collect())[-4]
-    changed = history.withColumn("artists", F.when(tested, "").otherwise(F.col("artists"))).where(~tested | (F.col("duration_ms") > 200_000))
+    changed = history.withColumn("artists", F.when(tested, "").otherwise(F.col("artists"))).where(
+        ~tested | (F.col("duration_ms") > 200_000)
+    )
     before, after = (bag(markets.forecast_volumes(rows).drop("actual_tracks")) for rows in (history, changed))
     assert before == after != []
     assert markets.forecast_volumes(history.where(tested)).isEmpty()

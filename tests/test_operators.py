@@ -27,7 +27,9 @@ from tests.comparison import bag
 def lopsided(count: int) -> list[tuple]:
     """Rows of key, place and value."""
     pick = random.Random(1).choice
-    return [(pick(["hot"] * 6 + [None, None, "a", f"rare{place}"]), place, pick([None, -3, 0, 8])) for place in range(count)]
+    return [
+        (pick(["hot"] * 6 + [None, None, "a", f"rare{place}"]), place, pick([None, -3, 0, 8])) for place in range(count)
+    ]
 
 
 def test_scan_in_order_splits_a_hot_key_and_carries_its_state_across(spark, settings):
@@ -58,7 +60,9 @@ def test_exact_percentiles_match_numpy(spark):
         "ties": [7] * 99 + [9000],
         None: [5],
     }
-    rows = spark.createDataFrame([(key, x) for key, values in groups.items() for x in [*values, None]], "key STRING, x INT")
+    rows = spark.createDataFrame(
+        [(key, x) for key, values in groups.items() for x in [*values, None]], "key STRING, x INT"
+    )
     fractions = {"least": 0.0, "low": 0.25, "middle": 0.5, "high": 0.995, "most": 1.0}
     found = exact_percentiles(value_counts(rows, ["key"], "x"), ["key"], fractions).collect()
     assert {row.key: row["size"] for row in found} == {key: len(values) for key, values in groups.items()}
@@ -89,7 +93,9 @@ def test_array_functions(spark):
 
 
 def test_joining_back_an_aggregate_splits_a_hot_key(spark, settings):
-    rows = spark.range(0, 60_000, numPartitions=8).select(F.greatest(F.col("id") - 59_000, F.lit(0)).alias("key"), F.sha1(F.bin("id")))
+    rows = spark.range(0, 60_000, numPartitions=8).select(
+        F.greatest(F.col("id") - 59_000, F.lit(0)).alias("key"), F.sha1(F.bin("id"))
+    )
     small_limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
@@ -118,7 +124,9 @@ def test_hops_along_a_long_ring(spark):
     links = spark.createDataFrame([*ring, ("x", "y"), ("y", "x")], "source STRING, target STRING")
     found = graphs.hops_from(links, spark.createDataFrame([("n00",)], "node STRING"))
     nearer = {at: at - 1 if at <= size // 2 else (at + 1) % size for at in range(1, size)}
-    assert bag(found) == bag([("n00", 0, None), *((f"n{at:02}", min(at, size - at), f"n{via:02}") for at, via in nearer.items())])
+    assert bag(found) == bag(
+        [("n00", 0, None), *((f"n{at:02}", min(at, size - at), f"n{via:02}") for at, via in nearer.items())]
+    )
 
 
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(7, 10), Fraction(1)])
@@ -127,10 +135,16 @@ def test_similar_sets_finds_exactly_the_qualifying_pairs(spark, monkeypatch, thr
     pick = random.Random(4)
     bases = [pick.sample(range(60), pick.randint(1, 20)) for _ in range(25)]
     sets = {
-        f"s{number}": {"common", *(f"t{token}" for token in pick.choice(bases) if pick.random() < 0.9), f"t{pick.randrange(5)}"}
+        f"s{number}": {
+            "common",
+            *(f"t{token}" for token in pick.choice(bases) if pick.random() < 0.9),
+            f"t{pick.randrange(5)}",
+        }
         for number in range(200)
     }
-    members = spark.createDataFrame([(name, token) for name in sets for token in sets[name]] * 2, "set_id STRING, token STRING")
+    members = spark.createDataFrame(
+        [(name, token) for name in sets for token in sets[name]] * 2, "set_id STRING, token STRING"
+    )
     expected = [
         (a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b]))
         for a, b in combinations(sorted(name for name in sets if len(sets[name]) >= 3), 2)
@@ -153,7 +167,8 @@ def test_shared_item_counts_include_owners_with_nothing_in_common(spark, setting
 def test_sampling_gives_every_copy_the_same_chance(spark):
     population = F.array(*map(F.lit, ["copy"] * 30 + [f"single{number}" for number in range(10)]))
     rows = spark.range(1500).select(F.col("id").alias("key"), F.explode(population).alias("name"))
-    drawn = sample_per_key(rows, ["key"], 8, seed=1).groupBy("key").agg(F.count("*"), F.count_if(F.col("name") == "copy"))
+    sample = sample_per_key(rows, ["key"], 8, seed=1)
+    drawn = sample.groupBy("key").agg(F.count("*"), F.count_if(F.col("name") == "copy"))
     _, sizes, copies = np.array(drawn.collect()).T
     assert set(sizes) == {8}
     # The mean and variance of drawing 8 of 40 without replacement, of which 30 are copies.

@@ -90,7 +90,9 @@ def test_each_file_is_loaded_once_however_late(spark, tmp_path):
 
 def test_track_rows_follow_the_last_success_whichever_side_comes_first(stream):
     def answer(position: int, album_id: str, *names: str, **more) -> dict:
-        return attempt(position, at(), 200, album_id=album_id, body=json.dumps({"items": [{"name": n} for n in names]}), **more)
+        return attempt(
+            position, at(), 200, album_id=album_id, body=json.dumps({"items": [{"name": n} for n in names]}), **more
+        )
 
     albums = [{"id": album_id, "release_date": "2024"} for album_id in "abab"]
     listed = listing(1, at(), 200, body=json.dumps({"albums": {"items": albums}}))
@@ -99,23 +101,41 @@ def test_track_rows_follow_the_last_success_whichever_side_comes_first(stream):
         ["listing_responses", "track_responses"],
         [[], [answer(0, "a", "Old", "Older"), answer(1, "b", "Withdrawn"), answer(0, "a", "Unlisted", market="NO")]],
         [[listed], []],
-        [[listed], [answer(2, "a", "New"), attempt(2, at(), 500, attempt=2), answer(3, "b"), answer(0, "a", "Old", "Older")]],
+        [
+            [listed],
+            [answer(2, "a", "New"), attempt(2, at(), 500, attempt=2), answer(3, "b"), answer(0, "a", "Old", "Older")],
+        ],
     )
     assert rows == [(1, "DK", position, 0, "2024", "New", None, "") for position in (0, 2)]
 
 
 def test_error_rates_count_late_rows_and_repeats_once(stream):
-    first = [attempt(0, at(0), 200), attempt(1, at(299.999), 429), attempt(2, at(300), None), attempt(3, at(days=30), 200)]
-    rows = stream(fetch_health.update_error_rates, ["track_responses"], [first], [[*first, attempt(1, at(5), 500, attempt=2)]])
-    assert rows == bag([(at(0), "DK", 3, 1, 1, 2 / 3), (at(300), "DK", 1, 0, 1, 1.0), (at(days=30), "DK", 1, 0, 0, 0.0)])
+    first = [
+        attempt(0, at(0), 200),
+        attempt(1, at(299.999), 429),
+        attempt(2, at(300), None),
+        attempt(3, at(days=30), 200),
+    ]
+    rows = stream(
+        fetch_health.update_error_rates, ["track_responses"], [first], [[*first, attempt(1, at(5), 500, attempt=2)]]
+    )
+    assert rows == bag(
+        [(at(0), "DK", 3, 1, 1, 2 / 3), (at(300), "DK", 1, 0, 1, 1.0), (at(days=30), "DK", 1, 0, 0, 0.0)]
+    )
 
 
 def test_a_late_attempt_unites_two_episodes(stream):
-    early = [attempt(0, at(0), 429, retry_after="12"), attempt(1, at(20), 429, attempt=2), attempt(2, at(30.000001), 429)]
+    early = [
+        attempt(0, at(0), 429, retry_after="12"),
+        attempt(1, at(20), 429, attempt=2),
+        attempt(2, at(30.000001), 429),
+    ]
     other_run = attempt(0, at(5), 429, run_id=2, retry_after="1.5")
     late = [attempt(0, at(10), 429, market="NO", retry_after="3"), attempt(5, at(25), 200), early[0]]
     rows = stream(fetch_health.update_throttle_episodes, ["track_responses"], [[*early, other_run]], [[]], [late])
-    assert rows == bag([(1, at(0), at(20), 3, 2, 15), (1, at(30.000001), at(30.000001), 1, 1, 1), (2, at(5), at(5), 1, 1, 1)])
+    assert rows == bag(
+        [(1, at(0), at(20), 3, 2, 15), (1, at(30.000001), at(30.000001), 1, 1, 1), (2, at(5), at(5), 1, 1, 1)]
+    )
 
 
 def test_a_late_success_breaks_up_a_streak(stream):
@@ -123,7 +143,11 @@ def test_a_late_success_breaks_up_a_streak(stream):
     norwegian = [listing(2, at(), 200, "NO"), listing(1, at(), None, "NO")]
     late = [listing(3, at(3, days=1), 200), danish[4], listing(1, at(), None, "SE")]
     rows = stream(fetch_health.update_market_freshness, ["listing_responses"], [danish + norwegian], [late])
-    assert rows == [("DK", 7, 500, at(3, days=1), 4, 4, True), ("NO", 2, 200, at(), 0, 1, False), ("SE", 1, None, None, 1, 1, False)]
+    assert rows == [
+        ("DK", 7, 500, at(3, days=1), 4, 4, True),
+        ("NO", 2, 200, at(), 0, 1, False),
+        ("SE", 1, None, None, 1, 1, False),
+    ]
 
 
 def test_a_late_document_corrects_the_first_sighting(stream):
@@ -131,7 +155,13 @@ def test_a_late_document_corrects_the_first_sighting(stream):
         archive_feeds.update_first_seen_albums,
         ["market_documents"],
         [[document(1, at(), "DK", {"id": "a", "name": "Later"}, {"id": "b", "name": "First"}, {"id": "b"}, {}, None)]],
-        [[document(2, at(days=-90), "DK", {"id": "a"}), document(3, at(days=90), "DK", {"id": "b"}), document(4, at(), None, {"id": "c"})]],
+        [
+            [
+                document(2, at(days=-90), "DK", {"id": "a"}),
+                document(3, at(days=90), "DK", {"id": "b"}),
+                document(4, at(), None, {"id": "c"}),
+            ]
+        ],
     )
     assert rows == [("DK", "a", at(days=-90), 2, None, None), ("DK", "b", at(), 1, "First", None)]
 
@@ -158,7 +188,12 @@ def test_a_late_document_never_overwrites_the_catalog(stream):
         archive_feeds.update_track_catalog,
         ["market_documents"],
         [[document(1, at(), "DK", album("a", ("t1", "Kept"), ("t2", "Replaced")))]],
-        [[document(2, at(days=-9), None, album("b", ("t1", "Late"), ("t3", "New"))), document(3, at(), "NO", album("c", ("t2", None)))]],
+        [
+            [
+                document(2, at(days=-9), None, album("b", ("t1", "Late"), ("t3", "New"))),
+                document(3, at(), "NO", album("c", ("t2", None))),
+            ]
+        ],
     )
     assert rows == [
         ("t1", "a", "Kept", None, None, "", at(days=-9), at(), 2),
