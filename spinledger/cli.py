@@ -79,6 +79,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--workers", type=int, default=4)
     refresh.add_argument("--requests-per-second", type=float, default=5.0, help="of all workers together")
     refresh.add_argument("--once-per-album", action="store_true", help="share each album's answer among markets")
+    refresh.add_argument("--resume-from", type=int, metavar="RUN_ID", help="ask only for what that run didn't get")
     refresh.set_defaults(run=_run_refresh)
 
     streams = commands.add_parser("stream", help="take in what has arrived, then stop")
@@ -158,6 +159,7 @@ def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         _history(options),
         options.load_date,
         once_per_album=options.once_per_album,
+        resume_from=options.resume_from,
     )
     print(counts)
 

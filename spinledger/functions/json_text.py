@@ -69,5 +69,10 @@ def split_off_number(object_text: Column) -> tuple[Column, Column]:
     return number, F.concat(F.lit("{"), F.substr(object_text, F.instr(object_text, ",") + 1))
 
 
-def array_text(element_texts: Column) -> Column:
-    return F.concat(F.lit("["), F.concat_ws(",", element_texts), F.lit("]"))
+def collect_array_text(position: str, element_text: Column) -> Column:
+    """An aggregate that joins a group's JSON texts into one array, in order of `position`, skipping nulls.
+
+    The group must be of bounded size.
+    """
+    in_order = F.sort_array(F.collect_list(F.struct(position, element_text.alias("text"))))
+    return F.concat(F.lit("["), F.concat_ws(",", in_order["text"]), F.lit("]"))

@@ -1,4 +1,4 @@
-"""Running totals and neighbouring values over groups of any size.
+"""Positions, running totals and neighbouring values over groups of any size.
 
 A window sorts each group in one task. Here the rows are cut into ordered slices of even size instead,
 windows run within the slices, and one summary row per slice carries a group's state across the cuts.
@@ -17,6 +17,27 @@ from spinledger.workspace import materialize
 SLICE = "_slice"
 
 
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str) -> DataFrame:
+    """Add each row's position, from 0, among the rows of its key in ascending `order`.
+
+    Rows that tie get consecutive positions, and any number of them may. `rows` should be a stored table,
+    so that a task that is run again sees them in the same order.
+    """
+    row_id = F.monotonically_increasing_id()
+    sliced = rows.withColumn("_tie", row_id).repartitionByRange(*keys, *order, "_tie").drop("_tie")
+    # Within a task the ids are consecutive, so a position is an id plus one offset per key and slice.
+    stored = materialize(
+        sliced.sortWithinPartitions(*keys, *order).withColumns({SLICE: F.spark_partition_id(), "_id": row_id})
+    )
+    rows_before = F.sum("_rows").over(Window.partitionBy(*keys).orderBy(SLICE)) - F.col("_rows")
+    offsets = materialize(
+        stored.groupBy(*keys, SLICE)
+        .agg(F.count("*").alias("_rows"), F.min("_id").alias("_first_id"))
+        .select(*keys, SLICE, (rows_before - F.col("_first_id")).alias("_offset"))
+    )
+    return join_on(stored, offsets, [*keys, SLICE]).select(*rows.columns, (F.col("_id") + F.col("_offset")).alias(into))
+
+
 def scan_in_order(
     rows: DataFrame,
     keys: Sequence[str],

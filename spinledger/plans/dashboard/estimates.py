@@ -19,7 +19,8 @@ PERIOD_DAYS = 28
 QUANTILE_ACCURACY = 1_000
 # Tracking this many credits keeps a count's error below 0.006% of all rows.
 TRACKED_CREDITS = 40_000
-FREQUENT_SHARE = 0.001
+# A credit is frequent above 0.1% of the rows. The bar is lower by more than a count can fall short.
+FREQUENT_BAR = 0.00087
 # The tasks' sketches of credits take megabytes each, too much for one task to merge them all.
 MERGE_GROUPS = 1_000
 
@@ -84,8 +85,8 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_frequent_credits(history: DataFrame) -> DataFrame:
     """The credits that hold more than a thousandth of the credited rows, from frequent-items sketches.
 
-    Each group of tasks gives one sketch, and a credit's counts in them are added up. The bar is set a
-    tenth lower, which is more than the sketches' error, so that no credit is missed.
+    Each group of tasks gives one sketch, and a credit's counts in them are added up. No frequent credit
+    is missed, and none with less than 0.08% of the rows is returned.
     """
     tracked = F.lit(TRACKED_CREDITS)
     summaries = materialize(
@@ -102,7 +103,7 @@ def estimate_frequent_credits(history: DataFrame) -> DataFrame:
         .groupBy(F.col("item").alias("artists"))
         .agg(F.sum("count").alias("row_estimate"))
         .withColumn("total_rows", summaries.agg(F.sum("rows")).scalar())
-        .where(F.col("row_estimate") >= 0.9 * FREQUENT_SHARE * F.col("total_rows"))
+        .where(F.col("row_estimate") >= FREQUENT_BAR * F.col("total_rows"))
     )
 
 

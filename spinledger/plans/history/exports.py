@@ -6,17 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.arrays import chunks, quotient
-from spinledger.functions.json_text import to_text
-from spinledger.operators.expansion import BLOCK, explode_range
-from spinledger.operators.ordered import scan_in_order
-from spinledger.plans.history.terms import TRACK, listed_tracks, load_calendar
-from spinledger.schemas import HISTORY_COLUMNS
-from spinledger.sources.tables import output_folder, read_history, read_table
+from spinledger.functions.json_text import collect_array_text, to_text, with_member
+from spinledger.operators.ordered import with_position
+from spinledger.plans.history.terms import TRACK, listed_tracks, load_calendar, total_duration
+from spinledger.sources.tables import output_folder, read_for_parsing, read_history
 from spinledger.workspace import materialize
 
 TRACKS_PER_DOCUMENT = 200
 ALBUMS_PER_DOCUMENT = 10
-DOCUMENTS_PER_BLOCK = 500
 
 
 def change_feed(history: DataFrame) -> DataFrame:
@@ -47,45 +44,29 @@ def load_to_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def nest_history(history: DataFrame, tracks_per_document: int = TRACKS_PER_DOCUMENT) -> DataFrame:
     """Each load and market as numbered JSON documents of bounded size; loading them gives the rows back.
 
-    Rows are ordered by release date, name, duration and artists and cut into chunks. Equal rows travel
-    as one row with a count, and are dealt out to the chunks that their positions fall into.
+    Rows are ordered by release date, name, duration and artists, and then cut into chunks.
     """
     snapshot, order = ["load_date", "market"], ["release_date", "track_name", "duration_ms", "artists"]
-    counted = history.groupBy(*HISTORY_COLUMNS).agg(F.count("*").alias("copies"))
-    placed = scan_in_order(counted, snapshot, order, totals={"end": F.col("copies")})
-    start, end = F.col("end") - F.col("copies"), F.col("end")
-    first_chunk, last_chunk = quotient(start, tracks_per_document), quotient(end - 1, tracks_per_document)
-    dealt = explode_range(placed, first_chunk, last_chunk, "chunk", snapshot, DOCUMENTS_PER_BLOCK)
-
-    chunk_start = F.col("chunk") * tracks_per_document
-    in_chunk = (F.least(end, chunk_start + tracks_per_document) - F.greatest(start, chunk_start)).cast("int")
+    chunk = [*snapshot, "chunk_no"]
     credit = F.array(F.struct(F.col("artists").alias("name")))
     track = F.struct(F.col("track_name").alias("name"), "duration_ms", credit.alias("artists"))
-    # A chunk's list holds `tracks_per_document` rows at most.
-    in_order = F.sort_array(F.collect_list(F.struct(end, F.array_repeat(track, in_chunk).alias("copies"))))
-    tracks = F.flatten(in_order["copies"])
-    chunk = [*snapshot, BLOCK, "chunk"]
-    releases = dealt.groupBy(*chunk, "release_date").agg(
-        tracks.alias("tracks"), F.sum(in_chunk.cast("long") * F.col("duration_ms")).alias("duration_ms")
-    )
-    data = F.sort_array(F.collect_list(F.struct("release_date", "tracks")))
-    return (
-        releases.groupBy(*chunk)
+    releases = (
+        with_position(history, snapshot, order, "position")
+        .withColumn("chunk_no", (quotient(F.col("position"), tracks_per_document) + 1).cast("int"))
+        .groupBy(*chunk, "release_date")
         .agg(
-            F.count("*").cast("int").alias("release_count"),
-            F.sum(F.array_size("tracks")).cast("int").alias("track_count"),
-            F.coalesce(F.sum("duration_ms"), F.lit(0)).alias("duration_ms_total"),
-            data.alias("data"),
-        )
-        .select(
-            *snapshot,
-            (F.col("chunk") + 1).cast("int").alias("chunk_no"),
-            "release_count",
-            "track_count",
-            "duration_ms_total",
-            to_text(F.struct("data", "market")).alias("document"),
+            collect_array_text("position", to_text(track)).alias("tracks"),
+            F.count("*").alias("track_count"),
+            F.sum("duration_ms").alias("duration_ms"),
         )
     )
+    release = with_member(to_text(F.struct("release_date")), "tracks", F.col("tracks"))
+    return releases.groupBy(*chunk).agg(
+        F.count("*").cast("int").alias("release_count"),
+        F.sum("track_count").cast("int").alias("track_count"),
+        total_duration(),
+        with_member(to_text(F.struct("market")), "data", collect_array_text("release_date", release)).alias("document"),
+    )
 
 
 def nest_history_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -119,6 +100,6 @@ def split_documents(documents: DataFrame, albums_per_document: int = ALBUMS_PER_
 
 def export_bounded_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the archive as JSON Lines of small documents, and return them with their origin."""
-    documents = materialize(split_documents(read_table(spark, data_dir, "market_documents")))
+    documents = materialize(split_documents(read_for_parsing(spark, data_dir, "market_documents")))
     documents.select("document").write.text(output_folder(spark, output, "bounded-documents"))
     return documents

@@ -13,15 +13,16 @@ from spinledger.plans.loading.facts import read_archive_facts
 from spinledger.schemas import HISTORY_COLUMNS
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.tables import output_folder, read_history, write_table
-from spinledger.workspace import materialize
+from spinledger.workspace import child_names, materialize
 
 LOAD_AND_MARKET = ["load_date", "market"]
 
 
-def _working_copy(spark: SparkSession, data_dir: str, output: str | None) -> HistoryTable:
-    """The data folder's history as a new table, since jobs never write into the folder that they read."""
+def _open_history(spark: SparkSession, data_dir: str, output: str | None) -> HistoryTable:
+    """The history table at `output`. A new one starts as a copy of the data folder's, which is never written to."""
     table = HistoryTable(output_folder(spark, output, "history"))
-    write_table(read_history(spark, data_dir), table.location, ["load_date"])
+    if not any(name.startswith("load_date=") for name in child_names(spark, table.location)):
+        table.replace_dates(read_history(spark, data_dir))
     return table
 
 
@@ -46,8 +47,8 @@ def backfill(history: HistoryTable, facts: DataFrame) -> DataFrame:
 
 
 def backfill_history_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the whole archive to a copy of the history."""
-    return backfill(_working_copy(spark, data_dir, output), read_archive_facts(spark, data_dir))
+    """Append the whole archive to the history table at `output`, which starts as the data folder's history."""
+    return backfill(_open_history(spark, data_dir, output), read_archive_facts(spark, data_dir))
 
 
 def rebuild_dates(history: HistoryTable, facts: DataFrame) -> DataFrame:
@@ -65,8 +66,8 @@ def rebuild_dates(history: HistoryTable, facts: DataFrame) -> DataFrame:
 
 
 def replace_load_dates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Rebuild the archive's dates in a copy of the history."""
-    return rebuild_dates(_working_copy(spark, data_dir, output), read_archive_facts(spark, data_dir))
+    """Rebuild the archive's dates in the history table at `output`, which starts as the data folder's history."""
+    return rebuild_dates(_open_history(spark, data_dir, output), read_archive_facts(spark, data_dir))
 
 
 def undo_repeated_loads(history: DataFrame) -> DataFrame:

@@ -170,6 +170,12 @@ def outstanding_requests(
     )
 
 
+def finished_work(listing_log: DataFrame, track_log: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of both logs that a restart can take over: usable listings and successful track attempts."""
+    usable = responses.parse_listings(listing_log).where(F.col("outcome") == "ok")
+    return usable.select(*listing_log.columns), responses.successes(track_log, "total INT").select(*track_log.columns)
+
+
 def resume_stopped_ingestion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the work list for restarting the recorded runs."""
     runs, markets = read_table(spark, data_dir, "ingest_runs"), read_table(spark, data_dir, "markets")

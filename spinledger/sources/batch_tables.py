@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spinledger.sources.tables import replacing_partitions
+from spinledger.sources.tables import no_rows, replacing_partitions
 from spinledger.workspace import child_names
 
 BATCH = "batch_id"
@@ -40,11 +40,11 @@ class BatchLog:
 
     def read(self, spark: SparkSession, batch_ids: Container[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all, with their `batch_id`."""
-        schema = StructType.fromDDL(f"{self.schema}, {BATCH} BIGINT")
+        schema = f"{self.schema}, {BATCH} BIGINT"
         # A batch without rows leaves no folder.
         stored = [number for number in self.batch_ids(spark) if batch_ids is None or number in batch_ids]
         if not stored:
-            return spark.range(0).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            return no_rows(spark, schema)
         folders = [f"{self.path}/{BATCH}={number}" for number in stored]
         return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 

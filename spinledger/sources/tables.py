@@ -5,12 +5,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spinledger.schemas import ARTIST_FIELDS, TABLES, archive_schema
-from spinledger.workspace import new_folder, stored_bytes
+from spinledger.workspace import child_names, new_folder, stored_bytes
 
-# Spark gives a task at least twice this much of a file, so a smaller table leaves most cores idle.
-BYTES_PER_BUSY_CORE = 2 * 2**20
+# Stored bytes of JSON: as many as repay a task, and as many as Spark by default gives a task at least.
+BYTES_WORTH_A_TASK = 64 * 2**10
+BYTES_PER_SPLIT = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,14 +22,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for jobs that parse the table's JSON text.
+    """`read_table` for jobs that spend their time on the table's JSON.
 
     Such text compresses fortyfold, so a table of a few megabytes holds many seconds of work and yet is
-    read by one task. Its rows are dealt out to all cores first. A larger table is never shuffled.
+    read by one task. It is dealt out first if that at least doubles the busy cores. A table that is
+    large enough to fill them is never shuffled.
     """
-    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = stored_bytes(spark, f"{data_dir}/{name}.parquet") < cores * BYTES_PER_BUSY_CORE
-    return rows.repartition(cores) if is_small else rows
+    rows, size = read_table(spark, data_dir, name), stored_bytes(spark, f"{data_dir}/{name}.parquet")
+    tasks = min(size // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
+    return rows.repartition(tasks) if tasks >= 2 * (size // BYTES_PER_SPLIT + 1) else rows
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,6 +47,18 @@ def read_logs_for_parsing(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     return read_for_parsing(spark, data_dir, "listing_responses"), read_for_parsing(spark, data_dir, "track_responses")
 
 
+def read_stored_logs(spark: SparkSession, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """`read_logs` for a run that may have stopped before it began its log of track responses."""
+    if "track_responses.parquet" in child_names(spark, run_dir):
+        return read_logs(spark, run_dir)
+    return read_table(spark, run_dir, "listing_responses"), no_rows(spark, TABLES["track_responses"])
+
+
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in StructType.fromDDL(schema))
+    return spark.range(0).select(*columns).limit(0)
+
+
 def read_archive(
     spark: SparkSession,
     data_dir: str,

@@ -148,6 +148,26 @@ def test_a_failed_market_is_loaded_from_its_stale_document(spark, tmp_path):
     assert sorted(loaded) == [(8, "One"), (8, "Three"), (8, "Two"), (15, "One"), (15, "Two")]
 
 
+def test_a_resumed_run_asks_only_for_what_is_missing(spark, tmp_path):
+    def refresh(run_id: int, script: dict, **options) -> tuple[list[str], list[str]]:
+        diary, history = tmp_path / f"diary{run_id}", HistoryTable(str(tmp_path / f"history{run_id}"))
+        diary.touch()
+        markets = market_table(spark, ["DK", "NO"])
+        refresh_from_api(run_id, markets, scripted_api(script, diary), str(tmp_path), history, **options)
+        asked = sorted(event for event in events(diary) if isinstance(event, str))
+        return asked, sorted(row.track_name for row in history.read(spark).collect())
+
+    first = {"DK?50": [listing("a", "b")], "NO?50": [Answer(503)], "a": [tracks("One")], "b": [Answer(200, "{")]}
+    assert refresh(1, first) == (["DK?50", "NO?50", "a", "b"], ["One"])
+    second = {"NO?50": [listing("c")], "b": [tracks("Two")], "c": [tracks("Three")]}
+    assert refresh(2, second, resume_from=1) == (["NO?50", "b", "c"], ["One", "Three", "Two"])
+    assert refresh(3, {}, resume_from=2) == ([], ["One", "Three", "Two"])
+
+    stopped_after_listings = read_logs(spark, f"{tmp_path}/runs/1")[0]
+    stopped_after_listings.write.parquet(f"{tmp_path}/runs/4/listing_responses.parquet")
+    assert refresh(5, {**first, **second}, resume_from=4) == (["NO?50", "a", "b", "c"], ["One", "Three", "Two"])
+
+
 def as_object(row: dict) -> dict | None:
     try:
         value = json.loads(row["body"]) if row["status"] == 200 else None

@@ -134,6 +134,17 @@ def test_backfill_leaves_earlier_files_alone_and_rebuilding_can_be_repeated(spar
     assert files(MONDAY) == untouched
 
 
+def test_running_twice_on_one_table_appends_again_but_replaces_alike(spark, odd_dir, tmp_path):
+    once, twice = (bag(upkeep.replace_load_dates(spark, odd_dir, str(tmp_path / "replaced"))) for _ in range(2))
+    assert once == twice
+
+    once, twice = (upkeep.backfill_history_append(spark, odd_dir, str(tmp_path / "grown")).collect() for _ in range(2))
+    assert any(row.rows_added for row in once)
+    assert bag(row[:4] for row in twice) == bag(
+        (*row[:2], row.row_count + row.rows_added, row.rows_added) for row in once
+    )
+
+
 def test_verdicts(spark):
     # These texts are made up, and most are broken on purpose.
     verdicts = {

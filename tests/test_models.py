@@ -60,6 +60,16 @@ def test_album_types_ignore_the_answers(spark, medium_dir):
     assert before == after
 
 
+@pytest.mark.parametrize("only_type", ["single", ""])
+def test_a_single_training_type_is_always_predicted(spark, odd_dir, only_type):
+    documents = with_albums_changed_from(
+        read_table(spark, odd_dir, "market_documents"),
+        date(2000, 1, 1),
+        lambda album: album.withField("album_type", F.lit(only_type)),
+    )
+    assert {row.predicted_type for row in albums.classify_albums(documents, CUTOFF).collect()} == {only_type}
+
+
 @on_all
 def test_durations_beat_the_median(spark, data_dir):
     firsts = query(

@@ -16,7 +16,7 @@ from spinledger.functions.arrays import chunks, greatest_common_divisor
 from spinledger.operators import graphs, set_similarity
 from spinledger.operators.expansion import member_pairs, repeat_rows
 from spinledger.operators.joins import join_on
-from spinledger.operators.ordered import SLICE, scan_in_order
+from spinledger.operators.ordered import SLICE, scan_in_order, with_position
 from spinledger.operators.overlap import shared_item_counts
 from spinledger.operators.quantiles import exact_percentiles, value_counts
 from spinledger.operators.sampling import sample_per_key
@@ -52,6 +52,18 @@ def test_scan_in_order_splits_a_hot_key_and_carries_its_state_across(spark, sett
     assert max(Counter(row[SLICE] for row in scanned).values()) < 900 / 6
 
 
+def test_positions_run_on_across_slices_of_equal_rows(spark, settings):
+    rows = [(key, value) for key, _, value in lopsided(900)] + [("hot", 8)] * 900
+    with settings({"spark.sql.shuffle.partitions": "12"}):
+        placed = with_position(spark.createDataFrame(rows, "key STRING, value INT"), ["key"], ["value"], "position")
+    expected = []
+    for key in {row[0] for row in rows}:
+        values = sorted((value for own, value in rows if own == key), key=lambda value: (value is not None, value))
+        expected += [(key, value, position) for position, value in enumerate(values)]
+    assert bag(placed) == bag(expected)
+    assert len(placed.inputFiles()) > 12
+
+
 def test_exact_percentiles_match_numpy(spark):
     pick = random.Random(2)
     groups = {

@@ -65,10 +65,13 @@ def test_a_listing_is_parsed_once(spark, small_dir, plan_of):
     assert plan_of(describe_entries(tables.read_table(spark, small_dir, "listing_responses"))).count("from_json(") == 1
 
 
-def test_only_a_small_table_is_dealt_out_for_parsing(spark, small_dir, plan_of, monkeypatch):
-    assert "Exchange" in plan_of(tables.read_for_parsing(spark, small_dir, "listing_responses"))
-    monkeypatch.setattr(tables, "BYTES_PER_BUSY_CORE", 100)
-    assert "Exchange" not in plan_of(tables.read_for_parsing(spark, small_dir, "listing_responses"))
+def test_a_table_is_dealt_out_for_parsing_only_if_cores_would_idle(spark, small_dir, large_dir, plan_of, monkeypatch):
+    def is_shuffled(data_dir: str) -> bool:
+        return "Exchange" in plan_of(tables.read_for_parsing(spark, data_dir, "listing_responses"))
+
+    assert is_shuffled(large_dir) and not is_shuffled(small_dir)
+    monkeypatch.setattr(tables, "BYTES_PER_SPLIT", 100_000)
+    assert not is_shuffled(large_dir)
 
 
 def test_tuning_for_small_files_fills_only_gaps_and_is_undone(spark, settings):
