@@ -1,4 +1,4 @@
-"""Joins for keys that may be null or very frequent."""
+"""Joins for keys that may be null or very frequent, and for sides that are larger than they look."""
 
 from __future__ import annotations
 
@@ -11,10 +11,18 @@ from pyspark.sql import functions as F
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named `keys`, with null matching null. The keys of the result are the left side's.
 
-    Use it also to join rows with an aggregate of themselves. A plain join would reuse the aggregate's
-    partitioning, and adaptive execution can't split a hot key then. Null-safe keys give both sides a
-    shuffle of their own, which it may split, or replace by a broadcast once it has seen the size.
+    Use it also wherever a key can be hot. A plain join shares its partitioning with an aggregate before or
+    after it, and adaptive execution can't split a hot key then. Null-safe keys give both sides a shuffle
+    of their own, which it may split, or replace by a broadcast once it has seen the size.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     same = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
+
+
+def never_broadcast(rows: DataFrame) -> DataFrame:
+    """Mark the side of a join that grows with a table of JSON or lists.
+
+    The planner judges it by the compressed files, and would take a gigabyte of it for a few megabytes.
+    """
+    return rows.hint("merge")

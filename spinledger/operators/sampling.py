@@ -7,11 +7,18 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.operators.joins import join_on
 from spinledger.operators.ranking import top_per_key
+from spinledger.workspace import materialize
+
+# Twice the sample's size and this many more tickets are expected to reach the final ranking. The chance
+# that fewer than the sample's size do is below e**-100.
+SPARE_TICKETS = 200
 
 
 def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:
     """Draw `size` rows per key without replacement, or all if there are fewer; equal rows count separately.
+    A drawn row's `weight` is the number of rows that it stands for.
 
     Every row gets an exponentially distributed ticket, and the lowest tickets win. Equal rows are counted
     first, and only their `size` lowest tickets are made: the gaps between the sorted tickets of n rows
@@ -27,11 +34,17 @@ def sample_per_key(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -
         return -F.log(uniform) / (copies - number + 1)
 
     ticket = F.aggregate(F.sequence(F.lit(1), F.col("_copy")), F.lit(0.0), lambda total, number: total + gap(number))
+    populations = materialize(rows.groupBy(*keys).agg(F.count("*").alias("_population")))
+    population, wanted = F.col("_population"), 2 * size + SPARE_TICKETS
+    may_win = (population <= wanted) | (gap(F.lit(1)) < -F.log1p(-wanted / population))
     tickets = (
         rows.groupBy(*columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_fingerprint", fingerprint)
+        .transform(join_on, populations, keys)
+        .where(may_win)
         .withColumn("_copy", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
         .withColumn("_ticket", ticket)
     )
-    return top_per_key(tickets, keys, [F.asc("_ticket"), F.asc("_fingerprint")], size).select(*columns)
+    drawn = top_per_key(tickets, keys, [F.asc("_ticket"), F.asc("_fingerprint")], size)
+    return drawn.select(*columns, (population / F.least(population, F.lit(size))).alias("weight"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spinledger.operators import graphs
 from spinledger.operators.expansion import member_pairs
+from spinledger.operators.joins import never_broadcast
 from spinledger.plans.catalog.sightings import TRACK_ORDER, lineup, track_elements, track_sightings
 from spinledger.sources.tables import read_archive
 from spinledger.workspace import materialize
@@ -41,7 +42,8 @@ def profile_artists(documents: DataFrame) -> DataFrame:
         F.min("fetched_at").alias("first_seen_at"),
         F.max("fetched_at").alias("last_seen_at"),
     )
-    return counts.join(names, "artist_id", "left").select("artist_id", "artist_name", *counts.columns[1:])
+    named = counts.join(never_broadcast(names), "artist_id", "left")
+    return named.select("artist_id", "artist_name", *counts.columns[1:])
 
 
 def artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_of
-from spinledger.operators.joins import join_on
 from spinledger.operators.sampling import sample_per_key
 from spinledger.plans.history.terms import TRACK, credited_rows, listed_tracks
 from spinledger.sources.tables import output_folder, read_history, write_table
@@ -115,9 +114,7 @@ def frequent_artist_credits(spark: SparkSession, data_dir: str) -> DataFrame:
 def sample_markets(history: DataFrame, rows_per_market: int = 200, seed: int = 0) -> DataFrame:
     """An equally large random sample of every market, so that small ones show in a preview. Each row's
     `weight` is the number of rows that it stands for."""
-    rows = F.count("*")
-    weights = history.groupBy("market").agg((rows / F.least(rows, F.lit(rows_per_market))).alias("weight"))
-    return join_on(sample_per_key(history, ["market"], rows_per_market, seed), weights, ["market"])
+    return sample_per_key(history, ["market"], rows_per_market, seed)
 
 
 def dashboard_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:

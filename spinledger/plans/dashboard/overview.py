@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import product
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_of
+from spinledger.operators.joins import join_on
 from spinledger.plans.history.terms import ENTRY, TRACK, listed_tracks, positive_duration
 from spinledger.sources.tables import output_folder, read_history, write_table
 from spinledger.workspace import materialize
 
 MS_PER_MINUTE = 60_000
+# The dashboard's filters, each with the column that tells whether a total is broken down by it.
+FILTERS = {"load_month": "by_month", "market": "by_market", "release_year": "by_year"}
 
 
 def current_snapshot(history: DataFrame) -> DataFrame:
@@ -18,7 +23,7 @@ def current_snapshot(history: DataFrame) -> DataFrame:
     latest = materialize(history.groupBy("market").agg(F.max("load_date").alias("load_date")))
     newest = latest.agg(F.max("load_date")).scalar()
     return (
-        history.join(latest, ["market", "load_date"], "left_semi")
+        join_on(history.where(F.col("market").isNotNull()), latest, ["market", "load_date"], "left_semi")
         .groupBy(*ENTRY, "load_date")
         .agg(F.count("*").alias("copies"))
         .withColumn("days_behind", F.datediff(newest, "load_date"))
@@ -57,27 +62,33 @@ def market_load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def filter_totals(history: DataFrame) -> DataFrame:
     """Totals for every combination of the filters load month, market and release year.
 
-    Distinct tracks can't be added up from finer groups, so they are counted at every level. The rows
-    are first reduced to one per track and finest group, and only those are multiplied by the cube.
+    Distinct tracks can't be added up from finer groups, so they are counted at every level. `cube` would
+    shuffle each track eightfold for that. Here the rows are reduced to one per track and finest group, and
+    a track's rows are brought together first, so that they are multiplied and counted where they lie.
     """
-    flags = {"load_month": "by_month", "market": "by_market", "release_year": "by_year"}
     year = F.nullif(F.regexp_extract("release_date", "^[0-9]{4}", 0), F.lit("")).cast("int")
-    finest = (
+    cell = [*FILTERS.values(), *FILTERS]
+
+    def cell_at(level: tuple[bool, ...]) -> Column:
+        flags = (F.lit(is_used).alias(flag) for is_used, flag in zip(level, FILTERS.values()))
+        values = (F.when(F.lit(is_used), F.col(name)).alias(name) for is_used, name in zip(level, FILTERS))
+        return F.struct(*flags, *values)
+
+    cells = F.array(*map(cell_at, product([True, False], repeat=len(FILTERS))))
+    return (
         history.withColumns({"load_month": month_of("load_date"), "release_year": year})
-        .groupBy(*flags, *TRACK)
+        .groupBy(*TRACK, *FILTERS)
         .agg(F.count("*").alias("rows"), F.sum("duration_ms").alias("length"))
-    )
-    # A distinct count skips rows with any null. That is wanted for the name but not for the duration.
-    tracks = F.count_distinct("track_name", "artists", F.coalesce(F.col("duration_ms").cast("long"), F.lit(2**32)))
-    return (
-        finest.cube(*flags)
+        .repartition(*TRACK)
+        .select(*TRACK, "rows", "length", F.inline(cells))
+        .groupBy(*TRACK, *cell)
+        .agg(F.sum("rows").alias("rows"), F.sum("length").alias("length"))
+        .groupBy(*cell)
         .agg(
-            *((F.grouping(dimension) == 0).alias(flag) for dimension, flag in flags.items()),
             F.sum("rows").alias("row_count"),
-            tracks.alias("track_count"),
+            F.count("track_name").alias("track_count"),
             F.coalesce(F.sum("length"), F.lit(0)).alias("duration_ms_total"),
         )
-        .select(*flags.values(), *flags, "row_count", "track_count", "duration_ms_total")
     )
 
 

@@ -67,7 +67,7 @@ def rank_by_length(history: DataFrame, places: int = 5) -> DataFrame:
     rows = timed_tracks(history)
     durations = rows.select(*group, "duration_ms").distinct()
     longest = materialize(top_per_key(durations, group, [F.desc("duration_ms")], places).drop("place"))
-    tracks = materialize(rows.join(longest, [*group, "duration_ms"], "left_semi").select(*group, *TRACK).distinct())
+    tracks = materialize(join_on(rows, longest, [*group, "duration_ms"], "left_semi").select(*group, *TRACK).distinct())
     up_to_here = F.sum("tied").over(Window.partitionBy(*group).orderBy(F.desc("duration_ms")))
     ranked = (
         tracks.groupBy(*group, "duration_ms")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.text import joined_names
+from spinledger.operators.joins import never_broadcast
 from spinledger.plans.catalog.sightings import TRACK_ORDER, track_elements
 from spinledger.sources.tables import read_archive, read_history
 
@@ -27,7 +28,7 @@ def credit_lookup(history: DataFrame, documents: DataFrame) -> DataFrame:
     )
     credits = history.where(F.col("artists") != "").groupBy("artists").agg(F.count("*").alias("row_count"))
     return (
-        credits.join(lineups, "artists", "left")
+        credits.join(never_broadcast(lineups), "artists", "left")
         .select("*", F.posexplode_outer("lineup").alias("artist_pos", "artist"))
         .select(
             "artists",

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.arrays import chunk_count, chunks
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import join_on, never_broadcast
 from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.responses import ALBUM_KEY, ALBUMS_PER_LISTING, ENTRY_KEY, LISTING_KEY
 from spinledger.sources.markets import market_codes
@@ -128,7 +128,7 @@ def share_requests(listing_log: DataFrame, track_log: DataFrame) -> DataFrame:
     statuses = track_log.groupBy(*ENTRY_KEY).agg(F.when(first == THROTTLED, second).otherwise(first).alias("status"))
     return (
         one_entry_per_album(responses.listing_entries(listing_log))
-        .join(statuses, ENTRY_KEY, "left")
+        .join(never_broadcast(statuses), ENTRY_KEY, "left")
         .select("run_id", "album_id", "entry_count", "market_count", F.col("market").alias("asked_market"), "status")
     )
 
@@ -153,13 +153,13 @@ def outstanding_requests(
     # A listing that is due again has null for its albums, and so gives the one row with a null id.
     wanted = (
         due_listings(runs, markets)
-        .join(listings.distinct(), LISTING_KEY, "left")
+        .join(never_broadcast(listings.distinct()), LISTING_KEY, "left")
         .withColumn("album_id", F.explode(F.coalesce("album_ids", F.array(F.lit(None).cast("string")))))
         .drop("album_ids")
     )
     is_listing = F.col("album_id").isNull()
     return (
-        join_on(wanted, responses.album_outcomes(track_log), ALBUM_KEY, "left")
+        join_on(wanted, never_broadcast(responses.album_outcomes(track_log)), ALBUM_KEY, "left")
         .where(F.col("has_tracks").isNull())
         .select(
             *LISTING_KEY,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions import json_text
 from spinledger.functions.dates import utc_hour
+from spinledger.operators.joins import never_broadcast
 from spinledger.operators.ordered import scan_in_order
 from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.responses import ALBUM_KEY, ATTEMPT_KEY, ENTRY_KEY, LISTING_KEY
@@ -186,7 +187,7 @@ def lost_entries(listing_log: DataFrame, track_log: DataFrame, *details: str) ->
     )
     return (
         responses.listing_entries(listing_log, *details)
-        .join(outcomes, ALBUM_KEY, "left")
+        .join(never_broadcast(outcomes), ALBUM_KEY, "left")
         .where(~F.col("has_tracks").eqNullSafe(True))
         .select(*ENTRY_KEY, "album_id", *details, cause.alias("cause"))
     )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import join_on
+from spinledger.operators.joins import join_on, never_broadcast
 from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.monitoring import lost_entries
 from spinledger.plans.ingestion.responses import ATTEMPT_KEY, ENTRY_KEY
@@ -28,8 +28,8 @@ def recovered_tracks(listing_log: DataFrame, track_log: DataFrame) -> DataFrame:
         .groupBy("album_id")
         .agg(F.max_by(answer, F.struct("requested_at", *ATTEMPT_KEY)).alias("latest"))
     )
-    tracks = join_on(failed, latest, ["album_id"]).select("*", F.posexplode("latest.items").alias("track_pos", "track"))
-    return tracks.select(
+    answered = join_on(failed, never_broadcast(latest), ["album_id"])
+    return answered.select("*", F.posexplode("latest.items").alias("track_pos", "track")).select(
         *ENTRY_KEY,
         "track_pos",
         "release_date",

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spinledger.operators.joins import join_on
 from spinledger.sources.tables import no_rows, replacing_partitions
 from spinledger.workspace import child_names
 
@@ -60,7 +61,7 @@ class BatchLog:
         touched = self.read(spark, [batch_id]).select(*keys)
         oldest = touched.agg(F.min(keys[0])).first()[0]
         recent = self.read(spark, range(batch_id + 1)).where(F.col(keys[0]) >= F.lit(oldest))
-        return recent.join(touched.distinct(), list(keys), "left_semi").select(*self.columns)
+        return join_on(recent, touched.distinct(), keys, "left_semi").select(*self.columns)
 
 
 @dataclass(frozen=True)

@@ -7,6 +7,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.operators.joins import never_broadcast
 from spinledger.operators.shipping import ship_with_tasks
 from spinledger.sources.web_api import Answer, Client, Request, WebApi
 
@@ -36,7 +37,7 @@ class RecordedApi(WebApi):
     def get_listings(self, requests: DataFrame) -> DataFrame:
         keys = ["run_id", "market"]
         recorded = self.listing_log.groupBy(*keys).agg(F.first(F.struct("status", "body")).alias("recorded_1"))
-        return super().get_listings(requests.join(recorded, keys, "left"))
+        return super().get_listings(requests.join(never_broadcast(recorded), keys, "left"))
 
     def get_tracks(self, requests: DataFrame) -> DataFrame:
         keys = ["run_id", "market", "album_pos"]
@@ -44,4 +45,4 @@ class RecordedApi(WebApi):
         recorded = self.track_log.groupBy(*keys).agg(
             *(F.first(F.when(F.col("attempt") == n, answer), ignorenulls=True).alias(f"recorded_{n}") for n in (1, 2))
         )
-        return super().get_tracks(requests.join(recorded, keys, "left"))
+        return super().get_tracks(requests.join(never_broadcast(recorded), keys, "left"))

@@ -10,6 +10,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from spinledger.jobs import JOBS
+from spinledger.plans.ingestion.documents import assemble_documents
+from spinledger.plans.ingestion.monitoring import lost_entries
+from spinledger.plans.ingestion.recovery import recovered_tracks
 from spinledger.plans.ingestion.responses import describe_entries
 from spinledger.plans.loading.facts import flatten_tracks, stamped
 from spinledger.session import FILE_OPEN_COST, tuned_for_small_files
@@ -61,6 +64,12 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, small_dir)))
 
 
+def test_answers_are_never_broadcast_however_small_their_files(spark, small_dir, plan_of):
+    logs = tables.read_logs(spark, small_dir)
+    for joined in (assemble_documents(*logs), lost_entries(*logs), recovered_tracks(*logs)):
+        assert "Broadcast" not in plan_of(joined)
+
+
 def test_a_listing_is_parsed_once(spark, small_dir, plan_of):
     assert plan_of(describe_entries(tables.read_table(spark, small_dir, "listing_responses"))).count("from_json(") == 1
 
