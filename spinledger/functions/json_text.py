@@ -15,12 +15,23 @@ _STRICT = {
 def parse_enclosed(text: Column, fields: str) -> Column:
     """Parse a text with the declared `fields` into a struct of `value`, `closed` and `rejected`.
 
-    `from_json` flags a cut-off text and a mistyped field alike, and overlooks whatever follows the first
-    object. So the text is parsed inside an envelope whose last member, `closed`, is only reached if the
-    text is exactly one complete JSON value. That tells the cases apart in a single pass.
+    `from_json` overlooks whatever follows the first object. So the text is parsed inside an envelope, whose
+    last member, `closed`, has to be reached. `rejected` is set after a mistyped value or a syntax error.
     """
-    envelope = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    return F.from_json(envelope, f"value STRUCT<{fields}>, closed BOOLEAN, rejected STRING", _STRICT)
+    return F.from_json(_envelope(text), f"value STRUCT<{fields}>, closed BOOLEAN, rejected STRING", _STRICT)
+
+
+def is_complete(text: Column, parsed: Column) -> Column:
+    """Whether a text is exactly one JSON value, given its `parse_enclosed`.
+
+    `from_json` reads on after an error and can lose its place, as it does in a text cut off at `fals`. So
+    the few texts that it rejected are judged by the strict parser as well.
+    """
+    return parsed["closed"] & (parsed["rejected"].isNull() | F.try_parse_json(_envelope(text)).isNotNull())
+
+
+def _envelope(text: Column) -> Column:
+    return F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
 
 
 def is_blank(text: Column) -> Column:
