@@ -30,11 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large-star and small-star steps (Kiveris et al., 2014) halve long chains, so the number of passes
     grows with the logarithm of a component's size and not with its diameter.
     """
-    contracted = materialize(edges.select("source", "target").mapInArrow(_contract, "node STRING, parent STRING"))
-    stars = contracted.where(F.col("node") != F.col("parent"))
+    tied = materialize(edges.select("source", "target").mapInArrow(_tie_within_batch, "node STRING, parent STRING"))
+    stars = tied.where(F.col("node") != F.col("parent"))
     while not _is_star_forest(stars):
         stars = materialize(_small_star(_large_star(stars)))
-    return stars.unionByName(contracted).groupBy("node").agg(F.min("parent").alias("component"))
+    return stars.unionByName(tied).groupBy("node").agg(F.min("parent").alias("component"))
 
 
 def with_group_sizes(members: DataFrame, group: str, into: str) -> DataFrame:
@@ -105,7 +105,7 @@ def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iteration
     return state
 
 
-def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _tie_within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Combine before the first shuffle: tie each node to the least node it reaches within its batch."""
     for batch in batches:
         parents: dict[str, str] = {}
