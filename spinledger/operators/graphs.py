@@ -1,4 +1,4 @@
-"""Algorithms on undirected graphs whose nodes are strings.
+"""Algorithms on undirected graphs whose nodes are strings or integers.
 
 `links` hold one row (`source`, `target`) per link and direction. Every step is an aggregation that
 combines before it shuffles, or a join that adaptive execution can split, so a node may have any degree.
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spinledger.operators.joins import join_on
 from spinledger.operators.shipping import ship_with_tasks
-from spinledger.workspace import materialize
+from spinledger.workspace import materialize, supersede
 
 ship_with_tasks(__name__)
 
@@ -30,10 +30,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     large-star and small-star steps (Kiveris et al., 2014) halve long chains, so the number of passes
     grows with the logarithm of a component's size and not with its diameter.
     """
-    tied = materialize(edges.select("source", "target").mapInArrow(_tie_within_batch, "node STRING, parent STRING"))
+    kind = edges.schema["source"].dataType.simpleString()
+    tied = materialize(edges.select("source", "target").mapInArrow(_tie_within_batch, f"node {kind}, parent {kind}"))
     stars = tied.where(F.col("node") != F.col("parent"))
     while not _is_star_forest(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = supersede(stars, _small_star(_large_star(stars)))
     return stars.unionByName(tied).groupBy("node").agg(F.min("parent").alias("component"))
 
 
@@ -98,19 +99,20 @@ def hops_from(links: DataFrame, start: DataFrame) -> DataFrame:
 
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:
+    stored = state
     for done in range(1, iterations + 1):
         state = step(state)
         if done % STEPS_PER_TABLE == 0:
-            state = materialize(state)
+            state = stored = supersede(stored, state)
     return state
 
 
 def _tie_within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Combine before the first shuffle: tie each node to the least node it reaches within its batch."""
     for batch in batches:
-        parents: dict[str, str] = {}
+        parents = {}
 
-        def root(node: str) -> str:
+        def root(node):
             while (parent := parents.setdefault(node, node)) != node:
                 parents[node] = node = parents[parent]
             return node
@@ -120,7 +122,7 @@ def _tie_within_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             parents[other] = least
         nodes = list(parents)
         columns = {"node": nodes, "parent": [root(node) for node in nodes]}
-        yield pa.record_batch({name: pa.array(values, pa.string()) for name, values in columns.items()})
+        yield pa.record_batch({name: pa.array(values, batch["source"].type) for name, values in columns.items()})
 
 
 def _least_parents(edges: DataFrame, named: str) -> DataFrame:

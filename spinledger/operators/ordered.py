@@ -44,17 +44,18 @@ def scan_in_order(
     order: Sequence[str],
     *,
     totals: Mapping[str, Column] | None = None,
+    maxima: Mapping[str, Column] | None = None,
     previous: Mapping[str, Column] | None = None,
     following: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """Add columns that depend on a row's place among the rows of its key, in ascending `order`.
 
-    `totals` are sums up to and including the row, `previous` values come from the row before it and
-    `following` ones from the row after it; each maps a new column's name to an expression. `order` must
-    tell the rows of a key apart. The result keeps its slices, so a further scan in the same order, also
-    of fewer rows, doesn't cut them again.
+    `totals` are sums and `maxima` greatest values up to and including the row, `previous` values come from
+    the row before it and `following` ones from the row after it; each maps a new column's name to an
+    expression. `order` must tell the rows of a key apart. The result keeps its slices, so a further scan in
+    the same order, also of fewer rows, doesn't cut them again.
     """
-    totals, previous, following = totals or {}, previous or {}, following or {}
+    totals, maxima, previous, following = totals or {}, maxima or {}, previous or {}, following or {}
     if SLICE not in rows.columns:
         # Slice bounds come from a random sample, so both readers below need the same stored cut.
         rows = materialize(rows.repartitionByRange(*keys, *order).withColumn(SLICE, F.spark_partition_id()))
@@ -62,6 +63,7 @@ def scan_in_order(
     place = F.struct(*order)
     summaries = rows.groupBy(*keys, SLICE).agg(
         *(F.sum(value).alias(name) for name, value in totals.items()),
+        *(F.max(value).alias(name) for name, value in maxima.items()),
         *(F.max_by(value, place).alias(name) for name, value in previous.items()),
         *(F.min_by(value, place).alias(name) for name, value in following.items()),
     )
@@ -73,6 +75,7 @@ def scan_in_order(
         F.coalesce(F.lag(SLICE).over(across), F.lead(SLICE).over(across)).alias("_adjacent"),
         F.struct(
             *(F.sum(name).over(before).alias(name) for name in totals),
+            *(F.max(name).over(before).alias(name) for name in maxima),
             *(F.lag(name).over(across).alias(name) for name in previous),
             *(F.lead(name).over(across).alias(name) for name in following),
         ).alias("_carried"),
@@ -89,6 +92,7 @@ def scan_in_order(
 
     added = {
         **{name: F.sum(value).over(so_far) + F.coalesce(carry[name], F.lit(0)) for name, value in totals.items()},
+        **{name: F.greatest(F.max(value).over(so_far), carry[name]) for name, value in maxima.items()},
         **{name: neighbour(F.lag, name, value) for name, value in previous.items()},
         **{name: neighbour(F.lead, name, value) for name, value in following.items()},
     }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,16 +40,8 @@ def build_session(local_cores: int | None = None, overrides: Mapping[str, str] |
 
 
 @contextmanager
-def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
-    """Suit the session to folders of very many small files for the length of a block.
-
-    By default Spark starts a task per path to list a stream's new files, and another for every 32 files to
-    read them, each of which writes a file of its own. What the session already sets is left as it is.
-    """
-    wanted = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
-        "spark.sql.files.openCostInBytes": FILE_OPEN_COST,
-    }
+def default_settings(spark: SparkSession, wanted: Mapping[str, str | int]) -> Iterator[None]:
+    """Apply settings for the length of a block. What the session already sets is left as it is."""
     added = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
     for key, value in added.items():
         spark.conf.set(key, value)
@@ -58,3 +50,16 @@ def tuned_for_small_files(spark: SparkSession) -> Iterator[None]:
     finally:
         for key in added:
             spark.conf.unset(key)
+
+
+def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Suit the session to folders of very many small files for the length of a block.
+
+    By default Spark starts a task per path to list a stream's new files, and another for every 32 files to
+    read them, each of which writes a file of its own.
+    """
+    wanted = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": spark.sparkContext.defaultParallelism,
+        "spark.sql.files.openCostInBytes": FILE_OPEN_COST,
+    }
+    return default_settings(spark, wanted)

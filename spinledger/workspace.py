@@ -4,9 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spinledger.session import default_settings
+
+# The folder behind each working table of this process. Nothing else can be discarded.
+_WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a session on a single machine may fall back to a temporary one."""
@@ -25,19 +31,44 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession, purpose: str) -> str:
+    """The full address of a new, empty folder that is removed when the application ends."""
+    file_system, path = _locate(spark, new_folder(spark, purpose))
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return file_system.makeQualified(path).toString()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a working table and return a scan of it.
 
     The table survives the loss of executors, ends the lineage of iterative jobs, and tells the planner
-    the true size of the rows, which decides whether a join may broadcast them. It is removed when the
-    application ends.
+    the true size of the rows, which decides whether a join may broadcast them. The shuffle files that led
+    to it are freed at once. The table itself stays until it is discarded or the application ends.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "working")
-    rows.write.parquet(folder)
-    file_system, path = _locate(spark, folder)
-    file_system.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = working_folder(spark, "working")
+    with default_settings(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        rows.write.mode("append").parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _WORKING_TABLES[table] = folder
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove working tables that nothing will read again. Rows that `materialize` didn't return are left alone."""
+    for table in tables:
+        if folder := _WORKING_TABLES.pop(table, None):
+            file_system, path = _locate(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
+def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize the next state of a loop, `rows`, and discard the `table` that it was computed from."""
+    stored = materialize(rows)
+    discard(table)
+    return stored
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
