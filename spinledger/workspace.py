@@ -31,12 +31,27 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The full address of a path, with its file system, as any machine can use it."""
+    file_system, path = _locate(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def create_folder(spark: SparkSession, folder: str) -> str:
+    """Create a folder and return its full address. An existing path is an error, never replaced."""
+    file_system, path = _locate(spark, folder)
+    if file_system.exists(path):
+        raise FileExistsError(folder)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def working_folder(spark: SparkSession, purpose: str) -> str:
     """The full address of a new, empty folder that is removed when the application ends."""
-    file_system, path = _locate(spark, new_folder(spark, purpose))
-    file_system.mkdirs(path)
+    folder = create_folder(spark, new_folder(spark, purpose))
+    file_system, path = _locate(spark, folder)
     file_system.deleteOnExit(path)
-    return file_system.makeQualified(path).toString()
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
