@@ -55,19 +55,28 @@ def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
 def pack(*columns: np.ndarray) -> bytes:
     """Integer columns of any lengths as one compressed value, so that a shuffle moves few and small rows.
 
-    The bytes are regrouped by significance first, which makes small or repeated numbers nearly free.
+    An ascending column is stored by its steps, and all bytes are regrouped by significance, which makes small
+    or repeated numbers nearly free.
     """
-    planes = [np.ascontiguousarray(column, "<i8").view(np.uint8).reshape(-1, 8).T for column in columns]
-    header = np.array([len(columns), *map(len, columns)], "<i8")
-    return header.tobytes() + pa.compress(b"".join(plane.tobytes() for plane in planes), "zstd", asbytes=True)
+    ascending = [bool((column[1:] >= column[:-1]).all()) for column in columns]
+    planes = []
+    for column, by_steps in zip(columns, ascending):
+        values = column.astype("<i8")
+        if by_steps:
+            values[1:] -= values[:-1]
+        planes.append(values.view(np.uint8).reshape(-1, 8).T.tobytes())
+    header = np.array([len(columns), *map(len, columns), *ascending], "<i4")
+    return header.tobytes() + pa.compress(b"".join(planes), "zstd", asbytes=True)
 
 
 def unpack(packed: bytes) -> list[np.ndarray]:
     """The columns that `pack` was given."""
-    count = int.from_bytes(packed[:8], "little")
-    offsets = 8 * offsets_of(np.frombuffer(packed, "<i8", count, 8))
-    raw = np.frombuffer(pa.decompress(packed[8 * (count + 1) :], int(offsets[-1]), "zstd"), np.uint8)
-    return [raw[start:end].reshape(8, -1).T.copy().view("<i8").ravel() for start, end in zip(offsets, offsets[1:])]
+    count = int.from_bytes(packed[:4], "little")
+    lengths, ascending = np.frombuffer(packed, "<i4", 2 * count, 4).reshape(2, -1)
+    offsets = 8 * offsets_of(lengths)
+    raw = np.frombuffer(pa.decompress(packed[4 + 8 * count :], int(offsets[-1]), "zstd"), np.uint8)
+    columns = [raw[start:end].reshape(8, -1).T.copy().view("<i8").ravel() for start, end in zip(offsets, offsets[1:])]
+    return [np.cumsum(column) if by_steps else column for column, by_steps in zip(columns, ascending)]
 
 
 def unpack_all(packs: Iterable[bytes]) -> list[np.ndarray]:

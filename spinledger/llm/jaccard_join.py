@@ -42,6 +42,7 @@ from spinledger.operators.joins import join_on
 from spinledger.workspace import discard, materialize
 
 POSTINGS_PER_BUCKET = 2**20
+BUCKETS_PER_HOME = 2
 SHINGLES_PER_BLOCK = 2**19
 
 # A shingle in this many documents of one chunk may have a list too long for a task. The commonest such shingles
@@ -49,9 +50,6 @@ SHINGLES_PER_BLOCK = 2**19
 CROWD = 4
 MOST_CROWDED_SHINGLES = 2**18
 
-# The token under which a bucket reports how many shingles a document shares with no other.
-UNSHARED = -1
-
 LINKS = "doc_id BIGINT, linked_to BIGINT, cell BIGINT, stray BOOLEAN"
 
 
@@ -115,7 +113,7 @@ def _shared_sets(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
         .applyInArrow(describe_lists, BUCKET_ROWS)
         .groupBy("bucket")
         .applyInArrow(
-            lambda rows: _assemble_sets(rows, share),
+            lambda rows: _assemble_sets(rows, share, buckets),
             "doc_id BIGINT, size BIGINT, shared BIGINT, tokens BINARY, cells ARRAY<BIGINT>",
         )
     )
@@ -168,7 +166,11 @@ def _post(batches: Iterator[pa.RecordBatch], width: int, buckets: int, crowded:
 
 
 def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcast) -> pa.Table:
-    """Answer each posting of a shared shingle with a short token for it, its list's length and its leader."""
+    """Tell each document how many of the bucket's shingles are its own, and about each one that it shares.
+
+    The answers are kept small. A list is named by its origin and its number there, its length is given in bits,
+    and its leader by the distance from the document.
+    """
     shingles, ids = unpack_all(rows["packed"].to_pylist())
     order = np.argsort(ids)
     order = order[np.argsort(shingles[order], kind="stable")]
@@ -177,43 +179,44 @@ def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcas
 
     starts, postings = runs(shingles)
     lengths, leaders = postings.copy(), ids[starts]
+    origins, numbers = np.full(len(starts), bucket), np.cumsum(lengths > 1)
     crowded_shingles, crowded_lengths, crowded_leaders = crowded.value
-    tokens = len(crowded_shingles) + np.cumsum(lengths > 1) * buckets + bucket
-    lists, places = _places_in(crowded_shingles, shingles[starts])
-    tokens[lists], lengths[lists], leaders[lists] = places, crowded_lengths[places], crowded_leaders[places]
+    hits, places = _places_in(crowded_shingles, shingles[starts])
+    origins[hits], numbers[hits] = buckets, places
+    lengths[hits], leaders[hits] = crowded_lengths[places], crowded_leaders[places]
 
     is_shared = lengths > 1
-    loners, unshared = np.unique(ids[starts[~is_shared]], return_counts=True)
-    shared = np.repeat(np.flatnonzero(is_shared), postings[is_shared])
-    answers = np.hstack(
-        (
-            [ids[np.repeat(is_shared, postings)], tokens[shared], lengths[shared], leaders[shared]],
-            [loners, np.full_like(loners, UNSHARED), unshared, loners],
-        )
+    owners, n_own = np.unique(ids[starts[~is_shared]], return_counts=True)
+    sharers, lists = ids[np.repeat(is_shared, postings)], np.repeat(np.flatnonzero(is_shared), postings[is_shared])
+    answers = np.array([sharers, origins[lists], numbers[lists], np.frexp(lengths[lists] - 1)[1], sharers - leaders[lists]])
+    answers = answers[:, np.argsort(sharers, kind="stable")]
+
+    homes, nothing = buckets // BUCKETS_PER_HOME + 1, np.zeros(0, np.int64)
+    own, shared = dict(by_bucket(mix(owners) % homes)), dict(by_bucket(mix(answers[0]) % homes))
+    return bucket_rows(
+        (home, pack(owners[own.get(home, nothing)], n_own[own.get(home, nothing)], *answers[:, shared.get(home, nothing)]))
+        for home in own.keys() | shared.keys()
     )
-    answers = answers[:, np.argsort(answers[0], kind="stable")]
-    return bucket_rows((home, pack(*answers[:, at])) for home, at in by_bucket(mix(answers[0]) % buckets))
 
 
-def _assemble_sets(rows: pa.Table, share: Fraction) -> pa.Table:
-    answers = unpack_all(rows["packed"].to_pylist())
-    order = np.argsort(answers[0])
-    ids, tokens, lengths, leaders = (column[order] for column in answers)
-    starts, counts = runs(ids)
-    shared = np.add.reduceat(tokens != UNSHARED, starts, dtype=np.int64)
-    sizes = shared + np.add.reduceat(np.where(tokens == UNSHARED, lengths, 0), starts)
+def _assemble_sets(rows: pa.Table, share: Fraction, buckets: int) -> pa.Table:
+    owners, n_own, sharers, origins, numbers, length_bits, distances = unpack_all(rows["packed"].to_pylist())
+    ids, tokens = np.union1d(owners, sharers), numbers * (buckets + 1) + origins
+    order = np.argsort(sharers)
+    bounds = np.append(np.searchsorted(sharers[order], ids), len(order))
+    shared = np.diff(bounds)
+    sizes = shared + np.bincount(np.searchsorted(ids, owners), n_own, len(ids)).astype(np.int64)
     # Of any partner's overlap, the rarest shingle lies among this many of the rarest shared ones.
     prefixes = shared - _ceil_share(sizes, share) + 1
 
-    packed, cells = [None] * len(starts), [None] * len(starts)
+    packed, cells = [None] * len(ids), [None] * len(ids)
     for document in np.flatnonzero(prefixes > 0):
-        own = np.arange(starts[document], starts[document] + counts[document])
-        own = own[tokens[own] != UNSHARED]
-        rarest = own[np.lexsort((tokens[own], lengths[own]))[: prefixes[document]]]
-        packed[document] = pack(np.diff(np.sort(tokens[own]), prepend=0))
-        cells[document] = np.unique(leaders[rarest])
+        answers = order[bounds[document] : bounds[document + 1]]
+        rarest = answers[np.lexsort((tokens[answers], length_bits[answers]))[: prefixes[document]]]
+        packed[document] = pack(np.sort(tokens[answers]))
+        cells[document] = np.unique(ids[document] - distances[rarest])
     columns = {"tokens": pa.array(packed, pa.binary()), "cells": pa.array(cells, pa.list_(pa.int64()))}
-    return pa.table({"doc_id": ids[starts], "size": sizes, "shared": shared, **columns})
+    return pa.table({"doc_id": ids, "size": sizes, "shared": shared, **columns})
 
 
 def _ceil_share(values: np.ndarray, share: Fraction) -> np.ndarray:
@@ -306,7 +309,7 @@ def _link_rows(found: list[np.ndarray]) -> pa.RecordBatch:
 
 def _connect(block: pa.RecordBatch, settled: np.ndarray, share: Fraction) -> np.ndarray:
     """For each row of a block, the first row that links lead to. The `settled` rows come first and are connected."""
-    index = InvertedLists([np.cumsum(unpack(tokens)[0]) for tokens in block["tokens"].to_pylist()])
+    index = InvertedLists([unpack(tokens)[0] for tokens in block["tokens"].to_pylist()])
     sizes, searches = block["size"].to_numpy(), block["searches"].to_numpy(zero_copy_only=False)
     groups = np.where(settled, 0, np.arange(len(block)))
     # Rows that search have either met each other already, or all rows search and each pair is tried once.
