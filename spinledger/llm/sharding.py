@@ -6,7 +6,9 @@ the others fill the shards up afterwards.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from collections.abc import Hashable, Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +21,7 @@ from spinledger.workspace import discard, materialize, supersede
 
 # Moves are admitted in this many classes of gain, the highest first. Each class gains half of the one before it.
 GAIN_CLASSES = 16
+QUOTA_PASSES = 30
 
 
 def assign_shards(documents: DataFrame, links: DataFrame, n_shards: int, max_steps: int = 8) -> DataFrame:
@@ -51,10 +54,12 @@ def assign_shards(documents: DataFrame, links: DataFrame, n_shards: int, max_ste
         moves = {tuple(row[:3]): row["count"] for row in wishes.groupBy("shard", "wanted", "gain").count().collect()}
         loads = _totals((shard, count) for (shard, _, _), count in moves.items())
         quotas = _quotas(moves, [capacity - loads[shard] for shard, capacity in enumerate(capacities)])
-        now_full = sorted(shard for shard, (gain, _) in quotas.items() if gain < GAIN_CLASSES)
         if step == max_steps or not quotas:
             break
-        labels, full = _moved(wishes, quotas, n_shards, step), sorted({*full, *now_full})
+        labels = _moved(wishes, quotas, n_shards, step)
+        # A shard that turned documents away and that none want to leave takes no more, so that they look elsewhere.
+        losing = {shard for shard, _, gain in moves if gain is not None}
+        full = sorted({*full, *(shard for shard, quota in quotas.items() if quota < GAIN_CLASSES)} - losing)
 
     placed = supersede(wishes, ids.join(wishes.select("doc_id", "shard", "looseness", "ticket"), "doc_id", "left"))
     discard(ids, members)
@@ -90,43 +95,42 @@ def _wishes(members: DataFrame, labels: DataFrame, full: list[int]) -> DataFrame
     )
 
 
-def _quotas(moves: dict[tuple, int], room: list[int]) -> dict[int, tuple[int, float]]:
-    """For each wanted shard: the first class of gain that doesn't fit whole, and the share of it that does.
+def _quotas(moves: dict[tuple, int], room: list[int]) -> dict[int, float]:
+    """For each wanted shard, how many classes of gain it admits. The fraction is a share of the last class.
 
     A shard's quota is its room plus the documents that get to leave it, so full shards can still trade. All moves
     are granted at first, and cut back until the quotas hold.
     """
     moves = {move: count for move, count in moves.items() if move[2] is not None}
     asking = _totals(((wanted, gain), count) for (_, wanted, gain), count in moves.items())
-    quotas = {wanted: (GAIN_CLASSES, 0.0) for wanted, _ in asking}
-    for _ in range(4 * len(room)):
-        leaving = _totals((shard, count * _granted(quotas[wanted], gain)) for (shard, wanted, gain), count in moves.items())
-        before = dict(quotas)
-        for wanted in quotas:
-            left = max(room[wanted] + leaving[wanted], 0)
-            for gain in range(GAIN_CLASSES):
-                if asking[wanted, gain] > left:
-                    quotas[wanted] = (gain, left / asking[wanted, gain])
-                    break
-                left -= asking[wanted, gain]
-        if quotas == before:
-            break
-    return quotas
 
+    def admitted(wanted: int, places: float, deviations: float) -> float:
+        for gain in range(GAIN_CLASSES):
+            if (count := asking[wanted, gain]) > places:
+                return gain + max(places - deviations * math.sqrt(places * (1 - places / count)), 0) / count
+            places -= count
+        return GAIN_CLASSES
+
+    def cut_back(quotas: dict[int, float], deviations: float = 0) -> dict[int, float]:
+        leaving = _totals((shard, count * min(max(quotas[wanted] - gain, 0), 1)) for (shard, wanted, gain), count in moves.items())
+        return {wanted: admitted(wanted, max(room[wanted] + leaving[wanted], 0), deviations) for wanted in quotas}
 
-def _granted(quota: tuple[int, float], gain: int) -> float:
-    return 1.0 if gain < quota[0] else quota[1] if gain == quota[0] else 0.0
+    quotas = {wanted: GAIN_CLASSES for wanted, _ in asking}
+    for _ in range(QUOTA_PASSES):
+        quotas = cut_back(quotas)
+    # The last class is admitted by lot, so a margin keeps its shard from overflowing by chance.
+    return cut_back(quotas, deviations=2.5)
 
 
-def _totals(amounts) -> Counter:
+def _totals(amounts: Iterable[tuple[Hashable, float]]) -> Counter:
     totals = Counter()
     for key, amount in amounts:
         totals[key] += amount
     return totals
 
 
-def _moved(wishes: DataFrame, quotas: dict[int, tuple[int, float]], n_shards: int, step: int) -> DataFrame:
-    limits = F.lit([float(sum(quotas.get(shard, (0, 0)))) for shard in range(n_shards)])
+def _moved(wishes: DataFrame, quotas: dict[int, float], n_shards: int, step: int) -> DataFrame:
+    limits = F.lit([float(quotas.get(shard, 0)) for shard in range(n_shards)])
     admitted = F.col("gain") + _uniform("doc_id", F.lit(step)) < limits[F.col("wanted")]
     return wishes.select("doc_id", F.when(admitted, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
 
