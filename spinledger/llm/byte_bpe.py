@@ -1,7 +1,8 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
-Each task gathers the distinct words of a large batch of documents in one row. Spark folds the ranked merges over
-each word's bytes once, and joins every document's tokens from those of its words. Nothing is shuffled.
+Spark folds the ranked merges over the bytes of distinct words. The words that recur throughout the corpus are
+merged once and broadcast. Each task then gathers the distinct words of a large batch of documents in one row,
+merges those that are still open, and joins every document's tokens from those of its words. No text is shuffled.
 """
 
 from __future__ import annotations
@@ -11,11 +12,13 @@ import heapq
 import json
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +26,7 @@ from spinledger.llm.arrays import offsets_of, ranges
 from spinledger.llm.tables import bound, read_corpus_table
 from spinledger.llm.text import text_bytes, text_chunks
 from spinledger.llm.vocabulary import SPLIT_PATTERN, Vocabulary, segments
+from spinledger.workspace import discard, materialize
 
 # Text whose words are merged together. More of it means fewer repeated words, and more memory.
 BATCH_BYTES = 32 * 2**20
@@ -30,28 +34,44 @@ BATCH_BYTES = 32 * 2**20
 # A fold takes time with the square of a word's length, so longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 512
 
-# Spark scans a map for its key, so the ranks are spread over this many small maps.
-RANK_BUCKETS = 65_521
-NO_MERGE = 2**31 - 1
+# With the number of shared words, this bounds the size of their broadcast.
+LONGEST_SHARED_WORD = 32
 
-WORD_BATCHES = (
-    "words ARRAY<STRUCT<pieces: ARRAY<INT>, merged: BOOLEAN>>, "
-    "documents ARRAY<STRUCT<doc_id: BIGINT, words: ARRAY<INT>>>"
-)
+# In the fold, a piece is one number: the rank of merging it with the next, its place in the word, and its token.
+# The least of a word's numbers is therefore the leftmost merge of the least rank.
+TOKEN_BITS, PLACE_BITS = 21, 10
+RANK_SHIFT = TOKEN_BITS + PLACE_BITS
+TOKEN_MASK, PLACE_MASK = 2**TOKEN_BITS - 1, 2**RANK_SHIFT - 2**TOKEN_BITS
+NO_MERGE = 2**62
 
+WORD = "STRUCT<pieces: ARRAY<INT>, merged: BOOLEAN>"
+WORD_BATCHES = f"words ARRAY<{WORD}>, documents ARRAY<STRUCT<doc_id: BIGINT, words: ARRAY<INT>>>"
 
-def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+
+def encode(documents: DataFrame, vocabulary: Vocabulary, most_shared_words: int = 2**21) -> DataFrame:
     """(`doc_id`, `token_ids`) for every row, also for repeated rows and null ids.
 
-    A null text has no tokens, the text of a special token is ordinary text, and invalid UTF-8 is replaced
-    first. Other columns are ignored.
+    At most `most_shared_words` words are broadcast with their tokens, which doesn't change the result. A null
+    text has no tokens, the text of a special token is ordinary text, and invalid UTF-8 is replaced first. Other
+    columns are ignored.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    batches = texts.mapInArrow(partial(_word_batches, vocabulary=vocabulary), WORD_BATCHES)
+    ranks = _rank_map(vocabulary)
+
+    def tokens_of(word: Column, table: Column) -> Column:
+        return F.when(word.merged, word.pieces).otherwise(_fold_merges(word.pieces, table, len(vocabulary.pieces)))
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column("start", _starting_pieces(batch["word"], vocabulary)) for batch in batches)
 
-    def encode_words(ranks: Column) -> Column:
-        merge = partial(_fold_merges, ranks=ranks, width=len(vocabulary.pieces) + 1)
-        return F.transform("words", lambda word: F.when(word.merged, word.pieces).otherwise(merge(word.pieces)))
+    recurring = _recurring_words(texts, most_shared_words)
+    spelled = recurring.mapInArrow(spell, f"word BINARY, start {WORD}")
+    merged = materialize(spelled.select("word", bound(ranks, partial(tokens_of, F.col("start"))).alias("tokens")))
+    shared = documents.sparkSession.sparkContext.broadcast(merged.toArrow())
+    discard(merged)
+
+    def encode_words(table: Column) -> Column:
+        return F.transform("words", lambda word: tokens_of(word, table))
 
     def encode_documents(words: Column) -> Column:
         def token_ids(document: Column) -> Column:
@@ -59,7 +79,25 @@ def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
         return F.transform("documents", lambda document: F.struct(document.doc_id.alias("doc_id"), token_ids(document)))
 
-    return batches.select(F.inline(bound(bound(_rank_map(vocabulary), encode_words), encode_documents)))
+    batches = texts.mapInArrow(partial(_word_batches, vocabulary=vocabulary, shared=shared), WORD_BATCHES)
+    return batches.select(F.inline(bound(bound(ranks, encode_words), encode_documents)))
+
+
+def _recurring_words(texts: DataFrame, most: int) -> DataFrame:
+    """The words that several batches hold, or as many of the most widespread of them as stay within `most`."""
+
+    def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, words, _ in _split_batches(batches):
+            yield pa.record_batch({"word": words.dictionary.cast(pa.binary())})
+
+    words = texts.mapInArrow(distinct_words, "word BINARY").where(F.length("word") <= LONGEST_SHARED_WORD)
+    spread = materialize(words.groupBy("word").agg(F.count("*").alias("batches")).where(F.col("batches") > 1))
+    # Classes of a twentieth of a doubling keep this histogram small however many batches there are.
+    level = F.floor(20 * F.log2("batches"))
+    histogram = sorted(spread.groupBy(level).count().collect(), reverse=True)
+    totals = accumulate(count for _, count in histogram)
+    fitting = [number for (number, _), total in zip(histogram, totals) if total <= most]
+    return spread.where(level.isin(fitting)).select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
@@ -84,84 +122,106 @@ def _literal(value: list, schema: str) -> Column:
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The rank of every pair of tokens whose bytes together are a token, keyed by the pair's ids."""
-    ranks, width = vocabulary.ranks(), len(vocabulary.pieces) + 1
-    buckets: list[dict[int, int]] = [{} for _ in range(RANK_BUCKETS)]
+    """The shifted rank of every two tokens whose bytes together are a token, at `[left ^ right][left]`.
+
+    Spark scans a map for its key, which is why this is many small maps.
+    """
+    ranks = vocabulary.ranks()
+    if len(ranks) >= TOKEN_MASK:
+        raise ValueError(f"A vocabulary must have fewer than {TOKEN_MASK} tokens.")
+    maps: list[dict[int, int]] = [{} for _ in range(2 ** len(ranks).bit_length())]
     for piece, rank in ranks.items():
         for cut in range(1, len(piece)):
-            if piece[:cut] in ranks and piece[cut:] in ranks:
-                key = ranks[piece[:cut]] * width + ranks[piece[cut:]]
-                buckets[key % RANK_BUCKETS][key] = rank
-    return _literal(buckets, "ARRAY<MAP<STRING, INT>>").cast("ARRAY<MAP<BIGINT, INT>>")
+            if (left := ranks.get(piece[:cut])) is not None and (right := ranks.get(piece[cut:])) is not None:
+                maps[left ^ right][left] = rank << RANK_SHIFT
+    return _literal(maps, "ARRAY<MAP<STRING, BIGINT>>").cast("ARRAY<MAP<BIGINT, BIGINT>>")
 
 
-def _fold_merges(byte_ids: Column, ranks: Column, width: int) -> Column:
-    """Merge the leftmost pair of the least rank until no pair has a rank.
-
-    The state holds the `pieces` between two ids that merge with nothing, and the rank of each of their `pairs`.
-    """
+def _fold_merges(byte_ids: Column, ranks: Column, edge: int) -> Column:
+    """Merge the leftmost pair of the least rank until no pair has one. The token `edge` stands at both ends."""
 
     def rank(left: Column, right: Column) -> Column:
-        key = left.cast("long") * width + right
-        return F.coalesce(ranks[(key % RANK_BUCKETS).cast("int")][key], F.lit(NO_MERGE))
+        return F.coalesce(ranks[left.bitwiseXOR(right)][left], F.lit(NO_MERGE))
+
+    def start(tokens: Column) -> Column:
+        def piece(token: Column, at: Column) -> Column:
+            following = F.coalesce(F.get(tokens, at + 1), token)
+            return rank(token, following).bitwiseOR(F.shiftleft(at, TOKEN_BITS)).bitwiseOR(token)
 
-    def state(pieces: Column, pairs: Column) -> Column:
-        return F.struct(pieces.alias("pieces"), pairs.alias("pairs"))
+        return F.transform(tokens, piece)
 
-    def start(pieces: Column) -> Column:
-        return state(pieces, F.transform(F.concat(byte_ids, edge), lambda right, at: rank(pieces[at], right)))
+    def merge(pieces: Column, best: Column, at: Column) -> Column:
+        token, before = F.shiftright(best, RANK_SHIFT), pieces[at - 2]
+        changed = F.array(
+            rank(before.bitwiseAND(TOKEN_MASK), token).bitwiseOR(before.bitwiseAND(PLACE_MASK | TOKEN_MASK)),
+            rank(token, pieces[at + 1].bitwiseAND(TOKEN_MASK)).bitwiseOR(best.bitwiseAND(PLACE_MASK)).bitwiseOR(token),
+        )
+        return F.flatten(F.array(F.slice(pieces, 1, at - 2), changed, F.slice(pieces, at + 2, 2**PLACE_BITS)))
 
-    def replace_two(values: Column, before: Column, *new: Column) -> Column:
-        return F.concat(F.slice(values, 1, before), F.array(*new), F.slice(values, before + 3, LONGEST_FOLDED_WORD))
+    def step(pieces: Column, _: Column) -> Column:
+        def merged(best: Column) -> Column:
+            at = F.array_position(pieces, best).cast("int")
+            return F.when(best >= NO_MERGE, pieces).otherwise(bound(at, partial(merge, pieces, best)))
 
-    def step(word: Column, _: Column) -> Column:
-        def merge(at: Column) -> Column:
-            token = word.pairs[at]
-            pieces = replace_two(word.pieces, at, token)
-            around = F.array(rank(word.pieces[at - 1], token), rank(token, word.pieces[at + 2]))
-            pairs = F.concat(F.slice(word.pairs, 1, at - 1), around, F.slice(word.pairs, at + 3, LONGEST_FOLDED_WORD))
-            return state(pieces, pairs)
+        return bound(F.array_min(pieces), merged)
 
-        least = F.array_min(word.pairs)
-        return F.when(least == NO_MERGE, word).otherwise(bound(F.array_position(word.pairs, least).cast("int") - 1, merge))
+    def finish(pieces: Column) -> Column:
+        return F.transform(F.slice(pieces, 2, F.array_size(pieces) - 2), lambda p: p.bitwiseAND(TOKEN_MASK).cast("int"))
 
-    edge = F.array(F.lit(width - 1))
-    first = bound(F.concat(edge, byte_ids, edge), start)
-    return F.aggregate(byte_ids, first, step, lambda word: F.array_remove(word.pieces, width - 1))
+    edges = F.array(F.lit(edge))
+    return F.aggregate(byte_ids, bound(F.concat(edges, byte_ids, edges).cast("ARRAY<BIGINT>"), start), step, finish)
 
 
-def _word_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[pa.RecordBatch]:
+def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.DictionaryArray, np.ndarray]]:
+    """For about `BATCH_BYTES` of text at a time: the ids, all words in order, and their number in each text."""
+
+    def joined(chunks: list[tuple]) -> tuple[pa.Array, pa.DictionaryArray, np.ndarray]:
+        ids, words, counts = zip(*chunks)
+        return pa.concat_arrays(ids), pa.chunked_array(words).unify_dictionaries().combine_chunks(), np.concatenate(counts)
+
     chunks, size = [], 0
-    for chunk in text_chunks(batches):
+    for chunk in text_chunks(batches, BATCH_BYTES // 8):
         chunks.append((chunk["doc_id"], *_split_words(chunk["text"])))
         size += chunk.nbytes
         if size >= BATCH_BYTES:
-            yield _word_batch(chunks, vocabulary)
+            yield joined(chunks)
             chunks, size = [], 0
     if chunks:
-        yield _word_batch(chunks, vocabulary)
+        yield joined(chunks)
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """All matches of the split pattern in order, and their number in each text."""
     parts, bounds = segments(texts)
-    matches = list(map(regex.compile(SPLIT_PATTERN).findall, parts.dictionary.to_pylist()))
-    matches = pa.array(matches, pa.list_(pa.large_string()))
-    words, firsts, used = matches.values.dictionary_encode(), matches.offsets.to_numpy(), parts.indices.to_numpy()
+    distinct, used = parts.dictionary, parts.indices.to_numpy()
+    # Most segments are plainly one word, and need not become Python strings.
+    doubtful = ~pc.match_substring_regex(distinct, "^ ?[A-Za-z]+$").to_numpy(zero_copy_only=False)
+    matched = list(map(regex.compile(SPLIT_PATTERN).findall, distinct.filter(doubtful).to_pylist()))
+    matches = _replaced(pa.ListArray.from_arrays(np.arange(len(distinct) + 1), distinct), doubtful, matched)
+    words, firsts = matches.values.dictionary_encode(), matches.offsets.to_numpy()
     counts = np.diff(firsts)[used]
     return words.take(ranges(firsts[used], counts)), np.diff(offsets_of(counts)[bounds])
 
 
-def _word_batch(chunks: list[tuple], vocabulary: Vocabulary) -> pa.RecordBatch:
-    """One row with the distinct words of the chunks, and the numbers of each document's words."""
-    ids, words, counts = zip(*chunks)
-    words = pa.chunked_array(words).unify_dictionaries().combine_chunks()
-    used = pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), words.indices)
-    columns = {
-        "words": _starting_pieces(words.dictionary.cast(pa.large_binary()), vocabulary),
-        "documents": pa.StructArray.from_arrays([pa.concat_arrays(ids), used], ["doc_id", "words"]),
-    }
-    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()})
+def _replaced(lists: pa.ListArray, chosen: np.ndarray, others: pa.Array | list) -> pa.ListArray:
+    source = np.where(chosen, len(lists) + np.cumsum(chosen) - 1, np.arange(len(lists)))
+    return pa.concat_arrays([lists, pa.array(others, lists.type)]).take(source)
+
+
+def _word_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+    """One row per batch, with its distinct words and the numbers of each document's words."""
+    for ids, words, counts in _split_batches(batches):
+        distinct = words.dictionary.cast(pa.binary())
+        known = shared.value.filter(pc.is_in(shared.value["word"], distinct))
+        places = pc.index_in(distinct, known["word"].combine_chunks())
+        is_known, start = places.is_valid().to_numpy(zero_copy_only=False), _starting_pieces(distinct, vocabulary)
+        pieces = _replaced(start.field("pieces"), is_known, known["tokens"].take(places.drop_null()).combine_chunks())
+        used = pa.ListArray.from_arrays(offsets_of(counts), words.indices)
+        columns = {
+            "words": pa.StructArray.from_arrays([pieces, pc.or_(start.field("merged"), is_known)], ["pieces", "merged"]),
+            "documents": pa.StructArray.from_arrays([ids, used], ["doc_id", "words"]),
+        }
+        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()})
 
 
 def _starting_pieces(words: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:
@@ -169,11 +229,10 @@ def _starting_pieces(words: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:
     ranks = vocabulary.ranks()
     data, offsets = text_bytes(words)
     pieces = pa.ListArray.from_arrays(offsets, np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[data])
-    is_token = pc.is_in(words, pa.array(vocabulary.pieces, pa.large_binary())).to_numpy(zero_copy_only=False)
+    is_token = pc.is_in(words, pa.array(vocabulary.pieces, pa.binary())).to_numpy(zero_copy_only=False)
     merged = is_token | (np.diff(offsets) > LONGEST_FOLDED_WORD)
-    finished = pa.array([_heap_merges(word, ranks) for word in words.filter(merged).to_pylist()], pieces.type)
-    source = np.where(merged, len(words) + np.cumsum(merged) - 1, np.arange(len(words)))
-    return pa.StructArray.from_arrays([pa.concat_arrays([pieces, finished]).take(source), pa.array(merged)], ["pieces", "merged"])
+    finished = [_heap_merges(word, ranks) for word in words.filter(merged).to_pylist()]
+    return pa.StructArray.from_arrays([_replaced(pieces, merged, finished), pa.array(merged)], ["pieces", "merged"])
 
 
 def _heap_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:

@@ -42,7 +42,7 @@ def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of `value`, which is computed once, although `body` may use it in every step of a lambda."""
-    return F.transform(F.array(value), lambda once: body(once))[0]
+    return F.aggregate(F.array(), value, lambda same, _: same, lambda once: body(once))
 
 
 def numbers_below(count: Column | str) -> Column:
