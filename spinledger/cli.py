@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from spinledger.jobs import JOBS, SUBJECTS
 from spinledger.plans.loading.facts import load_landing
-from spinledger.plans.loading.refresh import refresh_from_api
+from spinledger.plans.loading.refresh import MARKETS_PER_WAVE, failed_markets, refresh_from_api
 from spinledger.session import build_session
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.markets import EUROPEAN_MARKETS, market_table
@@ -60,7 +60,6 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="append the documents of a landing folder to the history")
     load.add_argument("landing")
     _add_history_options(load)
-    load.add_argument("--json-lines", action="store_true", help="each line is a document, and not each file")
     load.add_argument("--strict", action="store_true", help="fail on a broken or mistyped document")
     load.set_defaults(run=_run_load)
 
@@ -78,6 +77,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--tracks-url", required=True, help="with {album_id} in it")
     refresh.add_argument("--workers", type=int, default=4)
     refresh.add_argument("--requests-per-second", type=float, default=5.0, help="of all workers together")
+    refresh.add_argument("--markets-per-wave", type=int, default=MARKETS_PER_WAVE, help="what a stop can cost")
     refresh.add_argument("--once-per-album", action="store_true", help="share each album's answer among markets")
     refresh.add_argument("--resume-from", type=int, metavar="RUN_ID", help="ask only for what that run didn't get")
     refresh.set_defaults(run=_run_refresh)
@@ -140,8 +140,7 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    modes = {"json_lines": options.json_lines, "strict": options.strict}
-    print(load_landing(spark, options.landing, _history(options), options.load_date, **modes))
+    print(load_landing(spark, options.landing, _history(options), options.load_date, strict=options.strict))
 
 
 def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -160,8 +159,14 @@ def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         options.load_date,
         once_per_album=options.once_per_album,
         resume_from=options.resume_from,
+        markets_per_wave=options.markets_per_wave,
     )
     print(counts)
+    failed = failed_markets(spark, options.folder, options.run_id).collect()
+    for market, status, outcome in failed:
+        print(f"Market {market} was not landed: {outcome}, status {status}")
+    if len(failed) == len(set(options.markets)):
+        raise SystemExit("No market could be fetched, so only old documents were loaded.")
 
 
 def _run_stream(spark: SparkSession, options: argparse.Namespace) -> None:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,14 +13,22 @@ _STRICT = {
     "columnNameOfCorruptRecord": "rejected",
 }
 
+# A name that no text can foresee, and so use to close or reopen the envelope itself.
+_SEAL = f"s{uuid.uuid4().hex[:12]}"
+
 
 def parse_enclosed(text: Column, fields: str) -> Column:
-    """Parse a text with the declared `fields` into a struct of `value`, `closed` and `rejected`.
+    """Parse a text with the declared `fields` into a struct for `enclosed_value`, with the field `rejected`.
 
-    `from_json` overlooks whatever follows the first object. So the text is parsed inside an envelope, whose
-    last member, `closed`, has to be reached. `rejected` is set after a mistyped value or a syntax error.
+    `from_json` overlooks whatever follows the first object. So the text is parsed as the first of two elements
+    of an array, and the second, a seal, has to follow it at once. `rejected` is set after a mistyped value or a
+    syntax error.
     """
-    return F.from_json(_envelope(text), f"value STRUCT<{fields}>, closed BOOLEAN, rejected STRING", _STRICT)
+    return F.from_json(_envelope(text), f"{_SEAL} ARRAY<STRUCT<{fields}, {_SEAL}: BOOLEAN>>, rejected STRING", _STRICT)
+
+
+def enclosed_value(parsed: Column) -> Column:
+    return F.get(parsed[_SEAL], 0).dropFields(_SEAL)
 
 
 def is_complete(text: Column, parsed: Column) -> Column:
@@ -27,11 +37,12 @@ def is_complete(text: Column, parsed: Column) -> Column:
     `from_json` reads on after an error and can lose its place, as it does in a text cut off at `fals`. So
     the few texts that it rejected are judged by the strict parser as well.
     """
-    return parsed["closed"] & (parsed["rejected"].isNull() | F.try_parse_json(_envelope(text)).isNotNull())
+    is_sound = F.try_variant_get(F.try_parse_json(_envelope(text)), f"$.{_SEAL}[1].{_SEAL}", "boolean")
+    return F.get(parsed[_SEAL], 1)[_SEAL] & (parsed["rejected"].isNull() | is_sound)
 
 
 def _envelope(text: Column) -> Column:
-    return F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
+    return F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}'))
 
 
 def is_blank(text: Column) -> Column:
@@ -74,12 +85,6 @@ def with_member(object_text: Column, key: str, value_text: Column) -> Column:
     return F.concat(F.lit(f'{{"{key}":'), value_text, F.lit(","), F.substr(object_text, F.lit(2)))
 
 
-def split_off_number(object_text: Column) -> tuple[Column, Column]:
-    """Undo `with_member` for a whole number: the number, and the object's text without it."""
-    number = F.substring_index(F.substring_index(object_text, ",", 1), ":", -1).cast("long")
-    return number, F.concat(F.lit("{"), F.substr(object_text, F.instr(object_text, ",") + 1))
-
-
 def collect_array_text(position: str, element_text: Column) -> Column:
     """An aggregate that joins a group's JSON texts into one array, in order of `position`, skipping nulls.
 

@@ -8,14 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from functools import reduce
+from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from spinledger.operators.joins import join_on
 from spinledger.operators.shipping import ship_with_tasks
-from spinledger.workspace import materialize, supersede
+from spinledger.sources.tables import write_table
+from spinledger.workspace import materialize, remove_own, supersede, working_folder
 
 ship_with_tasks(__name__)
 
@@ -80,22 +82,40 @@ def propagate_labels(links: DataFrame, iterations: int) -> DataFrame:
     return _iterate(nodes.select(F.col("source").alias("node"), F.col("source").alias("label")), step, iterations)
 
 
-def hops_from(links: DataFrame, start: DataFrame) -> DataFrame:
+def hops_from(links: DataFrame, start: DataFrame, links_per_bucket: int = 2**20) -> DataFrame:
     """(`node`, `hops`, `via`) for the nodes reachable from those of `start`, by breadth-first search.
 
-    `via` is the least neighbour that is one hop nearer.
+    `via` is the least neighbour that is one hop nearer. The links are stored in buckets by their source, and a
+    hop reads only the buckets of its frontier. Each hop is one job, which adds a folder to one table of layers.
     """
-    layers = [materialize(start.select("node", F.lit(0).alias("hops"), F.lit(None).cast("string").alias("via")))]
-    while not layers[-1].isEmpty():
+    spark = links.sparkSession
+    folder, n_buckets = working_folder(spark, "search"), links.count() // links_per_bucket + 1
+
+    def bucket_of(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(n_buckets)).cast("int")
+
+    bucketed = links.withColumn("bucket", bucket_of("source")).hint("rebalance", "bucket")
+    bucketed = write_table(bucketed, f"{folder}/links", ["bucket"])
+    reached = start.select("node", F.when(F.lit(False), F.col("node")).alias("via"))
+    schema, recent = reached.schema, []
+    for hops in count():
+        written = Observation()
+        layer = reached.observe(written, F.collect_set(bucket_of("node")).alias("buckets"))
+        recent = [*recent[-1:], write_table(layer, f"{folder}/layers/hops={hops}")]
+        if not (buckets := written.get.get("buckets")):
+            break
         reached = (
-            links.join(layers[-1], F.col("source") == F.col("node"), "left_semi")
+            bucketed.where(F.col("bucket").isin(buckets))
+            .join(recent[-1], F.col("source") == F.col("node"), "left_semi")
             .groupBy(F.col("target").alias("node"))
-            .agg(F.lit(len(layers)).alias("hops"), F.min("source").alias("via"))
+            .agg(F.min("source").alias("via"))
+            # Without directions, a neighbour that was seen before lies in one of the last two layers.
+            .join(reduce(DataFrame.unionByName, recent), "node", "left_anti")
         )
-        # Without directions, a neighbour that was seen before lies in one of the last two layers.
-        recent = reduce(DataFrame.unionByName, layers[-2:])
-        layers.append(materialize(reached.join(recent, "node", "left_anti")))
-    return reduce(DataFrame.unionByName, layers)
+    layers = spark.read.schema(f"{schema.toDDL()}, hops INT").parquet(f"{folder}/layers")
+    found = materialize(layers.select("node", "hops", "via"))
+    remove_own(spark, folder)
+    return found
 
 
 def _iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], iterations: int) -> DataFrame:

@@ -7,6 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Rows of a few short columns that every executor can hold.
+MOST_BROADCAST_ROWS = 1_000_000
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equally named `keys`, with null matching null. The keys of the result are the left side's.
@@ -20,6 +23,18 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(renamed), same, how).drop(*renamed.values())
 
 
+def join_spread(left: DataFrame, right: DataFrame, key: str, spread_by: str, salts: int = 16) -> DataFrame:
+    """Join on a `key` with few values, so that no task gets all rows of one. `right` is a narrow stored table.
+
+    It is broadcast if it has few enough rows. Otherwise it is copied `salts` times, and the rows of `left` are
+    dealt among the copies by their `spread_by`.
+    """
+    if right.count() <= MOST_BROADCAST_ROWS:
+        return left.join(F.broadcast(right), key)
+    copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    return join_on(left.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts))), copies, [key, "_salt"]).drop("_salt")
+
+
 def never_broadcast(rows: DataFrame) -> DataFrame:
     """Mark the side of a join that grows with a table of JSON or lists.
 

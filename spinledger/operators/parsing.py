@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.functions.json_text import is_complete, parse_enclosed
+from spinledger.functions.json_text import enclosed_value, is_complete, parse_enclosed
 
 
 def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
@@ -24,5 +24,5 @@ def with_parsed_object(rows: DataFrame, text: Column, fields: str, into: str) ->
     """
     parsed = F.col(into)
     return with_computed(rows, into, parse_enclosed(text, fields)).withColumns(
-        {into: F.when(is_complete(text, parsed), parsed["value"]), "mistyped": parsed["rejected"].isNotNull()}
+        {into: F.when(is_complete(text, parsed), enclosed_value(parsed)), "mistyped": parsed["rejected"].isNotNull()}
     )

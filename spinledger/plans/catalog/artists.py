@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spinledger.operators import graphs
 from spinledger.operators.expansion import member_pairs
-from spinledger.operators.joins import never_broadcast
+from spinledger.operators.joins import join_on, never_broadcast
 from spinledger.plans.catalog.sightings import TRACK_ORDER, lineup, track_elements, track_sightings
 from spinledger.sources.tables import read_archive
 from spinledger.workspace import materialize
@@ -54,28 +54,35 @@ def artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def collaboration_pairs(documents: DataFrame) -> DataFrame:
     """The pairs of artists that share a track, with the tracks, albums and markets in which they do.
 
-    Sightings are first reduced to the different tracks, albums and markets of each lineup, so a lineup
-    isn't taken apart again for every week and market that lists it.
+    Sightings are first reduced to the different tracks, albums and markets of each lineup, and each lineup is
+    taken apart once. A pair that stands in one lineup has that lineup's counts. Only the pairs that several
+    lineups share are joined to the values themselves, since those may overlap.
     """
     kinds = {"track_count": "track_id", "album_count": "album.id", "market_count": "market"}
     values = (F.struct(F.lit(kind).alias("kind"), F.col(name).alias("value")) for kind, name in kinds.items())
-    per_lineup = (
+    seen = materialize(
         track_sightings(documents)
         .where(F.array_size("track.artists") > 1)
         .select(lineup().alias("lineup"), "fetched_at", F.inline(F.array(*values)))
         .groupBy("lineup", "kind", "value")
-        .agg(F.min("fetched_at").alias("seen_at"))
+        .agg(F.min("fetched_at").alias("first_seen_at"))
+        .withColumn("lineup_id", F.unhex(F.md5(F.to_json("lineup"))))
     )
-    return (
-        member_pairs(per_lineup, "lineup", "artist_a", "artist_b")
-        .groupBy("artist_a", "artist_b", "kind", "value")
-        .agg(F.min("seen_at").alias("seen_at"))
-        .groupBy("artist_a", "artist_b")
-        .agg(
-            *(F.count(F.when(F.col("kind") == kind, F.col("value"))).alias(kind) for kind in kinds),
-            F.min("seen_at").alias("first_seen_at"),
-        )
+    figures = [
+        *(F.count(F.when(F.col("kind") == kind, F.col("value"))).alias(kind) for kind in kinds),
+        F.min("first_seen_at").alias("first_seen_at"),
+    ]
+    pair = ["artist_a", "artist_b"]
+    pairs = materialize(member_pairs(seen.groupBy("lineup_id", "lineup").agg(*figures), "lineup", *pair))
+    shared = materialize(pairs.groupBy(*pair).count().where(F.col("count") > 1))
+    merged = (
+        join_on(pairs.join(shared, pair, "left_semi").select(*pair, "lineup_id"), seen.drop("lineup"), ["lineup_id"])
+        .groupBy(*pair, "kind", "value")
+        .agg(F.min("first_seen_at").alias("first_seen_at"))
+        .groupBy(*pair)
+        .agg(*figures)
     )
+    return pairs.join(shared, pair, "left_anti").select(*merged.columns).unionByName(merged)
 
 
 def artist_collaboration_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

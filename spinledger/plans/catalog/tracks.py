@@ -12,7 +12,7 @@ from spinledger.operators.ranking import last_per_key
 from spinledger.plans.catalog.sightings import TRACK_ORDER, track_sightings
 from spinledger.sources.batch_tables import KeyedTable
 from spinledger.sources.tables import output_folder, read_archive, write_table
-from spinledger.workspace import materialize
+from spinledger.workspace import discard, materialize
 
 _DETAILS = ["album_id", "track_name", "duration_ms", "is_explicit", "artists"]
 _STORED_TRACK = (
@@ -26,14 +26,16 @@ class TrackCatalog:
     """A stored table with one current row per track id.
 
     Each row remembers which sighting its details came from, so a late document adds to the counts but
-    never overwrites newer values, and it doesn't matter where the batches are cut.
+    never overwrites newer values, and it doesn't matter where the batches are cut. A batch reads only
+    those of the `buckets` that hold its tracks, so a large catalog should be created with many.
     """
 
     path: str
+    buckets: int = 16
 
     @property
     def table(self) -> KeyedTable:
-        return KeyedTable(self.path, _STORED_TRACK, ["track_id"])
+        return KeyedTable(self.path, _STORED_TRACK, ["track_id"], buckets=self.buckets)
 
     def merge(self, documents: DataFrame, batch_id: int) -> None:
         """Insert the batch's new tracks and update its known ones. Batches are numbered upwards, and one
@@ -52,6 +54,7 @@ class TrackCatalog:
         arrived = materialize(_combine(sightings))
         known = self.table.read_before(batch_id, arrived.select("track_id"))
         self.table.upsert(_combine(arrived.unionByName(known)), batch_id)
+        discard(arrived)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.table.read(spark).select(

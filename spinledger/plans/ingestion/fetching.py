@@ -11,14 +11,7 @@ from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.responses import ALBUM_KEY, ALBUMS_PER_LISTING, ENTRY_KEY, LISTING_KEY
 from spinledger.sources.markets import market_codes
 from spinledger.sources.replay import RecordedApi
-from spinledger.sources.tables import (
-    output_folder,
-    read_for_parsing,
-    read_logs,
-    read_logs_for_parsing,
-    read_table,
-    write_table,
-)
+from spinledger.sources.tables import output_folder, read_logs, read_table, write_table
 from spinledger.sources.web_api import THROTTLED, WebApi
 
 # The pace that keeps one run under the API's rate limit.
@@ -68,7 +61,7 @@ def fetch_listings(spark: SparkSession, data_dir: str, output: str | None = None
 
 def fetch_album_tracks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Repeat every run's track requests against the recorded API, and return each one's final answer."""
-    entries = responses.listing_entries(read_for_parsing(spark, data_dir, "listing_responses"))
+    entries = responses.listing_entries(read_table(spark, data_dir, "listing_responses"))
     log = send_track_requests(entries, recorded_api(spark, data_dir), output_folder(spark, output, "track-log"))
     return log.where("is_final").select(
         *ENTRY_KEY, "album_id", F.col("attempt").alias("attempts"), "wait_seconds", "status", "body"
@@ -103,7 +96,7 @@ def plan_batches(listing_log: DataFrame, markets: DataFrame) -> DataFrame:
 
 def fetch_batch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The batches and pauses of all recorded runs."""
-    return plan_batches(read_for_parsing(spark, data_dir, "listing_responses"), read_table(spark, data_dir, "markets"))
+    return plan_batches(read_table(spark, data_dir, "listing_responses"), read_table(spark, data_dir, "markets"))
 
 
 def one_entry_per_album(entries: DataFrame) -> DataFrame:
@@ -135,7 +128,7 @@ def share_requests(listing_log: DataFrame, track_log: DataFrame) -> DataFrame:
 
 def fetch_once_per_album(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shared requests of all recorded runs."""
-    listing_log = read_for_parsing(spark, data_dir, "listing_responses")
+    listing_log = read_table(spark, data_dir, "listing_responses")
     return share_requests(listing_log, read_table(spark, data_dir, "track_responses"))
 
 
@@ -179,5 +172,5 @@ def finished_work(listing_log: DataFrame, track_log: DataFrame) -> tuple[DataFra
 def resume_stopped_ingestion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the work list for restarting the recorded runs."""
     runs, markets = read_table(spark, data_dir, "ingest_runs"), read_table(spark, data_dir, "markets")
-    work = outstanding_requests(runs, markets, *read_logs_for_parsing(spark, data_dir))
+    work = outstanding_requests(runs, markets, *read_logs(spark, data_dir))
     return write_table(work, output_folder(spark, output, "work-list"))

@@ -11,7 +11,7 @@ from spinledger.plans.ingestion.monitoring import lost_entries
 from spinledger.plans.ingestion.responses import ATTEMPT_KEY, ENTRY_KEY
 from spinledger.plans.loading.facts import track_columns
 from spinledger.schemas import LANDED_TRACKS
-from spinledger.sources.tables import read_logs_for_parsing
+from spinledger.sources.tables import read_logs
 
 
 def recovered_tracks(listing_log: DataFrame, track_log: DataFrame) -> DataFrame:
@@ -41,4 +41,4 @@ def recovered_tracks(listing_log: DataFrame, track_log: DataFrame) -> DataFrame:
 
 def recover_lost_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The track rows that failed requests cost the recorded runs, as far as other answers give them."""
-    return recovered_tracks(*read_logs_for_parsing(spark, data_dir))
+    return recovered_tracks(*read_logs(spark, data_dir))

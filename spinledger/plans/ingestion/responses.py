@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from spinledger.functions import json_text
 from spinledger.functions.text import percent_encoded
 from spinledger.operators.parsing import with_computed, with_parsed_object
-from spinledger.sources.tables import read_for_parsing
+from spinledger.sources.tables import read_table
 from spinledger.sources.web_api import DEFAULT_RETRY_SECONDS, OK, WHOLE_SECONDS, WebApi
 
 ALBUMS_PER_LISTING = 50
@@ -41,7 +41,7 @@ def parse_listings(listing_log: DataFrame) -> DataFrame:
     albums = F.when(items.isNotNull(), items).when(F.col("answer").isNotNull() & lists_nothing, F.array())
     parsed = with_parsed_object(listing_log, F.when(status == OK, body), _LISTING, "answer")
     parsed = with_computed(parsed, "ids", F.transform(albums, lambda album: json_text.only_if_string(album["id"])))
-    texts = json_text.parse_enclosed(body, "albums STRUCT<items: ARRAY<STRING>>")["value"]["albums"]["items"]
+    texts = F.from_json(body, "albums STRUCT<items: ARRAY<STRING>>")["albums"]["items"]
     per_album = {
         "album_id": F.col("ids"),
         "album_name": items["name"],
@@ -132,7 +132,7 @@ def describe_entries(listing_log: DataFrame, api: WebApi = WebApi()) -> DataFram
 
 def listed_albums(spark: SparkSession, data_dir: str) -> DataFrame:
     """The albums of all usable listings."""
-    return describe_entries(read_for_parsing(spark, data_dir, "listing_responses"))
+    return describe_entries(read_table(spark, data_dir, "listing_responses"))
 
 
 def count_listed_albums(listing_log: DataFrame) -> DataFrame:
@@ -153,7 +153,7 @@ def count_listed_albums(listing_log: DataFrame) -> DataFrame:
 
 def albums_per_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sizes of all usable listings."""
-    return count_listed_albums(read_for_parsing(spark, data_dir, "listing_responses"))
+    return count_listed_albums(read_table(spark, data_dir, "listing_responses"))
 
 
 def merge_track_responses(track_log: DataFrame) -> DataFrame:
@@ -178,4 +178,4 @@ def merge_track_responses(track_log: DataFrame) -> DataFrame:
 
 def last_successful_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The answer that counts for each run, market and album."""
-    return merge_track_responses(read_for_parsing(spark, data_dir, "track_responses"))
+    return merge_track_responses(read_table(spark, data_dir, "track_responses"))

@@ -4,29 +4,21 @@ from __future__ import annotations
 
 from datetime import date
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spinledger.operators.joins import join_on
+from spinledger.operators.clustering import cluster_sets
+from spinledger.operators.joins import join_spread
 from spinledger.operators.ranking import top_per_key
 from spinledger.plans.dashboard.markets import market_similarities
 from spinledger.plans.history.terms import TRACK, credited_rows, listed_tracks
 from spinledger.sources.tables import read_history
 from spinledger.workspace import materialize
 
-# There are 676 two-letter codes; far more markets than that mean that the column holds something else.
-MOST_MARKETS = 2_000
-SEGMENT_STARTS = 40
 HALF_LIFE_DAYS = 14
 FORECAST_LOADS = 4
 BLEND_WEIGHTS = [step / 10 for step in range(11)]
 
-_SEGMENT = pa.schema(
-    {"market": pa.string(), "segment": pa.int32(), "distance": pa.float64(), "credit_count": pa.int64()}
-)
-
 
 def _cosine() -> Column:
     return F.col("shared") / F.sqrt(F.col("first_size").cast("double") * F.col("second_size"))
@@ -35,47 +27,10 @@ def _cosine() -> Column:
 def segment_markets(history: DataFrame, segments: int = 6) -> DataFrame:
     """Group the markets by k-means on their mix of credits, and give each one's distance to its centre.
 
-    A market's profile has a dimension per credit, far too many to hold. But k-means needs only the dot
-    products of the profiles. Spark computes those from the whole history, and the search for segments
-    then works on one number per pair of markets.
+    A market's profile has a dimension per credit, and there may be any number of both.
     """
-    pairs = market_similarities(credited_rows(history), ["artists"])
-    sizes = pairs.where(F.col("first") == F.col("second")).orderBy("first").limit(MOST_MARKETS + 1).toArrow()
-    if sizes.num_rows > MOST_MARKETS:
-        raise ValueError(f"The history has more than {MOST_MARKETS} markets.")
-    cosines = pairs.select("first", "second", _cosine().alias("cosine")).toArrow()
-    products = cosines.sort_by([("first", "ascending"), ("second", "ascending")])["cosine"].to_numpy()
-    segment, distance = _k_means(products.reshape(sizes.num_rows, sizes.num_rows), segments)
-    found = pa.table([sizes["first"], segment, distance, sizes["shared"]], _SEGMENT.names)
-    return history.sparkSession.createDataFrame(found.cast(_SEGMENT))
-
-
-def _k_means(products: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each unit vector's segment and distance to its centre, in the best of several seeded searches."""
-    count = len(products)
-    if count <= segments:
-        return np.arange(count, dtype=np.int32), np.zeros(count)
-    random = np.random.default_rng(0)
-    searches = (_settle(products, random.permutation(count) % segments, segments) for _ in range(SEGMENT_STARTS))
-    segment, squared = min(searches, key=lambda search: search[1].sum())
-    return segment.astype(np.int32), np.sqrt(squared)
-
-
-def _settle(products: np.ndarray, segment: np.ndarray, segments: int) -> tuple[np.ndarray, np.ndarray]:
-    """Make the best single move between segments until none lowers the squared distances (Hartigan)."""
-    points = np.arange(len(products))
-    while True:
-        members = np.eye(segments)[segment]
-        sizes = members.sum(axis=0)
-        to_centres = products @ members / sizes
-        squared = np.maximum(1 - 2 * to_centres + (members * to_centres).sum(axis=0) / sizes, 0)
-        own, own_size = squared[points, segment], sizes[segment]
-        gains = (own * own_size / np.maximum(own_size - 1, 1))[:, None] - squared * sizes / (sizes + 1)
-        gains[points, segment] = 0
-        point, target = np.unravel_index(gains.argmax(), gains.shape)
-        if gains[point, target] < 1e-12:
-            return segment, own
-        segment[point] = target
+    held = credited_rows(history).select(F.col("market").alias("owner"), F.col("artists").alias("item"))
+    return cluster_sets(held, segments).toDF("market", "segment", "distance", "credit_count")
 
 
 def market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +42,8 @@ def suggest_credits(history: DataFrame, cutoff: date, places: int = 10) -> DataF
     """For each market the most promising credits that it didn't have before `cutoff` while others did.
 
     Every market that has a credit votes for it. A vote weighs more the more alike the two markets are,
-    and halves with every two weeks since the voter last listed the credit.
+    and halves with every two weeks since the voter last listed the credit. Credits with the same votes
+    score alike, so each such ballot is scored once, for the few credits of it that can reach a list.
     """
     holdings = materialize(
         credited_rows(history)
@@ -95,24 +51,32 @@ def suggest_credits(history: DataFrame, cutoff: date, places: int = 10) -> DataF
         .groupBy("market", "artists")
         .agg(F.max("load_date").alias("last_load"))
     )
+    ballots = holdings.groupBy("artists").agg(F.sort_array(F.collect_list(F.struct("market", "last_load"))).alias("votes"))
+    ballots = materialize(
+        top_per_key(ballots, ["votes"], [F.asc("artists")], places)
+        .groupBy("votes")
+        .agg(F.sort_array(F.collect_list("artists")).alias("credits"))
+    )
     age_days = F.datediff(holdings.agg(F.max("last_load")).scalar(), "last_load")
-    freshness = F.pow(0.5, age_days / HALF_LIFE_DAYS)
-    votes = holdings.select(F.col("market").alias("voter"), "artists", freshness.alias("freshness"))
+    votes = ballots.select(F.col("credits")[0].alias("ballot"), F.inline("votes")).select(
+        "ballot", F.col("market").alias("voter"), F.pow(0.5, age_days / HALF_LIFE_DAYS).alias("freshness")
+    )
     likeness = materialize(
         market_similarities(holdings, ["artists"]).select(
             F.col("first").alias("market"), F.col("second").alias("voter"), F.pow(_cosine(), 2).alias("likeness")
         )
     )
-    # With a credit's votes in one task, they are summed where the join has multiplied them.
     scores = (
-        join_on(votes.repartition("artists"), likeness, ["voter"])
-        .groupBy("market", "artists")
+        join_spread(votes, likeness, "voter", spread_by="ballot")
+        .groupBy("market", "ballot")
         .agg(
             (F.sum(F.round(F.col("likeness") * F.col("freshness") * 1e12).cast("long")) / 1e12).alias("score"),
             F.bool_or(F.col("voter") == F.col("market")).alias("has_it"),
         )
     )
-    best = top_per_key(scores.where(~F.col("has_it")), ["market"], [F.desc("score"), F.asc("artists")], places)
+    leading = top_per_key(scores.where(~F.col("has_it")), ["market"], [F.desc("score"), F.asc("ballot")], places)
+    credits = ballots.select(F.col("credits")[0].alias("ballot"), F.explode("credits").alias("artists"))
+    best = top_per_key(leading.join(credits, "ballot"), ["market"], [F.desc("score"), F.asc("artists")], places)
     return best.select("market", "place", "artists", "score")
 
 

@@ -6,18 +6,19 @@ and reads only the folders before it.
 
 from __future__ import annotations
 
-from collections.abc import Container, Sequence
+from collections.abc import Container, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinledger.operators.joins import join_on
 from spinledger.sources.tables import no_rows, replacing_partitions
-from spinledger.workspace import child_names
+from spinledger.workspace import child_names, claim, discard, materialize, remove_own
 
 BATCH = "batch_id"
+BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
@@ -68,38 +69,80 @@ class BatchLog:
 class KeyedTable:
     """A table in which a batch's rows replace all earlier rows with the same `keys`.
 
-    A batch writes only what it changes, so its cost doesn't grow with the table. Every `snapshot_every`
-    batches the whole table is written instead; folders before the latest snapshot are never read again.
+    Rows lie in folders `bucket=<k>/batch_id=<n>`, by a hash of their first key, and the number of `buckets` must
+    stay the same for a table's life. A batch reads only the buckets that it touches and writes only its changes.
+    Every `snapshot_every` batches, each bucket in its turn, a touched bucket is written whole instead, and its
+    earlier folders are never read again.
     """
 
     path: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 32
+    snapshot_every: int = 8
+    buckets: int = 1
 
     @property
-    def log(self) -> BatchLog:
-        return BatchLog(self.path, self.schema)
+    def columns(self) -> list[str]:
+        return StructType.fromDDL(self.schema).names
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        if batch_id > 0 and batch_id % self.snapshot_every == 0:
-            changes = rows.select(*self.log.columns, F.lit(batch_id).alias(BATCH))
-            rows = self._newest(self._versions(rows.sparkSession, batch_id).unionByName(changes))
-        self.log.write(rows, batch_id)
+        spark = rows.sparkSession
+        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)))
+        stored = materialize(typed) if self.buckets > 1 else typed
+        touched = self._touched(stored)
+        due = [bucket for bucket in touched if self._is_snapshot(bucket, batch_id)]
+        for folder in self.superseded(spark, batch_id):
+            remove_own(spark, folder)
+
+        changes = stored.withColumn(BATCH, F.lit(batch_id))
+        if due:
+            changes = self._newest(self._versions(spark, due, batch_id).unionByName(changes))
+        placed = changes.withColumns({BUCKET: self._bucket(), BATCH: F.lit(batch_id)})
+        replacing_partitions(placed.hint("rebalance", BUCKET), BUCKET, BATCH).parquet(self.path)
+        for bucket in touched:
+            claim(self._folder(bucket, batch_id))
+        discard(stored)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self._newest(self._versions(spark, None))
+        return self._newest(self._versions(spark, range(self.buckets), None))
 
     def read_before(self, batch_id: int, wanted: DataFrame) -> DataFrame:
-        """The rows, as they stood before the batch, for the keys in `wanted` or the part of them it has."""
-        versions = self._versions(wanted.sparkSession, batch_id)
+        """The rows, as they stood before the batch, for the keys in the stored table `wanted`, or their first part."""
+        versions = self._versions(wanted.sparkSession, self._touched(wanted), batch_id)
         return self._newest(versions.join(wanted, [key for key in self.keys if key in wanted.columns], "left_semi"))
 
-    def _versions(self, spark: SparkSession, before: int | None) -> DataFrame:
-        batch_ids = [number for number in self.log.batch_ids(spark) if before is None or number < before]
-        snapshot = max((number for number in batch_ids if number % self.snapshot_every == 0), default=0)
-        return self.log.read(spark, {number for number in batch_ids if number >= snapshot})
+    def superseded(self, spark: SparkSession, before: int) -> list[str]:
+        """The folders that no batch from `before` on reads. A process removes only those that it wrote itself."""
+        return [folder for bucket in range(self.buckets) for folder in self._folders(spark, bucket, before)[0]]
+
+    def _bucket(self) -> Column:
+        kind = StructType.fromDDL(self.schema)[self.keys[0]].dataType
+        return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(kind)), F.lit(self.buckets)).cast("int")
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return [row[0] for row in rows.select(self._bucket()).distinct().collect()] if self.buckets > 1 else [0]
+
+    def _is_snapshot(self, bucket: int, batch_id: int) -> bool:
+        return (bucket + batch_id) % self.snapshot_every == 0
+
+    def _folder(self, bucket: int, batch_id: int) -> str:
+        return f"{self.path}/{BUCKET}={bucket}/{BATCH}={batch_id}"
+
+    def _folders(self, spark: SparkSession, bucket: int, before: int | None) -> tuple[list[str], list[str]]:
+        """A bucket's folders of the batches `before` one: those older than its last snapshot, and the others."""
+        stored = BatchLog(f"{self.path}/{BUCKET}={bucket}", self.schema).batch_ids(spark)
+        stored = [number for number in stored if before is None or number < before]
+        cut = max((at for at, number in enumerate(stored) if self._is_snapshot(bucket, number)), default=0)
+        folders = [self._folder(bucket, number) for number in stored]
+        return folders[:cut], folders[cut:]
+
+    def _versions(self, spark: SparkSession, buckets: Iterable[int], before: int | None) -> DataFrame:
+        schema = f"{self.schema}, {BATCH} BIGINT"
+        folders = [folder for bucket in buckets for folder in self._folders(spark, bucket, before)[1]]
+        if not folders:
+            return no_rows(spark, schema)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders).select(*self.columns, BATCH)
 
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
-        return versions.withColumn("_age", age).where(F.col("_age") == 1).select(*self.log.columns)
+        return versions.withColumn("_age", age).where(F.col("_age") == 1).select(*self.columns)

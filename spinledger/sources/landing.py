@@ -1,60 +1,79 @@
 """Folders of JSON documents, each document being `{"data": [album], "market": code}`.
 
 The landing area holds one file per market, which a newer document replaces. Collections that keep every
-document are JSON Lines, since a file per document would drown any file system at scale.
+document are JSON Lines, since a file per document would drown any file system at scale. A file's name tells
+which of the two layouts it has, so one reader takes both.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+from collections.abc import Callable
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
-from spinledger.functions.json_text import split_off_number, with_member
 from spinledger.functions.text import landing_file_name, percent_encoded
 from spinledger.schemas import LANDED_DOCUMENT
-from spinledger.sources.tables import replacing_partitions
+from spinledger.workspace import create_folder, exists, mark, matching_paths, move_file, remove_own
+
+# Files with one document, and files with one on each line. Spark's text writer names its own like the last.
+ONE_DOCUMENT = "*.json"
+DOCUMENT_PER_LINE = "{*.jsonl,part-*.txt}"
+
+# Marks a landing area, so that a reader which follows new file names can tell that it would miss documents.
+REPLACED_IN_PLACE = "_REPLACED_IN_PLACE"
 
-# Files landed by any other writer, and the files that Spark's text writer makes in this module.
-DOCUMENT_FILES = "{*.json,part-*.txt}"
 
+def scan_both_layouts(reader: Callable[[], DataFrameReader | DataStreamReader], folder: str) -> list[DataFrame]:
+    """A scan of the files in and below `folder` for each layout, from a new `reader` each."""
+    layouts = {ONE_DOCUMENT: True, DOCUMENT_PER_LINE: False}
+    return [
+        reader().json(folder, multiLine=multi_line, pathGlobFilter=names, recursiveFileLookup=True)
+        for names, multi_line in layouts.items()
+    ]
 
-def read_documents(spark: SparkSession, folder: str, *, json_lines: bool = False, strict: bool = False) -> DataFrame:
+
+def read_documents(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
     """Read the documents in and below `folder` with the declared schema.
 
-    Each file holds one document, on any number of lines, unless `json_lines` says that each line does.
     A mistyped value becomes null and a cut-off document a row of nulls; `strict` fails on both instead.
     """
-    return spark.read.json(
-        folder,
-        schema=LANDED_DOCUMENT,
-        multiLine=not json_lines,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-        pathGlobFilter=DOCUMENT_FILES,
-        recursiveFileLookup=True,
-    )
+    mode = "FAILFAST" if strict else "PERMISSIVE"
+    files, lines = scan_both_layouts(lambda: spark.read.schema(LANDED_DOCUMENT).option("mode", mode), folder)
+    return files.unionByName(lines) if lines.inputFiles() else files
 
 
 def publish_documents(documents: DataFrame, landing: str) -> None:
-    """Replace the landed document of each market in `documents`, which has one row per market.
+    """Replace the file `new_releases_<market>.json` of each market in `documents`, which has one row per market.
 
-    Spark names its files itself, so a market's file name is that of the folder that holds its one file.
+    Spark names its files itself, so they are written out of sight and then renamed. A reader never finds half a file.
     """
-    named = documents.select(percent_encoded(landing_file_name(F.col("market"))).alias("file_name"), "document")
-    replacing_partitions(named, "file_name").text(landing)
+    spark = documents.sparkSession
+    staging = create_folder(spark, f"{landing}/_staging-{uuid.uuid4().hex}")
+    named = documents.select(percent_encoded(landing_file_name(F.col("market"))).alias("name"), "document")
+    try:
+        named.write.mode("append").partitionBy("name").text(staging)
+        mark(spark, f"{landing}/{REPLACED_IN_PLACE}")
+        for path in matching_paths(spark, staging, "name=*/part-*"):
+            name = unquote(path.partition("/")[0].removeprefix("name="))
+            move_file(spark, f"{staging}/{path}", f"{landing}/{name}")
+    finally:
+        remove_own(spark, staging)
 
 
-def read_document_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The unparsed `document` texts of a folder written here."""
-    return spark.read.text(folder).select(F.col("value").alias("document"))
+def holds_landing_area(spark: SparkSession, folder: str) -> bool:
+    """Whether `publish_documents` has written to the folder, or to the landing area that a job keeps in it."""
+    return any(exists(spark, f"{folder}/{inside}{REPLACED_IN_PLACE}") for inside in ("", "landing/", "documents/"))
 
 
-def write_run_documents(documents: DataFrame, folder: str) -> DataFrame:
-    """Write the (`run_id`, `document`) rows to a new folder as JSON Lines, and return a scan of them.
+def read_document_texts(spark: SparkSession, landing: str) -> DataFrame:
+    """The unparsed `document` texts of a landing area."""
+    return spark.read.text(landing, pathGlobFilter=ONE_DOCUMENT).select(F.col("value").alias("document"))
 
-    A stored document names its run in a further member, which the load skips. Runs have no folders of
-    their own, because their number has no bound.
-    """
-    documents.select(with_member(F.col("document"), "run_id", F.col("run_id").cast("string"))).write.text(folder)
-    run_id, document = split_off_number(F.col("document"))
-    stored = read_document_texts(documents.sparkSession, folder)
-    return stored.select(run_id.alias("run_id"), document.alias("document"))
+
+def write_run_documents(documents: DataFrame, folder: str) -> None:
+    """Write the (`run_id`, `document`) rows to a new folder as JSON Lines, in a folder `run_id=<n>` per run."""
+    documents.select("run_id", "document").write.partitionBy("run_id").text(folder)

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinledger.schemas import ARTIST_FIELDS, TABLES, archive_schema
-from spinledger.workspace import child_names, new_folder, stored_bytes
-
-# Stored bytes of JSON: as many as repay a task, and as many as Spark by default gives a task at least.
-BYTES_WORTH_A_TASK = 64 * 2**10
-BYTES_PER_SPLIT = 4 * 2**20
+from spinledger.workspace import child_names, new_folder
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -21,18 +17,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """`read_table` for jobs that spend their time on the table's JSON.
-
-    Such text compresses fortyfold, so a table of a few megabytes holds many seconds of work and yet is
-    read by one task. It is dealt out first if that at least doubles the busy cores. A table that is
-    large enough to fill them is never shuffled.
-    """
-    rows, size = read_table(spark, data_dir, name), stored_bytes(spark, f"{data_dir}/{name}.parquet")
-    tasks = min(size // BYTES_WORTH_A_TASK, spark.sparkContext.defaultParallelism)
-    return rows.repartition(tasks) if tasks >= 2 * (size // BYTES_PER_SPLIT + 1) else rows
-
-
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "track_history")
 
@@ -42,16 +26,17 @@ def read_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, data_dir, "listing_responses"), read_table(spark, data_dir, "track_responses")
 
 
-def read_logs_for_parsing(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """`read_logs` for jobs that parse the bodies of both."""
-    return read_for_parsing(spark, data_dir, "listing_responses"), read_for_parsing(spark, data_dir, "track_responses")
+def read_stored_logs(spark: SparkSession, run_dir: str) -> tuple[DataFrame, DataFrame]:
+    """`read_logs` for a run that may have stopped at any point, even before it began a log."""
+    begun = child_names(spark, run_dir)
+    if not begun:
+        raise FileNotFoundError(run_dir)
 
+    def read(log: str) -> DataFrame:
+        nothing = no_rows(spark, TABLES[log])
+        return read_table(spark, run_dir, log).select(*nothing.columns) if f"{log}.parquet" in begun else nothing
 
-def read_stored_logs(spark: SparkSession, run_dir: str) -> tuple[DataFrame, DataFrame]:
-    """`read_logs` for a run that may have stopped before it began its log of track responses."""
-    if "track_responses.parquet" in child_names(spark, run_dir):
-        return read_logs(spark, run_dir)
-    return read_table(spark, run_dir, "listing_responses"), no_rows(spark, TABLES["track_responses"])
+    return read("listing_responses"), read("track_responses")
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

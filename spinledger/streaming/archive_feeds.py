@@ -11,7 +11,7 @@ from spinledger.plans.catalog.tracks import TrackCatalog
 from spinledger.schemas import archive_schema
 from spinledger.sources.batch_tables import BatchLog, KeyedTable
 from spinledger.streaming.runner import apply_changes, arrivals
-from spinledger.workspace import materialize
+from spinledger.workspace import discard, materialize
 
 
 def update_track_catalog(spark: SparkSession, archive_dir: str, state_dir: str) -> DataFrame:
@@ -87,6 +87,7 @@ def update_weekly_artist_counts(spark: SparkSession, archive_dir: str, state_dir
         before = table.read_before(batch_id, arrived.where(is_document).select(*key))
         totals = added.unionByName(before.where(F.col("week_start").isin(weeks))).groupBy(*key)
         table.upsert(totals.agg(*(F.sum(kind).alias(kind) for kind in kinds)), batch_id)
+        discard(arrived)
 
     apply_changes(credits, apply, state_dir)
     return table.read(spark)

@@ -11,40 +11,64 @@ from spinledger.plans.loading.facts import track_columns
 from spinledger.schemas import LANDED_TRACKS, LISTING_LOG, TRACK_LOG
 from spinledger.sources.batch_tables import KeyedTable
 from spinledger.streaming.runner import apply_changes, arrivals
+from spinledger.workspace import discard, materialize
+
+BUCKETS = 16
 
 _STORED_TRACK = (
     "run_id BIGINT, market STRING, album_pos INT, track_pos INT, "
     "release_date STRING, track_name STRING, duration_ms INT, artists STRING"
 )
+_STORED_ALBUM = (
+    "run_id BIGINT, market STRING, album_id STRING, entries ARRAY<STRUCT<album_pos: INT, release_date: STRING>>, "
+    "answered STRUCT<album_pos: INT, attempt: INT>, "
+    "tracks ARRAY<STRUCT<track_name: STRING, duration_ms: INT, artists: STRING>>"
+)
 
 
 def update_track_facts(spark: SparkSession, listing_dir: str, track_dir: str, state_dir: str) -> DataFrame:
     """Bring the table of one row per listing entry and track up to date, and return it.
 
-    A stream-stream join can't take back the rows of an answer that a later one replaces. So both logs
-    feed one aggregation per run, market and album, whose state is the album's entries (50 at most) and
-    its last successful answer. Whenever either changes, the entries' rows are replaced.
+    A stream-stream join can't take back the rows of an answer that a later one replaces. So a second table
+    holds each run, market and album's entries (50 at most) and last successful answer. A batch merges its news
+    into that table and replaces the rows of the albums it touched. Both tables are in buckets by run, so a batch
+    reads only the part that its runs lie in, and the stream itself keeps no state.
     """
     listings = responses.parse_listings(arrivals(spark, LISTING_LOG).parquet(listing_dir))
     entries = responses.entries_of(listings.where(F.col("outcome") == "ok"), "release_date").select(
-        *ALBUM_KEY, F.struct("album_pos", "release_date").alias("entry")
+        *ALBUM_KEY, F.array(F.struct("album_pos", "release_date")).alias("entries")
     )
     answers = responses.successes(arrivals(spark, TRACK_LOG).parquet(track_dir), f"items {LANDED_TRACKS}").select(
         *ALBUM_KEY,
         responses.attempt_order().alias("answered"),
         F.transform("answer.items", lambda track: F.struct(*track_columns(track))).alias("tracks"),
     )
-    albums = (
-        entries.unionByName(answers, allowMissingColumns=True)
-        .groupBy(*ALBUM_KEY)
-        .agg(F.collect_set("entry").alias("entries"), F.max_by("tracks", "answered").alias("tracks"))
+    albums = KeyedTable(f"{state_dir}/albums", _STORED_ALBUM, ALBUM_KEY, buckets=BUCKETS)
+    table = KeyedTable(f"{state_dir}/table", _STORED_TRACK, ENTRY_KEY, buckets=BUCKETS)
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(_merged(batch))
+        touched = materialize(_merged(arrived.unionByName(albums.read_before(batch_id, arrived.select(*ALBUM_KEY)))))
+        albums.upsert(touched, batch_id)
+        table.upsert(_track_rows(touched), batch_id)
+        discard(arrived, touched)
+
+    apply_changes(entries.unionByName(answers, allowMissingColumns=True), apply, state_dir)
+    return table.read(spark).where(F.col("track_pos").isNotNull())
+
+
+def _merged(albums: DataFrame) -> DataFrame:
+    return albums.groupBy(*ALBUM_KEY).agg(
+        F.array_distinct(F.flatten(F.collect_set("entries"))).alias("entries"),
+        F.max("answered").alias("answered"),
+        F.max_by("tracks", "answered").alias("tracks"),
     )
-    # An entry without tracks keeps one row with a null position, which replaces the rows it had before.
-    rows = (
+
+
+def _track_rows(albums: DataFrame) -> DataFrame:
+    """An entry without tracks keeps one row with a null position, which replaces the rows it had before."""
+    return (
         albums.select("run_id", "market", "tracks", F.inline("entries"))
         .select(*ENTRY_KEY, "release_date", F.posexplode_outer("tracks").alias("track_pos", "track"))
         .select(*ENTRY_KEY, "track_pos", "release_date", "track.*")
     )
-    table = KeyedTable(f"{state_dir}/table", _STORED_TRACK, ENTRY_KEY)
-    apply_changes(rows, table.upsert, state_dir)
-    return table.read(spark).where(F.col("track_pos").isNotNull())

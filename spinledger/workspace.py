@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from fnmatch import fnmatchcase
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spinledger.session import default_settings
 
-# The folder behind each working table of this process. Nothing else can be discarded.
+# The folders that this process has made, and the one behind each working table. Nothing else is ever removed.
+_OWN_FOLDERS: set[str] = set()
 _WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
@@ -43,7 +45,9 @@ def create_folder(spark: SparkSession, folder: str) -> str:
     if file_system.exists(path):
         raise FileExistsError(folder)
     file_system.mkdirs(path)
-    return file_system.makeQualified(path).toString()
+    address = file_system.makeQualified(path).toString()
+    claim(address)
+    return address
 
 
 def working_folder(spark: SparkSession, purpose: str) -> str:
@@ -74,9 +78,7 @@ def discard(*tables: DataFrame) -> None:
     """Remove working tables that nothing will read again. Rows that `materialize` didn't return are left alone."""
     for table in tables:
         if folder := _WORKING_TABLES.pop(table, None):
-            file_system, path = _locate(table.sparkSession, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+            remove_own(table.sparkSession, folder)
 
 
 def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
@@ -94,10 +96,48 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [status.getPath().getName() for status in file_system.listStatus(path)]
 
 
-def stored_bytes(spark: SparkSession, location: str) -> int:
-    """The size of a file, or of all files in and below a folder."""
+def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths below `folder`, relative to it, that match a glob `pattern` in which only `*` is special."""
+    paths = [""]
+    for part in pattern.split("/"):
+        names = ((path, name) for path in paths for name in child_names(spark, f"{folder}/{path}"))
+        paths = [f"{path}/{name}".lstrip("/") for path, name in names if fnmatchcase(name, part)]
+    return paths
+
+
+def exists(spark: SparkSession, location: str) -> bool:
+    file_system, path = _locate(spark, location)
+    return file_system.exists(path)
+
+
+def mark(spark: SparkSession, location: str) -> None:
+    """Create an empty file, unless there is one."""
     file_system, path = _locate(spark, location)
-    return file_system.getContentSummary(path).getLength()
+    file_system.createNewFile(path)
+
+
+def move_file(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file another path on its file system, in place of any file that has it."""
+    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    file_system.mkdirs(new.getParent())
+    hadoop.FileUtil.rename(file_system, old, new, options)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder if this process has claimed it as one that it made. Any other is left alone."""
+    if folder in _OWN_FOLDERS:
+        _OWN_FOLDERS.remove(folder)
+        file_system, path = _locate(spark, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+def claim(folder: str) -> None:
+    """Note that this process has made a folder, which `remove_own` may then remove."""
+    _OWN_FOLDERS.add(folder)
 
 
 def _locate(spark: SparkSession, folder: str):

@@ -56,7 +56,7 @@ def test_load_and_stream_read_a_folder_of_documents(spark, run, tmp_path, capsys
         assert bag(HistoryTable(str(tmp_path / name)).read(spark)) == [FACT]
 
 
-def test_refresh_fetches_lands_and_loads_with_one_token(spark, run, tmp_path, monkeypatch):
+def test_refresh_fetches_lands_and_loads_with_one_token(spark, run, tmp_path, monkeypatch, capsys):
     # The credentials and the token are made up for the test.
     monkeypatch.setenv("SPINLEDGER_CLIENT_ID", "made-up-client")
     monkeypatch.setenv("SPINLEDGER_CLIENT_SECRET", "made-up-secret")
@@ -75,4 +75,5 @@ def test_refresh_fetches_lands_and_loads_with_one_token(spark, run, tmp_path, mo
     addresses += ["--listing-url", "listing/{market}", "--tracks-url", "tracks/{album_id}"]
     options = ["--run-id", 1, "--markets", "DK", "NO", "--load-date", "2024-01-08"]
     run("refresh", tmp_path / "cycle", tmp_path / "history", *options, *addresses)
+    assert "Market NO was not landed: no_answer, status None" in capsys.readouterr().out
     assert bag(HistoryTable(str(tmp_path / "history")).read(spark)) == [FACT]

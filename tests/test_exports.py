@@ -49,7 +49,7 @@ def test_loading_the_history_documents_gives_the_history_back(spark, odd_dir, tm
     exports.nest_history_documents(spark, odd_dir, str(tmp_path / "export"))
     restored = HistoryTable(str(tmp_path / "restored"))
     for folder in (tmp_path / "export").glob("load_date=*"):
-        load_landing(spark, str(folder), restored, date.fromisoformat(folder.name.split("=")[1]), json_lines=True)
+        load_landing(spark, str(folder), restored, date.fromisoformat(folder.name.split("=")[1]))
     assert bag(restored.read(spark)) == bag(read_history(spark, odd_dir))
 
 
@@ -71,5 +71,5 @@ def test_bounded_documents_restore_the_archive(spark, data_dir, tmp_path):
         ]
 
     reloaded = HistoryTable(str(tmp_path / "reloaded"))
-    load_landing(spark, str(tmp_path / "export"), reloaded, json_lines=True)
+    load_landing(spark, str(tmp_path / "export"), reloaded)
     assert bag(reloaded.read(spark).drop("load_date")) == bag(read_archive_facts(spark, data_dir).drop("load_date"))

@@ -5,20 +5,22 @@ import io
 import json
 import urllib.error
 import urllib.request
+from dataclasses import replace
 from datetime import date
 from email.message import Message
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import AnalysisException
 
 from spinledger.operators.shipping import ship_with_tasks
 from spinledger.plans.ingestion import documents, fetching, monitoring
-from spinledger.plans.loading.facts import StageCounts
-from spinledger.plans.loading.refresh import refresh_from_api, weekly_refresh_cycle
+from spinledger.plans.loading.facts import StageCounts, load_landing
+from spinledger.plans.loading.refresh import failed_markets, refresh_from_api, weekly_refresh_cycle
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.markets import market_table
-from spinledger.sources.tables import read_logs
+from spinledger.sources.tables import read_logs, read_stored_logs
 from spinledger.sources.web_api import Answer, Client, Request, WebApi, bearer_headers, http_get
 from tests.comparison import bag
 
@@ -144,6 +146,7 @@ def test_a_failed_market_is_loaded_from_its_stale_document(spark, tmp_path):
     both = {"DK?50": [listing("a")], "NO?50": [listing("b")], "a": [tracks("One", "Two")], "b": [tracks("Three")]}
     assert refresh(2, both, 8) == StageCounts(2, 2, 3, 3)
     assert refresh(3, {"DK?50": [Answer(500)], "NO?50": [listing()]}, 15) == StageCounts(2, 1, 2, 2)
+    assert failed_markets(spark, str(tmp_path / "cycle"), 3).collect() == [("DK", 500, "failed")]
     loaded = [(row.load_date.day, row.track_name) for row in history.read(spark).collect()]
     assert sorted(loaded) == [(8, "One"), (8, "Three"), (8, "Two"), (15, "One"), (15, "Two")]
 
@@ -163,11 +166,39 @@ def test_a_resumed_run_asks_only_for_what_is_missing(spark, tmp_path):
     assert refresh(2, second, resume_from=1) == (["NO?50", "b", "c"], ["One", "Three", "Two"])
     assert refresh(3, {}, resume_from=2) == ([], ["One", "Three", "Two"])
 
-    stopped_after_listings = read_logs(spark, f"{tmp_path}/runs/1")[0]
+    stopped_after_listings = read_stored_logs(spark, f"{tmp_path}/runs/1")[0]
     stopped_after_listings.write.parquet(f"{tmp_path}/runs/4/listing_responses.parquet")
     assert refresh(5, {**first, **second}, resume_from=4) == (["NO?50", "a", "b", "c"], ["One", "Three", "Two"])
 
 
+def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path):
+    codes, history = ["DK", "NO", "SE"], HistoryTable(str(tmp_path / "history"))
+    script = {f"{code}?50": [listing("all", f"{code}1", f"{code}2")] for code in codes}
+    script |= {album: [tracks(album)] for album in ["all", *(f"{code}{number}" for code in codes for number in (1, 2))]}
+
+    def refresh(run_id: int, api: WebApi, **options) -> None:
+        markets = market_table(spark, codes)
+        refresh_from_api(run_id, markets, api, str(tmp_path), history, once_per_album=True, markets_per_wave=2, **options)
+
+    api = scripted_api(script, tmp_path / "first")
+
+    def stop_at_the_last_request(request: Request) -> Answer:
+        if request.url == "SE2":
+            raise SystemExit("stopped for the test")
+        return api.client.transport(request)
+
+    with pytest.raises(Exception, match="stopped for the test|exited unexpectedly"):
+        refresh(1, replace(api, client=replace(api.client, transport=stop_at_the_last_request)))
+    assert sorted(path.name for path in (tmp_path / "landing").glob("*.json")) == ["new_releases_DK.json", "new_releases_NO.json"]
+    assert events(tmp_path / "first").count("all") == 1
+
+    refresh(2, scripted_api(script, tmp_path / "second"), resume_from=1)
+    assert [event for event in events(tmp_path / "second") if isinstance(event, str)] == ["SE1", "SE2"]
+    assert bag(history.read(spark).select("market", "track_name")) == bag(
+        (code, name) for code in codes for name in ("all", f"{code}1", f"{code}2")
+    )
+
+
 def as_object(row: dict) -> dict | None:
     try:
         value = json.loads(row["body"]) if row["status"] == 200 else None
@@ -202,9 +233,12 @@ def test_documents_keep_every_field_and_value(spark, data_dir, tmp_path):
     landed = documents.ingest_market_documents(spark, data_dir, str(tmp_path)).collect()
     with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
         documents.ingest_market_documents(spark, data_dir, str(tmp_path))
-    stored = [json.loads(line) for path in (tmp_path / "documents").glob("part-*") for line in path.open()]
+    files = (tmp_path / "documents").glob("run_id=*/part-*")
+    stored = [(int(path.parent.name.split("=")[1]), json.loads(line)) for path in files for line in path.open()]
     assert len(landed) == len(stored) == len(expected)
-    assert {(line.pop("run_id"), line["market"]): line for line in stored} == expected
+    assert {(run_id, document["market"]): document for run_id, document in stored} == expected
+    loaded = load_landing(spark, str(tmp_path), HistoryTable(str(tmp_path / "history")))
+    assert (loaded.documents, loaded.facts) == (len(expected), sum(row.track_count for row in landed))
     for row in landed:
         document = expected[row.run_id, row.market]
         # As text, so that 2000.0 doesn't pass for 2000.
@@ -221,8 +255,8 @@ def test_the_cycle_leaves_each_markets_last_document_in_the_landing_area(spark,
     expected, last = expected_documents(spark, odd_dir), {}
     for run in sorted(odd_rows["ingest_runs"], key=lambda run: (run["started_at"], run["run_id"])):
         last.update({market: document for (run_id, market), document in expected.items() if run_id == run["run_id"]})
-    landed = [json.loads(path.read_text()) for path in (tmp_path / "landing").rglob("part-*.txt")]
-    assert sorted(landed, key=lambda document: document["market"]) == [last[market] for market in sorted(last)]
+    landed = {unquote(path.name): json.loads(path.read_text()) for path in (tmp_path / "landing").glob("*.json")}
+    assert landed == {f"new_releases_{market}.json": document for market, document in last.items()}
 
 
 def test_the_work_list_is_written(spark, small_dir, tmp_path):

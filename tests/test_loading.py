@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import json
+import shutil
 from datetime import date, datetime, timedelta, timezone
 from pathlib import Path
 
@@ -12,8 +13,12 @@ from spinledger.plans.loading.facts import StageCounts, load_landing
 from spinledger.plans.loading.landed_files import judge_files, sort_out_files
 from spinledger.plans.loading.landing_area import LandingArea
 from spinledger.schemas import HISTORY, TABLES
+from spinledger.sources import history as history_module
 from spinledger.sources.history import HistoryTable
+from spinledger.sources.landing import publish_documents
 from spinledger.sources.tables import read_table
+from spinledger.streaming.file_load import load_new_files
+from spinledger.workspace import move_file
 from tests.comparison import bag
 
 MONDAY = date(2024, 1, 8)
@@ -153,6 +158,12 @@ def test_verdicts(spark):
         '{"market": "DK"': "corrupt",
         '{"market": "DK"} {}': "corrupt",
         '[{"market": "DK"}]': "corrupt",
+        '{"market":"DK"},"x":1': "corrupt",
+        '{"market":"DK"},"closed":true} junk': "corrupt",
+        '{"market":"DK"},{"market":"DK"}': "corrupt",
+        '{"market":"DK"}],"x":[1': "corrupt",
+        '{"market":"DK"},null': "corrupt",
+        '1,{"market":"DK"}': "corrupt",
         "{'market': 'DK'}": "corrupt",
         '{"market": "DK", "data": {}}': "mistyped",
         '{"data": [{"tracks": [{"duration_ms": 2147483648}]}]}': "mistyped",
@@ -206,9 +217,54 @@ def test_a_delivery_touches_only_its_markets_and_the_load_reads_the_area(spark,
 
     area = LandingArea(str(tmp_path / "area"))
     deliver(0, "DK", "Stays")
-    danish = {path: path.stat().st_mtime_ns for path in Path(area.documents_path).rglob("*.txt")}
+    danish = {path: path.stat().st_mtime_ns for path in Path(area.documents_path).glob("*.json")}
+    assert [path.name for path in danish] == ["new_releases_DK.json"]
     deliver(1, "NO", "Cleared")
     deliver(2, "NO", None)
     assert all(path.stat().st_mtime_ns == modified for path, modified in danish.items())
     assert load_landing(spark, area.documents_path, history, MONDAY) == StageCounts(2, 1, 1, 1)
     assert bag(history.read(spark)) == [("DK", "2024", "Stays", 1, "", MONDAY)]
+
+
+def test_each_file_is_read_by_the_layout_that_its_name_tells(spark, landing, history, tmp_path):
+    lines = "".join(json.dumps({"market": market, "data": albums}) + "\n" for market, albums in DOCUMENTS.items())
+    for name in ("more.jsonl", "part-00000.txt"):
+        (landing / name).write_text(lines)
+    load_landing(spark, str(landing), history, MONDAY, strict=True)
+    assert bag(history.read(spark)) == bag(dated(MONDAY) * 3)
+    streamed = load_new_files(spark, str(landing), str(tmp_path / "streamed"), str(tmp_path / "state"))
+    assert bag(streamed.drop("file_id", "load_date")) == bag(history.read(spark).drop("load_date"))
+
+
+def test_batch_and_incremental_loads_share_a_history(spark, landing, history, tmp_path, monkeypatch):
+    inbox, days = tmp_path / "inbox", [MONDAY + timedelta(days) for days in range(4)]
+    for day in days[1:3]:
+        shutil.copytree(landing, inbox / f"written_on={day}")
+
+    def stream() -> None:
+        load_new_files(spark, str(inbox), history.location, str(tmp_path / "state"))
+
+    def move_one_and_stop(*arguments) -> None:
+        move_file(*arguments)
+        raise OSError("stopped for the test")
+
+    load_landing(spark, str(landing), history, days[0])
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+        patch.setattr(history_module, "move_file", move_one_and_stop)
+        stream()
+    stream()
+    load_landing(spark, str(landing), history, days[3])
+    # Without its commit, the last batch is run once more.
+    (tmp_path / "state" / "progress" / "commits" / "0").unlink()
+    (tmp_path / "state" / "progress" / "commits" / ".0.crc").unlink(missing_ok=True)
+    stream()
+    assert bag(history.read(spark)) == bag(row for day in days for row in dated(day))
+
+
+def test_the_incremental_load_refuses_files_that_are_replaced_in_place(spark, tmp_path):
+    documents = spark.createDataFrame([("D/K%", "{}")], "market STRING, document STRING")
+    publish_documents(documents, str(tmp_path / "landing"))
+    assert [path.name for path in (tmp_path / "landing").glob("*.json")] == ["new_releases_D%2FK%25.json"]
+    for inbox in (tmp_path / "landing", tmp_path):
+        with pytest.raises(ValueError, match="replaced in place"):
+            load_new_files(spark, str(inbox), str(tmp_path / "history"), str(tmp_path / "state"))

@@ -157,6 +157,14 @@ def test_segments_are_a_settled_k_means_of_the_full_profiles(spark, data_dir):
     assert (own**2).sum() <= 0.85 * ((profiles - profiles.mean(axis=0)) ** 2).sum()
 
 
+def test_any_number_of_markets_is_segmented(spark):
+    tastes = spark.range(2500 * 8).selectExpr("id % 2500 AS number", "id div 2500 AS place")
+    credit = "IF(place < 6, concat('taste', number % 6, '-', place), concat('own', number, '-', place)) AS artists"
+    rows = markets.segment_markets(tastes.selectExpr("string(number) AS market", credit)).collect()
+    assert len(rows) == 2500 and {row.credit_count for row in rows} == {8}
+    assert len({(int(row.market) % 6, row.segment) for row in rows}) == len({row.segment for row in rows}) == 6
+
+
 def judge_suggestions(spark, data_dir: str) -> tuple[int, float]:
     """Check each market's list, and give the hits of all lists beside those that random picks would have."""
     before = credits_by_market(data_dir, f"load_date < DATE '{SUGGESTION_CUTOFF}'")

@@ -134,7 +134,7 @@ def test_hops_along_a_long_ring(spark):
     size = 41
     ring = [(f"n{at:02}", f"n{(at + step) % size:02}") for at in range(size) for step in (1, -1)]
     links = spark.createDataFrame([*ring, ("x", "y"), ("y", "x")], "source STRING, target STRING")
-    found = graphs.hops_from(links, spark.createDataFrame([("n00",)], "node STRING"))
+    found = graphs.hops_from(links, spark.createDataFrame([("n00",)], "node STRING"), links_per_bucket=10)
     nearer = {at: at - 1 if at <= size // 2 else (at + 1) % size for at in range(1, size)}
     assert bag(found) == bag(
         [("n00", 0, None), *((f"n{at:02}", min(at, size - at), f"n{via:02}") for at, via in nearer.items())]
@@ -194,7 +194,22 @@ def test_keyed_table_replaces_groups_survives_repeats_and_reads_from_its_snapsho
     for batch_id, rows in enumerate(batches):
         for _ in range(2):
             table.upsert(spark.createDataFrame(rows, table.schema), batch_id)
+        if batch_id == 3:
+            assert bag(table.read_before(3, spark.createDataFrame([("a",)], "key STRING"))) == [("a", 0), ("a", 1)]
     current = table.read(spark)
     assert bag(current) == bag([("a", 4), ("b", 3), (None, 5), (None, 6)])
     assert all("batch_id=3" in name or "batch_id=4" in name for name in current.inputFiles())
-    assert bag(table.read_before(3, spark.createDataFrame([("a",)], "key STRING"))) == [("a", 0), ("a", 1)]
+    assert bag(table.read_before(4, spark.createDataFrame([("a",)], "key STRING"))) == [("a", 4)]
+    assert sorted(folder.name for folder in tmp_path.glob("bucket=*/*")) == ["batch_id=3", "batch_id=4"]
+
+
+def test_a_small_batch_reads_and_writes_one_bucket_of_a_keyed_table(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), "key BIGINT, value INT", ["key"], snapshot_every=2, buckets=8)
+    table.upsert(spark.range(8000).selectExpr("id AS key", "0 AS value"), 0)
+    for batch_id in (1, 2, 3):
+        change = spark.createDataFrame([(7, batch_id)], table.schema)
+        known = table.read_before(batch_id, change.select("key"))
+        assert bag(known) == [(7, batch_id - 1)] and len({name.split("/")[-3] for name in known.inputFiles()}) == 1
+        table.upsert(change, batch_id)
+    assert len(list(tmp_path.glob("bucket=*/batch_id=0"))) == 7 and len(list(tmp_path.glob("bucket=*/batch_id=3"))) == 1
+    assert table.read(spark).selectExpr("count(*)", "sum(value)").first() == (8000, 3)

@@ -4,21 +4,28 @@ from __future__ import annotations
 
 import json
 import re
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spinledger.jobs import JOBS
-from spinledger.plans.ingestion.documents import assemble_documents
+from spinledger.operators import joins
+from spinledger.operators.expansion import member_pairs
+from spinledger.plans.catalog import artists
+from spinledger.plans.ingestion.documents import assemble_documents, ingest, judged_listings
 from spinledger.plans.ingestion.monitoring import lost_entries
 from spinledger.plans.ingestion.recovery import recovered_tracks
 from spinledger.plans.ingestion.responses import describe_entries
 from spinledger.plans.loading.facts import flatten_tracks, stamped
+from spinledger.schemas import archive_schema
 from spinledger.session import FILE_OPEN_COST, tuned_for_small_files
 from spinledger.sources import tables
 from spinledger.sources.landing import read_documents
-from spinledger.workspace import materialize, shared_root
+from spinledger.workspace import discard, materialize, shared_root
 
 
 @pytest.fixture
@@ -66,7 +73,7 @@ def test_top_lists_are_cut_before_the_shuffle(spark, small_dir, plan_of, name):
 
 def test_answers_are_never_broadcast_however_small_their_files(spark, small_dir, plan_of):
     logs = tables.read_logs(spark, small_dir)
-    for joined in (assemble_documents(*logs), lost_entries(*logs), recovered_tracks(*logs)):
+    for joined in (assemble_documents(judged_listings(logs[0]), logs[1]), lost_entries(*logs), recovered_tracks(*logs)):
         assert "Broadcast" not in plan_of(joined)
 
 
@@ -74,13 +81,40 @@ def test_a_listing_is_parsed_once(spark, small_dir, plan_of):
     assert plan_of(describe_entries(tables.read_table(spark, small_dir, "listing_responses"))).count("from_json(") == 1
 
 
-def test_a_table_is_dealt_out_for_parsing_only_if_cores_would_idle(spark, small_dir, large_dir, plan_of, monkeypatch):
-    def is_shuffled(data_dir: str) -> bool:
-        return "Exchange" in plan_of(tables.read_for_parsing(spark, data_dir, "listing_responses"))
+def test_ingestion_reads_each_row_of_both_logs_once(spark, small_dir, tmp_path):
+    logs, seen = tables.read_logs(spark, small_dir), spark.sparkContext.accumulator(0)
 
-    assert is_shuffled(large_dir) and not is_shuffled(small_dir)
-    monkeypatch.setattr(tables, "BYTES_PER_SPLIT", 100_000)
-    assert not is_shuffled(large_dir)
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    ingest(*(log.mapInArrow(counted, log.schema) for log in logs), str(tmp_path)).documents.collect()
+    assert seen.value == sum(log.count() for log in logs)
+
+
+def test_a_lineup_is_taken_apart_once_however_often_it_is_listed(spark, monkeypatch):
+    track = {"id": "t", "artists": [{"id": f"a{number:02}"} for number in range(30)]}
+    rows = [(at, datetime(2024, 7, 1), f"M{at}", [{"id": f"album{at % 2}", "tracks": [track]}]) for at in range(48)]
+    documents = spark.createDataFrame(rows, archive_schema(["id"], ["id", "artists"], ["id"]))
+    expanded = []
+
+    def spy(lineups, *columns):
+        expanded.append(lineups.count())
+        return member_pairs(lineups, *columns)
+
+    monkeypatch.setattr(artists, "member_pairs", spy)
+    pairs = artists.collaboration_pairs(documents).collect()
+    assert expanded == [1] and len(pairs) == 30 * 29 // 2 and {row[2:5] for row in pairs} == {(1, 2, 48)}
+
+
+@pytest.mark.parametrize("most_rows", [0, 10])
+def test_a_key_with_few_values_never_gathers_in_one_task(spark, settings, monkeypatch, most_rows):
+    monkeypatch.setattr(joins, "MOST_BROADCAST_ROWS", most_rows)
+    left, right = spark.range(4000).selectExpr("id", "'DK' AS voter"), materialize(spark.sql("SELECT 'DK' AS voter"))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        sizes = joins.join_spread(left, right, "voter", "id").groupBy(F.spark_partition_id()).count().collect()
+    assert sum(row["count"] for row in sizes) == 4000 and max(row["count"] for row in sizes) < 2400
 
 
 def test_tuning_for_small_files_fills_only_gaps_and_is_undone(spark, settings):
@@ -95,3 +129,10 @@ def test_working_tables_lie_in_the_shared_folder(spark):
     assert shared_root(spark) == spark.conf.get("spark.checkpoint.dir")
     files = materialize(spark.range(10)).inputFiles()
     assert files and all(shared_root(spark) in name for name in files)
+
+
+def test_only_working_tables_can_be_discarded(spark, tmp_path):
+    working, given = materialize(spark.range(10)), tables.write_table(spark.range(10), str(tmp_path / "given"))
+    files = [Path(urlparse(table.inputFiles()[0]).path) for table in (working, given)]
+    discard(working, given, working)
+    assert [file.exists() for file in files] == [False, True]
