@@ -1,7 +1,7 @@
 """Byte-level byte-pair encoding and decoding with Spark's higher-order functions.
 
 Spark folds the ranked merges over the bytes of distinct words. The words that recur throughout the corpus are
-merged once and broadcast. Each task then gathers the distinct words of a large batch of documents in one row,
+merged once and broadcast. Each task then gathers the distinct words of a batch of documents in one row,
 merges those that are still open, and joins every document's tokens from those of its words. No text is shuffled.
 """
 
@@ -29,7 +29,7 @@ from spinledger.llm.vocabulary import SPLIT_PATTERN, Vocabulary, segments
 from spinledger.workspace import discard, materialize
 
 # Text whose words are merged together. More of it means fewer repeated words, and more memory.
-BATCH_BYTES = 32 * 2**20
+BATCH_BYTES = 6 * 2**20
 
 # A fold takes time with the square of a word's length, so longer words are merged with a heap instead.
 LONGEST_FOLDED_WORD = 512
@@ -48,7 +48,7 @@ WORD = "STRUCT<pieces: ARRAY<INT>, merged: BOOLEAN>"
 WORD_BATCHES = f"words ARRAY<{WORD}>, documents ARRAY<STRUCT<doc_id: BIGINT, words: ARRAY<INT>>>"
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, most_shared_words: int = 2**21) -> DataFrame:
+def encode(documents: DataFrame, vocabulary: Vocabulary, most_shared_words: int = 2**19) -> DataFrame:
     """(`doc_id`, `token_ids`) for every row, also for repeated rows and null ids.
 
     At most `most_shared_words` words are broadcast with their tokens, which doesn't change the result. A null
@@ -87,8 +87,8 @@ def _recurring_words(texts: DataFrame, most: int) -> DataFrame:
     """The words that several batches hold, or as many of the most widespread of them as stay within `most`."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, words, _ in _split_batches(batches):
-            yield pa.record_batch({"word": words.dictionary.cast(pa.binary())})
+        for chunk in text_chunks(batches, BATCH_BYTES):
+            yield pa.record_batch({"word": _matches(segments(chunk["text"])[0].dictionary).values.unique()})
 
     words = texts.mapInArrow(distinct_words, "word BINARY").where(F.length("word") <= LONGEST_SHARED_WORD)
     spread = materialize(words.groupBy("word").agg(F.count("*").alias("batches")).where(F.col("batches") > 1))
@@ -172,35 +172,22 @@ def _fold_merges(byte_ids: Column, ranks: Column, edge: int) -> Column:
     return F.aggregate(byte_ids, bound(F.concat(edges, byte_ids, edges).cast("ARRAY<BIGINT>"), start), step, finish)
 
 
-def _split_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.DictionaryArray, np.ndarray]]:
-    """For about `BATCH_BYTES` of text at a time: the ids, all words in order, and their number in each text."""
+def _matches(parts: pa.Array) -> pa.ListArray:
+    """The bytes of the split pattern's matches in each segment."""
+    # Most segments are plainly one word of Latin letters, and need not become Python strings.
+    doubtful = ~pc.match_substring_regex(parts, "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$").to_numpy(zero_copy_only=False)
+    matched = list(map(regex.compile(SPLIT_PATTERN).findall, parts.filter(doubtful).to_pylist()))
+    return _replaced(pa.ListArray.from_arrays(np.arange(len(parts) + 1), parts.cast(pa.binary())), doubtful, matched)
 
-    def joined(chunks: list[tuple]) -> tuple[pa.Array, pa.DictionaryArray, np.ndarray]:
-        ids, words, counts = zip(*chunks)
-        return pa.concat_arrays(ids), pa.chunked_array(words).unify_dictionaries().combine_chunks(), np.concatenate(counts)
 
-    chunks, size = [], 0
-    for chunk in text_chunks(batches, BATCH_BYTES // 8):
-        chunks.append((chunk["doc_id"], *_split_words(chunk["text"])))
-        size += chunk.nbytes
-        if size >= BATCH_BYTES:
-            yield joined(chunks)
-            chunks, size = [], 0
-    if chunks:
-        yield joined(chunks)
-
-
-def _split_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """All matches of the split pattern in order, and their number in each text."""
+def _split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+    """The distinct words, and for each text the numbers of its words in order."""
     parts, bounds = segments(texts)
-    distinct, used = parts.dictionary, parts.indices.to_numpy()
-    # Most segments are plainly one word, and need not become Python strings.
-    doubtful = ~pc.match_substring_regex(distinct, "^ ?[A-Za-z]+$").to_numpy(zero_copy_only=False)
-    matched = list(map(regex.compile(SPLIT_PATTERN).findall, distinct.filter(doubtful).to_pylist()))
-    matches = _replaced(pa.ListArray.from_arrays(np.arange(len(distinct) + 1), distinct), doubtful, matched)
+    matches, used = _matches(parts.dictionary), parts.indices.to_numpy()
     words, firsts = matches.values.dictionary_encode(), matches.offsets.to_numpy()
     counts = np.diff(firsts)[used]
-    return words.take(ranges(firsts[used], counts)), np.diff(offsets_of(counts)[bounds])
+    numbers = words.indices.take(ranges(firsts[used], counts))
+    return words.dictionary, pa.ListArray.from_arrays(offsets_of(counts)[bounds], numbers)
 
 
 def _replaced(lists: pa.ListArray, chosen: np.ndarray, others: pa.Array | list) -> pa.ListArray:
@@ -208,18 +195,20 @@ def _replaced(lists: pa.ListArray, chosen: np.ndarray, others: pa.Array | list)
     return pa.concat_arrays([lists, pa.array(others, lists.type)]).take(source)
 
 
-def _word_batches(batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shared: Broadcast) -> Iterator[pa.RecordBatch]:
+def _word_batches(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shared: Broadcast
+) -> Iterator[pa.RecordBatch]:
     """One row per batch, with its distinct words and the numbers of each document's words."""
-    for ids, words, counts in _split_batches(batches):
-        distinct = words.dictionary.cast(pa.binary())
-        known = shared.value.filter(pc.is_in(shared.value["word"], distinct))
-        places = pc.index_in(distinct, known["word"].combine_chunks())
-        is_known, start = places.is_valid().to_numpy(zero_copy_only=False), _starting_pieces(distinct, vocabulary)
+    for chunk in text_chunks(batches, BATCH_BYTES):
+        words, used = _split_words(chunk["text"])
+        known = shared.value.filter(pc.is_in(shared.value["word"], words))
+        places, start = pc.index_in(words, known["word"].combine_chunks()), _starting_pieces(words, vocabulary)
+        is_known = places.is_valid().to_numpy(zero_copy_only=False)
         pieces = _replaced(start.field("pieces"), is_known, known["tokens"].take(places.drop_null()).combine_chunks())
-        used = pa.ListArray.from_arrays(offsets_of(counts), words.indices)
+        merged = pc.or_(start.field("merged"), is_known)
         columns = {
-            "words": pa.StructArray.from_arrays([pieces, pc.or_(start.field("merged"), is_known)], ["pieces", "merged"]),
-            "documents": pa.StructArray.from_arrays([ids, used], ["doc_id", "words"]),
+            "words": pa.StructArray.from_arrays([pieces, merged], ["pieces", "merged"]),
+            "documents": pa.StructArray.from_arrays([chunk["doc_id"], used], ["doc_id", "words"]),
         }
         yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()})
 

@@ -18,7 +18,8 @@ def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(spark, vocabulary
     texts = ODD_TEXTS + ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(400)]
     texts += ["a" * length for length in (2, 3, 7, 511, 512, 513, 100_000)] + [" " * 700 + "x", "=" * 129]
     texts += ["".join(rng.choices("etaoinshr", k=length)) for length in (511, 512, 513, 3000)]
-    encoded = encode(documents_of(spark, texts), vocabulary).withColumn("back", decode(F.col("token_ids"), vocabulary))
+    encoded = encode(documents_of(spark, texts), vocabulary, most_shared_words=100)
+    encoded = encoded.withColumn("back", decode(F.col("token_ids"), vocabulary))
     assert {row.doc_id: (row.token_ids, row.back) for row in encoded.collect()} == {
         doc_id: (encoding.encode_ordinary(text or ""), (text or "").encode()) for doc_id, text in enumerate(texts)
     }
