@@ -67,29 +67,33 @@ def assign_shards(documents: DataFrame, links: DataFrame, n_shards: int, max_ste
 
 
 def _wishes(members: DataFrame, labels: DataFrame, full: list[int]) -> DataFrame:
-    """Each document's `shard`, the one it has `wanted`, and the class of its `gain` if that is another."""
+    """Each document's `shard`, the one it has `wanted`, and the class of its `gain` if that is another.
+
+    A neighbour counts the less, the more members their link has.
+    """
     located = members.join(labels.select("doc_id", "shard"), "doc_id")
-    is_full = F.col("wanted").isin(full)
-    # A fraction of a vote breaks ties alike for all members of a link, and against the full shards.
-    tiebreak = F.when(is_full, 0).otherwise(0.25 + _uniform("link", "wanted") / 2)
-    votes = (
-        located.groupBy("link", "members", F.col("shard").alias("wanted"))
-        .count()
-        .select("link", "wanted", ((F.col("count") + tiebreak) / F.col("members")).alias("share"))
-    )
-    is_home = F.col("wanted") == F.col("shard")
-    best = F.max(F.struct("share", "wanted"))
-    gain = best["share"] - F.max(F.when(is_home, F.col("share")))
+    present = located.groupBy("link", F.col("shard").alias("wanted")).count()
+    is_home, is_full = F.col("wanted") == F.col("shard"), F.col("wanted").isin(full)
+    # Neighbours that move at the same time could swap places for ever. So a document also votes once for its own
+    # shard, and a fraction of a vote breaks ties alike for all members of a link, and against the full shards.
+    tiebreak = is_home.cast("int") + F.when(is_full, 0).otherwise(0.25 + _uniform("link", "wanted") / 2)
+    best = F.max(F.struct(F.col("share") + F.col("tiebreak"), "share", "wanted"))
+    at_home = F.max(F.when(is_home, F.col("share")))
+    gain_class = F.greatest(F.lit(0), F.least(F.floor(-F.log2(best["share"] - at_home)), F.lit(GAIN_CLASSES - 1)))
     return (
-        join_on(located, votes, ["link"])
+        join_on(located, present, ["link"])
         .where(is_home | ~is_full)
         .groupBy("doc_id", "shard", "wanted")
-        .agg(F.sum("share").alias("share"), F.min(F.xxhash64("link")).alias("ticket"))
+        .agg(
+            F.sum((F.col("count") - is_home.cast("int")) / F.col("members")).alias("share"),
+            F.max(tiebreak / F.col("members")).alias("tiebreak"),
+            F.min(F.xxhash64("link")).alias("ticket"),
+        )
         .groupBy("doc_id", "shard")
         .agg(
             best["wanted"].alias("wanted"),
-            F.when(gain > 0, F.greatest(F.lit(0), F.least(F.floor(-F.log2(gain)), F.lit(GAIN_CLASSES - 1)))).alias("gain"),
-            (-F.max(F.when(is_home, F.col("share")))).alias("looseness"),
+            F.when(best["wanted"] != F.col("shard"), gain_class).alias("gain"),
+            (-at_home).alias("looseness"),
             F.min("ticket").alias("ticket"),
         )
     )
@@ -112,7 +116,9 @@ def _quotas(moves: dict[tuple, int], room: list[int]) -> dict[int, float]:
         return GAIN_CLASSES
 
     def cut_back(quotas: dict[int, float], deviations: float = 0) -> dict[int, float]:
-        leaving = _totals((shard, count * min(max(quotas[wanted] - gain, 0), 1)) for (shard, wanted, gain), count in moves.items())
+        leaving = _totals(
+            (shard, count * min(max(quotas[wanted] - gain, 0), 1)) for (shard, wanted, gain), count in moves.items()
+        )
         return {wanted: admitted(wanted, max(room[wanted] + leaving[wanted], 0), deviations) for wanted in quotas}
 
     quotas = {wanted: GAIN_CLASSES for wanted, _ in asking}
@@ -170,8 +176,8 @@ def write_shards(documents: DataFrame, placement: DataFrame, output: str) -> Non
 
     Columns of `documents` named `shard` or `slot` are replaced, and rows that weren't placed are left out.
     """
-    placed = documents.drop("shard", "slot").join(placement, "doc_id")
-    placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(output)
+    placed = documents.drop("shard", "slot").join(placement, "doc_id").repartitionByRange("shard", "slot")
+    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(output)
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
