@@ -97,7 +97,9 @@ def _recurring_words(texts: DataFrame, most: int) -> DataFrame:
     histogram = sorted(spread.groupBy(level).count().collect(), reverse=True)
     totals = accumulate(count for _, count in histogram)
     fitting = [number for (number, _), total in zip(histogram, totals) if total <= most]
-    return spread.where(level.isin(fitting)).select("word").repartition(texts.sparkSession.sparkContext.defaultParallelism)
+    # The words take little room, but merging them is work for every core.
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    return spread.where(level.isin(fitting)).select("word").repartition(cores)
 
 
 def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:

@@ -104,7 +104,8 @@ class TrieLevel:
     def encode(parents: np.ndarray, labels: np.ndarray, n_parents: int) -> tuple[np.ndarray, np.ndarray]:
         """The two sequences for distinct nodes in ascending order of (parent, label)."""
         steps = np.where(changes(parents), labels + 1, np.diff(labels, prepend=0))
-        return EliasFano.encode(offsets_of(np.bincount(parents, minlength=n_parents))), EliasFano.encode(offsets_of(steps))
+        children = np.bincount(parents, minlength=n_parents)
+        return EliasFano.encode(offsets_of(children)), EliasFano.encode(offsets_of(steps))
 
     def find(self, parents: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The number of each parent's child with the label, or -1, which a parent or label of -1 also gives."""

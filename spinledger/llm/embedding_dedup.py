@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.llm.arrays import by_bucket, sorted_groups
@@ -25,6 +25,7 @@ from spinledger.operators.joins import join_on
 from spinledger.workspace import discard, materialize
 
 TILE = ["cell", "host_block", "guest_block"]
+TIES = "source BIGINT, target BIGINT, links BIGINT"
 
 
 def near_duplicate_vectors(
@@ -59,7 +60,7 @@ def near_duplicate_vectors(
         _tiles(distinct, hashing, block_size)
         .repartition(*TILE)
         .sortWithinPartitions(*TILE)
-        .mapInArrow(partial(_verify, hashing=hashing, threshold=threshold), "source BIGINT, target BIGINT, links BIGINT")
+        .mapInArrow(partial(_verify, hashing=hashing, threshold=threshold), TIES)
     )
     links = found.groupBy(F.col("source").alias("first_id")).agg(F.sum("links").alias("links"))
     groups = (
@@ -78,10 +79,11 @@ def near_duplicate_vectors(
 
 def _tiles(distinct: DataFrame, hashing: LatticeHash, block_size: int) -> DataFrame:
     """Each vector in every tile where it is a host, who lives in the cell, or a guest, who lives in or probes it."""
-    entries = distinct.select("first_id", "embedding").mapInArrow(
-        partial(_hash_vectors, hashing=hashing), "first_id BIGINT, cell BIGINT, table INT, resident BOOLEAN"
+    entries = materialize(
+        distinct.select("first_id", "embedding").mapInArrow(
+            partial(_hash_vectors, hashing=hashing), "first_id BIGINT, cell BIGINT, table INT, resident BOOLEAN"
+        )
     )
-    entries = materialize(entries)
     cells = (
         entries.groupBy("cell")
         .agg(F.count("*").alias("guests"), F.count_if("resident").alias("hosts"))
@@ -90,7 +92,7 @@ def _tiles(distinct: DataFrame, hashing: LatticeHash, block_size: int) -> DataFr
     )
     as_host, as_guest = (F.pmod(F.xxhash64("first_id"), f"{role}_blocks") for role in ("hosts", "guests"))
 
-    def tile(host_block, guest_block):
+    def tile(host_block: Column, guest_block: Column) -> Column:
         return F.struct(host_block.alias("host_block"), guest_block.alias("guest_block"))
 
     visited = F.transform(numbers_below("hosts_blocks"), lambda block: tile(block, as_guest))
@@ -157,7 +159,10 @@ def _first_meetings(
         cells = np.zeros((len(ids), hashing.probes + 1), np.int64)
         cells[involved] = hashing.cells(units[involved], earlier)
         met = (cells[hosts] == cells[guests, :1]).any(axis=1)
-        met = met & (ids[guests] < ids[hosts]) if earlier == table else met | (cells[guests] == cells[hosts, :1]).any(axis=1)
+        if earlier < table:
+            met |= (cells[guests] == cells[hosts, :1]).any(axis=1)
+        else:
+            met &= ids[guests] < ids[hosts]
         hosts, guests = hosts[~met], guests[~met]
     return hosts, guests
 

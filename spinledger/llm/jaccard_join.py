@@ -188,15 +188,18 @@ def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcas
     is_shared = lengths > 1
     owners, n_own = np.unique(ids[starts[~is_shared]], return_counts=True)
     sharers, lists = ids[np.repeat(is_shared, postings)], np.repeat(np.flatnonzero(is_shared), postings[is_shared])
-    answers = np.array([sharers, origins[lists], numbers[lists], np.frexp(lengths[lists] - 1)[1], sharers - leaders[lists]])
-    answers = answers[:, np.argsort(sharers, kind="stable")]
-
-    homes, nothing = buckets // BUCKETS_PER_HOME + 1, np.zeros(0, np.int64)
-    own, shared = dict(by_bucket(mix(owners) % homes)), dict(by_bucket(mix(answers[0]) % homes))
-    return bucket_rows(
-        (home, pack(owners[own.get(home, nothing)], n_own[own.get(home, nothing)], *answers[:, shared.get(home, nothing)]))
-        for home in own.keys() | shared.keys()
-    )
+    length_bits = np.frexp(lengths[lists] - 1)[1]
+    answers = np.array([sharers, origins[lists], numbers[lists], length_bits, sharers - leaders[lists]])
+    return _to_homes(np.array([owners, n_own]), answers[:, np.argsort(sharers, kind="stable")], buckets)
+
+
+def _to_homes(own: np.ndarray, shared: np.ndarray, buckets: int) -> pa.Table:
+    """Pack both kinds of answers by a hash of their first row, the document."""
+    homes, packs = buckets // BUCKETS_PER_HOME + 1, []
+    own_at, shared_at = (dict(by_bucket(mix(answers[0]) % homes)) for answers in (own, shared))
+    for home in own_at.keys() | shared_at.keys():
+        packs.append((home, pack(*own[:, own_at.get(home, [])], *shared[:, shared_at.get(home, [])])))
+    return bucket_rows(packs)
 
 
 def _assemble_sets(rows: pa.Table, share: Fraction, buckets: int) -> pa.Table:

@@ -55,14 +55,14 @@ def train_language_model(
     words = materialize(
         texts.mapInArrow(_count_words, "hash BIGINT, count BIGINT").groupBy("hash").agg(F.sum("count").alias("count"))
     )
-    total = F.coalesce(F.sum("count"), F.lit(0))
-    n_tokens, n_distinct, n_texts = words.agg(total, F.count("*"), F.max(F.when(F.isnull("hash"), F.col("count")))).first()
+    ends = F.when(F.isnull("hash"), F.col("count"))
+    n_tokens, n_distinct, n_texts = words.agg(F.sum("count"), F.count("*"), F.max(ends)).fillna(0).first()
     frequent = words.dropna().where(F.col("count") >= n_tokens / most_head_words).toArrow()
     frequent = frequent.sort_by([("count", "descending"), ("hash", "ascending")])
     discard(words)
 
     n_shards = n_tokens // tokens_per_shard + 1
-    counts = np.append(n_texts or 0, frequent["count"].to_numpy())
+    counts = np.append(n_texts, frequent["count"].to_numpy())
     Head(frequent["hash"].to_numpy(), counts, n_tokens, n_distinct, n_shards, bigram_prior, trigram_prior).write(folder)
 
     def build(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -199,4 +199,5 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its log probability under a model of four fifths of the corpus, and whether it was held out."""
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(HELD_OUT_FOLD)
     scores = score_documents(documents, train_language_model(documents.where(~held_out)))
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    counts = ["n_tokens", "n_known", "train_tokens"]
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")

@@ -66,7 +66,8 @@ class LatticeHash:
         blocks = max(2, math.ceil(math.log(max(n_vectors / CELL_LOAD, 1)) / -math.log(min(collision, 0.5))))
         trial, random = cls(width, blocks, tables=1), np.random.default_rng(0)
         points = random.uniform(0, 2, (8192, blocks, 8))
-        left, right = trial.cells_at(points, 0), trial.cells_at(points + random.normal(size=points.shape) / RELATIVE_WIDTH, 0)
+        steps = random.normal(size=points.shape) / RELATIVE_WIDTH
+        left, right = trial.cells_at(points, 0), trial.cells_at(points + steps, 0)
         meeting = np.mean((left == right[:, :1]).any(axis=1) | (right == left[:, :1]).any(axis=1))
         return replace(trial, tables=math.ceil(math.log(1 - recall) / math.log(1 - meeting)))
 

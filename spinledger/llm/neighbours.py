@@ -16,6 +16,7 @@ from spinledger.llm.vectors import as_matrix, is_usable, row_norms
 from spinledger.operators.ranking import top_per_key
 
 QUERY_EVERY = 100
+FOUND = "query_id BIGINT, vec_id BIGINT, score DOUBLE"
 
 # Candidates whose distances to a block of queries are bounded at once.
 TILE = 1024
@@ -50,7 +51,7 @@ def nearest_neighbours(
     found = (
         left.groupBy("row", "column", "length")
         .cogroup(right.groupBy("row", "column", "length"))
-        .applyInArrow(lambda asked, offered: _search(asked, offered, count), "query_id BIGINT, vec_id BIGINT, score DOUBLE")
+        .applyInArrow(lambda asked, offered: _search(asked, offered, count), FOUND)
     )
     # An id is in one block on each side, but its rows may have several lengths.
     once = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))

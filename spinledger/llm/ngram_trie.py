@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 
 import numpy as np
@@ -50,7 +50,7 @@ class Head:
     trigram_prior: float
 
     def write(self, folder: str) -> None:
-        _write_arrays(f"{folder}/head", {name: np.atleast_1d(getattr(self, name)) for name in self.__dataclass_fields__})
+        _write_arrays(f"{folder}/head", {name: np.atleast_1d(value) for name, value in asdict(self).items()})
 
     @classmethod
     def open(cls, folder: str) -> Head:

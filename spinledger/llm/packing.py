@@ -17,6 +17,7 @@ from spinledger.workspace import materialize
 # The cost of a sequence, counted in tokens: a fixed part, its length, and attention, which grows with the square.
 SEQUENCE_COSTS = {length: 128 + length + length**2 / 32_768 for length in (512, 1024, 2048, 4096, 8192)}
 
+LONGEST_FIRST = [("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
 PLACEMENTS = (
     "doc_id BIGINT, piece BIGINT, token_start BIGINT, n_tokens BIGINT, "
     "sequence_id BIGINT, capacity BIGINT, offset BIGINT, sequence_tokens BIGINT"
@@ -41,16 +42,17 @@ def pack_sequences(
     longest, costs = max(costs), dict(costs)
     documents = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("length"))
     start = F.col("piece") * longest
+    n_tokens = F.least(F.col("length") - start, F.lit(longest))
     pieces = materialize(
         documents.where(F.col("length") > 0)
         .distinct()
         .withColumn("piece", F.explode(numbers_below(F.ceil(F.col("length") / longest))))
-        .select("doc_id", "piece", start.alias("token_start"), F.least(F.col("length") - start, F.lit(longest)).alias("n_tokens"))
+        .select("doc_id", "piece", start.alias("token_start"), n_tokens.alias("n_tokens"))
     )
     groups = pieces.count() // group_size + 1
 
     def pack_group(key, rows):
-        rows = rows.drop_columns("group").sort_by([("n_tokens", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        rows = rows.drop_columns("group").sort_by(LONGEST_FIRST)
         bins, offsets, fills = best_fit(rows["n_tokens"].to_pylist(), costs)
         capacities = np.array([cheapest_capacity(fill, costs) for fill in fills])
         placed = {

@@ -113,7 +113,8 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 1
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         local = QualityModel(**shared.value)
         for block in _blocks(batches):
-            yield pa.record_batch({"doc_id": block["doc_id"], "score": local.vote(term_weights(block["text"]), neighbours)})
+            scores = local.vote(term_weights(block["text"]), neighbours)
+            yield pa.record_batch({"doc_id": block["doc_id"], "score": scores})
 
     return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, "doc_id BIGINT, score DOUBLE")
 
@@ -131,7 +132,8 @@ def term_weights(texts: pa.Array) -> np.ndarray:
         class_of[list(members)] = number
     classes = class_of[data]
     class_runs = classes[:-2] << 6 | classes[1:-1] << 3 | classes[2:]
-    byte_pairs = (mix(np.arange(2**16)) % BYTE_PAIR_TERMS).astype(np.uint16)[data[:-1].astype(np.uint16) << 8 | data[1:]]
+    term_of_pair = (mix(np.arange(2**16)) % BYTE_PAIR_TERMS).astype(np.uint16)
+    byte_pairs = term_of_pair[data[:-1].astype(np.uint16) << 8 | data[1:]]
     words, n_words = word_hashes(texts)
     pairs, n_pairs = shingle_hashes(words, n_words, 2)
 
@@ -157,7 +159,8 @@ def _repeats(hashes: np.ndarray, counts: np.ndarray) -> np.ndarray:
     starts, times = runs(ordered, owners)
     halvings = np.log2(counts[owners[starts]] / times).astype(np.int64)
     terms = np.where(times == 1, REPEAT_TERMS - 1, np.minimum(halvings, REPEAT_TERMS - 2))
-    return np.bincount(owners[starts] * REPEAT_TERMS + terms, times, len(counts) * REPEAT_TERMS).reshape(-1, REPEAT_TERMS)
+    cells = owners[starts] * REPEAT_TERMS + terms
+    return np.bincount(cells, times, len(counts) * REPEAT_TERMS).reshape(-1, REPEAT_TERMS)
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -72,12 +72,13 @@ def test_context_helps_on_held_out_documents(spark, medium_dir):
     assert len(scores) == len(texts) and {row.doc_id for row in scores if row.held_out} == held_out
     for row in scores:
         plain.check(row, texts[row.doc_id])
-    assert sum(row.score for row in scores if row.held_out) > 0.98 * sum(row.base_score for row in scores if row.held_out)
+    unseen = [row for row in scores if row.held_out]
+    assert sum(row.score for row in unseen) > 0.98 * sum(row.base_score for row in unseen)
 
 
 def test_no_training_texts_and_odd_ids(spark, tmp_path):
     model = train_language_model(documents_of(spark, []))
-    rows = spark.createDataFrame([(1, "a b", 0), (1, "a b", 0), (None, "a", 0)], "doc_id BIGINT, text STRING, score INT")
+    rows = spark.createDataFrame([(1, "a b", 0)] * 2 + [(None, "a", 0)], "doc_id BIGINT, text STRING, score INT")
     assert score_documents(rows, model).collect() == [(1, 6, 0, 0.0, 0.0, 0)]
     assert score_documents(rows.limit(0), model).isEmpty()
     with pytest.raises(FileExistsError):

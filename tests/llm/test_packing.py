@@ -34,7 +34,8 @@ def checked_cost(placements: list, lengths: dict[int, int], costs: dict[int, flo
 
 
 def test_a_piece_takes_the_tightest_bin_or_opens_the_cheapest_per_token():
-    assert best_fit([12, 7, 6, 3, 2, 1], {5: 6, 10: 10, 20: 30}) == ([0, 0, 1, 1, 2, 0], [0, 12, 0, 6, 0, 19], [20, 9, 2])
+    bins, offsets, fills = best_fit([12, 7, 6, 3, 2, 1], {5: 6, 10: 10, 20: 30})
+    assert (bins, offsets, fills) == ([0, 0, 1, 1, 2, 0], [0, 12, 0, 6, 0, 19], [20, 9, 2])
 
 
 def test_bins_are_brought_down_to_their_contents(spark):
@@ -65,7 +66,8 @@ def test_odd_lengths_and_ids(spark):
 
 def test_tokens_are_counted_as_the_tokenizer_does(spark, vocabulary, encoding):
     counts = token_counts(documents_of(spark, ODD_TEXTS), vocabulary)
-    assert dict(counts.collect()) == {at: len(encoding.encode_ordinary(text or "")) for at, text in enumerate(ODD_TEXTS)}
+    expected = [len(encoding.encode_ordinary(text or "")) for text in ODD_TEXTS]
+    assert dict(counts.collect()) == dict(enumerate(expected))
 
 
 def test_every_token_of_a_data_folder_is_packed(spark, medium_dir, encoding):

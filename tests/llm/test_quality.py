@@ -30,7 +30,8 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)
         assert 0 <= row.score <= 1 and row.predicted == (row.score >= 0.3)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in scores if row.held_out and labels.get(row.doc_id) == label]) >= 0.9
+        predicted = [row.predicted for row in scores if row.held_out and labels.get(row.doc_id) == label]
+        assert predicted.count(label) >= 0.9 * len(predicted) > 0
 
 
 def test_votes_are_weighted_by_similarity_and_ties_all_count():

@@ -52,7 +52,8 @@ def test_decoding_finds_the_nearest_lattice_point():
 def test_hashes_grow_with_the_corpus_and_keep_unrelated_vectors_apart():
     small, large = (LatticeHash.for_corpus(n_vectors, 0.9, 0.99) for n_vectors in (10**4, 10**9))
     assert large.blocks > small.blocks and large.tables > small.tables
-    _, sizes = np.unique(small.cells(units(np.random.default_rng(1).normal(size=(5000, 64))), 0)[:, 0], return_counts=True)
+    unrelated = units(np.random.default_rng(1).normal(size=(5000, 64)))
+    _, sizes = np.unique(small.cells(unrelated, 0)[:, 0], return_counts=True)
     assert (sizes * (sizes - 1)).sum() < 0.001 * 5000**2
 
 
@@ -60,7 +61,8 @@ def test_groups_and_link_counts_are_those_of_comparing_all_pairs(spark):
     rng = np.random.default_rng(2)
     base = rng.normal(size=(200, 32))
     crowd = base[0] + 0.08 * rng.normal(size=(150, 32))
-    vectors = as_stored(rng.permutation(np.vstack((base, crowd, crowd[:20], base[1:30] * 3, np.tile(base[40], (90, 1))))))
+    parts = (base, crowd, crowd[:20], base[1:30] * 3, np.tile(base[40], (90, 1)))
+    vectors = as_stored(rng.permutation(np.vstack(parts)))
     links = all_links(vectors)
     components = components_of(range(len(vectors)), np.argwhere(links).tolist())
     expected = [(at, int(links[at].sum()), components[at], components[at] == at) for at in range(len(vectors))]
