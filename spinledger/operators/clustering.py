@@ -98,4 +98,5 @@ def _dot_products(held: DataFrame, state: DataFrame, clusters: int) -> DataFrame
 
 def _squared_distances(state: DataFrame) -> Column:
     totals = state.groupBy("cluster").agg(F.count("*"), F.sum(F.col("dots")[F.col("cluster")])).collect()
-    return F.array(*(1 - 2 * F.col("dots")[cluster] / members + own / members**2 for cluster, members, own in sorted(totals)))
+    dots = F.col("dots")
+    return F.array(*(1 - 2 * dots[cluster] / members + own / members**2 for cluster, members, own in sorted(totals)))

@@ -32,7 +32,8 @@ def join_spread(left: DataFrame, right: DataFrame, key: str, spread_by: str, sal
     if right.count() <= MOST_BROADCAST_ROWS:
         return left.join(F.broadcast(right), key)
     copies = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return join_on(left.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts))), copies, [key, "_salt"]).drop("_salt")
+    dealt = left.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(salts)))
+    return join_on(dealt, copies, [key, "_salt"]).drop("_salt")
 
 
 def never_broadcast(rows: DataFrame) -> DataFrame:

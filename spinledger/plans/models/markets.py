@@ -51,7 +51,8 @@ def suggest_credits(history: DataFrame, cutoff: date, places: int = 10) -> DataF
         .groupBy("market", "artists")
         .agg(F.max("load_date").alias("last_load"))
     )
-    ballots = holdings.groupBy("artists").agg(F.sort_array(F.collect_list(F.struct("market", "last_load"))).alias("votes"))
+    vote = F.struct("market", "last_load")
+    ballots = holdings.groupBy("artists").agg(F.sort_array(F.collect_list(vote)).alias("votes"))
     ballots = materialize(
         top_per_key(ballots, ["votes"], [F.asc("artists")], places)
         .groupBy("votes")

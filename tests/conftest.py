@@ -44,19 +44,33 @@ def settings(spark):
     return changed
 
 
+def data_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return data_folder("sf0.1")
+
+
+@pytest.fixture(scope="session")
+def dirty_dir() -> str:
+    """Realistic tables with nulls, repeated rows and repeated keys, where the data folders come with them."""
+    if not os.path.isdir(data_folder("odd")):
+        pytest.skip("TEST_DATA_DIR has no folder odd.")
+    return data_folder("odd")
 
 
 @pytest.fixture(scope="session")

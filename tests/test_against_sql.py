@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state, against that statement, on realistic, odd and empty tables."""
+"""Every job whose result SQL can state, against that statement, on realistic, odd, dirty and empty tables."""
 
 from __future__ import annotations
 
@@ -19,7 +19,7 @@ STATED = sorted(name for name, statement in STATEMENTS.items() if statement)
 
 
 @pytest.mark.parametrize("name", STATED)
-@pytest.mark.parametrize("data_dir", ["small", "odd"], indirect=True)
+@pytest.mark.parametrize("data_dir", ["small", "odd", "dirty"], indirect=True)
 def test_job_matches_its_sql(spark, data_dir, name):
     assert_matches_sql(JOBS[name](spark, data_dir), STATEMENTS[name], data_dir)
 

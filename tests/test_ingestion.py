@@ -177,8 +177,8 @@ def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path):
     script |= {album: [tracks(album)] for album in ["all", *(f"{code}{number}" for code in codes for number in (1, 2))]}
 
     def refresh(run_id: int, api: WebApi, **options) -> None:
-        markets = market_table(spark, codes)
-        refresh_from_api(run_id, markets, api, str(tmp_path), history, once_per_album=True, markets_per_wave=2, **options)
+        options |= {"once_per_album": True, "markets_per_wave": 2}
+        refresh_from_api(run_id, market_table(spark, codes), api, str(tmp_path), history, **options)
 
     api = scripted_api(script, tmp_path / "first")
 
@@ -189,7 +189,8 @@ def test_a_stopped_run_keeps_its_finished_waves(spark, tmp_path):
 
     with pytest.raises(Exception, match="stopped for the test|exited unexpectedly"):
         refresh(1, replace(api, client=replace(api.client, transport=stop_at_the_last_request)))
-    assert sorted(path.name for path in (tmp_path / "landing").glob("*.json")) == ["new_releases_DK.json", "new_releases_NO.json"]
+    landed = sorted(path.name for path in (tmp_path / "landing").glob("*.json"))
+    assert landed == ["new_releases_DK.json", "new_releases_NO.json"]
     assert events(tmp_path / "first").count("all") == 1
 
     refresh(2, scripted_api(script, tmp_path / "second"), resume_from=1)
