@@ -94,14 +94,14 @@ def drop_near_duplicates(documents: DataFrame, width: int = 5, threshold: float
 def _shared_sets(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     """Each document's `size`, and if it can link at all, its `shared` shingles as `tokens` and its `cells`."""
     context = texts.sparkSession.sparkContext
-    survey = materialize(
-        texts.mapInArrow(partial(_survey, width=width), "shingle BIGINT, count BIGINT, leader BIGINT")
+    crowds = materialize(
+        texts.mapInArrow(partial(_count_crowds, width=width), "shingle BIGINT, count BIGINT, leader BIGINT")
         .groupBy("shingle")
         .agg(F.sum("count").alias("count"), F.min("leader").alias("leader"))
     )
-    postings = survey.where(F.col("shingle").isNull()).agg(F.sum("count")).first()[0] or 0
+    postings = crowds.where(F.col("shingle").isNull()).agg(F.sum("count")).first()[0] or 0
     buckets = max(postings // POSTINGS_PER_BUCKET + 1, context.defaultParallelism)
-    commonest = survey.dropna().orderBy(F.desc("count"), "shingle").limit(MOST_CROWDED_SHINGLES).toArrow()
+    commonest = crowds.dropna().orderBy(F.desc("count"), "shingle").limit(MOST_CROWDED_SHINGLES).toArrow()
     crowded = context.broadcast([column.to_numpy() for column in commonest.sort_by("shingle").columns])
 
     def describe_lists(key, rows):
@@ -117,7 +117,7 @@ def _shared_sets(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
             "doc_id BIGINT, size BIGINT, shared BIGINT, tokens BINARY, cells ARRAY<BIGINT>",
         )
     )
-    discard(survey)
+    discard(crowds)
     crowded.destroy()
     return sets
 
@@ -134,7 +134,7 @@ def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[n
         yield shingles[distinct], ids[distinct]
 
 
-def _survey(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
+def _count_crowds(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     """The shingles that crowd a chunk, and under a null shingle the number of all its postings."""
     for shingles, ids in _postings(batches, width):
         order = np.argsort(shingles)

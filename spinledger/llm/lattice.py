@@ -69,7 +69,7 @@ class LatticeHash:
         steps = random.normal(size=points.shape) / RELATIVE_WIDTH
         left, right = trial.cells_at(points, 0), trial.cells_at(points + steps, 0)
         meeting = np.mean((left == right[:, :1]).any(axis=1) | (right == left[:, :1]).any(axis=1))
-        return replace(trial, tables=math.ceil(math.log(1 - recall) / math.log(1 - meeting)))
+        return replace(trial, tables=math.ceil(math.log(1 - recall) / math.log(1 - max(meeting, 1 / len(points)))))
 
     def cells(self, units: np.ndarray, table: int) -> np.ndarray:
         """For each unit vector, the name of its own cell in a table, and then those that it probes."""

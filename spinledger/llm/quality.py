@@ -68,7 +68,7 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from at most `max_examples` documents with a `quality` in `labels`, chosen by a hash of `doc_id`.
 
-    That bounds what reaches the driver and what is broadcast later. Null labels are ignored, and several
+    That bounds what is collected and what is broadcast later. Null labels are ignored, and several
     labels of a document count with their mean.
     """
     sample = (

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from spinledger.llm.tables import bound
 from spinledger.llm.text import WHITESPACE
-from spinledger.operators.joins import join_on
 from spinledger.operators.ordered import scan_in_order, with_position
 from spinledger.workspace import discard, materialize, supersede
 

@@ -31,7 +31,7 @@ def assign_shards(documents: DataFrame, links: DataFrame, n_shards: int, max_ste
     two documents, and a group of any size needs no pairs. A group that exceeds a shard is split.
 
     In each step every linked document asks for the shard that holds most of its neighbours, and each shard
-    admits the greatest gains as far as its quota allows. Only counts per pair of shards reach the driver.
+    admits the greatest gains as far as its quota allows. Only counts per pair of shards are collected.
 
     Rows that share a `doc_id` are one document, and rows without one are left out. Null links, repeated links
     and links of unknown documents are ignored, as are other columns.
