@@ -1,7 +1,7 @@
 """K-means on sets, each taken as a vector of length 1 with a dimension per item.
 
 Neither the sets nor the centres are ever gathered. Both stay rows per item, and only a few numbers per cluster
-reach the driver.
+are collected.
 """
 
 from __future__ import annotations

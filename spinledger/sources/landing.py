@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from spinledger.functions.text import landing_file_name, percent_encoded
 from spinledger.schemas import LANDED_DOCUMENT
-from spinledger.workspace import create_folder, exists, mark, matching_paths, move_file, remove_own
+from spinledger.workspace import create_folder, exists, mark, matching_paths, move_files, remove_own
 
 # Files with one document, and files with one on each line. Spark's text writer names its own like the last.
 ONE_DOCUMENT = "*.json"
@@ -57,9 +57,9 @@ def publish_documents(documents: DataFrame, landing: str) -> None:
     try:
         named.write.mode("append").partitionBy("name").text(staging)
         mark(spark, f"{landing}/{REPLACED_IN_PLACE}")
-        for path in matching_paths(spark, staging, "name=*/part-*"):
-            name = unquote(path.partition("/")[0].removeprefix("name="))
-            move_file(spark, f"{staging}/{path}", f"{landing}/{name}")
+        written = matching_paths(spark, staging, "name=*/part-*")
+        names = {path: unquote(path.partition("/")[0].removeprefix("name=")) for path in written}
+        move_files(spark, {f"{staging}/{path}": f"{landing}/{name}" for path, name in names.items()}, replace=True)
     finally:
         remove_own(spark, staging)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Mapping
 from fnmatch import fnmatchcase
 from weakref import WeakKeyDictionary
 
@@ -97,7 +98,7 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The paths below `folder`, relative to it, that match a glob `pattern` in which only `*` is special."""
+    """The paths below `folder`, relative to it, whose parts match those of a glob `pattern`."""
     paths = [""]
     for part in pattern.split("/"):
         names = ((path, name) for path in paths for name in child_names(spark, f"{folder}/{path}"))
@@ -116,14 +117,26 @@ def mark(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def move_file(spark: SparkSession, source: str, target: str) -> None:
-    """Give a file another path on its file system, in place of any file that has it."""
-    (file_system, old), (_, new) = _locate(spark, source), _locate(spark, target)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    file_system.mkdirs(new.getParent())
-    hadoop.FileUtil.rename(file_system, old, new, options)
+def move_files(spark: SparkSession, targets: Mapping[str, str], *, replace: bool = False) -> None:
+    """Give each file its target path on the same file system.
+
+    Paths that are ever replaced must always be written with `replace`. It leaves a local file's checksum behind,
+    where a plain move would put one beside the target that the next file doesn't match.
+    """
+    if not targets:
+        return
+    file_system, _ = _locate(spark, next(iter(targets)))
+    as_path, rename = _hadoop(spark, "Path"), _hadoop(spark, "Options$Rename")
+    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
+    overwrite[0] = rename.OVERWRITE
+    for folder in {target.rpartition("/")[0] for target in targets.values()}:
+        file_system.mkdirs(as_path(folder))
+    for source, target in targets.items():
+        old, new = as_path(source), as_path(target)
+        if replace:
+            _hadoop(spark, "FileUtil").rename(file_system, old, new, overwrite)
+        elif not file_system.rename(old, new):
+            raise OSError(f"Could not move {source} to {target}.")
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:
@@ -140,6 +153,10 @@ def claim(folder: str) -> None:
     _OWN_FOLDERS.add(folder)
 
 
+def _hadoop(spark: SparkSession, name: str):
+    return getattr(spark._jvm, f"org.apache.hadoop.fs.{name}")
+
+
 def _locate(spark: SparkSession, folder: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path = _hadoop(spark, "Path")(folder)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path

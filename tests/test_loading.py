@@ -18,7 +18,7 @@ from spinledger.sources.history import HistoryTable
 from spinledger.sources.landing import publish_documents
 from spinledger.sources.tables import read_table
 from spinledger.streaming.file_load import load_new_files
-from spinledger.workspace import move_file
+from spinledger.workspace import move_files
 from tests.comparison import bag
 
 MONDAY = date(2024, 1, 8)
@@ -244,13 +244,13 @@ def test_batch_and_incremental_loads_share_a_history(spark, landing, history, tm
     def stream() -> None:
         load_new_files(spark, str(inbox), history.location, str(tmp_path / "state"))
 
-    def move_one_and_stop(*arguments) -> None:
-        move_file(*arguments)
+    def move_one_and_stop(session, targets: dict) -> None:
+        move_files(session, dict([targets.popitem()]))
         raise OSError("stopped for the test")
 
     load_landing(spark, str(landing), history, days[0])
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
-        patch.setattr(history_module, "move_file", move_one_and_stop)
+        patch.setattr(history_module, "move_files", move_one_and_stop)
         stream()
     stream()
     load_landing(spark, str(landing), history, days[3])
