@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spinledger.operators import graphs
 from spinledger.operators.expansion import member_pairs
-from spinledger.operators.joins import join_on, never_broadcast
+from spinledger.operators.joins import join_on
 from spinledger.plans.catalog.sightings import TRACK_ORDER, lineup, track_elements, track_sightings
 from spinledger.sources.tables import read_archive
 from spinledger.workspace import materialize
@@ -20,30 +20,37 @@ SCENE_ITERATIONS = 10
 def profile_artists(documents: DataFrame) -> DataFrame:
     """Each credited artist's latest name, its tracks, lead credits, albums and markets, and its time span.
 
-    Names and counts are aggregated apart: keeping a latest name needs a sort, and distinct counts would
-    make that sort four times as large.
+    The archive is read once. Repeated sightings of a credit are combined before the four distinct counts, which
+    copy every row that they are given.
     """
+    place = F.when(F.col("artist.name").isNotNull(), F.struct(*TRACK_ORDER, "artist_pos"))
     credits = (
         track_elements(documents)
         .select("*", F.posexplode("track.artists").alias("artist_pos", "artist"))
-        .withColumn("artist_id", F.col("artist.id"))
-        .where(F.col("artist_id").isNotNull())
+        .where(F.col("artist.id").isNotNull())
+        .groupBy(
+            F.col("artist.id").alias("artist_id"),
+            F.col("track.id").alias("track_id"),
+            F.col("album.id").alias("album_id"),
+            "market",
+        )
+        .agg(
+            F.max_by("artist.name", place).alias("name"),
+            F.max(place).alias("named_at"),
+            F.bool_or(F.col("artist_pos") == 0).alias("leads"),
+            F.min("fetched_at").alias("first_seen_at"),
+            F.max("fetched_at").alias("last_seen_at"),
+        )
     )
-    names = (
-        credits.where(F.col("artist.name").isNotNull())
-        .groupBy("artist_id")
-        .agg(F.max_by("artist.name", F.struct(*TRACK_ORDER, "artist_pos")).alias("artist_name"))
-    )
-    counts = credits.groupBy("artist_id").agg(
-        F.count_distinct("track.id").alias("track_count"),
-        F.count_distinct(F.when(F.col("artist_pos") == 0, F.col("track.id"))).alias("lead_track_count"),
-        F.count_distinct("album.id").alias("album_count"),
+    return credits.groupBy("artist_id").agg(
+        F.max_by("name", "named_at").alias("artist_name"),
+        F.count_distinct("track_id").alias("track_count"),
+        F.count_distinct(F.when(F.col("leads"), F.col("track_id"))).alias("lead_track_count"),
+        F.count_distinct("album_id").alias("album_count"),
         F.count_distinct("market").alias("market_count"),
-        F.min("fetched_at").alias("first_seen_at"),
-        F.max("fetched_at").alias("last_seen_at"),
+        F.min("first_seen_at").alias("first_seen_at"),
+        F.max("last_seen_at").alias("last_seen_at"),
     )
-    named = counts.join(never_broadcast(names), "artist_id", "left")
-    return named.select("artist_id", "artist_name", *counts.columns[1:])
 
 
 def artist_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
