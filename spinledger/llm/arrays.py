@@ -87,11 +87,11 @@ def unpack_all(packs: Iterable[bytes]) -> list[np.ndarray]:
 def bucket_rows(packs: Iterable[tuple[int, bytes]]) -> pa.Table:
     """Rows of (`bucket`, `packed`)."""
     packs = list(packs)
-    buckets = pa.array([bucket for bucket, _ in packs], pa.int64())
+    buckets = pa.array([bucket for bucket, _ in packs], pa.int32())
     return pa.table({"bucket": buckets, "packed": pa.array([packed for _, packed in packs], pa.binary())})
 
 
-BUCKET_ROWS = "bucket BIGINT, packed BINARY"
+BUCKET_ROWS = "bucket INT, packed BINARY"
 
 
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:

@@ -35,7 +35,7 @@ from spinledger.llm.arrays import (
     unpack_all,
 )
 from spinledger.llm.divide_skip import InvertedLists
-from spinledger.llm.tables import numbers_below, read_corpus_table, without_documents
+from spinledger.llm.tables import grouped_by_bucket, numbers_below, read_corpus_table, without_documents
 from spinledger.llm.text import shingle_hashes, text_chunks, word_hashes
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.joins import join_on
@@ -101,18 +101,17 @@ def _shared_sets(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     )
     postings = crowds.where(F.col("shingle").isNull()).agg(F.sum("count")).first()[0] or 0
     buckets = max(postings // POSTINGS_PER_BUCKET + 1, context.defaultParallelism)
+    homes = buckets // BUCKETS_PER_HOME + 1
     commonest = crowds.dropna().orderBy(F.desc("count"), "shingle").limit(MOST_CROWDED_SHINGLES).toArrow()
     crowded = context.broadcast([column.to_numpy() for column in commonest.sort_by("shingle").columns])
 
     def describe_lists(key, rows):
-        return _describe_lists(key[0].as_py(), rows, buckets, crowded)
+        return _describe_lists(key[0].as_py(), rows, buckets, homes, crowded)
 
+    posted = texts.mapInArrow(partial(_post, width=width, buckets=buckets, crowded=crowded), BUCKET_ROWS)
+    answers = grouped_by_bucket(posted, buckets).applyInArrow(describe_lists, BUCKET_ROWS)
     sets = materialize(
-        texts.mapInArrow(partial(_post, width=width, buckets=buckets, crowded=crowded), BUCKET_ROWS)
-        .groupBy("bucket")
-        .applyInArrow(describe_lists, BUCKET_ROWS)
-        .groupBy("bucket")
-        .applyInArrow(
+        grouped_by_bucket(answers, homes).applyInArrow(
             lambda rows: _assemble_sets(rows, share, buckets),
             "doc_id BIGINT, size BIGINT, shared BIGINT, tokens BINARY, cells ARRAY<BIGINT>",
         )
@@ -165,7 +164,7 @@ def _post(batches: Iterator[pa.RecordBatch], width: int, buckets: int, crowded:
         yield from bucket_rows(packs).to_batches()
 
 
-def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcast) -> pa.Table:
+def _describe_lists(bucket: int, rows: pa.Table, buckets: int, homes: int, crowded: Broadcast) -> pa.Table:
     """Tell each document how many of the bucket's shingles are its own, and about each one that it shares.
 
     The answers are kept small. A list is named by its origin and its number there, its length is given in bits,
@@ -190,12 +189,12 @@ def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcas
     sharers, lists = ids[np.repeat(is_shared, postings)], np.repeat(np.flatnonzero(is_shared), postings[is_shared])
     length_bits = np.frexp(lengths[lists] - 1)[1]
     answers = np.array([sharers, origins[lists], numbers[lists], length_bits, sharers - leaders[lists]])
-    return _to_homes(np.array([owners, n_own]), answers[:, np.argsort(sharers, kind="stable")], buckets)
+    return _to_homes(np.array([owners, n_own]), answers[:, np.argsort(sharers, kind="stable")], homes)
 
 
-def _to_homes(own: np.ndarray, shared: np.ndarray, buckets: int) -> pa.Table:
+def _to_homes(own: np.ndarray, shared: np.ndarray, homes: int) -> pa.Table:
     """Pack both kinds of answers by a hash of their first row, the document."""
-    homes, packs = buckets // BUCKETS_PER_HOME + 1, []
+    packs = []
     own_at, shared_at = (dict(by_bucket(mix(answers[0]) % homes)) for answers in (own, shared))
     for home in own_at.keys() | shared_at.keys():
         packs.append((home, pack(*own[:, own_at.get(home, [])], *shared[:, shared_at.get(home, [])])))

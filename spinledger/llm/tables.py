@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 TABLES = {
@@ -19,6 +19,8 @@ FOLDS = 5
 # As a hash table, this many 64-bit ids take about 100 MB.
 MOST_BROADCAST_IDS = 4_000_000
 
+BUCKETS_PER_TASK = 4
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with the table's declared schema."""
@@ -40,6 +42,17 @@ def without_documents(documents: DataFrame, dropped: DataFrame) -> DataFrame:
     return documents.join(F.broadcast(ids) if few else ids, "doc_id", "left_anti").select(*documents.columns)
 
 
+def grouped_by_bucket(packs: DataFrame, buckets: int) -> GroupedData:
+    """Group rows by their `bucket`, a number below `buckets`.
+
+    The buckets are dealt to the tasks in turn, which hashing would do unevenly. The number of tasks grows with
+    that of the buckets, so a task's input is bounded however few shuffle partitions the session has.
+    """
+    partitions = int(packs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(min(partitions, buckets), -(-buckets // BUCKETS_PER_TASK))
+    return packs.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of `value`, which is computed once, although `body` may use it in every step of a lambda."""
     return F.aggregate(F.array(), value, lambda same, _: same, lambda once: body(once))
