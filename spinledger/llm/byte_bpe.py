@@ -152,23 +152,26 @@ def _fold_merges(byte_ids: Column, ranks: Column, edge: int) -> Column:
 
         return F.transform(tokens, piece)
 
-    def merge(pieces: Column, best: Column, at: Column) -> Column:
-        token, before = F.shiftright(best, RANK_SHIFT), pieces[at - 2]
-        changed = F.array(
-            rank(before.bitwiseAND(TOKEN_MASK), token).bitwiseOR(before.bitwiseAND(PLACE_MASK | TOKEN_MASK)),
-            rank(token, pieces[at + 1].bitwiseAND(TOKEN_MASK)).bitwiseOR(best.bitwiseAND(PLACE_MASK)).bitwiseOR(token),
-        )
-        return F.flatten(F.array(F.slice(pieces, 1, at - 2), changed, F.slice(pieces, at + 2, 2**PLACE_BITS)))
+    def merge(pieces: Column, best: Column, before: Column) -> Column:
+        token, after = F.shiftright(best, RANK_SHIFT), pieces[before + 3].bitwiseAND(TOKEN_MASK)
+
+        def updated(piece: Column, at: Column) -> Column:
+            ahead = rank(piece.bitwiseAND(TOKEN_MASK), token).bitwiseOR(piece.bitwiseAND(PLACE_MASK | TOKEN_MASK))
+            joined = rank(token, after).bitwiseOR(best.bitwiseAND(PLACE_MASK)).bitwiseOR(token)
+            return F.when(at == before, ahead).when(piece == best, joined).otherwise(piece)
+
+        # Inside a lambda, this is much faster than joining slices.
+        return F.transform(F.array_remove(pieces, pieces[before + 2]), updated)
 
     def step(pieces: Column, _: Column) -> Column:
         def merged(best: Column) -> Column:
-            at = F.array_position(pieces, best).cast("int")
-            return F.when(best >= NO_MERGE, pieces).otherwise(bound(at, partial(merge, pieces, best)))
+            before = F.array_position(pieces, best).cast("int") - 2
+            return F.when(best >= NO_MERGE, pieces).otherwise(bound(before, partial(merge, pieces, best)))
 
         return bound(F.array_min(pieces), merged)
 
     def finish(pieces: Column) -> Column:
-        return F.transform(F.slice(pieces, 2, F.array_size(pieces) - 2), lambda p: p.bitwiseAND(TOKEN_MASK).cast("int"))
+        return F.array_remove(F.transform(pieces, lambda piece: piece.bitwiseAND(TOKEN_MASK).cast("int")), edge)
 
     edges = F.array(F.lit(edge))
     return F.aggregate(byte_ids, bound(F.concat(edges, byte_ids, edges).cast("ARRAY<BIGINT>"), start), step, finish)

@@ -19,6 +19,9 @@ from spinledger.llm.text import is_whitespace, text_bytes, text_chunks
 # The pattern that the public 50,000-token rank files were made with. No merge reaches across its matches.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# By first byte of a character in UTF-8. Beyond ASCII, all whitespace begins with one of these four.
+NEVER_STARTS_WHITESPACE = np.array([byte > 0x20 and byte not in (0xC2, 0xE1, 0xE2, 0xE3) for byte in range(256)])
+
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
 
@@ -40,13 +43,21 @@ class Vocabulary:
 
 
 def segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """Cut texts wherever whitespace follows visible ASCII, and tell the offsets between the texts' segments.
+    """Cut texts where two bytes show that a word ends, and tell the offsets between the texts' segments.
 
-    No match of `SPLIT_PATTERN` crosses such a cut, so only the distinct segments need to be matched.
+    That is before the last whitespace ahead of a word, after it unless it is a space, and between an ASCII letter
+    and any other ASCII. No match of `SPLIT_PATTERN` depends on what lies beyond such a cut, so only the distinct
+    segments need to be matched.
     """
     data, offsets = text_bytes(texts)
+    is_letter = (data | np.uint8(0x20)) - np.uint8(ord("a")) < 26
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = is_whitespace(data[1:]) & (data[:-1] - np.uint8(0x21) < 0x5E)
+    cut[1:-1] = is_letter[:-1] & ~is_letter[1:] & (data[1:] < 0x80)
+    gaps = is_whitespace(data)
+    gaps[offsets[offsets > 0] - 1] = False
+    gaps = np.flatnonzero(gaps)
+    gaps = gaps[NEVER_STARTS_WHITESPACE[data[gaps + 1]]]
+    cut[gaps] = cut[gaps[data[gaps] != 0x20] + 1] = True
     cut[offsets] = True
     cuts = np.flatnonzero(cut)
     parts = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

@@ -4,13 +4,19 @@ import random
 import struct
 from hashlib import sha256
 
+import pyarrow as pa
+import regex
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from spinledger.llm.byte_bpe import decode, encode, round_trip_digests
-from spinledger.llm.vocabulary import Vocabulary
+from spinledger.llm.vocabulary import NEVER_STARTS_WHITESPACE, SPLIT_PATTERN, Vocabulary, segments
 from tests.comparison import bag
 from tests.llm.corpus import ODD_TEXTS, documents_of, stored_texts
 
+EDGE_CHARACTERS = "asrelZ'.@[`{7 \n\r\t\x0b\x1c\x7f\x85\xa0\u1680\u2003\u3000éя漢😀"
+
 
 def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(spark, vocabulary, encoding):
     rng = random.Random(3)
@@ -25,6 +31,22 @@ def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(spark, vocabulary
     }
 
 
+@settings(max_examples=2000, deadline=None)
+@given(st.lists(st.none() | st.text(EDGE_CHARACTERS, max_size=14), max_size=5))
+def test_segments_have_the_same_words_as_their_texts(texts):
+    parts, bounds = segments(pa.array(["skipped\n", *texts], pa.string())[1:])
+    words = [regex.findall(SPLIT_PATTERN, part) for part in parts.to_pylist()]
+    found = [sum(words[start:end], []) for start, end in zip(bounds, bounds[1:])]
+    assert found == [regex.findall(SPLIT_PATTERN, text or "") for text in texts]
+
+
+def test_words_of_other_scripts_are_cut_apart_and_no_whitespace_passes_for_a_word():
+    parts, _ = segments(pa.array(["да нет да\nand, so"]))
+    assert parts.to_pylist() == ["да", " нет", " да", "\n", "and", ",", " so"]
+    whitespace = regex.findall(r"\s", "".join(map(chr, range(0x110000))))
+    assert not any(NEVER_STARTS_WHITESPACE[character.encode()[0]] for character in whitespace)
+
+
 def test_digests_of_a_data_folder(spark, small_dir, encoding):
     def digests(text: str) -> tuple:
         ids = encoding.encode_ordinary(text)
