@@ -39,18 +39,27 @@ def is_whitespace(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | (data - np.uint8(0x09) < 5)
 
 
+def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of anything but `WHITESPACE` in the `text_bytes`."""
+    return stretches(~is_whitespace(data), offsets)
+
+
+def stretches(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The start and the length of each run of true values. No run reaches across one of the `offsets`."""
+    continues = np.zeros(len(inside) + 1, bool)
+    continues[1:-1] = inside[1:] & inside[:-1]
+    continues[offsets] = False
+    starts = np.flatnonzero(inside & ~continues[:-1])
+    return starts, np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 64-bit hash of every word in order, and the number of words in each text.
 
     A word is a run of anything but `WHITESPACE`, with A to Z taken as a to z.
     """
     data, offsets = text_bytes(texts)
-    inside = ~is_whitespace(data)
-    continues = np.zeros(len(data) + 1, bool)
-    continues[1:-1] = inside[1:] & inside[:-1]
-    continues[offsets] = False
-    starts = np.flatnonzero(inside & ~continues[:-1])
-    lengths = np.flatnonzero(inside & ~continues[1:]) + 1 - starts
+    starts, lengths = word_spans(data, offsets)
 
     lowered = np.zeros(len(data) + 8, np.uint8)
     lowered[: len(data)] = data | (data - np.uint8(ord("A")) < 26).view(np.uint8) << np.uint8(5)
