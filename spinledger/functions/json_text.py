@@ -7,6 +7,8 @@ import uuid
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+WHITE_SPACE = " \t\r\n"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -37,8 +39,12 @@ def is_complete(text: Column, parsed: Column) -> Column:
     `from_json` reads on after an error and can lose its place, as it does in a text cut off at `fals`. So
     the few texts that it rejected are judged by the strict parser as well.
     """
-    is_sound = F.try_variant_get(F.try_parse_json(_envelope(text)), f"$.{_SEAL}[1].{_SEAL}", "boolean")
-    return F.get(parsed[_SEAL], 1)[_SEAL] & (parsed["rejected"].isNull() | is_sound)
+    return F.get(parsed[_SEAL], 1)[_SEAL] & (parsed["rejected"].isNull() | is_one_value(text))
+
+
+def is_one_value(text: Column) -> Column:
+    """Whether the strict parser finds exactly one JSON value in a text."""
+    return F.try_variant_get(F.try_parse_json(_envelope(text)), f"$.{_SEAL}[1].{_SEAL}", "boolean").isNotNull()
 
 
 def _envelope(text: Column) -> Column:

@@ -7,61 +7,86 @@ which of the two layouts it has, so one reader takes both.
 
 from __future__ import annotations
 
-import uuid
+import re
 from collections.abc import Callable
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from spinledger.functions.json_text import WHITE_SPACE, is_one_value
 from spinledger.functions.text import landing_file_name, percent_encoded
+from spinledger.operators.parsing import with_computed, with_parsed_object
 from spinledger.schemas import LANDED_DOCUMENT
-from spinledger.workspace import create_folder, exists, mark, matching_paths, move_files, remove_own
+from spinledger.sources.task_files import write_named_files
+from spinledger.workspace import exists, mark, qualified
 
-# Files with one document, and files with one on each line. Spark's text writer names its own like the last.
-ONE_DOCUMENT = "*.json"
-DOCUMENT_PER_LINE = "{*.jsonl,part-*.txt}"
+# Files that are read whole, and files with a document on each line, as those that Spark names itself have.
+WHOLE_FILE = "*.json"
+DOCUMENT_PER_LINE = "{*.jsonl,part-*.txt,part-*.json}"
+TEXT = "value STRING"
+
+BYTE_ORDER_MARK = "\ufeff"
 
 # Marks a landing area, so that a reader which follows new file names can tell that it would miss documents.
 REPLACED_IN_PLACE = "_REPLACED_IN_PLACE"
 
 
 def scan_both_layouts(reader: Callable[[], DataFrameReader | DataStreamReader], folder: str) -> list[DataFrame]:
-    """A scan of the files in and below `folder` for each layout, from a new `reader` each."""
-    layouts = {ONE_DOCUMENT: True, DOCUMENT_PER_LINE: False}
-    return [
-        reader().json(folder, multiLine=multi_line, pathGlobFilter=names, recursiveFileLookup=True)
-        for names, multi_line in layouts.items()
-    ]
+    """The whole files and the lines in and below `folder` as (`file`, `modified_at`, `value`), from a new `reader` each."""
+    files, lines = (
+        reader().text(folder, wholetext=names == WHOLE_FILE, pathGlobFilter=names, recursiveFileLookup=True)
+        for names in (WHOLE_FILE, DOCUMENT_PER_LINE)
+    )
+    origin = F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_modification_time").alias("modified_at")
+    files = files.where(~F.col("_metadata.file_name").startswith("part-"))
+    return [scan.select(*origin, "value") for scan in (files, lines)]
 
 
-def read_documents(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
-    """Read the documents in and below `folder` with the declared schema.
+def belongs_to(spark: SparkSession, folder: str, file: str = "_metadata.file_path") -> Column:
+    """Whether a file lies in `folder` itself, in its partitions `key=value`, or in the `documents` of an ingestion."""
+    above_partitions = F.regexp_replace(file, r"(/[^/=]+=[^/]*|/documents)*/[^/]+\z", "")
+    return F.regexp_count(above_partitions, F.lit("[^/]+")) <= len(re.findall("[^/]+", qualified(spark, folder)))
+
 
-    A mistyped value becomes null and a cut-off document a row of nulls; `strict` fails on both instead.
+def parse_documents(texts: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Replace each text `value` by its documents, as `market` and `data` by the declared schema.
+
+    Spark's JSON source overlooks whatever follows a first document. Here a text can hold one document, an array
+    of them, or several that each begin a line. What is none of these becomes a row of nulls with its `corrupt_text`,
+    and a mistyped value becomes null. `strict` fails on both instead.
     """
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    files, lines = scan_both_layouts(lambda: spark.read.schema(LANDED_DOCUMENT).option("mode", mode), folder)
-    return files.unionByName(lines) if lines.inputFiles() else files
+    text, piece, is_corrupt = F.col("value"), F.col("piece"), F.col("document").isNull()
+    pieces = (
+        F.when(text == "", F.array())
+        .when(text.startswith("[") & is_one_value(text), F.array_compact(F.from_json(text, "ARRAY<STRING>")))
+        .when(text.contains("\n{") & ~is_one_value(text), F.split(text, r"\n(?=\{)"))
+        .otherwise(F.array(text))
+    )
+    trimmed = with_computed(texts, "value", F.ltrim(text, F.lit(BYTE_ORDER_MARK + WHITE_SPACE)))
+    parsed = with_parsed_object(trimmed.withColumn("piece", F.explode(pieces)), piece, LANDED_DOCUMENT, "document")
+    if strict:
+        complaint = F.concat(F.lit("MALFORMED_RECORD: a document is broken or mistyped in "), "file")
+        parsed = parsed.where(F.when(is_corrupt | F.col("mistyped"), F.raise_error(complaint)).otherwise(True))
+    return parsed.select(*texts.drop("value").columns, "document.*", F.when(is_corrupt, piece).alias("corrupt_text"))
 
 
-def publish_documents(documents: DataFrame, landing: str) -> None:
-    """Replace the file `new_releases_<market>.json` of each market in `documents`, which has one row per market.
+def read_documents(spark: SparkSession, folder: str, *, strict: bool = False) -> DataFrame:
+    """`parse_documents` for the files that belong to `folder`. A copy in another folder below it isn't read."""
+    files, lines = scan_both_layouts(lambda: spark.read, folder)
+    texts = files.unionByName(lines) if lines.inputFiles() else files
+    return parse_documents(texts.where(belongs_to(spark, folder, "file")), strict=strict)
 
-    Spark names its files itself, so they are written out of sight and then renamed. A reader never finds half a file.
-    """
-    spark = documents.sparkSession
-    staging = create_folder(spark, f"{landing}/_staging-{uuid.uuid4().hex}")
-    named = documents.select(percent_encoded(landing_file_name(F.col("market"))).alias("name"), "document")
-    try:
-        named.write.mode("append").partitionBy("name").text(staging)
-        mark(spark, f"{landing}/{REPLACED_IN_PLACE}")
-        written = matching_paths(spark, staging, "name=*/part-*")
-        names = {path: unquote(path.partition("/")[0].removeprefix("name=")) for path in written}
-        move_files(spark, {f"{staging}/{path}": f"{landing}/{name}" for path, name in names.items()}, replace=True)
-    finally:
-        remove_own(spark, staging)
+
+def open_landing_area(spark: SparkSession, landing: str) -> None:
+    mark(spark, f"{landing}/{REPLACED_IN_PLACE}")
+
+
+def publish_documents(documents: DataFrame, landing: str) -> None:
+    """Replace the file `new_releases_<market>.json` of each market in `documents`, which has one row per market."""
+    open_landing_area(documents.sparkSession, landing)
+    name = percent_encoded(landing_file_name(F.col("market")))
+    write_named_files(documents.select(name.alias("name"), F.col("document").alias("content")), landing)
 
 
 def holds_landing_area(spark: SparkSession, folder: str) -> bool:
@@ -71,7 +96,7 @@ def holds_landing_area(spark: SparkSession, folder: str) -> bool:
 
 def read_document_texts(spark: SparkSession, landing: str) -> DataFrame:
     """The unparsed `document` texts of a landing area."""
-    return spark.read.text(landing, pathGlobFilter=ONE_DOCUMENT).select(F.col("value").alias("document"))
+    return spark.read.text(landing, wholetext=True, pathGlobFilter=WHOLE_FILE).toDF("document")
 
 
 def write_run_documents(documents: DataFrame, folder: str) -> None:

@@ -7,36 +7,33 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.dates import utc_day
 from spinledger.plans.loading.facts import flatten_tracks
-from spinledger.schemas import LANDED_DOCUMENT
 from spinledger.sources.history import HistoryTable
-from spinledger.sources.landing import holds_landing_area, scan_both_layouts
-from spinledger.sources.tables import no_rows
+from spinledger.sources.landing import TEXT, holds_landing_area, parse_documents, scan_both_layouts
 from spinledger.streaming.runner import arrivals, catch_up
-from spinledger.workspace import exists
 
 
-def load_new_files(spark: SparkSession, inbox: str, target: str, state_dir: str) -> DataFrame:
+def load_new_files(spark: SparkSession, inbox: str, target: str | HistoryTable, state_dir: str) -> DataFrame:
     """Append the tracks of the document files not loaded before to the history table `target`; return it.
 
     Files are known by their path, so each version needs a name of its own, such as `<file_id>-<name>.json`. A
     landing area, whose files are replaced in place, is therefore refused. The load date is the day in an
     enclosing folder `written_on=<day>`, or else the UTC day on which the file was last modified. Batch loads
-    can append to the same table before and after.
+    can append to the same table before and after. A table given by its path also keeps each row's `file_id`.
     """
     if holds_landing_area(spark, inbox):
         raise ValueError(f"The documents in {inbox} are replaced in place, so only the batch load can follow them.")
-    history = HistoryTable(target, lineage="file_id BIGINT")
-    folder_day = F.regexp_extract("_metadata.file_path", r"/written_on=([0-9-]+)/", 1).try_cast("date")
+    history = HistoryTable(target, lineage="file_id BIGINT") if isinstance(target, str) else target
+    folder_day = F.regexp_extract("file", r"/written_on=([0-9-]+)/", 1).try_cast("date")
     origin = {
-        "file_id": F.regexp_extract("_metadata.file_name", r"^(-?[0-9]+)-", 1).try_cast("long"),
-        "load_date": F.coalesce(folder_day, utc_day("_metadata.file_modification_time")),
+        "file_id": F.regexp_extract("file", r"/(-?[0-9]+)-[^/]*\z", 1).try_cast("long"),
+        "load_date": F.coalesce(folder_day, utc_day("modified_at")),
     }
-    scans = scan_both_layouts(lambda: arrivals(spark, LANDED_DOCUMENT), inbox)
-    files, lines = (scan.withColumns(origin) for scan in scans)
+    files, lines = scan_both_layouts(lambda: arrivals(spark, TEXT), inbox)
+    documents = parse_documents(files.unionByName(lines).withColumns(origin))
 
     def append(facts: DataFrame, batch_id: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         history.append_once(facts, f"{stream_id}-{batch_id}")
 
-    catch_up(spark, flatten_tracks(files.unionByName(lines), *origin).writeStream.foreachBatch(append), state_dir)
-    return history.read(spark) if exists(spark, target) else no_rows(spark, history.schema.toDDL())
+    catch_up(spark, flatten_tracks(documents, *origin).writeStream.foreachBatch(append), state_dir)
+    return history.read_if_any(spark)

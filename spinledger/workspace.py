@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from fnmatch import fnmatchcase
 from weakref import WeakKeyDictionary
 
@@ -89,6 +89,24 @@ def supersede(table: DataFrame, rows: DataFrame) -> DataFrame:
     return stored
 
 
+def written_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> str:
+    """The address of a folder in `folder` that `write` has filled. It is called unless an earlier call came to its end.
+
+    Each call writes to a new folder, which is marked afterwards, so what a stopped one left behind is never read.
+    """
+    if complete := matching_paths(spark, folder, "*.complete"):
+        return qualified(spark, f"{folder}/{complete[0].removesuffix('.complete')}")
+    attempt = create_folder(spark, f"{folder}/{uuid.uuid4().hex}")
+    write(attempt)
+    mark(spark, f"{attempt}.complete")
+    return attempt
+
+
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the entries directly in `folder`; none if it doesn't exist yet."""
     file_system, path = _locate(spark, folder)
@@ -117,25 +135,16 @@ def mark(spark: SparkSession, location: str) -> None:
     file_system.createNewFile(path)
 
 
-def move_files(spark: SparkSession, targets: Mapping[str, str], *, replace: bool = False) -> None:
-    """Give each file its target path on the same file system.
-
-    Paths that are ever replaced must always be written with `replace`. It leaves a local file's checksum behind,
-    where a plain move would put one beside the target that the next file doesn't match.
-    """
+def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
+    """Give each file its target path, a new one on the same file system."""
     if not targets:
         return
     file_system, _ = _locate(spark, next(iter(targets)))
-    as_path, rename = _hadoop(spark, "Path"), _hadoop(spark, "Options$Rename")
-    overwrite = spark.sparkContext._gateway.new_array(rename, 1)
-    overwrite[0] = rename.OVERWRITE
+    as_path = _hadoop(spark, "Path")
     for folder in {target.rpartition("/")[0] for target in targets.values()}:
         file_system.mkdirs(as_path(folder))
     for source, target in targets.items():
-        old, new = as_path(source), as_path(target)
-        if replace:
-            _hadoop(spark, "FileUtil").rename(file_system, old, new, overwrite)
-        elif not file_system.rename(old, new):
+        if not file_system.rename(as_path(source), as_path(target)):
             raise OSError(f"Could not move {source} to {target}.")
 
 

@@ -118,8 +118,8 @@ def test_history_can_be_a_catalog_table_or_another_format(spark, landing, tmp_pa
         load_landing(spark, str(landing), table, MONDAY)
         load_landing(spark, str(landing), table, MONDAY)
         assert bag(table.read(spark)) == bag(dated(MONDAY) * 2)
-        with pytest.raises(ValueError):
-            table.replace_dates(table.read(spark))
+    with pytest.raises(ValueError):
+        orc.replace_dates(orc.read(spark))
 
 
 def test_backfill_leaves_earlier_files_alone_and_rebuilding_can_be_repeated(spark, history):
