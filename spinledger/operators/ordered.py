@@ -17,6 +17,14 @@ from spinledger.workspace import materialize
 SLICE = "_slice"
 
 
+def consecutive_parts(rows: DataFrame, position: Column, count: int) -> list[Column]:
+    """Conditions that cut the rows by a whole number into `count` parts of about equal size. Ties stay together."""
+    fractions = [step / count for step in range(1, count + 1)]
+    bounds = rows.agg(F.percentile_approx(position, fractions, 100)).first()[0] or []
+    number = sum(((position > bound).cast("int") for bound in bounds[:-1]), F.lit(0))
+    return [number == part for part in range(count)]
+
+
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], into: str) -> DataFrame:
     """Add each row's position, from 0, among the rows of its key in ascending `order`.
 

@@ -38,18 +38,21 @@ def send_listing_requests(due: DataFrame, api: WebApi, log_path: str) -> DataFra
     return write_table(api.get_listings(requests), log_path)
 
 
-def send_track_requests(entries: DataFrame, api: WebApi, log_path: str) -> DataFrame:
-    """Ask for the tracks of each listing entry, in batches with a pause after each; store every attempt
-    and return them. A throttled request is tried once more."""
+def track_requests(entries: DataFrame, api: WebApi) -> DataFrame:
+    """The request for the tracks of each listing entry, in batches with a pause after each."""
     in_listing = Window.partitionBy(*LISTING_KEY).orderBy("album_pos")
     ends_batch = (F.row_number().over(in_listing) % BATCH_SIZE == 0) | F.lead("album_pos").over(in_listing).isNull()
-    requests = entries.select(
+    return entries.select(
         *ENTRY_KEY,
         "album_id",
         responses.tracks_url(api).alias("url"),
         F.when(ends_batch, PAUSE_AFTER_BATCH_SECONDS).otherwise(0).alias("pause_seconds"),
     )
-    return write_table(api.get_tracks(requests), log_path)
+
+
+def send_track_requests(entries: DataFrame, api: WebApi, log_path: str) -> DataFrame:
+    """Send the entries' `track_requests`, store every attempt and return them. A throttled one is tried once more."""
+    return write_table(api.get_tracks(track_requests(entries, api)), log_path)
 
 
 def fetch_listings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

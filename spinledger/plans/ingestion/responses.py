@@ -91,6 +91,15 @@ def successes(track_log: DataFrame, fields: str) -> DataFrame:
     return parse_track_answers(track_log.where(F.col("status") == OK), fields).where(F.col("answer").isNotNull())
 
 
+def items_text() -> Column:
+    """The JSON text of `items` in an `answer` that was parsed with `items STRING`; null if it has none."""
+    items, body = F.col("answer.items"), F.col("body")
+    # Read as a string, an array or object stays JSON text. But a null looks like a missing key, and a
+    # string loses its quotes, so those rare answers are parsed again.
+    is_json_text = items.isNotNull() & ~body.rlike(r'"items"\s*:\s*"')
+    return F.when(is_json_text, items).otherwise(F.to_json(json_text.member(F.try_parse_json(body), "items")))
+
+
 def attempt_order() -> Column:
     """Orders the attempts for one album within a listing, where it may stand more than once."""
     return F.struct("album_pos", "attempt")

@@ -215,3 +215,22 @@ WITH {RESPONSES}, latest AS (
 SELECT run_id, market, album_pos, track_pos, album ->> '$.release_date' AS release_date, {TRACK_COLUMNS},
     source_run_id, source_market
 FROM recovered"""
+
+INCREMENTAL_TRACK_FETCH = f"""
+WITH RECURSIVE {RESPONSES}, {FINAL_ATTEMPTS}, queue AS MATERIALIZED (
+    SELECT run_id, market, album_pos, album_id, retried, epoch_us(started_at) AS started,
+        row_number() OVER (ORDER BY started_at, run_id, market, album_pos) AS place,
+        CASE WHEN succeeded THEN nullif(len(json_extract(answer, '$.items[*]')), 0)::INT END AS tracks
+    FROM final_attempts JOIN ingest_runs USING (run_id)
+), stored AS (
+    SELECT min(place) AS place FROM queue WHERE tracks > 0 GROUP BY album_id
+    UNION ALL
+    SELECT min(later.place) FROM stored JOIN queue USING (place) JOIN queue later USING (album_id)
+    WHERE later.tracks > 0 AND later.started - queue.started >= 336 * 3600000000 GROUP BY album_id
+)
+SELECT e.run_id, e.market, e.album_pos, e.album_id,
+    CASE WHEN a.place IS NULL THEN 'failed' WHEN a.place = e.place THEN 'api' ELSE 'store' END AS source,
+    CASE WHEN a.place < e.place THEN 0 WHEN e.retried THEN 2 ELSE 1 END AS attempts,
+    a.run_id AS answer_run_id, a.tracks AS track_count
+FROM queue e LEFT JOIN (FROM stored JOIN queue USING (place)) a
+    ON a.album_id = e.album_id AND a.place <= e.place AND e.started - a.started < 336 * 3600000000"""

@@ -36,6 +36,9 @@ class BatchLog:
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)))
         replacing_partitions(typed.withColumn(BATCH, F.lit(batch_id)), BATCH).parquet(self.path)
 
+    def folder(self, batch_id: int) -> str:
+        return f"{self.path}/{BATCH}={batch_id}"
+
     def batch_ids(self, spark: SparkSession) -> list[int]:
         names = (name.partition("=") for name in child_names(spark, self.path))
         return sorted(int(value) for column, _, value in names if column == BATCH)
@@ -47,8 +50,7 @@ class BatchLog:
         stored = [number for number in self.batch_ids(spark) if batch_ids is None or number in batch_ids]
         if not stored:
             return no_rows(spark, schema)
-        folders = [f"{self.path}/{BATCH}={number}" for number in stored]
-        return spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return spark.read.schema(schema).option("basePath", self.path).parquet(*map(self.folder, stored))
 
     def read_before(self, spark: SparkSession, batch_id: int) -> DataFrame:
         return self.read(spark, range(batch_id))

@@ -32,17 +32,17 @@ class RecordedApi(WebApi):
 
     listing_log: DataFrame = field(repr=False)
     track_log: DataFrame = field(repr=False)
-    client: Client = Client(transport=recorded_answer, wait=skip_waiting)
+    client: Client = Client(transport=recorded_answer, wait=skip_waiting, journal=False)
 
     def get_listings(self, requests: DataFrame) -> DataFrame:
         keys = ["run_id", "market"]
         recorded = self.listing_log.groupBy(*keys).agg(F.first(F.struct("status", "body")).alias("recorded_1"))
         return super().get_listings(requests.join(never_broadcast(recorded), keys, "left"))
 
-    def get_tracks(self, requests: DataFrame) -> DataFrame:
+    def get_tracks(self, requests: DataFrame, **how) -> DataFrame:
         keys = ["run_id", "market", "album_pos"]
         answer = F.struct("status", "body", "retry_after")
         recorded = self.track_log.groupBy(*keys).agg(
             *(F.first(F.when(F.col("attempt") == n, answer), ignorenulls=True).alias(f"recorded_{n}") for n in (1, 2))
         )
-        return super().get_tracks(requests.join(never_broadcast(recorded), keys, "left"))
+        return super().get_tracks(requests.join(never_broadcast(recorded), keys, "left"), **how)

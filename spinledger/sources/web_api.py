@@ -10,14 +10,19 @@ import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
+from itertools import count
 from typing import Any, NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spinledger.operators.shipping import ship_with_tasks
+from spinledger.sources.task_files import TaskFolder
+from spinledger.workspace import qualified, working_folder
 
 ship_with_tasks(__name__)
 
@@ -29,8 +34,8 @@ WHOLE_SECONDS = "[0-9]{1,9}"
 DEFAULT_RETRY_SECONDS = 1
 
 ATTEMPT_SCHEMA = (
-    "attempt INT, requested_at TIMESTAMP, logged_at TIMESTAMP, status INT, retry_after STRING, body STRING, "
-    "error STRING, wait_seconds INT, is_final BOOLEAN"
+    "url STRING, page INT, attempt INT, requested_at TIMESTAMP, logged_at TIMESTAMP, status INT, retry_after STRING, "
+    "body STRING, error STRING, wait_seconds INT, is_final BOOLEAN"
 )
 
 
@@ -48,6 +53,15 @@ class Answer(NamedTuple):
     body: str | None = None
     retry_after: str | None = None
 
+    def page(self) -> dict | None:
+        """The parsed body, if the status is 200 and the body is a JSON object with an array of `items`."""
+        try:
+            # `int` rejects the words NaN and Infinity, which Python would accept although JSON doesn't.
+            value = json.loads(self.body or "", parse_constant=int) if self.status == OK else None
+        except (ValueError, RecursionError):
+            return None
+        return value if isinstance(value, dict) and isinstance(value.get("items"), list) else None
+
 
 def http_get(request: Request) -> Answer:
     """The transport for a live API."""
@@ -73,8 +87,11 @@ def bearer_headers(token_url: str, client_id: str, client_secret: str) -> dict[s
 class Client:
     """How requests are sent. It travels with the tasks, so `headers` never become part of any row.
 
-    `workers` tasks send at once, by default one per core. Each keeps to an equal part of
-    `requests_per_second`, so together they stay under the limit without talking to each other.
+    `workers` tasks send at once, by default one per core. They share `requests_per_second` in proportion to their
+    requests, so together they use the whole limit, and stay under it, without talking to each other.
+
+    Every attempt is noted in the shared folder `journal` as soon as it is made, and a task that runs again takes
+    from there what it had sent. True stands for a folder that lasts as long as the application, and False for none.
     """
 
     transport: Callable[[Request], Answer] = http_get
@@ -82,12 +99,30 @@ class Client:
     wait: Callable[[float], None] = time.sleep
     workers: int | None = None
     requests_per_second: float | None = None
+    journal: str | bool = True
+
+
+class Lanes(NamedTuple):
+    """Rows with equal `keys` stay with one worker, which takes them in `order`. The aggregate `work` tells how many
+    requests some rows will make, if that isn't one each."""
+
+    keys: Sequence[str] = ("run_id", "market")
+    order: Sequence[str] = ()
+    work: Column | None = None
+
+
+# What a worker does for a row. It is given a function that asks for an address and returns the final answer.
+Errand = Callable[[Mapping[str, Any], Callable[[str], Answer]], Any]
+
+
+def ask_once(row: Mapping[str, Any], get: Callable[[str], Answer]) -> None:
+    get(row["url"])
 
 
 @dataclass(frozen=True)
 class WebApi:
-    """The API's two endpoints. Nothing is sent until the returned attempts are computed, and everything
-    is sent again each time they are, so callers store them once and work from the stored table."""
+    """The API's two endpoints. Nothing is sent until the returned attempts are computed, so callers store them
+    once and work from the stored table."""
 
     client: Client = Client()
     listing_url: str = "https://api.music.example/v1/new-releases?limit={limit}&market={market}"
@@ -96,39 +131,53 @@ class WebApi:
     def get_listings(self, requests: DataFrame) -> DataFrame:
         return send_requests(requests, self.client, ["run_id", "market"], retry=False)
 
-    def get_tracks(self, requests: DataFrame) -> DataFrame:
-        return send_requests(requests, self.client, ["run_id", "market", "album_pos", "album_id"], retry=True)
+    def get_tracks(self, requests: DataFrame, **how) -> DataFrame:
+        return send_requests(requests, self.client, ["run_id", "market", "album_pos", "album_id"], retry=True, **how)
 
 
-def send_requests(requests: DataFrame, client: Client, identity: Sequence[str], *, retry: bool) -> DataFrame:
-    """Send each row's `url`, then pause for its `pause_seconds`; return one row per attempt.
+def send_requests(
+    requests: DataFrame,
+    client: Client,
+    identity: Sequence[str],
+    *,
+    retry: bool,
+    errand: Errand = ask_once,
+    lanes: Lanes = Lanes(),
+) -> DataFrame:
+    """Run the `errand` for each row, by default one request for its `url`, and return one row per attempt.
 
-    A listing's requests stay with one worker, in the order of `identity`. With `retry`, a throttled
-    request is sent once more after the time that the API asks for. A failure of the transport becomes a
+    A row's first request is followed by its `pause_seconds`, and `page` counts its requests from 0. With `retry`, a
+    throttled request is sent once more after the time that the API asks for. A failure of the transport becomes a
     row with null `status` and the kind of `error`, and stops nothing.
     """
-    workers = client.workers or requests.sparkSession.sparkContext.defaultParallelism
-    spacing = workers / client.requests_per_second if client.requests_per_second else 0.0
-    kept = [*identity, "url"]
+    spark, kept = requests.sparkSession, list(dict.fromkeys([*identity, *lanes.order]))
+    workers = client.workers or spark.sparkContext.defaultParallelism
+    dealt = requests.withColumn("worker", F.pmod(F.hash(*lanes.keys), F.lit(workers)))
+    spacings = _spacings(dealt, lanes, client.requests_per_second) if client.requests_per_second else {}
+    journal = working_folder(spark, "answers") if client.journal is True else client.journal
+    journal = journal and qualified(spark, journal)
     schema = StructType([*requests.select(*kept).schema, *StructType.fromDDL(ATTEMPT_SCHEMA)])
     names, types = schema.names, to_arrow_schema(StructType.fromDDL(ATTEMPT_SCHEMA)).types
 
     def send_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sender = _Sender(client, identity, retry, spacings, TaskFolder(journal) if journal else None)
         for batch in batches:
-            made = [
-                (number, *attempt)
-                for number, row in enumerate(batch.to_pylist())
-                for attempt in _attempts(row, client, spacing, retry)
-            ]
-            if made:
+            rows = enumerate(batch.to_pylist())
+            if made := [(number, *attempt) for number, row in rows for attempt in sender.run(errand, row)]:
                 numbers, *columns = zip(*made)
                 outcome = [pa.array(values, kind) for values, kind in zip(columns, types)]
                 yield pa.record_batch([*batch.select(kept).take(list(numbers)).columns, *outcome], names=names)
 
-    ordered = requests.repartition(workers, "run_id", "market").sortWithinPartitions(*identity)
+    ordered = dealt.repartitionById(workers, "worker").sortWithinPartitions(*lanes.keys, *lanes.order, *identity)
     return ordered.mapInArrow(send_batches, schema)
 
 
+def _spacings(dealt: DataFrame, lanes: Lanes, requests_per_second: float) -> dict[int, float]:
+    """The seconds between two requests of each worker that has any, such that all finish together."""
+    loads = dict(dealt.groupBy("worker").agg(F.count("*") if lanes.work is None else lanes.work).collect())
+    return {worker: sum(loads.values()) / load / requests_per_second for worker, load in loads.items()}
+
+
 def retry_seconds(retry_after: str | None) -> int:
     return int(retry_after) if re.fullmatch(WHOLE_SECONDS, retry_after or "") else DEFAULT_RETRY_SECONDS
 
@@ -137,23 +186,63 @@ def _now_micros() -> int:
     return time.time_ns() // 1000
 
 
-def _attempts(row: Mapping[str, Any], client: Client, spacing: float, retry: bool) -> Iterator[tuple]:
-    """Make one request's attempts and yield each as the values of `ATTEMPT_SCHEMA`."""
-    waited = 0
-    for attempt in (1, 2):
+@dataclass
+class _Sender:
+    """One task's way to the API."""
+
+    client: Client
+    identity: Sequence[str]
+    retry: bool
+    spacings: Mapping[int, float]
+    journal: TaskFolder | None
+    # The pause after the last attempt that came from the journal. The task that made it may not have sat through it.
+    owed: float = 0.0
+
+    def run(self, errand: Errand, row: Mapping[str, Any]) -> list[tuple]:
+        """The attempts that the errand makes for a row, each as the values of `ATTEMPT_SCHEMA`."""
+        made, pages = [], count()
+
+        def get(url: str) -> Answer:
+            page, waited = next(pages), 0
+            for attempt in (1, 2):
+                is_new, (sent_at, answered_at, answer, error) = self._attempt(url, attempt, row)
+                status, body, retry_after = answer
+                again = self.retry and attempt == 1 and status == THROTTLED
+                asked = url, page, attempt, sent_at, answered_at
+                made.append((*asked, status, retry_after, body, error, waited, not again))
+
+                waited = retry_seconds(retry_after) if again else 0 if page else row["pause_seconds"]
+                self.owed = max(waited, self.spacings.get(row["worker"], 0) - (answered_at - sent_at) / 1e6)
+                if is_new:
+                    self._pause()
+                if not again:
+                    return Answer(*answer)
+
+        errand(row, get)
+        return made
+
+    def _attempt(self, url: str, attempt: int, row: Mapping[str, Any]) -> tuple[bool, Sequence]:
+        """Whether the attempt had to be sent, and its two times, its answer and its error."""
+        if self.journal is None:
+            return True, self._send(Request(url, self.client.headers, attempt, row))
+        name = sha256(repr([url, attempt, *(row[key] for key in self.identity)]).encode()).hexdigest()
+        if noted := self.journal.read(name):
+            return False, json.loads(noted)
+        outcome = self._send(Request(url, self.client.headers, attempt, row))
+        self.journal.commit([(name, json.dumps(outcome).encode())])
+        return True, outcome
+
+    def _send(self, request: Request) -> tuple:
+        self._pause()
         sent_at = _now_micros()
         try:
-            answer, error = client.transport(Request(row["url"], client.headers, attempt, row)), None
+            answer, error = self.client.transport(request), None
         except Exception as failure:
             # Only the kind is kept, because a message can quote the headers.
             answer, error = Answer(None), type(failure).__name__
-        answered_at = _now_micros()
-        again = retry and attempt == 1 and answer.status == THROTTLED
-        yield attempt, sent_at, answered_at, answer.status, answer.retry_after, answer.body, error, waited, not again
-
-        waited = retry_seconds(answer.retry_after) if again else row["pause_seconds"]
-        pause = max(waited, spacing - (answered_at - sent_at) / 1e6)
-        if pause > 0:
-            client.wait(pause)
-        if not again:
-            return
+        return sent_at, _now_micros(), answer, error
+
+    def _pause(self) -> None:
+        if self.owed > 0:
+            self.client.wait(self.owed)
+        self.owed = 0
