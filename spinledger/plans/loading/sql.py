@@ -102,3 +102,23 @@ present AS (
 )
 SELECT p.run_id, source_run_id, p.market, release_date, track_name, duration_ms, artists, load_date
 FROM present p JOIN entry_facts f ON f.run_id = p.source_run_id AND f.market = p.market"""
+
+FAILED_MARKET_REPORT = f"""
+WITH {RESPONSES}, {ENTRY_FACTS},
+turns AS (
+    SELECT run_id, make_timestamp(epoch_us(started_at))::DATE AS day,
+        row_number() OVER (ORDER BY started_at, run_id) AS turn
+    FROM ingest_runs
+), sizes AS (SELECT run_id, market, count(*) AS size FROM entry_facts GROUP BY ALL),
+due AS (
+    SELECT *, bool_or(usable) OVER (PARTITION BY run_id) IS NOT TRUE AS whole_run_failed,
+        arg_max({{'run_id': run_id, 'day': day, 'size': size}}, turn) FILTER (usable)
+            OVER (PARTITION BY market ORDER BY turn) AS stale
+    FROM (FROM turns, markets) LEFT JOIN listings USING (run_id, market) LEFT JOIN sizes USING (run_id, market)
+)
+SELECT run_id, market,
+    CASE WHEN usable IS NULL THEN 'not_recorded' WHEN status IS NULL THEN 'no_answer'
+        WHEN status = 200 THEN 'unusable' ELSE 'http_error' END AS cause,
+    status, body, stale.run_id AS stale_run_id, (day - stale.day)::INT AS stale_days,
+    coalesce(stale.size, 0) AS stale_rows, whole_run_failed
+FROM due WHERE usable IS NOT TRUE"""

@@ -17,6 +17,7 @@ from pyspark.errors import AnalysisException
 from spinledger.operators.shipping import ship_with_tasks
 from spinledger.plans.ingestion import documents, fetching, monitoring
 from spinledger.plans.loading.facts import StageCounts, load_landing
+from spinledger.plans.loading.failures import report_live_failures
 from spinledger.plans.loading.refresh import failed_markets, refresh_from_api, weekly_refresh_cycle
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.markets import market_table
@@ -116,11 +117,11 @@ def test_tracks_are_asked_for_in_order_with_a_pause_after_every_ten(spark, tmp_p
     assert events(tmp_path / "diary") == ["DK?50", 5, *ids[:10], 2, *ids[10:20], 2, *ids[20:], 2]
 
 
-def test_workers_split_the_rate_limit_evenly(spark, tmp_path):
+def test_a_worker_that_is_alone_gets_the_whole_rate_limit(spark, tmp_path):
     script = {"DK?50": [listing("a", "a", "a")], "a": [tracks()]}
     api = scripted_api(script, tmp_path / "diary", workers=3, requests_per_second=0.1)
     run_ingestion(spark, api, tmp_path / "run", "DK")
-    assert events(tmp_path / "diary")[1::2] == pytest.approx([30] * 4, abs=1)
+    assert events(tmp_path / "diary")[1::2] == pytest.approx([10] * 4, abs=1)
 
 
 def test_an_album_can_be_fetched_once_for_all_markets(spark, tmp_path):
@@ -147,6 +148,8 @@ def test_a_failed_market_is_loaded_from_its_stale_document(spark, tmp_path):
     assert refresh(2, both, 8) == StageCounts(2, 2, 3, 3)
     assert refresh(3, {"DK?50": [Answer(500)], "NO?50": [listing()]}, 15) == StageCounts(2, 1, 2, 2)
     assert failed_markets(spark, str(tmp_path / "cycle"), 3).collect() == [("DK", 500, "failed")]
+    ((*failure, stale_days, stale_rows),) = report_live_failures(spark, str(tmp_path / "cycle"), 3).collect()
+    assert (failure, stale_rows) == (["DK", 500, "failed", None], 2) and stale_days in (0, 1)
     loaded = [(row.load_date.day, row.track_name) for row in history.read(spark).collect()]
     assert sorted(loaded) == [(8, "One"), (8, "Three"), (8, "Two"), (15, "One"), (15, "Two")]
 
