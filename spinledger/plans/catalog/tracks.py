@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from spinledger.functions.text import joined_names
 from spinledger.operators.ranking import last_per_key
 from spinledger.plans.catalog.sightings import TRACK_ORDER, track_sightings
-from spinledger.sources.batch_tables import KeyedTable
+from spinledger.sources.batch_tables import BatchLog
 from spinledger.sources.tables import output_folder, read_archive, write_table
-from spinledger.workspace import discard, materialize
+from spinledger.workspace import claim, folder_bytes, remove_own
 
 _DETAILS = ["album_id", "track_name", "duration_ms", "is_explicit", "artists"]
 _STORED_TRACK = (
@@ -26,20 +26,29 @@ class TrackCatalog:
     """A stored table with one current row per track id.
 
     Each row remembers which sighting its details came from, so a late document adds to the counts but
-    never overwrites newer values, and it doesn't matter where the batches are cut. A batch reads only
-    those of the `buckets` that hold its tracks, so a large catalog should be created with many.
+    never overwrites newer values, and rows combine alike in any order. A batch therefore reads nothing of the
+    catalog: it adds its own combined rows to the `changes`, and a reader combines those with the last of the
+    `snapshots`. A new snapshot is written once the changes outweigh both the old one and `least_compacted_bytes`,
+    so all snapshots together cost about as much as the changes did.
     """
 
     path: str
-    buckets: int = 16
+    least_compacted_bytes: int = 64 * 2**20
 
     @property
-    def table(self) -> KeyedTable:
-        return KeyedTable(self.path, _STORED_TRACK, ["track_id"], buckets=self.buckets)
+    def changes(self) -> BatchLog:
+        return BatchLog(f"{self.path}/changes", _STORED_TRACK)
+
+    @property
+    def snapshots(self) -> BatchLog:
+        return BatchLog(f"{self.path}/snapshots", _STORED_TRACK)
 
     def merge(self, documents: DataFrame, batch_id: int) -> None:
         """Insert the batch's new tracks and update its known ones. Batches are numbered upwards, and one
         that is merged again under its number changes nothing."""
+        spark = documents.sparkSession
+        if batch_id in self.changes.batch_ids(spark) or [batch_id] <= self.snapshots.batch_ids(spark)[-1:]:
+            return
         sightings = track_sightings(documents).select(
             "track_id",
             F.col("album.id").alias("album_id"),
@@ -51,16 +60,33 @@ class TrackCatalog:
             F.lit(1).alias("sighting_count"),
             *TRACK_ORDER,
         )
-        arrived = materialize(_combine(sightings))
-        known = self.table.read_before(batch_id, arrived.select("track_id"))
-        self.table.upsert(_combine(arrived.unionByName(known)), batch_id)
-        discard(arrived)
+        self.changes.write(_combine(sightings), batch_id)
+        claim(self.changes.folder(batch_id))
+
+        base, later = ([log.folder(number) for number in numbers] for log, numbers in self._current(spark))
+        old_bytes, new_bytes = (sum(folder_bytes(spark, folder) for folder in folders) for folders in (base, later))
+        if new_bytes > max(old_bytes, self.least_compacted_bytes):
+            last = self.changes.batch_ids(spark)[-1]
+            self.snapshots.write(self._rows(spark), last)
+            claim(self.snapshots.folder(last))
+            for folder in base + later:
+                remove_own(spark, folder)
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return self.table.read(spark).select(
+        return self._rows(spark).select(
             "track_id", *_DETAILS, "first_seen_at", F.col("fetched_at").alias("last_seen_at"), "sighting_count"
         )
 
+    def _current(self, spark: SparkSession) -> list[tuple[BatchLog, list[int]]]:
+        """The last snapshot, if there is one, and the changes after it."""
+        base = self.snapshots.batch_ids(spark)[-1:]
+        later = [number for number in self.changes.batch_ids(spark) if [number] > base]
+        return [(self.snapshots, base), (self.changes, later)]
+
+    def _rows(self, spark: SparkSession) -> DataFrame:
+        base, later = (log.read(spark, numbers) for log, numbers in self._current(spark))
+        return _combine(base.unionByName(later))
+
 
 def _combine(rows: DataFrame) -> DataFrame:
     return (

@@ -1,6 +1,7 @@
 """What the history jobs return, in plain DuckDB SQL over views named after the tables."""
 
 from spinledger.plans.catalog.sql import SIGHTINGS, joined_names
+from spinledger.plans.loading.sql import FILES, WEEKLY_REFRESH_CYCLE
 
 ARCHIVE_FACTS = f"""{SIGHTINGS}, facts AS (
     SELECT market, album.release_date, track.name AS track_name, track.duration_ms,
@@ -139,3 +140,28 @@ SELECT artists, artist_pos, artist.id AS artist_id, artist.name AS artist_name,
     coalesce(lineup_count, 0) AS lineup_count, row_count
 FROM (SELECT artists, count(*) AS row_count FROM track_history WHERE artists <> '' GROUP BY artists)
 LEFT JOIN members USING (artists)"""
+
+ENTRY = "market, release_date, track_name, duration_ms, artists"
+
+SNAPSHOT_FIGURES = f"""count(*) AS row_count, count(DISTINCT ({ENTRY})) AS distinct_rows,
+    coalesce(sum(duration_ms), 0)::BIGINT AS duration_ms_total"""
+
+ASSEMBLE_FULL_HISTORY = f"""
+WITH offered AS (
+    SELECT 1 AS rank, load_date, {ENTRY} FROM track_history
+    UNION ALL (WITH {ARCHIVE_FACTS} SELECT 2, load_date, {ENTRY} FROM facts)
+    UNION ALL (WITH {FILES} SELECT 3, written_on, {ENTRY} FROM file_facts)
+    UNION ALL SELECT 4, load_date, {ENTRY} FROM ({WEEKLY_REFRESH_CYCLE})
+)
+SELECT load_date, market, ['history', 'archive', 'files', 'logs'][rank] AS source, row_count,
+    (sum(row_count) OVER snapshot - row_count)::BIGINT AS rows_skipped, duration_ms_total, distinct_rows
+FROM (SELECT load_date, market, rank, {SNAPSHOT_FIGURES} FROM offered GROUP BY ALL)
+WINDOW snapshot AS (PARTITION BY load_date, market) QUALIFY rank = min(rank) OVER snapshot"""
+
+RETIRE_OLD_LOADS = f"""
+SELECT load_date, market,
+    CASE WHEN max(load_date) OVER () - load_date <= 56
+        OR load_date = max(load_date) OVER (PARTITION BY market, date_trunc('month', load_date))
+        THEN 'history' ELSE 'cold' END AS tier,
+    row_count, distinct_rows, duration_ms_total
+FROM (SELECT load_date, market, {SNAPSHOT_FIGURES} FROM track_history GROUP BY ALL)"""

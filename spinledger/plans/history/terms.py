@@ -11,6 +11,8 @@ from spinledger.workspace import materialize
 TRACK = ["track_name", "artists", "duration_ms"]
 # Two rows are the same entry if they differ in nothing but their load date.
 ENTRY = ["market", "release_date", "track_name", "duration_ms", "artists"]
+# A snapshot is all rows of one market in one load. Null is a market of its own.
+SNAPSHOT = ["load_date", "market"]
 
 
 def listed_tracks(history: DataFrame) -> DataFrame:
@@ -38,6 +40,16 @@ def total_duration() -> Column:
     return F.coalesce(F.sum("duration_ms"), F.lit(0)).alias("duration_ms_total")
 
 
+def snapshot_figures(history: DataFrame) -> DataFrame:
+    """Each snapshot's `row_count`, its number of `distinct_rows`, and its `duration_ms_total`."""
+    copies = history.groupBy("load_date", *ENTRY).agg(F.count("*").alias("copies"))
+    return copies.groupBy(*SNAPSHOT).agg(
+        F.sum("copies").alias("row_count"),
+        F.count("*").alias("distinct_rows"),
+        F.coalesce(F.sum(F.col("copies") * F.col("duration_ms")), F.lit(0)).alias("duration_ms_total"),
+    )
+
+
 def load_calendar(history: DataFrame) -> DataFrame:
     """The table's load dates, numbered from 1 as `load_no`, with the `previous_load_date` of each.
 
