@@ -8,16 +8,15 @@ merges those that are still open, and joins every document's tokens from those o
 from __future__ import annotations
 
 import base64
-import heapq
 import json
-from collections.abc import Iterator, Sequence
+import re
+from collections.abc import Callable, Container, Iterator, Sequence
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +24,14 @@ from pyspark.sql import functions as F
 from spinledger.llm.arrays import offsets_of, ranges
 from spinledger.llm.tables import bound, read_corpus_table
 from spinledger.llm.text import text_bytes, text_chunks
-from spinledger.llm.vocabulary import SPLIT_PATTERN, Vocabulary, segments
+from spinledger.llm.vocabulary import Vocabulary, segments, spelled_out_pattern
 from spinledger.workspace import discard, materialize
 
 # Text whose words are merged together. More of it means fewer repeated words, and more memory.
 BATCH_BYTES = 6 * 2**20
 
-# A fold takes time with the square of a word's length, so longer words are merged with a heap instead.
-LONGEST_FOLDED_WORD = 512
+# With more pieces than this, a step of the fold merges all pairs of the least rank and not only the leftmost.
+MANY_PIECES = 512
 
 # With the number of shared words, this bounds the size of their broadcast.
 LONGEST_SHARED_WORD = 32
@@ -43,6 +42,7 @@ TOKEN_BITS, PLACE_BITS = 21, 10
 RANK_SHIFT = TOKEN_BITS + PLACE_BITS
 TOKEN_MASK, PLACE_MASK = 2**TOKEN_BITS - 1, 2**RANK_SHIFT - 2**TOKEN_BITS
 NO_MERGE = 2**62
+FINISHED = -(2**TOKEN_BITS)
 
 WORD = "STRUCT<pieces: ARRAY<INT>, merged: BOOLEAN>"
 WORD_BATCHES = f"words ARRAY<{WORD}>, documents ARRAY<STRUCT<doc_id: BIGINT, words: ARRAY<INT>>>"
@@ -52,11 +52,11 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most_shared_words: int
     """(`doc_id`, `token_ids`) for every row, also for repeated rows and null ids.
 
     At most `most_shared_words` words are broadcast with their tokens, which doesn't change the result. A null
-    text has no tokens, the text of a special token is ordinary text, and invalid UTF-8 is replaced first. Other
-    columns are ignored.
+    text has no tokens, the text of a special token is ordinary text, and invalid UTF-8 is replaced first. Texts and
+    words may have any length, other columns are ignored, and no rows give none.
     """
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    ranks = _rank_map(vocabulary)
+    ranks, matches = _rank_map(vocabulary), partial(_matches, pattern=spelled_out_pattern(), vocabulary=vocabulary)
 
     def tokens_of(word: Column, table: Column) -> Column:
         return F.when(word.merged, word.pieces).otherwise(_fold_merges(word.pieces, table, len(vocabulary.pieces)))
@@ -64,7 +64,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most_shared_words: int
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (batch.append_column("start", _starting_pieces(batch["word"], vocabulary)) for batch in batches)
 
-    recurring = _recurring_words(texts, most_shared_words)
+    recurring = _recurring_words(texts, matches, most_shared_words)
     spelled = recurring.mapInArrow(spell, f"word BINARY, start {WORD}")
     merged = materialize(spelled.select("word", bound(ranks, partial(tokens_of, F.col("start"))).alias("tokens")))
     shared = documents.sparkSession.sparkContext.broadcast(merged.toArrow())
@@ -79,16 +79,17 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most_shared_words: int
 
         return F.transform("documents", lambda document: F.struct(document.doc_id.alias("doc_id"), token_ids(document)))
 
-    batches = texts.mapInArrow(partial(_word_batches, vocabulary=vocabulary, shared=shared), WORD_BATCHES)
+    gather = partial(_word_batches, matches=matches, vocabulary=vocabulary, shared=shared)
+    batches = texts.mapInArrow(gather, WORD_BATCHES)
     return batches.select(F.inline(bound(bound(ranks, encode_words), encode_documents)))
 
 
-def _recurring_words(texts: DataFrame, most: int) -> DataFrame:
+def _recurring_words(texts: DataFrame, matches: Callable, most: int) -> DataFrame:
     """The words that several batches hold, or as many of the most widespread of them as stay within `most`."""
 
     def distinct_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, BATCH_BYTES):
-            yield pa.record_batch({"word": _matches(segments(chunk["text"])[0].dictionary).values.unique()})
+            yield pa.record_batch({"word": matches(segments(chunk["text"])[0].dictionary).values.unique()})
 
     words = texts.mapInArrow(distinct_words, "word BINARY").where(F.length("word") <= LONGEST_SHARED_WORD)
     spread = materialize(words.groupBy("word").agg(F.count("*").alias("batches")).where(F.col("batches") > 1))
@@ -148,7 +149,7 @@ def _fold_merges(byte_ids: Column, ranks: Column, edge: int) -> Column:
     def start(tokens: Column) -> Column:
         def piece(token: Column, at: Column) -> Column:
             following = F.coalesce(F.get(tokens, at + 1), token)
-            return rank(token, following).bitwiseOR(F.shiftleft(at, TOKEN_BITS)).bitwiseOR(token)
+            return rank(token, following).bitwiseOR(F.shiftleft(at % 2**PLACE_BITS, TOKEN_BITS)).bitwiseOR(token)
 
         return F.transform(tokens, piece)
 
@@ -163,12 +164,37 @@ def _fold_merges(byte_ids: Column, ranks: Column, edge: int) -> Column:
         # Inside a lambda, this is much faster than joining slices.
         return F.transform(F.array_remove(pieces, pieces[before + 2]), updated)
 
+    def merge_all(pieces: Column, token: Column) -> Column:
+        """Merge the pairs that make `token` from left to right, until one brings about a pair of a lesser rank."""
+
+        def token_at(at: Column) -> Column:
+            return pieces[at].bitwiseAND(TOKEN_MASK)
+
+        def sign(piece: Column, at: Column) -> Column:
+            new_rank = F.least(rank(token_at(at - 1), token), rank(token, token), rank(token, token_at(at + 2)))
+            is_last = F.shiftright(new_rank, RANK_SHIFT) < token
+            return F.when(F.shiftright(piece, RANK_SHIFT) != token, "-").when(is_last, "L").otherwise("M")
+
+        def merged(signs: Column, end: Column) -> Column:
+            def after(mark: Column, at: Column) -> Column:
+                return F.when((mark == "-") | (at > end), token_at(at)).when(mark != "x", token)
+
+            return bound(F.array_compact(F.transform(F.split(signs, ""), after)), start)
+
+        # Pairs overlap in a run of equal pieces. Like merges, the matches of a pattern go from the left and don't.
+        taken = F.regexp_replace(F.array_join(F.transform(pieces, sign), ""), "([ML]).", "$1x")
+        return bound(taken, lambda signs: bound(F.instr(F.concat(signs, F.lit("L")), "L"), partial(merged, signs)))
+
     def step(pieces: Column, _: Column) -> Column:
         def merged(best: Column) -> Column:
-            before = F.array_position(pieces, best).cast("int") - 2
-            return F.when(best >= NO_MERGE, pieces).otherwise(bound(before, partial(merge, pieces, best)))
+            before, token = F.array_position(pieces, best).cast("int") - 2, F.shiftright(best, RANK_SHIFT)
+            return (
+                F.when(best >= NO_MERGE, F.concat(F.array(F.lit(FINISHED + edge).cast("long")), pieces))
+                .when(F.array_size(pieces) <= MANY_PIECES, bound(before, partial(merge, pieces, best)))
+                .otherwise(bound(token, partial(merge_all, pieces)))
+            )
 
-        return bound(F.array_min(pieces), merged)
+        return F.when(pieces[0] < 0, pieces).otherwise(bound(F.array_min(pieces), merged))
 
     def finish(pieces: Column) -> Column:
         return F.array_remove(F.transform(pieces, lambda piece: piece.bitwiseAND(TOKEN_MASK).cast("int")), edge)
@@ -177,18 +203,34 @@ def _fold_merges(byte_ids: Column, ranks: Column, edge: int) -> Column:
     return F.aggregate(byte_ids, bound(F.concat(edges, byte_ids, edges).cast("ARRAY<BIGINT>"), start), step, finish)
 
 
-def _matches(parts: pa.Array) -> pa.ListArray:
-    """The bytes of the split pattern's matches in each segment."""
+def _matches(parts: pa.Array, pattern: str, vocabulary: Vocabulary) -> pa.ListArray:
+    """The bytes of the words in each segment: the matches of the split `pattern`, long ones cut where they can be."""
+    longest = max(map(len, vocabulary.pieces))
+    is_long = pc.binary_length(parts).to_numpy() > 2 * longest
     # Most segments are plainly one word of Latin letters, and need not become Python strings.
-    doubtful = ~pc.match_substring_regex(parts, "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$").to_numpy(zero_copy_only=False)
-    matched = list(map(regex.compile(SPLIT_PATTERN).findall, parts.filter(doubtful).to_pylist()))
+    doubtful = is_long | ~pc.match_substring_regex(parts, "^ ?[A-Za-zÀ-ÖØ-öø-ɏ]+$").to_numpy(zero_copy_only=False)
+    matched = list(map(re.compile(pattern).findall, parts.filter(doubtful).to_pylist()))
+    tokens = set(vocabulary.pieces if is_long.any() else ())
+    for at in np.flatnonzero(is_long[doubtful]):
+        matched[at] = [part for word in matched[at] for part in _independent_parts(word.encode(), tokens, longest)]
     return _replaced(pa.ListArray.from_arrays(np.arange(len(parts) + 1), parts.cast(pa.binary())), doubtful, matched)
 
 
-def _split_words(texts: pa.Array) -> tuple[pa.Array, pa.ListArray]:
+def _independent_parts(word: bytes, tokens: Container[bytes], longest: int) -> Iterator[bytes]:
+    """Cut a word where no token spans two bytes, and so no merge can. Each part is too long to pass for a token."""
+    start = 0
+    for cut in range(len(word) - longest):
+        spans = (word[at : at + size] for size in range(2, longest + 1) for at in range(cut - size + 1, cut))
+        if cut - start > longest and not any(span in tokens for span in spans):
+            yield word[start:cut]
+            start = cut
+    yield word[start:]
+
+
+def _split_words(texts: pa.Array, matches_of: Callable) -> tuple[pa.Array, pa.ListArray]:
     """The distinct words, and for each text the numbers of its words in order."""
     parts, bounds = segments(texts)
-    matches, used = _matches(parts.dictionary), parts.indices.to_numpy()
+    matches, used = matches_of(parts.dictionary), parts.indices.to_numpy()
     words, firsts = matches.values.dictionary_encode(), matches.offsets.to_numpy()
     counts = np.diff(firsts)[used]
     numbers = words.indices.take(ranges(firsts[used], counts))
@@ -201,11 +243,11 @@ def _replaced(lists: pa.ListArray, chosen: np.ndarray, others: pa.Array | list)
 
 
 def _word_batches(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, shared: Broadcast
+    batches: Iterator[pa.RecordBatch], matches: Callable, vocabulary: Vocabulary, shared: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     """One row per batch, with its distinct words and the numbers of each document's words."""
     for chunk in text_chunks(batches, BATCH_BYTES):
-        words, used = _split_words(chunk["text"])
+        words, used = _split_words(chunk["text"], matches)
         known = shared.value.filter(pc.is_in(shared.value["word"], words))
         places, start = pc.index_in(words, known["word"].combine_chunks()), _starting_pieces(words, vocabulary)
         is_known = places.is_valid().to_numpy(zero_copy_only=False)
@@ -219,39 +261,15 @@ def _word_batches(
 
 
 def _starting_pieces(words: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:
-    """The ids of each word's bytes. A word that is a token itself, or very long, is `merged` already."""
-    ranks = vocabulary.ranks()
-    data, offsets = text_bytes(words)
-    pieces = pa.ListArray.from_arrays(offsets, np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)[data])
-    is_token = pc.is_in(words, pa.array(vocabulary.pieces, pa.binary())).to_numpy(zero_copy_only=False)
-    merged = is_token | (np.diff(offsets) > LONGEST_FOLDED_WORD)
-    finished = [_heap_merges(word, ranks) for word in words.filter(merged).to_pylist()]
+    """The ids of each word's bytes. A word that is a token itself is `merged` already."""
+    known = pa.array(vocabulary.pieces, pa.binary())
+    byte_ids = pc.index_in(pa.array([bytes([byte]) for byte in range(256)]), known).to_numpy()
+    (data, offsets), tokens = text_bytes(words), pc.index_in(words, known)
+    pieces, merged = pa.ListArray.from_arrays(offsets, byte_ids[data]), tokens.is_valid().to_numpy(zero_copy_only=False)
+    finished = pa.ListArray.from_arrays(np.arange(merged.sum() + 1), tokens.drop_null())
     return pa.StructArray.from_arrays([_replaced(pieces, merged, finished), pa.array(merged)], ["pieces", "merged"])
 
 
-def _heap_merges(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    if word in ranks:
-        return [ranks[word]]
-    ends = {start: start + 1 for start in range(len(word))}
-    starts = {end: start for start, end in ends.items()}
-    heap: list[tuple[int, int, int]] = []
-
-    def offer(start: int | None, end: int | None) -> None:
-        if start is not None and end is not None and word[start:end] in ranks:
-            heapq.heappush(heap, (ranks[word[start:end]], start, end))
-
-    for start in range(len(word) - 1):
-        offer(start, start + 2)
-    while heap:
-        _, start, end = heapq.heappop(heap)
-        if ends.get(middle := ends.get(start)) == end:
-            del ends[middle], starts[middle]
-            ends[start], starts[end] = end, start
-            offer(starts.get(start), end)
-            offer(start, ends.get(end))
-    return [ranks[word[start:end]] for start, end in ends.items()]
-
-
 def round_trip_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its number of tokens, a digest of their ids, and a digest of what they decode to."""
     vocabulary, ids = Vocabulary.read(), F.col("token_ids")

@@ -4,16 +4,18 @@ from __future__ import annotations
 
 import base64
 import os
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.llm.arrays import offsets_of
+from spinledger.llm.arrays import offsets_of, runs
 from spinledger.llm.text import is_whitespace, text_bytes, text_chunks
 
 # The pattern that the public 50,000-token rank files were made with. No merge reaches across its matches.
@@ -42,6 +44,26 @@ class Vocabulary:
         return {piece: rank for rank, piece in enumerate(self.pieces)}
 
 
+@cache
+def spelled_out_pattern() -> str:
+    """`SPLIT_PATTERN` for Python's `re`, with exactly the letters, numbers and whitespace that the tokenizer knows.
+
+    Every regular expression library follows another version of Unicode, so the tokenizer is asked for its classes.
+    """
+    codes = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1]
+    characters, ranks = codes.astype("<u4").tobytes().decode("utf-32-le"), {bytes([byte]): byte for byte in range(256)}
+
+    def members(name: str) -> str:
+        matcher = tiktoken.Encoding("", pat_str=name, mergeable_ranks=ranks, special_tokens={})
+        found = np.frombuffer(bytes(matcher.encode_ordinary(characters)).decode().encode("utf-32-le"), "<u4")
+        spans = zip(*runs(found - np.arange(len(found))))
+        return "".join(rf"\U{found[start]:08x}-\U{found[start + length - 1]:08x}" for start, length in spans)
+
+    letters, numbers, spaces = members(r"\p{L}"), members(r"\p{N}"), members(r"\s")
+    pattern = SPLIT_PATTERN.replace(r"\s\p{L}\p{N}", spaces + letters + numbers).replace(r"\S", f"[^{spaces}]")
+    return pattern.replace(r"\p{L}", f"[{letters}]").replace(r"\p{N}", f"[{numbers}]").replace(r"\s", f"[{spaces}]")
+
+
 def segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Cut texts where two bytes show that a word ends, and tell the offsets between the texts' segments.
 
@@ -64,8 +86,8 @@ def segments(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     return parts.dictionary_encode(), np.searchsorted(cuts, offsets)
 
 
-def token_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """(`doc_id`, `n_tokens`) for every row. A null text has no tokens, and invalid UTF-8 is replaced first."""
+def token_counts(documents: DataFrame, vocabulary: Vocabulary, *carried: Column) -> DataFrame:
+    """`doc_id`, any `carried` values and `n_tokens` for every row. A null text has none; invalid UTF-8 is replaced."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={})
@@ -74,7 +96,7 @@ def token_counts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             parts, bounds = segments(chunk["text"])
             lengths = np.array([len(encoding.encode_ordinary(part)) for part in parts.dictionary.to_pylist()], np.int32)
             n_tokens = np.diff(offsets_of(lengths[parts.indices.to_numpy()])[bounds])
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "n_tokens": n_tokens})
+            yield chunk.drop_columns("text").append_column("n_tokens", pa.array(n_tokens))
 
-    texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
-    return texts.mapInArrow(count, "doc_id BIGINT, n_tokens BIGINT")
+    texts = documents.select(F.col("doc_id").cast("long"), *carried, F.make_valid_utf8("text").alias("text"))
+    return texts.mapInArrow(count, texts.drop("text").schema.add("n_tokens", "long"))

@@ -2,16 +2,20 @@ from __future__ import annotations
 
 import random
 import struct
+import sys
 from hashlib import sha256
+from itertools import product
 
 import pyarrow as pa
+import pytest
 import regex
+import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from spinledger.llm.byte_bpe import decode, encode, round_trip_digests
-from spinledger.llm.vocabulary import NEVER_STARTS_WHITESPACE, SPLIT_PATTERN, Vocabulary, segments
+from spinledger.llm.byte_bpe import _matches, decode, encode, round_trip_digests
+from spinledger.llm.vocabulary import NEVER_STARTS_WHITESPACE, SPLIT_PATTERN, Vocabulary, segments, spelled_out_pattern
 from tests.comparison import bag
 from tests.llm.corpus import ODD_TEXTS, documents_of, stored_texts
 
@@ -24,6 +28,7 @@ def test_ids_are_those_of_the_tokenizer_and_decode_to_the_text(spark, vocabulary
     texts = ODD_TEXTS + ["".join(rng.choices(alphabet, k=rng.randrange(60))) for _ in range(400)]
     texts += ["a" * length for length in (2, 3, 7, 511, 512, 513, 100_000)] + [" " * 700 + "x", "=" * 129]
     texts += ["".join(rng.choices("etaoinshr", k=length)) for length in (511, 512, 513, 3000)]
+    texts += ["\u088f's", "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=50_000)), "漢字" * 5000]
     encoded = encode(documents_of(spark, texts), vocabulary, most_shared_words=100)
     encoded = encoded.withColumn("back", decode(F.col("token_ids"), vocabulary))
     assert {row.doc_id: (row.token_ids, row.back) for row in encoded.collect()} == {
@@ -47,13 +52,35 @@ def test_words_of_other_scripts_are_cut_apart_and_no_whitespace_passes_for_a_wor
     assert not any(NEVER_STARTS_WHITESPACE[character.encode()[0]] for character in whitespace)
 
 
-def test_digests_of_a_data_folder(spark, small_dir, encoding):
+def test_every_code_point_splits_words_as_in_the_tokenizer():
+    # With this made-up vocabulary, the ids show whether a character is joined to each of its neighbours.
+    ranks = [bytes([byte]) for byte in range(256)] + [bytes([lead, byte]) for lead in b"a1!" for byte in range(256)]
+    vocabulary = Vocabulary(tuple(ranks))
+    encoding = tiktoken.Encoding("pairs", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+    characters = [chr(code) for code in range(sys.maxunicode + 1) if not 0xD800 <= code < 0xE000]
+    text = "".join(f"a{one}\n1{one}\n!{one}\n" for one in characters)
+    words = _matches(pa.array([text]), spelled_out_pattern(), vocabulary).values.to_pylist()
+    joined = [word[:2] for word in words if len(word) > 1 and word[0] in b"a1!"]
+    assert joined == [ranks[token] for token in encoding.encode_ordinary(text) if token >= 256]
+
+
+def test_long_words_with_ranks_in_any_order(spark):
+    # A vocabulary made up for the test, in which a merge can bring about a pair of a lesser rank.
+    rng, longer = random.Random(7), [bytes(word) for size in (2, 3, 4) for word in product(b"ab", repeat=size)]
+    vocabulary = Vocabulary((*(bytes([byte]) for byte in range(256)), *rng.sample(longer, len(longer))))
+    encoding = tiktoken.Encoding("mixed", pat_str=SPLIT_PATTERN, mergeable_ranks=vocabulary.ranks(), special_tokens={})
+    texts = ["a" * 1501, "ab" * 400, *("".join(rng.choices(letters, k=900)) for letters in ("ab", "aaab", "abababc"))]
+    assert bag(encode(documents_of(spark, texts), vocabulary)) == list(enumerate(map(encoding.encode_ordinary, texts)))
+
+
+@pytest.mark.parametrize("data_dir", ["small", "dirty"], indirect=True)
+def test_digests_of_a_data_folder(spark, data_dir, encoding):
     def digests(text: str) -> tuple:
         ids = encoding.encode_ordinary(text)
         return len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)).hexdigest(), sha256(text.encode()).hexdigest()
 
-    expected = [(doc_id, *digests(text)) for doc_id, text in stored_texts(small_dir).items()]
-    assert bag(round_trip_digests(spark, small_dir)) == bag(expected)
+    expected = [(doc_id, *digests(text or "")) for doc_id, text in stored_texts(data_dir).items()]
+    assert bag(round_trip_digests(spark, data_dir)) == bag(expected)
 
 
 def test_odd_rows_and_a_token_that_no_merge_reaches(spark):
