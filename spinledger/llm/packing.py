@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spinledger.llm.tables import numbers_below, read_corpus_table
 from spinledger.llm.vocabulary import Vocabulary, token_counts
@@ -25,7 +26,7 @@ PLACEMENTS = (
 
 
 def pack_sequences(
-    lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, group_size: int = 4096
+    lengths: DataFrame, costs: Mapping[int, float] = SEQUENCE_COSTS, group_size: int = 4096, keys: Sequence[str] = ()
 ) -> DataFrame:
     """Place the tokens of (`doc_id`, `n_tokens`) rows in sequences whose lengths are the keys of `costs`.
 
@@ -34,25 +35,26 @@ def pack_sequences(
     unless it exceeds the greatest capacity. The pieces are dealt by hash into groups of about `group_size`
     that are packed independently, which wastes less than one sequence per group.
 
-    Rows whose length is null or not positive have no pieces. Null ids are packed like others. Rows that
-    repeat an id and a length are packed once. Other columns are ignored.
+    Rows whose length is null or not positive have no pieces, and no rows give none. Null ids are packed like others.
+    The columns `keys` tell documents of one id apart and are passed on. Rows that repeat an id, a length and all
+    of those are packed once. Other columns are ignored.
     """
     if not costs or min(costs) < 1:
         raise ValueError("At least one capacity is needed, and all must be positive.")
     longest, costs = max(costs), dict(costs)
-    documents = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("length"))
+    documents = lengths.select(F.col("doc_id").cast("long"), F.col("n_tokens").cast("long").alias("length"), *keys)
     start = F.col("piece") * longest
     n_tokens = F.least(F.col("length") - start, F.lit(longest))
     pieces = materialize(
         documents.where(F.col("length") > 0)
         .distinct()
         .withColumn("piece", F.explode(numbers_below(F.ceil(F.col("length") / longest))))
-        .select("doc_id", "piece", start.alias("token_start"), n_tokens.alias("n_tokens"))
+        .select("doc_id", "piece", start.alias("token_start"), n_tokens.alias("n_tokens"), *keys)
     )
     groups = pieces.count() // group_size + 1
 
     def pack_group(key, rows):
-        rows = rows.drop_columns("group").sort_by(LONGEST_FIRST)
+        rows = rows.drop_columns("group").sort_by(LONGEST_FIRST + [(name, "ascending") for name in keys])
         bins, offsets, fills = best_fit(rows["n_tokens"].to_pylist(), costs)
         capacities = np.array([cheapest_capacity(fill, costs) for fill in fills])
         placed = {
@@ -63,8 +65,9 @@ def pack_sequences(
         }
         return pa.table({name: rows[name] for name in rows.column_names} | placed)
 
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "n_tokens"), F.lit(groups)))
-    return grouped.groupBy("group").applyInArrow(pack_group, PLACEMENTS)
+    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", "piece", "n_tokens", *keys), F.lit(groups)))
+    schema = StructType([*StructType.fromDDL(PLACEMENTS), *(pieces.schema[name] for name in keys)])
+    return grouped.groupBy("group").applyInArrow(pack_group, schema)
 
 
 def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> tuple[list[int], list[int], list[int]]:
@@ -97,8 +100,12 @@ def cheapest_capacity(fill: int, costs: Mapping[int, float]) -> int:
 
 
 def pack_documents(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """`pack_sequences` for the tokens of whole texts, each followed by an end token. No text is too short to pack."""
-    return pack_sequences(token_counts(documents, vocabulary).withColumn("n_tokens", F.col("n_tokens") + 1))
+    """`pack_sequences` for the tokens of whole texts, each followed by an end token. No text is too short to pack.
+
+    A piece names its text by `text_hash` too, Spark's `xxhash64` of it, so texts may share an id or have none.
+    """
+    counts = token_counts(documents, vocabulary, F.xxhash64("text").alias("text_hash"))
+    return pack_sequences(counts.withColumn("n_tokens", F.col("n_tokens") + 1), keys=["text_hash"])
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from collections import defaultdict
 
 import pytest
 
-from spinledger.llm.packing import SEQUENCE_COSTS, best_fit, pack_sequences, packed_documents
+from spinledger.llm.packing import SEQUENCE_COSTS, best_fit, pack_documents, pack_sequences, packed_documents
 from spinledger.llm.vocabulary import token_counts
 from tests.comparison import bag
 from tests.llm.corpus import ODD_TEXTS, documents_of, stored_texts
@@ -70,6 +70,33 @@ def test_tokens_are_counted_as_the_tokenizer_does(spark, vocabulary, encoding):
     assert dict(counts.collect()) == dict(enumerate(expected))
 
 
-def test_every_token_of_a_data_folder_is_packed(spark, medium_dir, encoding):
-    lengths = {doc_id: len(encoding.encode_ordinary(text)) + 1 for doc_id, text in stored_texts(medium_dir).items()}
-    checked_cost(packed_documents(spark, medium_dir).collect(), lengths, SEQUENCE_COSTS)
+def test_different_texts_are_all_packed_whatever_their_ids(spark, vocabulary):
+    rows = [(None, "one"), (None, "two"), (7, "three"), (7, "four"), (7, "four")]
+    documents = spark.createDataFrame([(*row, 0) for row in rows], "doc_id BIGINT, text STRING, text_hash INT")
+    packed = pack_documents(documents, vocabulary).select("doc_id", "text_hash", "n_tokens")
+    assert bag(packed) == bag(documents.selectExpr("doc_id", "xxhash64(text)", "2").distinct())
+
+
+def test_placements_are_those_of_trying_every_open_bin(spark):
+    rng, costs = random.Random(2), {16: 20, 32: 33, 64: 70}
+    lengths, bins = [rng.randint(1, 64) for _ in range(500)], []
+    for doc_id, length in sorted(enumerate(lengths), key=lambda document: -document[1]):
+        rooms = [(size - sum(lengths[held] for held in ids), number) for number, (size, ids) in enumerate(bins)]
+        if fitting := [room for room in rooms if room[0] >= length]:
+            bins[min(fitting)[1]][1].append(doc_id)
+        else:
+            bins.append((min((costs[size] / size, size) for size in costs if size >= length)[1], [doc_id]))
+    expected = [
+        (doc_id, number, min(size for size in costs if size >= sum(own)), sum(own[:at]))
+        for number, (_, ids) in enumerate(bins)
+        for own in [[lengths[held] for held in ids]]
+        for at, doc_id in enumerate(ids)
+    ]
+    packed = pack_sequences(spark.createDataFrame(list(enumerate(lengths)), SCHEMA), costs)
+    assert bag(packed.select("doc_id", "sequence_id", "capacity", "offset")) == bag(expected)
+
+
+@pytest.mark.parametrize("data_dir", ["medium", "dirty"], indirect=True)
+def test_every_token_of_a_data_folder_is_packed(spark, data_dir, encoding):
+    lengths = {doc_id: len(encoding.encode_ordinary(text or "")) + 1 for doc_id, text in stored_texts(data_dir).items()}
+    checked_cost(packed_documents(spark, data_dir).collect(), lengths, SEQUENCE_COSTS)
