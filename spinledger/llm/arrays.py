@@ -79,6 +79,11 @@ def unpack(packed: bytes) -> list[np.ndarray]:
     return [np.cumsum(column) if by_steps else column for column, by_steps in zip(columns, ascending)]
 
 
+def packed_values(packed: bytes) -> int:
+    """How many values all columns of a pack hold."""
+    return int(np.frombuffer(packed, "<i4", int.from_bytes(packed[:4], "little"), 4).sum())
+
+
 def unpack_all(packs: Iterable[bytes]) -> list[np.ndarray]:
     """The columns of one or more packs, each joined end to end."""
     return [np.concatenate(parts) for parts in zip(*map(unpack, packs))]

@@ -11,7 +11,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
 
@@ -35,7 +35,7 @@ from spinledger.llm.arrays import (
     unpack_all,
 )
 from spinledger.llm.divide_skip import InvertedLists
-from spinledger.llm.tables import grouped_by_bucket, numbers_below, read_corpus_table, without_documents
+from spinledger.llm.tables import grouped_by_bucket, numbers_below, read_corpus_table, relayed, spans, without_documents
 from spinledger.llm.text import shingle_hashes, text_chunks, word_hashes
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.joins import join_on
@@ -63,7 +63,8 @@ def jaccard_components(
     64-bit hashes. `block_size` bounds the documents that a task searches at once and doesn't change the result.
 
     A null text or one without words has the empty set and links with nothing. Rows that share a `doc_id` are
-    one document with the union of their sets, and rows without one are left out. Other columns are ignored.
+    one document with the union of their sets, and rows without one are left out. Texts may have any length,
+    other columns are ignored, and no rows give none.
     """
     if not (width >= 1 and 0 < threshold <= 1):
         raise ValueError("The width must be at least 1, and the threshold above 0 and at most 1.")
@@ -105,11 +106,18 @@ def _shared_sets(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     commonest = crowds.dropna().orderBy(F.desc("count"), "shingle").limit(MOST_CROWDED_SHINGLES).toArrow()
     crowded = context.broadcast([column.to_numpy() for column in commonest.sort_by("shingle").columns])
 
+    to_lists, first_span, first_home_span = partial(_to_lists, buckets, crowded), spans(buckets)[0], spans(homes)[0]
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for postings in _postings(batches, width):
+            yield from to_lists(postings, first_span).to_batches()
+
     def describe_lists(key, rows):
-        return _describe_lists(key[0].as_py(), rows, buckets, homes, crowded)
+        return _to_homes(homes, _describe_lists(key[0].as_py(), rows, buckets, crowded), first_home_span)
 
-    posted = texts.mapInArrow(partial(_post, width=width, buckets=buckets, crowded=crowded), BUCKET_ROWS)
+    posted = relayed(texts.mapInArrow(post, BUCKET_ROWS), buckets, lambda held, span: to_lists(unpack_all(held), span))
     answers = grouped_by_bucket(posted, buckets).applyInArrow(describe_lists, BUCKET_ROWS)
+    answers = relayed(answers, homes, lambda held, span: _to_homes(homes, unpack_all(held), span))
     sets = materialize(
         grouped_by_bucket(answers, homes).applyInArrow(
             lambda rows: _assemble_sets(rows, share, buckets),
@@ -155,16 +163,15 @@ def _places_in(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
     return hits, places[hits]
 
 
-def _post(batches: Iterator[pa.RecordBatch], width: int, buckets: int, crowded: Broadcast) -> Iterator[pa.RecordBatch]:
-    for shingles, ids in _postings(batches, width):
-        address = shingles.copy()
-        salted, _ = _places_in(crowded.value[0], shingles)
-        address[salted] += mix(ids[salted])
-        packs = ((bucket, pack(shingles[rows], ids[rows])) for bucket, rows in by_bucket(address % buckets))
-        yield from bucket_rows(packs).to_batches()
+def _to_lists(buckets: int, crowded: Broadcast, postings: Sequence[np.ndarray], span: int) -> pa.Table:
+    shingles, ids = postings
+    address = shingles.copy()
+    salted, _ = _places_in(crowded.value[0], shingles)
+    address[salted] += mix(ids[salted])
+    return bucket_rows((to, pack(shingles[rows], ids[rows])) for to, rows in by_bucket(address % buckets // span))
 
 
-def _describe_lists(bucket: int, rows: pa.Table, buckets: int, homes: int, crowded: Broadcast) -> pa.Table:
+def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcast) -> list[np.ndarray]:
     """Tell each document how many of the bucket's shingles are its own, and about each one that it shares.
 
     The answers are kept small. A list is named by its origin and its number there, its length is given in bits,
@@ -189,13 +196,13 @@ def _describe_lists(bucket: int, rows: pa.Table, buckets: int, homes: int, crowd
     sharers, lists = ids[np.repeat(is_shared, postings)], np.repeat(np.flatnonzero(is_shared), postings[is_shared])
     length_bits = np.frexp(lengths[lists] - 1)[1]
     answers = np.array([sharers, origins[lists], numbers[lists], length_bits, sharers - leaders[lists]])
-    return _to_homes(np.array([owners, n_own]), answers[:, np.argsort(sharers, kind="stable")], homes)
+    return [owners, n_own, *answers[:, np.argsort(sharers, kind="stable")]]
 
 
-def _to_homes(own: np.ndarray, shared: np.ndarray, homes: int) -> pa.Table:
-    """Pack both kinds of answers by a hash of their first row, the document."""
-    packs = []
-    own_at, shared_at = (dict(by_bucket(mix(answers[0]) % homes)) for answers in (own, shared))
+def _to_homes(homes: int, columns: Sequence[np.ndarray], span: int) -> pa.Table:
+    """Pack both kinds of answers by a hash of their first column, the document."""
+    packs, own, shared = [], np.array(columns[:2]), np.array(columns[2:])
+    own_at, shared_at = (dict(by_bucket(mix(answers[0]) % homes // span)) for answers in (own, shared))
     for home in own_at.keys() | shared_at.keys():
         packs.append((home, pack(*own[:, own_at.get(home, [])], *shared[:, shared_at.get(home, [])])))
     return bucket_rows(packs)

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
+from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.llm.arrays import BUCKET_ROWS, packed_values
+
 TABLES = {
     "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
@@ -21,6 +26,13 @@ MOST_BROADCAST_IDS = 4_000_000
 
 BUCKETS_PER_TASK = 4
 
+# No chunk of rows is cut into more packs than this, and a relay takes in this many values before it cuts them anew.
+MOST_PACKS = 8192
+RELAYED_VALUES = 2**22
+
+# Makes rows of (`bucket` // span, `packed`) from the contents of some packs and a span.
+Repack = Callable[[list[bytes], int], pa.Table]
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`, a file or a folder, with the table's declared schema."""
@@ -53,6 +65,41 @@ def grouped_by_bucket(packs: DataFrame, buckets: int) -> GroupedData:
     return packs.repartitionById(tasks, "bucket").groupBy("bucket")
 
 
+def spans(buckets: int) -> list[int]:
+    """For each level on the way to so many buckets, how many consecutive ones share a pack. The last is 1."""
+    levels = max(math.ceil(math.log(buckets, MOST_PACKS)), 1)
+    fan_out = math.ceil(buckets ** (1 / levels))
+    return [fan_out**level for level in reversed(range(levels))]
+
+
+def relayed(packs: DataFrame, buckets: int, repack: Repack) -> DataFrame:
+    """Turn packs for the first of the `spans` into packs for single buckets.
+
+    With a pack per chunk and bucket, packs would shrink to single rows as the corpus grows. A relay instead joins
+    packs that have the same way ahead and cuts them for the next level, so their size is that of a small corpus.
+    Any number of tasks share a span of buckets, since nothing needs to be gathered yet.
+    """
+    levels = spans(buckets)
+    for wider, span in zip(levels, levels[1:]):
+        lanes = -(-wider // BUCKETS_PER_TASK)
+        dealt = packs.withColumn("task", F.col("bucket") * lanes + F.spark_partition_id() % lanes)
+        relay = partial(_relay, repack=repack, span=span)
+        packs = dealt.repartitionById(-(-buckets // wider) * lanes, "task").mapInArrow(relay, BUCKET_ROWS)
+    return packs
+
+
+def _relay(batches: Iterator[pa.RecordBatch], repack: Repack, span: int) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for packed in (packed.as_py() for batch in batches for packed in batch["packed"]):
+        held.append(packed)
+        size += packed_values(packed)
+        if size >= RELAYED_VALUES:
+            yield from repack(held, span).to_batches()
+            held, size = [], 0
+    if held:
+        yield from repack(held, span).to_batches()
+
+
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body` of `value`, which is computed once, although `body` may use it in every step of a lambda."""
     return F.aggregate(F.array(), value, lambda same, _: same, lambda once: body(once))

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from spinledger.llm import jaccard_join, tables
 from spinledger.llm.divide_skip import InvertedLists, merge_skip
 from spinledger.llm.jaccard_join import drop_near_duplicates, jaccard_components, similar_document_groups
 from spinledger.llm.text import word_hashes
@@ -59,8 +60,17 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, percent, block_si
     assert bag(found) == brute_force(dict(enumerate(texts)), width, percent)
 
 
-def test_groups_of_a_data_folder(spark, medium_dir):
-    assert bag(similar_document_groups(spark, medium_dir)) == brute_force(stored_texts(medium_dir), 4, 85)
+def test_relays_and_more_crowded_shingles_than_are_broadcast_change_nothing(spark, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_PACKS", 3)
+    monkeypatch.setattr(jaccard_join, "POSTINGS_PER_BUCKET", 2000)
+    monkeypatch.setattr(jaccard_join, "MOST_CROWDED_SHINGLES", 50)
+    texts = planted_texts()
+    assert bag(jaccard_components(documents_of(spark, texts))) == brute_force(dict(enumerate(texts)), 5, 80)
+
+
+@pytest.mark.parametrize("data_dir", ["medium", "dirty"], indirect=True)
+def test_groups_of_a_data_folder(spark, data_dir):
+    assert bag(similar_document_groups(spark, data_dir)) == brute_force(stored_texts(data_dir), 4, 85)
 
 
 def test_the_threshold_itself_links(spark):

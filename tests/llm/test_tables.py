@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark import TaskContext
 
-from spinledger.llm.tables import BUCKETS_PER_TASK, grouped_by_bucket
+from spinledger.llm.tables import BUCKETS_PER_TASK, MOST_PACKS, grouped_by_bucket, spans
 
 
 @pytest.mark.parametrize(("buckets", "per_task"), [(3, 1), (8, 2), (10 * BUCKETS_PER_TASK, BUCKETS_PER_TASK)])
@@ -20,3 +20,10 @@ def test_buckets_are_dealt_evenly_in_one_shuffle_over_more_tasks_as_they_grow(sp
     rows = groups.collect()
     assert [row.n_rows for row in rows] == [5] * buckets
     assert set(Counter(row.task for row in rows).values()) == {per_task}
+
+
+@pytest.mark.parametrize("buckets", [1, 2, MOST_PACKS, MOST_PACKS + 1, 10**6, MOST_PACKS**2, 2**31 - 1])
+def test_no_level_cuts_its_rows_into_more_packs_as_the_buckets_grow(buckets):
+    levels = [buckets, *spans(buckets)]
+    assert levels[-1] == 1 and len(levels) <= 4
+    assert all(wider / span <= MOST_PACKS for wider, span in zip(levels, levels[1:]))
