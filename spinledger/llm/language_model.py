@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from spinledger.llm.arrays import BUCKET_ROWS, bucket_rows, by_bucket, mix, pack, runs, unpack, unpack_all
 from spinledger.llm.ngram_trie import STEPS, Head, look_up, write_shard
-from spinledger.llm.tables import in_fold, read_corpus_table
+from spinledger.llm.tables import in_fold, read_corpus_table, relayed, spans
 from spinledger.llm.text import GOLDEN, text_chunks, word_hashes
 from spinledger.workspace import create_folder, discard, materialize, qualified, working_folder
 
@@ -72,7 +72,8 @@ def train_language_model(
 
     # Every shard gets an empty pack, so that it has a file even if no n-gram falls into it.
     empty = spark.range(n_shards).select(F.col("id").alias("bucket"), F.lit(pack(*np.zeros((7, 0)))).alias("packed"))
-    packs = texts.mapInArrow(partial(_count_trigrams, folder=folder), BUCKET_ROWS).unionByName(empty)
+    packs = texts.mapInArrow(partial(_count_trigrams, folder=folder, span=spans(n_shards)[0]), BUCKET_ROWS)
+    packs = relayed(packs, n_shards, partial(_repacked, folder=folder, combine=True)).unionByName(empty)
     discard(materialize(packs.groupBy("bucket").applyInArrow(build, "shard BIGINT")))
     return folder
 
@@ -82,19 +83,24 @@ def score_documents(documents: DataFrame, model: str) -> DataFrame:
 
     `score` is that of the trigram model, and `base_score` that of its single words. `n_known` of the `n_tokens`
     occur among the `train_tokens`. All unknown words count as one word that was never seen. A null text is
-    empty, the sums of rows that share an id are added up, and rows without an id are left out.
+    empty, the sums of rows that share an id are added up, and rows without an id are left out. Texts may have any
+    length, other columns are ignored, and no rows give none.
     """
     folder = qualified(documents.sparkSession, model)
     texts = documents.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-    homes = texts.count() // DOCUMENTS_PER_HOME + 1
-    return (
-        texts.mapInArrow(partial(_ask, folder=folder), BUCKET_ROWS)
+    head, homes = Head.open(folder), texts.count() // DOCUMENTS_PER_HOME + 1
+    questions = texts.mapInArrow(partial(_ask, folder=folder, span=spans(head.n_shards)[0]), BUCKET_ROWS)
+    answers = (
+        relayed(questions, head.n_shards, partial(_repacked, folder=folder, combine=False))
         .hint("rebalance", "bucket")
         .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_answer, folder=folder, homes=homes), BUCKET_ROWS)
+        .mapInArrow(partial(_answer, folder=folder, homes=homes, span=spans(homes)[0]), BUCKET_ROWS)
+    )
+    return (
+        relayed(answers, homes, lambda held, span: _to_homes(_sums_by_id(*unpack_all(held)), homes, span))
         .groupBy("bucket")
         .applyInArrow(_add_up, SCORES)
-        .withColumn("train_tokens", F.lit(Head.open(folder).n_tokens).cast("long"))
+        .withColumn("train_tokens", F.lit(head.n_tokens).cast("long"))
     )
 
 
@@ -106,13 +112,19 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": pa.nulls(1, pa.int64()), "count": [len(chunk)]})
 
 
-def _packs(head: Head, trigrams: np.ndarray, values: np.ndarray) -> list[pa.RecordBatch]:
+def _packs(head: Head, trigrams: np.ndarray, values: np.ndarray, span: int) -> pa.Table:
     """Trigrams with a value each, by shard. Rare words' long keys go apart, so that the short ones compress."""
     n_head, packs = len(head.counts), []
-    for shard, rows in by_bucket(head.shard_of(trigrams)):
+    for shard, rows in by_bucket(head.shard_of(trigrams) // span):
         keys = trigrams[:, rows]
         packs.append((shard, pack(values[rows], *np.minimum(keys, n_head), *(key[key >= n_head] for key in keys))))
-    return bucket_rows(packs).to_batches()
+    return bucket_rows(packs)
+
+
+def _repacked(held: list[bytes], span: int, folder: str, combine: bool) -> pa.Table:
+    head = Head.open(folder)
+    rows = np.hstack([_unpacked(head, packed) for packed in held])
+    return _packs(head, *(_combined(rows[:3], rows[3]) if combine else (rows[:3], rows[3])), span)
 
 
 def _unpacked(head: Head, packed: bytes) -> np.ndarray:
@@ -131,11 +143,12 @@ def _combined(trigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.
     return trigrams[:, order[starts]], np.add.reduceat(counts[order], starts)
 
 
-def _count_trigrams(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _count_trigrams(batches: Iterator[pa.RecordBatch], folder: str, span: int) -> Iterator[pa.RecordBatch]:
     head = Head.open(folder)
     for chunk in text_chunks(batches, CHUNK_BYTES):
         trigrams, _ = head.trigrams(chunk["text"])
-        yield from _packs(head, *_combined(trigrams, np.ones(trigrams.shape[1], np.int64)))
+        counted = head.with_pair_totals(*_combined(trigrams, np.ones(trigrams.shape[1], np.int64)))
+        yield from _packs(head, *counted, span).to_batches()
 
 
 def _merge_counts(batches: Iterator[pa.RecordBatch], head: Head, limit: int) -> tuple[np.ndarray, np.ndarray]:
@@ -153,14 +166,14 @@ def _merge_counts(batches: Iterator[pa.RecordBatch], head: Head, limit: int) ->
     return _combined(rows[:3], rows[3])
 
 
-def _ask(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+def _ask(batches: Iterator[pa.RecordBatch], folder: str, span: int) -> Iterator[pa.RecordBatch]:
     head = Head.open(folder)
     for chunk in text_chunks(batches, CHUNK_BYTES):
         trigrams, n_tokens = head.trigrams(chunk["text"])
-        yield from _packs(head, trigrams, np.repeat(chunk["doc_id"].to_numpy(), n_tokens))
+        yield from _packs(head, trigrams, np.repeat(chunk["doc_id"].to_numpy(), n_tokens), span).to_batches()
 
 
-def _answer(batches: Iterator[pa.RecordBatch], folder: str, homes: int) -> Iterator[pa.RecordBatch]:
+def _answer(batches: Iterator[pa.RecordBatch], folder: str, homes: int, span: int) -> Iterator[pa.RecordBatch]:
     head = Head.open(folder)
 
     def answers(shard: int, held: list[np.ndarray]) -> list[pa.RecordBatch]:
@@ -168,7 +181,7 @@ def _answer(batches: Iterator[pa.RecordBatch], folder: str, homes: int) -> Itera
         counts, steps = look_up(folder, shard, head, rows[:3])
         base = np.rint(-np.log10(head.probability(counts)) / BASE_UNIT).astype(np.int64)
         sums = _sums_by_id(rows[3], np.ones_like(counts), counts == 0, base, -steps)
-        return bucket_rows((home, pack(*sums[:, at])) for home, at in by_bucket(mix(sums[0]) % homes)).to_batches()
+        return _to_homes(sums, homes, span).to_batches()
 
     packs = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["packed"]))
     for shard, group in groupby(packs, key=lambda row: row[0]):
@@ -183,6 +196,10 @@ def _answer(batches: Iterator[pa.RecordBatch], folder: str, homes: int) -> Itera
             yield from answers(shard, held)
 
 
+def _to_homes(sums: np.ndarray, homes: int, span: int) -> pa.Table:
+    return bucket_rows((home, pack(*sums[:, at])) for home, at in by_bucket(mix(sums[0]) % homes // span))
+
+
 def _sums_by_id(ids: np.ndarray, *values: np.ndarray) -> np.ndarray:
     order = np.argsort(ids, kind="stable")
     starts, _ = runs(ids[order])
@@ -196,8 +213,14 @@ def _add_up(rows: pa.Table) -> pa.Table:
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its log probability under a model of four fifths of the corpus, and whether it was held out."""
+    """Per document: its log probability under a model of four fifths of the corpus, and whether it was held out.
+
+    That sum mostly tells a text's length. Texts are compared by their `perplexity`, and by their `context_gain`, what
+    a token gains on average from the words before it, which is high for a text that the corpus repeats.
+    """
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(HELD_OUT_FOLD)
     scores = score_documents(documents, train_language_model(documents.where(~held_out)))
     counts = ["n_tokens", "n_known", "train_tokens"]
-    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
+    score, tokens = F.col("score"), F.col("n_tokens")
+    per_token = {"perplexity": F.pow(10.0, -score / tokens), "context_gain": (score - F.col("base_score")) / tokens}
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score").withColumns(per_token)

@@ -1,7 +1,8 @@
 """The files of a trigram model: a head with the frequent words, and shards that each hold a reversed trie.
 
 A word's key is its rank in the head, or else a large number made from its hash. A shard holds all n-grams that
-end in certain rare words, and all that end in certain pairs of a word and a frequent word.
+end in certain rare words, and all that end in certain pairs of a word and a frequent word. The trigrams of a pair
+of very frequent words are dealt over several shards by their first word, and each of those has the pair's count.
 
 Each order is smoothed towards the one below with a Dirichlet prior:
 
@@ -10,8 +11,8 @@ Each order is smoothed towards the one below with a Dirichlet prior:
     p(w | u v) = (c(u v w) + prior(v) * p(w | v)) / (c(u v) + prior(v))
 
 The denominators depend on the context alone. They are stored as backoff weights of the n-gram that ends one token
-earlier, so a text's score is a sum of terms that each need one shard. For that, `prior(v)` is `trigram_prior` if
-v is in the head, and that times 1 + c(v) / bigram_prior if not.
+earlier, so a text's score is a sum of terms that each need one shard. For that, `prior(v)` is `trigram_prior` times
+1 + c(v) / bigram_prior. Which words are in the head decides only where n-grams lie, and changes no score.
 """
 
 from __future__ import annotations
@@ -26,9 +27,10 @@ import pandas as pd
 import pyarrow as pa
 from pyarrow import fs
 
-from spinledger.llm.arrays import mix, offsets_of
+from spinledger.llm.arrays import mix, offsets_of, ranges
 from spinledger.llm.elias_fano import EliasFano, PackedIntegers, TrieLevel
 from spinledger.llm.text import GOLDEN, word_hashes
+from spinledger.sources.task_files import located
 
 # The token that ends a text. It is also the context of a text's first word.
 END = 0
@@ -36,6 +38,11 @@ END = 0
 # Probabilities and backoff weights are rounded to this many steps per power of ten.
 STEPS = 128
 
+# A pair is dealt over as many shards as it could fill parts of the corpus, were that cut into this many.
+CORPUS_PARTS = 1024
+
+SHARDS_PER_FOLDER = 4096
+
 
 @dataclass(frozen=True)
 class Head:
@@ -71,8 +78,28 @@ class Head:
         return np.array([np.where(v == END, END, np.roll(w, 2)), v, w]), counts + 1
 
     def shard_of(self, trigrams: np.ndarray) -> np.ndarray:
+        u, v, w = trigrams
+        shards = mix(w * GOLDEN + np.where(w < len(self.counts), v, 0)) >> 1
+        split, salts = self.split_pairs(trigrams)
+        shards[split] += u[split] % salts
+        return shards % self.n_shards
+
+    def split_pairs(self, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which trigrams end in a pair that is dealt over several shards, and over how many."""
+        salts = np.minimum(self.counts[:CORPUS_PARTS] * CORPUS_PARTS // max(self.n_tokens, 1), self.n_shards)
         _, v, w = trigrams
-        return mix(w * GOLDEN + np.where(w < len(self.counts), v, 0)) % self.n_shards
+        common = np.flatnonzero(np.maximum(v, w) <= np.count_nonzero(salts[1:] > 1))
+        salts = np.minimum(salts[v[common]], salts[w[common]])
+        return common[salts > 1], salts[salts > 1]
+
+    def with_pair_totals(self, trigrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Add the count of each split pair once for each of its shards, under negative first words."""
+        split, salts = self.split_pairs(trigrams)
+        _, v, w = trigrams[:, split]
+        _, firsts, pairs = np.unique(v * CORPUS_PARTS + w, return_index=True, return_inverse=True)
+        copied, u = np.repeat(firsts, salts[firsts]), -ranges(np.ones_like(firsts), salts[firsts])
+        totals = np.bincount(pairs, counts[split]).astype(np.int64)[pairs[copied]]
+        return np.hstack((trigrams, [u, v[copied], w[copied]])), np.append(counts, totals)
 
     def probability(self, counts: np.ndarray) -> np.ndarray:
         return (counts + 0.5) / (self.n_tokens + 0.5 * (self.n_distinct + 1))
@@ -89,19 +116,20 @@ def write_shard(folder: str, number: int, head: Head, trigrams: np.ndarray, coun
     n_words, (u, v, w) = n_head + len(rare_words), ids
     rare_counts = np.bincount(w, counts, n_words)[n_head:].astype(np.int64)
     word_counts = np.concatenate((head.counts, rare_counts))
-    head_strength = 1 + np.concatenate((head.counts, np.zeros(len(rare_words)))) / head.bigram_prior
+    split, towards_pairs = head.split_pairs(trigrams)[0], counts.copy()
+    towards_pairs[split[u[split] >= 0]] = 0
 
     bigrams, parents = np.unique(w * n_words + v, return_inverse=True)
     last, before = np.divmod(bigrams, n_words)
-    bigram_counts = np.bincount(parents, counts, len(bigrams))
+    bigram_counts = np.bincount(parents, towards_pairs, len(bigrams))
     probabilities = head.probability(word_counts[last]) + bigram_counts / head.bigram_prior
     backoffs = head.backoff(word_counts[last])
-    priors = head.trigram_prior / backoffs / head_strength[last]
+    priors = head.trigram_prior / backoffs
     backoffs *= np.where(last == END, 1, priors / (priors + bigram_counts))
 
     order = np.argsort(parents * n_words + u)
-    order = order[v[order] != END]
-    longer = probabilities[parents[order]] + counts[order] * head_strength[v[order]] / head.trigram_prior
+    order = order[((v != END) & (u >= 0))[order]]
+    longer = probabilities[parents[order]] + counts[order] / head.trigram_prior
 
     arrays = {
         "rare_words": EliasFano.encode(rare_words),
@@ -112,12 +140,12 @@ def write_shard(folder: str, number: int, head: Head, trigrams: np.ndarray, coun
     }
     arrays["bigram_pointers"], arrays["bigram_labels"] = TrieLevel.encode(last, before, n_words)
     arrays["trigram_pointers"], arrays["trigram_labels"] = TrieLevel.encode(parents[order], u[order], len(bigrams))
-    _write_arrays(f"{folder}/shard-{number}", arrays)
+    _write_arrays(_shard_file(folder, number), arrays)
 
 
 def look_up(folder: str, number: int, head: Head, trigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The training count of each trigram's last word, and the trigram's term of a score, in `STEPS`."""
-    arrays, n_head, ids = _map_arrays(f"{folder}/shard-{number}"), len(head.counts), trigrams.copy()
+    arrays, n_head, ids = _map_arrays(_shard_file(folder, number)), len(head.counts), trigrams.copy()
     asked, copies = np.unique(trigrams[trigrams >= n_head], return_inverse=True)
     places, known = EliasFano(arrays["rare_words"]).successor(asked)
     ids[trigrams >= n_head] = np.where(known, n_head + places, -1)[copies]
@@ -139,16 +167,15 @@ def _quantised(values: np.ndarray) -> np.ndarray:
     return np.rint(np.log10(values) * STEPS).astype(np.int64)
 
 
-def _located(address: str) -> tuple[fs.FileSystem, str]:
-    if address.startswith(("file:", "/")):
-        return fs.LocalFileSystem(), address.removeprefix("file:")
-    return fs.FileSystem.from_uri(address.replace("s3a://", "s3://", 1))
+def _shard_file(folder: str, number: int) -> str:
+    return f"{folder}/shards-{number // SHARDS_PER_FOLDER}/{number}"
 
 
 def _write_arrays(address: str, arrays: Mapping[str, np.ndarray]) -> None:
     """Write under another name first. A task that runs twice then only replaces the file with an equal one."""
-    file_system, path = _located(address)
+    file_system, path = located(address)
     row = pa.record_batch({name: pa.LargeListArray.from_arrays([0, len(part)], part) for name, part in arrays.items()})
+    file_system.create_dir(path.rpartition("/")[0])
     unfinished = f"{path}.{uuid.uuid4().hex}"
     with file_system.open_output_stream(unfinished) as stream, pa.ipc.new_file(stream, row.schema) as writer:
         writer.write(row)
@@ -157,7 +184,7 @@ def _write_arrays(address: str, arrays: Mapping[str, np.ndarray]) -> None:
 
 def _map_arrays(address: str) -> dict[str, np.ndarray]:
     """Views of a file's arrays. A file on a mounted disk is memory-mapped, and one in a remote store is fetched."""
-    file_system, path = _located(address)
+    file_system, path = located(address)
     source = pa.memory_map(path) if isinstance(file_system, fs.LocalFileSystem) else file_system.open_input_file(path)
     row = pa.ipc.open_file(source).get_batch(0)
     return {name: row[name].values.to_numpy() for name in row.schema.names}

@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from spinledger.llm import language_model, tables
 from spinledger.llm.elias_fano import EliasFano, PackedIntegers, TrieLevel
 from spinledger.llm.language_model import language_model_scores, score_documents, train_language_model
-from spinledger.llm.ngram_trie import STEPS
+from spinledger.llm.ngram_trie import STEPS, Head
 from tests.llm.corpus import ODD_TEXTS, documents_of, prose, stored_texts, words_of
 
 NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**20) | st.integers(0, 2**63 - 1), max_size=60)
@@ -22,11 +23,11 @@ NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**20) | st.integers(0, 2
 class PlainModel:
     """The same model from dictionaries and without rounding. None is the end token."""
 
-    def __init__(self, texts, bigram_prior=1000.0, trigram_prior=100.0, most_head_words=2**23):
+    def __init__(self, texts, bigram_prior=1000.0, trigram_prior=100.0):
         self.counts = Counter(gram[cut:] for text in texts for gram in self.trigrams(text) for cut in range(3))
         singles = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.n_tokens, self.total = sum(singles), sum(singles) + 0.5 * (len(singles) + 1)
-        self.priors, self.head_from = (bigram_prior, trigram_prior), self.n_tokens / most_head_words
+        self.priors = bigram_prior, trigram_prior
 
     @staticmethod
     def trigrams(text):
@@ -36,7 +37,7 @@ class PlainModel:
     def probability(self, u, v, w):
         counts, (bigram_prior, prior) = self.counts, self.priors
         shorter = (counts[v, w] + bigram_prior * (counts[w,] + 0.5) / self.total) / (counts[v,] + bigram_prior)
-        prior *= 1 if counts[v,] >= self.head_from else 1 + counts[v,] / bigram_prior
+        prior *= 1 + counts[v,] / bigram_prior
         return shorter if v is None else (counts[u, v, w] + prior * shorter) / (counts[u, v] + prior)
 
     def check(self, row, text):
@@ -47,13 +48,16 @@ class PlainModel:
         assert row.score == pytest.approx(sum(log10(self.probability(*gram)) for gram in grams), abs=len(grams) / STEPS)
 
 
-@pytest.mark.parametrize("most_head_words", [1, 60, 2**23])
-def test_scores_are_those_of_plain_counting(spark, tmp_path, most_head_words):
+@pytest.mark.parametrize(("most_head_words", "most_packs"), [(1, 8192), (60, 3), (2**23, 8192)])
+def test_scores_are_those_of_plain_counting_in_any_layout(spark, tmp_path, monkeypatch, most_head_words, most_packs):
+    monkeypatch.setattr(tables, "MOST_PACKS", most_packs)
+    monkeypatch.setattr(language_model, "DOCUMENTS_PER_HOME", 100)
     rng = random.Random(4)
     texts = [" ".join(prose(rng, rng.randrange(40), 150)) for _ in range(300)] + ODD_TEXTS[:-1] + ["w1 " * 200]
     unseen = [" ".join(prose(rng, rng.randrange(6), 300)) for _ in range(200)] + ODD_TEXTS[-1:]
-    settings = {"bigram_prior": 20.0, "trigram_prior": 3.0, "most_head_words": most_head_words}
-    train_language_model(documents_of(spark, texts), str(tmp_path / "a model"), tokens_per_shard=400, **settings)
+    settings = {"bigram_prior": 20.0, "trigram_prior": 3.0}
+    layout = {"most_head_words": most_head_words, "tokens_per_shard": 400}
+    train_language_model(documents_of(spark, texts), str(tmp_path / "a model"), **settings, **layout)
     scores = score_documents(documents_of(spark, texts + unseen), str(tmp_path / "a model")).collect()
 
     plain = PlainModel(texts, **settings)
@@ -65,8 +69,16 @@ def test_scores_are_those_of_plain_counting(spark, tmp_path, most_head_words):
         assert sum(plain.probability(*context, token) for token in tokens) == pytest.approx(1)
 
 
-def test_context_helps_on_held_out_documents(spark, medium_dir):
-    texts, scores = stored_texts(medium_dir), language_model_scores(spark, medium_dir).collect()
+def test_the_trigrams_of_a_very_frequent_pair_are_spread_over_many_shards():
+    head = Head(np.arange(3), np.array([10, 3 * 10**8, 3 * 10**8, 10]), 10**9, 10**6, 5000, 1.0, 1.0)
+    for last, shards in ((2, 307), (3, 1)):
+        trigrams = np.array([np.arange(10_000), np.full(10_000, 1), np.full(10_000, last)])
+        assert len(np.unique(head.shard_of(trigrams))) == shards
+
+
+@pytest.mark.parametrize("data_dir", ["medium", "dirty"], indirect=True)
+def test_context_helps_on_held_out_documents(spark, data_dir):
+    texts, scores = stored_texts(data_dir), language_model_scores(spark, data_dir).collect()
     held_out = {doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 == 1}
     plain = PlainModel([text for doc_id, text in texts.items() if doc_id not in held_out])
     assert len(scores) == len(texts) and {row.doc_id for row in scores if row.held_out} == held_out
