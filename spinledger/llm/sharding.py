@@ -1,40 +1,46 @@
 """Deals documents into shards of equal size such that linked documents mostly share a shard.
 
-This is balanced label propagation (Ugander and Backstrom, 2013). Only the linked documents take part in it, and
-the others fill the shards up afterwards.
+This is balanced label propagation (Ugander and Backstrom, 2013). Documents with the same links are one weighted node
+and move as one. Only the linked documents take part, and the others fill the shards up afterwards.
 """
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
-from collections.abc import Hashable, Iterable
+from collections.abc import Callable, Hashable, Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.functions.arrays import quotient
 from spinledger.llm.tables import read_corpus_table
 from spinledger.operators.joins import join_on
-from spinledger.operators.ordered import with_position
+from spinledger.operators.ordered import scan_in_order, with_position
 from spinledger.workspace import discard, materialize, supersede
 
 # Moves are admitted in this many classes of gain, the highest first. Each class gains half of the one before it.
 GAIN_CLASSES = 16
 QUOTA_PASSES = 30
 
+# A node is heavy if fewer than this many of its kind would fill a shard, which bounds how many there are.
+HEAVY_PER_SHARD = 64
+
 
 def assign_shards(documents: DataFrame, links: DataFrame, n_shards: int, max_steps: int = 8) -> DataFrame:
     """(`doc_id`, `shard`, `slot`) for each document. Shards differ by at most one row, and slots have no gaps.
 
     `links` has `doc_id` and `link`: all documents with the same `link` are neighbours. An edge is a link with
-    two documents, and a group of any size needs no pairs. A group that exceeds a shard is split.
+    two documents, and a group of any size needs no pairs. A group that exceeds a shard is cut into whole
+    shards and a rest. Beyond that, making the sizes exact splits fewer nodes than there are shards.
 
-    In each step every linked document asks for the shard that holds most of its neighbours, and each shard
-    admits the greatest gains as far as its quota allows. Only counts per pair of shards are collected.
+    In each step every node asks for the shard that holds most of its neighbours, and each shard admits the
+    greatest gains as far as its quota allows. Only counts per pair of shards, and the heavy nodes, are collected.
 
     Rows that share a `doc_id` are one document, and rows without one are left out. Null links, repeated links
-    and links of unknown documents are ignored, as are other columns.
+    and links of unknown documents are ignored, as are other columns. No documents give no rows.
     """
     if n_shards < 1:
         raise ValueError("At least one shard is needed.")
@@ -46,14 +52,17 @@ def assign_shards(documents: DataFrame, links: DataFrame, n_shards: int, max_ste
     sizes = members.groupBy("link").agg(F.count("*").alias("members")).where(F.col("members") > 1)
     members = materialize(join_on(members, sizes, ["link"]))
 
-    labels = members.select("doc_id").distinct()
-    labels = labels.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(n_shards)).cast("int"))
-    wishes, full = ids.limit(0), []
+    nodes = _nodes(members, max(size, 1))
+    weighted = members.join(nodes, "doc_id").groupBy("node", "link", "members").agg(F.count("*").alias("weight"))
+    members = supersede(members, weighted)
+
+    labels, wishes, full, weight = _first_labels(members, capacities), ids.limit(0), [], F.col("weight")
     for step in range(max_steps + 1):
         wishes = labels = supersede(wishes, _wishes(members, labels, full))
-        moves = {tuple(row[:3]): row["count"] for row in wishes.groupBy("shard", "wanted", "gain").count().collect()}
+        counted = wishes.groupBy("shard", "wanted", "gain").agg(F.sum(weight), F.sum(weight**2)).collect()
+        moves, squares = ({tuple(row[:3]): row[column] for row in counted} for column in (3, 4))
         loads = _totals((shard, count) for (shard, _, _), count in moves.items())
-        quotas = _quotas(moves, [capacity - loads[shard] for shard, capacity in enumerate(capacities)])
+        quotas = _quotas(moves, squares, [capacity - loads[shard] for shard, capacity in enumerate(capacities)])
         if step == max_steps or not quotas:
             break
         labels = _moved(wishes, quotas, n_shards, step)
@@ -61,57 +70,99 @@ def assign_shards(documents: DataFrame, links: DataFrame, n_shards: int, max_ste
         losing = {shard for shard, _, gain in moves if gain is not None}
         full = sorted({*full, *(shard for shard, quota in quotas.items() if quota < GAIN_CLASSES)} - losing)
 
-    placed = supersede(wishes, ids.join(wishes.select("doc_id", "shard", "looseness", "ticket"), "doc_id", "left"))
-    discard(ids, members)
+    linked = join_on(nodes, wishes.select("node", "shard", "looseness"), ["node"])
+    placed = supersede(wishes, ids.join(linked, "doc_id", "left"))
+    discard(ids, members, nodes)
     return _filled_up(placed, capacities, [loads[shard] for shard in range(n_shards)])
 
 
+def _nodes(members: DataFrame, largest: int) -> DataFrame:
+    """The `node` of each linked document: one for those with the same links, or for each `largest` many of them."""
+    kinds = materialize(members.groupBy("doc_id").agg(F.bit_xor(F.xxhash64("link")).alias("links")))
+    node = F.xxhash64("links", quotient(F.col("position"), largest)).alias("node")
+    return supersede(kinds, with_position(kinds, ["links"], ["doc_id"], "position").select("doc_id", node))
+
+
+def _first_labels(members: DataFrame, capacities: list[int]) -> DataFrame:
+    """A `shard` for each node, such that none overflows if that can be helped.
+
+    Heavy nodes are fitted in one by one. The others are lined up, neighbours by a link side by side, and the line is
+    cut in proportion to the room that is left.
+    """
+    weight = F.col("weight")
+    nodes = members.groupBy("node").agg(F.max(weight).alias("weight"), F.min(F.xxhash64("link")).alias("ticket"))
+    nodes, is_heavy = materialize(nodes), weight > max(capacities[0] / HEAVY_PER_SHARD, 1)
+    heavy = nodes.where(is_heavy).orderBy(weight.desc(), "node").collect()
+
+    def fitted(choose: Callable) -> tuple[int, list[int], list[tuple[int, int]]]:
+        rooms, shards = list(capacities), []
+        for node in heavy:
+            fitting = [room for room in rooms if room >= node.weight]
+            shards.append((node.node, rooms.index(choose(fitting) if fitting else max(rooms))))
+            rooms[shards[-1][1]] -= node.weight
+        return -sum(min(room, 0) for room in rooms), [max(room, 0) for room in rooms], shards
+
+    # The roomiest shard leaves space for a node's neighbours, and the tightest makes more nodes fit.
+    _, rooms, shards = min(fitted(max), fitted(min), key=lambda outcome: outcome[0])
+    total, heaviest = nodes.where(~is_heavy).agg(F.sum(weight), F.max(weight)).fillna(0).first()
+    safe = [max(room - heaviest, 0) for room in rooms]
+    ends = list(accumulate(safe if sum(safe) >= total else rooms))
+    cuts = F.lit([end * total / max(ends[-1], 1) for end in ends])
+    lined_up = scan_in_order(nodes.where(~is_heavy), [], ["ticket", "node"], totals={"so_far": weight})
+    discard(nodes)
+    shard = F.array_size(F.filter(cuts, lambda cut: cut < F.col("so_far") - weight / 2))
+    fixed = F.from_json(F.lit(json.dumps(shards)), "ARRAY<ARRAY<BIGINT>>")
+    placed = members.sparkSession.range(1).select(F.explode(fixed).alias("pair"))
+    pair = F.col("pair")
+    return lined_up.select("node", shard.alias("shard")).union(placed.select(pair[0], pair[1].cast("int")))
+
+
 def _wishes(members: DataFrame, labels: DataFrame, full: list[int]) -> DataFrame:
-    """Each document's `shard`, the one it has `wanted`, and the class of its `gain` if that is another.
+    """Each node's `shard`, the one it has `wanted`, and the class of its `gain` per document if that is another.
 
     A neighbour counts the less, the more members their link has.
     """
-    located = members.join(labels.select("doc_id", "shard"), "doc_id")
-    present = located.groupBy("link", F.col("shard").alias("wanted")).count()
+    located = members.join(labels.select("node", "shard"), "node")
+    present = located.groupBy("link", F.col("shard").alias("wanted")).agg(F.sum("weight").alias("count"))
     is_home, is_full = F.col("wanted") == F.col("shard"), F.col("wanted").isin(full)
-    # Neighbours that move at the same time could swap places for ever. So a document also votes once for its own
+    own = F.when(is_home, F.col("weight")).otherwise(0)
+    # Neighbours that move at the same time could swap places for ever. So a node's documents also vote for their own
     # shard, and a fraction of a vote breaks ties alike for all members of a link, and against the full shards.
-    tiebreak = is_home.cast("int") + F.when(is_full, 0).otherwise(0.25 + _uniform("link", "wanted") / 2)
+    tiebreak = own + F.when(is_full, 0).otherwise(0.25 + _uniform("link", "wanted") / 2)
     best = F.max(F.struct(F.col("share") + F.col("tiebreak"), "share", "wanted"))
     at_home = F.max(F.when(is_home, F.col("share")))
     gain_class = F.greatest(F.lit(0), F.least(F.floor(-F.log2(best["share"] - at_home)), F.lit(GAIN_CLASSES - 1)))
     return (
         join_on(located, present, ["link"])
         .where(is_home | ~is_full)
-        .groupBy("doc_id", "shard", "wanted")
+        .groupBy("node", "weight", "shard", "wanted")
         .agg(
-            F.sum((F.col("count") - is_home.cast("int")) / F.col("members")).alias("share"),
+            F.sum((F.col("count") - own) / F.col("members")).alias("share"),
             F.max(tiebreak / F.col("members")).alias("tiebreak"),
-            F.min(F.xxhash64("link")).alias("ticket"),
         )
-        .groupBy("doc_id", "shard")
+        .groupBy("node", "weight", "shard")
         .agg(
             best["wanted"].alias("wanted"),
             F.when(best["wanted"] != F.col("shard"), gain_class).alias("gain"),
-            (-at_home).alias("looseness"),
-            F.min("ticket").alias("ticket"),
+            (1 / F.col("weight") - at_home).alias("looseness"),
         )
     )
 
 
-def _quotas(moves: dict[tuple, int], room: list[int]) -> dict[int, float]:
+def _quotas(moves: dict[tuple, int], squares: dict[tuple, float], room: list[int]) -> dict[int, float]:
     """For each wanted shard, how many classes of gain it admits. The fraction is a share of the last class.
 
     A shard's quota is its room plus the documents that get to leave it, so full shards can still trade. All moves
-    are granted at first, and cut back until the quotas hold.
+    are granted at first, and cut back until the quotas hold. `squares` are the sums of the moves' squared weights.
     """
     moves = {move: count for move, count in moves.items() if move[2] is not None}
-    asking = _totals(((wanted, gain), count) for (_, wanted, gain), count in moves.items())
+    asking, spread = (_totals((move[1:], sums[move]) for move in moves) for sums in (moves, squares))
 
     def admitted(wanted: int, places: float, deviations: float) -> float:
         for gain in range(GAIN_CLASSES):
             if (count := asking[wanted, gain]) > places:
-                return gain + max(places - deviations * math.sqrt(places * (1 - places / count)), 0) / count
+                variance = spread[wanted, gain] * places / count * (1 - places / count)
+                return gain + max(places - deviations * math.sqrt(variance), 0) / count
             places -= count
         return GAIN_CLASSES
 
@@ -137,8 +188,8 @@ def _totals(amounts: Iterable[tuple[Hashable, float]]) -> Counter:
 
 def _moved(wishes: DataFrame, quotas: dict[int, float], n_shards: int, step: int) -> DataFrame:
     limits = F.lit([float(quotas.get(shard, 0)) for shard in range(n_shards)])
-    admitted = F.col("gain") + _uniform("doc_id", F.lit(step)) < limits[F.col("wanted")]
-    return wishes.select("doc_id", F.when(admitted, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
+    admitted = F.col("gain") + _uniform("node", F.lit(step)) < limits[F.col("wanted")]
+    return wishes.select("node", F.when(admitted, F.col("wanted")).otherwise(F.col("shard")).alias("shard"))
 
 
 def _uniform(*keys: Column | str) -> Column:
@@ -148,12 +199,12 @@ def _uniform(*keys: Column | str) -> Column:
 def _filled_up(placed: DataFrame, capacities: list[int], loads: list[int]) -> DataFrame:
     """Give slots to the linked documents. Those that a shard has no room for fill the gaps, with all unlinked ones.
 
-    The quotas hold on average only, so this is what makes the sizes exact. The most loosely tied documents go first.
+    The quotas hold on average only, so this is what makes the sizes exact. The most loosely tied nodes go first.
     """
     excess = [0, *accumulate(max(load - capacity, 0) for load, capacity in zip(loads, capacities))]
     gaps = [0, *accumulate(max(capacity - load, 0) for load, capacity in zip(loads, capacities))]
-    ordered = placed.withColumn("ticket", F.coalesce("ticket", F.xxhash64("doc_id")))
-    ordered = with_position(ordered, ["shard"], ["looseness", "ticket", "doc_id"], "position")
+    ordered = placed.withColumn("node", F.coalesce("node", F.xxhash64("doc_id")))
+    ordered = with_position(ordered, ["shard"], ["looseness", "node", "doc_id"], "position")
     discard(placed)
 
     def at(values: list[int], shard: Column) -> Column:
@@ -181,14 +232,17 @@ def write_shards(documents: DataFrame, placement: DataFrame, output: str) -> Non
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: its place in one of 24 shards with equally many rows, which keep equal texts together."""
+    """Per document: its place in one of 24 shards with equally many rows, which keep equal texts together.
+
+    A null text is empty, and so in one group with the empty ones. Texts of any length are compared by a digest.
+    """
     text = F.coalesce("text", F.lit("")).cast("binary")
     documents = materialize(
         read_corpus_table(spark, data_dir, "documents").select(
             "doc_id",
             (F.length(text).cast("long") + 8).alias("size"),
             F.crc32(text).alias("text_crc32"),
-            F.unhex(F.md5("text")).alias("link"),
+            F.unhex(F.md5(text)).alias("link"),
         )
     )
     return documents.join(assign_shards(documents, documents, n_shards=24), "doc_id").select(

@@ -3,6 +3,9 @@ from __future__ import annotations
 import random
 import zlib
 from collections import defaultdict
+from itertools import combinations
+
+import pytest
 
 from spinledger.llm.sharding import assign_shards, document_shards, write_shards
 from tests.llm.corpus import assert_runs_no_python, stored_texts
@@ -19,13 +22,14 @@ def checked_shards(rows: list, doc_ids, n_shards: int) -> dict[int, int]:
     return {row.doc_id: row.shard for row in rows}
 
 
-def test_equal_texts_of_a_data_folder_share_a_shard(spark, medium_dir):
-    texts, placed = stored_texts(medium_dir), document_shards(spark, medium_dir)
+@pytest.mark.parametrize("data_dir", ["medium", "dirty"], indirect=True)
+def test_equal_texts_of_a_data_folder_share_a_shard(spark, data_dir):
+    texts, placed = stored_texts(data_dir), document_shards(spark, data_dir)
     assert_runs_no_python(placed)
     rows = placed.collect()
     shards, by_text = checked_shards(rows, texts, 24), defaultdict(set)
     for row in rows:
-        data = texts[row.doc_id].encode()
+        data = (texts[row.doc_id] or "").encode()
         assert (row.size, row.text_crc32, row.law, row.grown_shard) == (len(data) + 8, zlib.crc32(data), "rows", None)
         by_text[data].add(shards[row.doc_id])
     assert max(map(len, by_text.values())) == 1
@@ -39,6 +43,40 @@ def test_a_group_larger_than_a_shard_is_split_and_small_ones_are_not(spark):
     assert all(shards[doc_id] == shards[doc_id - doc_id % 3] for doc_id in range(1002, 1602))
 
 
+@pytest.mark.parametrize(
+    ("count", "link", "most_split"),
+    [
+        (2400, "doc_id % 240", 0),
+        (48_000, "doc_id % 4800", 0),
+        (48_000, "if(doc_id < 24000, doc_id % 120, NULL)", 0),
+        (48_000, "floor(pow(doc_id, 0.7))", 23),
+    ],
+)
+def test_groups_stay_together_although_shards_have_little_room(spark, count, link, most_split):
+    documents = spark.range(count).toDF("doc_id").selectExpr("doc_id", f"{link} AS link")
+    shards, used = checked_shards(assign_shards(documents, documents, 24).collect(), range(count), 24), defaultdict(set)
+    for doc_id, group in documents.dropna().collect():
+        used[group].add(shards[doc_id])
+    assert sum(len(own) > 1 for own in used.values()) <= most_split
+
+
+@pytest.mark.parametrize(
+    "groups",
+    [
+        [(0, 1, 2), (3, 4, 5), (6, 7), (8, 9), (10, 11)],
+        [range(8), (8, 9, 10)],
+        [(0, 1, 2, 3), (3, 4), (5, 6, 7), (7, 8), (8, 9)],
+    ],
+)
+def test_a_small_graph_is_cut_as_little_as_by_trying_every_half(spark, groups):
+    def cut(half) -> int:
+        return sum((left in half) != (right in half) for group in groups for left, right in combinations(group, 2))
+
+    links = spark.createDataFrame([(node, number) for number, group in enumerate(groups) for node in group], LINKS)
+    shards = checked_shards(assign_shards(spark.range(12).toDF("doc_id"), links, 2).collect(), range(12), 2)
+    assert cut({node for node in shards if shards[node]}) == min(map(cut, combinations(range(12), 6)))
+
+
 def test_few_edges_are_cut_although_no_shard_has_room(spark):
     rng = random.Random(6)
     edges = [(node, node - node % 25 + rng.randrange(25)) for node in range(1000) for _ in range(5)]
