@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +16,16 @@ from spinledger.workspace import discard, materialize, supersede
 # The marks in front of a quoted line, and the line with which mail programs introduce a quotation.
 QUOTE_MARKS = r"^[> \t]*"
 ATTRIBUTION = r"wrote:\s*$"
+# A line whose last three marks could be the prompt of Python's interpreter.
+PROMPT = r"^(?:[> \t]*[ \t])?(>>> [^>].*)$"
+SENTENCE_BREAK = "(?<=[.!?]) "
+
+MESSAGE = ["sent_at", "message_id"]
 
 TURN_TEMPLATE = "<|%s|>\n%s<|end|>\n"
 
 
-def link_quotations(messages: DataFrame, template: str = TURN_TEMPLATE) -> DataFrame:
+def link_quotations(messages: DataFrame, template: str = TURN_TEMPLATE, min_share: float = 0.5) -> DataFrame:
     """Put `messages` (`message_id`, `sent_at`, `role`, `text`) into conversations, one row per message.
 
     A message replies to `parent_id`, the earlier message that wrote what it quotes. Its `conversation_id` is the
@@ -26,12 +34,15 @@ def link_quotations(messages: DataFrame, template: str = TURN_TEMPLATE) -> DataF
     them, and `formatted` is `template` filled with role and text: a conversation's chat is these, joined by turn.
     Conversations are never gathered, so they may have any length.
 
-    Quotations match by paragraph or by line, regardless of case and whitespace, so they may be cut down or
-    wrapped anew. The shallowest level with a known author decides, which skips messages that are missing. If
-    several wrote a passage, one that itself quoted the next level wins, then the longer match, then the latest.
+    A quoted passage goes to its latest earlier author, regardless of case and whitespace, and a parent must account
+    for `min_share` of a quoted level. The paragraphs of the shallowest level are tried first. Failing that, every
+    level is tried by paragraph, line and sentence, so quotations may be cut down or wrapped anew, and missing
+    messages are skipped. The shallowest level wins, then an author that itself quoted the next level, then the
+    greater share, then the latest. `>>> ` is a prompt and no quotation unless there is a line one level shallower.
 
     A null text is empty, a null role is `unknown`, and a null `sent_at` is the earliest. Equal times go by id.
     Of rows that share an id the earliest counts, rows without an id are left out, and other columns are ignored.
+    Texts may have any length, and no rows give none.
     """
     first = F.min(F.struct("sent_at", "role", "text"))
     stored = materialize(
@@ -40,7 +51,8 @@ def link_quotations(messages: DataFrame, template: str = TURN_TEMPLATE) -> DataF
         .agg(first.alias("first"))
         .select("message_id", "first.*")
     )
-    replies = materialize(stored.select("message_id", "sent_at").join(_parents(stored), "message_id", "left"))
+    parents = _parents(stored, min_share)
+    replies = materialize(stored.select("message_id", "sent_at").join(parents, "message_id", "left"))
     threads = _threads(replies)
     turns = with_position(threads, ["conversation_id"], ["depth", "sent_at", "message_id"], "turn")
     discard(replies)
@@ -61,6 +73,14 @@ def _lines() -> Column:
         body = F.when(level == 0, line).otherwise(F.regexp_replace(line, QUOTE_MARKS, ""))
         return F.struct(level.alias("level"), body.alias("body"))
 
+    def with_prompts(levels: Column) -> Column:
+        def reconsidered(line: Column) -> Column:
+            quoted, body = parsed(line), F.regexp_extract(line, PROMPT, 1)
+            prompted = F.struct((quoted.level - 3).alias("level"), body.alias("body"))
+            return F.when((body != "") & ~F.array_contains(levels, quoted.level - 1), prompted).otherwise(quoted)
+
+        return F.transform(raw, reconsidered)
+
     def without_attributions(lines: Column) -> Column:
         def introduces(line: Column, at: Column) -> Column:
             next_level = F.greatest(F.get(lines, at + 1).level, F.get(lines, at + 2).level)
@@ -68,7 +88,10 @@ def _lines() -> Column:
 
         return F.filter(lines, lambda line, at: ~introduces(line, at))
 
-    return bound(F.transform(F.split(F.coalesce("text", F.lit("")), r"\r?\n"), parsed), without_attributions)
+    raw = F.split(F.coalesce("text", F.lit("")), r"\r?\n")
+    lines = F.transform(raw, parsed)
+    lines = F.when(F.col("text").contains(">>> "), bound(F.array_distinct(lines.level), with_prompts)).otherwise(lines)
+    return bound(lines, without_attributions)
 
 
 def _own_text() -> Column:
@@ -76,60 +99,102 @@ def _own_text() -> Column:
     return F.btrim(F.array_join(own.body, "\n"), F.lit(WHITESPACE))
 
 
-def _passages(lines: Column) -> Column:
-    """The paragraphs and the single lines of normalised `lines`, as (`level`, `hash`, `length`)."""
+def _paragraphs(lines: Column) -> Column:
+    """Normalised `lines` with those of a paragraph joined into one."""
 
     def marked(line: Column, at: Column) -> Column:
         before = F.get(lines, at - 1)
         continues = (before.level == line.level) & (before.body != "") & (line.body != "")
         return F.concat(F.when(continues, " ").otherwise(F.concat(F.lit("\n"), line.level, F.lit(">"))), line.body)
 
-    def passage(level: Column, body: Column) -> Column:
-        return F.struct(level.alias("level"), F.xxhash64(body).alias("hash"), F.length(body).alias("length"))
-
     def paragraph(text: Column) -> Column:
         mark = F.instr(text, ">")
-        return passage(F.substring(text, 1, mark - 1).try_cast("int"), F.substr(text, mark + 1))
+        level = F.substring(text, 1, mark - 1).try_cast("int")
+        return F.struct(level.alias("level"), F.substr(text, mark + 1).alias("body"))
+
+    return F.transform(F.split(F.array_join(F.transform(lines, marked), ""), "\n"), paragraph)
 
-    paragraphs = F.transform(F.split(F.array_join(F.transform(lines, marked), ""), "\n"), paragraph)
-    single_lines = F.transform(lines, lambda line: passage(line.level, line.body))
-    return F.filter(F.concat(paragraphs, single_lines), lambda found: found.length > 0)
 
+def _sentences(lines: Column) -> Column:
+    def cut(paragraph: Column) -> Column:
+        return F.transform(F.split(paragraph.body, SENTENCE_BREAK), lambda body: paragraph.withField("body", body))
 
-def _parents(messages: DataFrame) -> DataFrame:
-    """(`message_id`, `parent_id`) for the messages that quote a known passage."""
+    return F.flatten(F.transform(_paragraphs(lines), cut))
+
+
+def _passages(messages: DataFrame, *grains: Callable[[Column], Column]) -> DataFrame:
+    """Each passage of each of the `grains` under two keys: with what its author was answering, and without that.
+
+    Its `share` is of all characters on its `level`, and `nearest` is the shallowest level that its message quotes.
+    """
 
     def normalised(line: Column) -> Column:
-        return line.withField("body", F.lower(F.trim(F.regexp_replace(line.body, r"\s+", " "))))
-
-    # What a level's author was answering: the words of the next level, however they were wrapped.
-    def context(lines: Column, level: Column) -> Column:
-        deeper = F.filter(lines, lambda line: (line.level == level + 1) & (line.body != ""))
-        return F.xxhash64(F.array_join(deeper.body, " "))
-
-    def described(lines: Column) -> Column:
-        levels = F.array_distinct(lines.level)
-        contexts = F.map_from_arrays(levels, F.transform(levels, lambda level: context(lines, level)))
-        return bound(contexts, lambda of: F.transform(_passages(lines), lambda p: p.withField("context", of[p.level])))
-
-    keys = F.array(F.xxhash64("hash", "context"), F.col("hash"))
-    passages = materialize(
-        messages.select("message_id", "sent_at", F.inline(bound(F.transform(_lines(), normalised), described)))
-        .select("message_id", "sent_at", "level", "length", F.posexplode(keys).alias("lacks_context", "key"))
-        .distinct()
-        .withColumn("is_own", F.col("level") == 0)
-    )
+        return line.withField("body", F.lower(F.trim(F.regexp_replace(line.body, r"\s\s+|[^\S ]", " "))))
+
+    def described(lines: Column, levels: Column) -> Column:
+        def passage(found: Column, grain: int) -> Column:
+            # What the author was answering is the next level, however it was wrapped.
+            context = F.try_element_at(levels, found.level + 1)["hash"]
+            return F.struct(
+                found.level.alias("level"),
+                F.lit(grain).alias("grain"),
+                ((F.octet_length(found.body) + 1) / levels[found.level]["size"]).alias("share"),
+                F.array(F.xxhash64(found.body, F.lit(0), context), F.xxhash64(found.body)).alias("keys"),
+            )
+
+        def of_grain(grain: int) -> Column:
+            return F.transform(_with_words(grains[grain](lines)), lambda found: passage(found, grain))
+
+        nearest = F.array_min(F.array_remove(F.map_keys(levels), 0))
+        return F.struct(nearest.alias("nearest"), F.concat(*map(of_grain, range(len(grains)))).alias("passages"))
+
+    def with_levels(lines: Column) -> Column:
+        def summary(level: Column) -> Column:
+            text = F.array_join(F.filter(_with_words(lines), lambda line: line.level == level).body, " ")
+            return F.struct(F.xxhash64(text).alias("hash"), (F.octet_length(text) + 1).alias("size"))
+
+        numbers = F.array_distinct(_with_words(lines).level)
+        return bound(F.map_from_arrays(numbers, F.transform(numbers, summary)), partial(described, lines))
+
+    parsed = F.inline(F.array(bound(F.transform(_lines(), normalised), with_levels)))
+    passages = messages.select(*MESSAGE, parsed).select(*MESSAGE, "nearest", F.inline("passages"))
+    return passages.select("*", F.posexplode("keys").alias("lacks_context", "key")).drop("keys")
+
+
+def _with_words(lines: Column) -> Column:
+    return F.filter(lines, lambda line: line.body != "")
+
+
+def _parents(messages: DataFrame, min_share: float) -> DataFrame:
+    """(`message_id`, `parent_id`) for the messages that quote a known one.
+
+    Most replies quote whole paragraphs. Only the others are cut finer, and of all the fine passages that were
+    written, only those that they quote are sorted.
+    """
+    is_own = F.col("level") == 0
+    coarse = materialize(_passages(messages, _paragraphs).where(is_own | (F.col("level") == F.col("nearest"))))
+    parents = materialize(_best_authors(coarse, min_share))
+    orphans = supersede(coarse, coarse.where(~is_own).select("message_id").subtract(parents.select("message_id")))
+    if orphans.isEmpty():
+        return parents
+    grains = _paragraphs, _with_words, _sentences
+    quoted = materialize(_passages(messages.join(orphans, "message_id", "left_semi"), *grains).where(~is_own))
+    written = _passages(messages, *grains).where(is_own).join(quoted.select("key").distinct(), "key", "left_semi")
+    return parents.unionByName(_best_authors(supersede(quoted, quoted.unionByName(written)), min_share))
+
+
+def _best_authors(passages: DataFrame, min_share: float) -> DataFrame:
+    is_own = F.col("level") == 0
     # A running maximum finds each quotation's latest earlier author, however many wrote or quoted the passage.
-    author = F.when(F.col("is_own"), F.struct("sent_at", "message_id"))
-    order = ["sent_at", "message_id", "is_own", "level"]
-    quotations = scan_in_order(passages, ["key"], order, maxima={"author": author})
-    discard(passages)
+    latest = {"author": F.when(is_own, F.struct(*MESSAGE))}
     return (
-        quotations.where(~F.col("is_own") & F.col("author").isNotNull())
-        .groupBy("message_id", "level", "lacks_context", "author")
-        .agg(F.sum("length").alias("length"))
+        scan_in_order(passages.withColumn("is_own", is_own), ["key"], [*MESSAGE, "is_own"], maxima=latest)
+        .where(~is_own & F.col("author").isNotNull())
+        .groupBy("message_id", "level", "lacks_context", "grain", "author")
+        .agg(F.round(F.sum("share"), 9).alias("share"))
+        .where(F.col("share") >= min_share)
         .groupBy("message_id")
-        .agg(F.max(F.struct(-F.col("level"), -F.col("lacks_context"), "length", "author")).alias("best"))
+        .agg(F.max(F.struct(-F.col("level"), -F.col("lacks_context"), "share", "author")).alias("best"))
         .select("message_id", F.col("best.author.message_id").alias("parent_id"))
     )
 

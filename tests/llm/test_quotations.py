@@ -2,6 +2,13 @@
 
 from __future__ import annotations
 
+import random
+import re
+import textwrap
+from collections import Counter
+from fractions import Fraction
+from itertools import groupby
+
 from spinledger.llm.quotations import link_quotations
 from tests.llm.corpus import assert_runs_no_python
 
@@ -45,6 +52,53 @@ def test_the_next_level_tells_authors_of_a_common_passage_apart(spark):
     assert all(rows[at].parent_id == at - 1 for at in range(7, 206, 2))
 
 
+def test_a_common_line_makes_no_link_but_a_sentence_does_and_prompts_stay(spark):
+    texts = ["The printer is broken. It eats paper. Who can help?\nThanks", "> When does the shop open?\n> Thanks\nAt nine."]
+    rows = linked(spark, [*texts, "> It eats paper.\nTry:\n>>> print(1)", "> >>> print(1)\nIt works."])
+    assert [rows[at].parent_id for at in range(4)] == [None, None, 0, 2]
+    assert rows[2].text == "Try:\n>>> print(1)"
+
+
+def plain_parent(texts: list[str]) -> int | None:
+    """The parent of the last text, from comparing each of its passages with every earlier text."""
+
+    def passages(text: str) -> list[tuple]:
+        lines = [(line.count(">"), " ".join(line.lstrip("> ").lower().split())) for line in text.split("\n")]
+        blocks = groupby(lines, lambda line: (line[0], bool(line[1])))
+        paragraphs = [(level, " ".join(body for _, body in block)) for (level, filled), block in blocks if filled]
+        sentences = [(level, part) for level, body in paragraphs for part in re.split("(?<=[.!?]) ", body)]
+        whole = {level: " ".join(body for other, body in paragraphs if other == level) for level, _ in paragraphs}
+        return [
+            (level, grain, body, whole.get(level + 1), Fraction(len(body) + 1, len(whole[level]) + 1))
+            for grain, found in enumerate((paragraphs, lines, sentences))
+            for level, body in found
+            if body
+        ]
+
+    written = [(at, *found[2:4]) for at, text in enumerate(texts[:-1]) for found in passages(text) if found[0] == 0]
+    quoted, shares = [found for found in passages(texts[-1]) if found[0]], Counter()
+    for level, grain, body, context, share in quoted:
+        for strict in (True, False):
+            if authors := [at for at, *said in written if said[0] == body and (said[1] == context or not strict)]:
+                shares[level, strict, grain, max(authors)] += share
+    enough = [(-level, strict, share, at, grain) for (level, strict, grain, at), share in shares.items() if share >= 0.5]
+    coarse = [match for match in enough if match[0] == -min(quoted)[0] and match[4] == 0]
+    return max(coarse or enough)[3] if enough else None
+
+
+def test_parents_are_those_of_comparing_all_messages(spark):
+    rng, texts = random.Random(11), []
+    for _ in range(150):
+        own = "".join(f"Remark {int(300 ** rng.random())} here.{rng.choice(['  ', chr(10), chr(10) * 2])}" for _ in range(3))
+        lines = rng.choice(texts or [""]).split("\n")[rng.choice([0, 0, 1, 2]) :]
+        if rng.random() < 0.3:
+            lines = textwrap.wrap(" ".join(line for line in lines if ">" not in line)[rng.randrange(20) :], 25)
+        texts.append("".join(f"> {line}\n" for line in lines) + own)
+    del texts[::7]
+    parents = [row.parent_id for _, row in sorted(linked(spark, texts).items())]
+    assert parents == [plain_parent(texts[: at + 1]) for at in range(len(texts))] and 5 < parents.count(None) < 60
+
+
 def test_a_long_chain_keeps_its_order(spark):
     rows = linked(spark, ["line 0"] + [f"> line {at - 1}\nline {at}" for at in range(1, 40)])
     assert all((row.conversation_id, row.turn, row.depth) == (0, at, at) for at, row in rows.items())
