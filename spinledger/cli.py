@@ -9,19 +9,24 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from spinledger.jobs import JOBS, SUBJECTS
+from spinledger.plans.history.retirement import KEPT_DAYS, retire
+from spinledger.plans.loading.bundles import load_bundles
 from spinledger.plans.loading.facts import load_landing
-from spinledger.plans.loading.refresh import MARKETS_PER_WAVE, failed_markets, refresh_from_api
+from spinledger.plans.loading.failures import report_live_failures
+from spinledger.plans.loading.refresh import MARKETS_PER_WAVE, refresh_from_api
 from spinledger.session import build_session
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.markets import EUROPEAN_MARKETS, market_table
 from spinledger.sources.tables import write_table
 from spinledger.sources.web_api import Client, WebApi, bearer_headers
-from spinledger.streaming import archive_feeds, fetch_health, file_load, track_facts
+from spinledger.streaming import archive_feeds, fetch_health, file_load, market_landing, track_facts
 
 STREAMS = {
     "load": file_load.load_new_files,
+    "land-markets": market_landing.land_finished_markets,
     "track-facts": track_facts.update_track_facts,
     "error-rates": fetch_health.update_error_rates,
     "throttle-episodes": fetch_health.update_throttle_episodes,
@@ -31,6 +36,8 @@ STREAMS = {
     "weekly-artists": archive_feeds.update_weekly_artist_counts,
 }
 
+SHOWN_ANSWER_CHARACTERS = 200
+
 # How the text of a --set option becomes a job's parameter, by the type of the parameter's default.
 _CONVERTERS = {date: date.fromisoformat, int: int, str: str}
 
@@ -60,9 +67,17 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("load", help="append the documents of a landing folder to the history")
     load.add_argument("landing")
     _add_history_options(load)
-    load.add_argument("--strict", action="store_true", help="fail on a broken or mistyped document")
+    broken = load.add_mutually_exclusive_group()
+    broken.add_argument("--strict", action="store_true", help="fail on a broken or mistyped document")
+    broken.add_argument("--quarantine", help="read files of any size in pieces, and add the broken ones to this table")
     load.set_defaults(run=_run_load)
 
+    retirement = commands.add_parser("retire", help="move a catalog table's old snapshots to a cold table")
+    retirement.add_argument("history")
+    retirement.add_argument("cold")
+    retirement.add_argument("--kept-days", type=int, default=KEPT_DAYS)
+    retirement.set_defaults(run=_run_retire)
+
     refresh = commands.add_parser(
         "refresh",
         help="do one weekly run against the live API",
@@ -79,6 +94,7 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--requests-per-second", type=float, default=5.0, help="of all workers together")
     refresh.add_argument("--markets-per-wave", type=int, default=MARKETS_PER_WAVE, help="what a stop can cost")
     refresh.add_argument("--once-per-album", action="store_true", help="share each album's answer among markets")
+    refresh.add_argument("--all-pages", action="store_true", help="follow each track list to its last page")
     refresh.add_argument("--resume-from", type=int, metavar="RUN_ID", help="ask only for what that run didn't get")
     refresh.set_defaults(run=_run_refresh)
 
@@ -140,7 +156,19 @@ def _run_job(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _run_load(spark: SparkSession, options: argparse.Namespace) -> None:
-    print(load_landing(spark, options.landing, _history(options), options.load_date, strict=options.strict))
+    if options.quarantine:
+        pieces = load_bundles(spark, options.landing, _history(options), options.quarantine, options.load_date)
+        totals = F.count("*"), F.count("corrupt_text"), F.sum("row_count")
+        pieces.agg(*totals).toDF("pieces", "quarantined", "facts").show()
+    else:
+        print(load_landing(spark, options.landing, _history(options), options.load_date, strict=options.strict))
+
+
+def _run_retire(spark: SparkSession, options: argparse.Namespace) -> None:
+    history, cold = (HistoryTable(name, in_catalog=True) for name in (options.history, options.cold))
+    retire(spark, history, cold, options.kept_days).groupBy("tier").agg(F.sum("row_count").alias("rows")).show()
+    for folder in history.superseded(spark):
+        print(f"No longer used: {folder}")
 
 
 def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -158,13 +186,16 @@ def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         _history(options),
         options.load_date,
         once_per_album=options.once_per_album,
+        all_pages=options.all_pages,
         resume_from=options.resume_from,
         markets_per_wave=options.markets_per_wave,
     )
     print(counts)
-    failed = failed_markets(spark, options.folder, options.run_id).collect()
-    for market, status, outcome in failed:
-        print(f"Market {market} was not landed: {outcome}, status {status}")
+    failed = report_live_failures(spark, options.folder, options.run_id).collect()
+    for market, status, outcome, body, stale_days, stale_rows in failed:
+        answer = repr(body[:SHOWN_ANSWER_CHARACTERS]) if body else "none"
+        instead = "Nothing" if stale_days is None else f"A document of {stale_rows} rows, {stale_days} days old,"
+        print(f"Market {market} was not landed: {outcome}, status {status}, answer {answer}. {instead} was loaded.")
     if len(failed) == len(set(options.markets)):
         raise SystemExit("No market could be fetched, so only old documents were loaded.")
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from spinledger.plans.catalog import albums, artists, duplicates, tracks
 from spinledger.plans.dashboard import charts, durations, estimates, markets, overview, rankings, trends
-from spinledger.plans.history import credits, exports, quality, upkeep
-from spinledger.plans.ingestion import documents, fetching, monitoring, recovery, responses
-from spinledger.plans.loading import landed_files, refresh
+from spinledger.plans.history import assembly, credits, exports, quality, retirement, star_schema, upkeep
+from spinledger.plans.ingestion import documents, fetching, monitoring, recovery, responses, track_store
+from spinledger.plans.loading import failures, landed_files, refresh, salvage
 from spinledger.plans.models import albums as album_models
 from spinledger.plans.models import markets as market_models
 from spinledger.plans.models import tracks as track_models
@@ -20,6 +20,7 @@ SUBJECTS = {
         fetching.fetch_batch_plan,
         fetching.fetch_once_per_album,
         fetching.resume_stopped_ingestion,
+        track_store.incremental_track_fetch,
         responses.listed_albums,
         responses.albums_per_listing,
         responses.last_successful_tracks,
@@ -33,17 +34,22 @@ SUBJECTS = {
     ],
     "loading": [
         refresh.weekly_refresh_cycle,
+        failures.failed_market_report,
         landed_files.load_current_landing,
         landed_files.scan_landed_documents,
         landed_files.load_stage_counts,
         landed_files.validate_landed_files,
         landed_files.landed_schema_drift,
+        salvage.salvage_quarantined_files,
     ],
     "history": [
         upkeep.backfill_history_append,
         upkeep.replace_load_dates,
         upkeep.repair_repeated_loads,
         upkeep.compact_history_spells,
+        assembly.assemble_full_history,
+        retirement.retire_old_loads,
+        star_schema.build_star_schema,
         quality.history_quality_profile,
         quality.stale_market_loads,
         quality.missing_market_loads,
