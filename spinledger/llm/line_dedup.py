@@ -25,7 +25,7 @@ def drop_common_lines(documents: DataFrame, min_documents: int = 10, min_length:
 
     Every row is returned. A null text is one empty line and stays null. Rows that share a `doc_id`, even a
     null one, count as one document, and each is cleaned by its own text. Other columns are passed on, but for
-    those named like the two counts, which are replaced.
+    those named like the two counts, which are replaced. Texts may have any length, and no rows give none.
 
     Lines travel as 128-bit hashes and are counted in each task first, so a line may be in any share of the
     documents. The texts are shuffled once, to meet the positions of their common lines.

@@ -31,6 +31,7 @@ def nearest_neighbours(
     in double precision, ranks start at 1, and ties go to the smaller id. A query never finds its own id, and
     only vectors of its own length. Vectors that are null, zero or have a null or non-finite component take no
     part, and neither do rows without an id. Rows that share an id count once, at their least distance.
+    Without queries or without candidates there are no rows.
 
     Both sides are dealt by id into blocks of about the given sizes, and every pair of blocks is one piece of
     work, so equal vectors never gather. Nothing is broadcast.

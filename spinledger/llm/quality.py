@@ -106,7 +106,7 @@ def score_quality(documents: DataFrame, model: QualityModel, neighbours: int = 1
     """(`doc_id`, `score`) for every row, from 0 to 1. Only the whole `text` decides, and other columns are ignored.
 
     A text that resembles no example, such as a null or empty one, gets the share of good examples, or 0.5 if
-    there are none.
+    there are none. Texts may have any length, repeated rows and null ids are scored too, and no rows give none.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 

@@ -7,6 +7,7 @@ import re
 from collections import defaultdict
 from hashlib import sha256
 from itertools import product
+from operator import add
 
 import pytest
 
@@ -36,19 +37,21 @@ def cheapest_repair(said: list[tuple[str, str]], costs: Costs, exhaustive: bool)
     def initials(messages: tuple) -> str:
         return "".join(role[:1] or "-" for role, _ in messages)
 
-    def viable(tried: list[tuple]) -> list[tuple]:
+    def continued(repairs: list[tuple], edits: list[tuple]) -> list[tuple]:
+        tried = (tuple(map(add, repair, edit)) for repair in repairs for edit in edits)
         return [repair for repair in tried if re.fullmatch("s?(ua)*u?", initials(repair[2]))]
 
     def with_insertions(repairs: list[tuple]) -> list[tuple]:
         added = [tuple((role, "") for role in roles) for n in range(3) for roles in product(speakers, repeat=n)]
-        return viable([(c + costs.insert * len(new), a + "I" * len(new), m + new) for c, a, m in repairs for new in added])
+        return continued(repairs, [(costs.insert * len(new), "I" * len(new), new) for new in added])
 
     speakers, repairs = ("user", "assistant"), [(0, "", ())]
     for (role, text), fault in zip(said, faults_of(said)):
         staying, edits = costs.truncated * (fault == "truncated"), [(costs.delete, "D", ())]
         if fault in (None, "truncated"):
-            edits += [(staying, "K", ((role, text),))] + [(staying + costs.rerole, "R", ((new, text),)) for new in speakers]
-        repairs = viable([(c + cost, a + letter, m + new) for c, a, m in with_insertions(repairs) for cost, letter, new in edits])
+            edits += [(staying, "K", ((role, text),))]
+            edits += [(staying + costs.rerole, "R", ((speaker, text),)) for speaker in speakers]
+        repairs = continued(with_insertions(repairs), edits)
         if not exhaustive:
             repairs = list({initials(repair[2][-1:]): repair for repair in sorted(repairs, reverse=True)}.values())
     return min(repair for repair in with_insertions(repairs) if re.fullmatch("(s?(ua)+)?", initials(repair[2])))
@@ -77,7 +80,8 @@ def report_of(spark, rows: list[tuple], **options) -> list[tuple]:
 def random_rows(rng: random.Random, lengths: list[int]) -> list[tuple]:
     def row(conv_id: int, at: int, length: int) -> tuple:
         role = rng.choice([("user", "assistant")[at % 2]] * 8 + ["user", "assistant", "system", "tool", "", None])
-        text = rng.choice([f"Line {at}."] * 8 + [f"{at}? \n", f"cut {at}", f"Line {rng.randrange(length)}.", "\t", None])
+        odd_texts = [f"{at}? \n", f"cut {at}", f"Line {rng.randrange(length)}.", "\t", None]
+        text = rng.choice([f"Line {at}."] * 8 + odd_texts)
         return conv_id, rng.choice([2 * at] * 20 + [2 * at - 2, None]), role, text
 
     return [row(conv_id, at, length) for conv_id, length in enumerate(lengths) for at in range(length)]

@@ -1,10 +1,13 @@
 from __future__ import annotations
 
+from collections import Counter
+from hashlib import sha256
+
 import duckdb
 
 from spinledger.llm.line_dedup import LINE_DEDUP_REPORT_SQL, drop_common_lines, line_dedup_report
 from tests.comparison import bag, difference
-from tests.llm.corpus import ODD_TEXTS, assert_runs_no_python, documents_of, stored_table
+from tests.llm.corpus import ASCII_LOWER, ODD_TEXTS, assert_runs_no_python, documents_of, stored_table, stored_texts
 
 
 def test_report_matches_its_sql(spark, medium_dir):
@@ -17,6 +20,18 @@ def test_report_matches_its_sql(spark, medium_dir):
     assert_runs_no_python(report)
 
 
+def test_a_dirty_table_against_plain_counting(spark, dirty_dir):
+    def key(line: str) -> str:
+        return line.strip(" \t\n\x0b\x0c\r").translate(ASCII_LOWER)
+
+    documents, expected = {doc_id: (text or "").split("\n") for doc_id, text in stored_texts(dirty_dir).items()}, []
+    spread = Counter(shared for lines in documents.values() for shared in set(map(key, lines)) - {""})
+    for doc_id, lines in documents.items():
+        kept = [line for line in lines if spread[key(line)] < 10]
+        expected.append((doc_id, len(lines), len(lines) - len(kept), sha256("\n".join(kept).encode()).hexdigest()))
+    assert bag(line_dedup_report(spark, dirty_dir)) == bag(expected)
+
+
 def test_lines_go_when_enough_documents_share_their_key(spark):
     texts = ["Menu\nfirst\n\nÄ\nmenu", " MENU\t\r\nsecond\n\nä", "menu\n\nÄ", "twice\ntwice\ntwice\nÄ ", "MENU"]
     assert bag(drop_common_lines(documents_of(spark, texts), min_documents=3)) == [

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import corpus_pipeline
 from spinledger.llm.tables import read_corpus_table
 from spinledger.workspace import materialize
+from tests.comparison import bag
 from tests.llm.corpus import edited, prose
 
 FOOTER = "all rights kept by nobody"
@@ -50,6 +51,19 @@ def test_each_stage_drops_what_it_should_and_passes_on_the_rest(spark, tmp_path,
     ]
 
 
+def test_repeated_rows_missing_ids_and_a_very_long_text_are_packed_whole(spark, tmp_path, encoding):
+    planted_folder(tmp_path)
+    long, first, second = (" ".join(prose(random.Random(seed), n)) for seed, n in ((1, 200_000), (2, 200), (3, 200)))
+    added = [(100, long), (101, first), (101, first), (None, first), (None, second)]
+    docs = read_corpus_table(spark, str(tmp_path), "documents")
+    docs = docs.unionByName(spark.createDataFrame(added, "doc_id BIGINT, text STRING"), allowMissingColumns=True)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    totals = docs.where("doc_id IS NULL OR doc_id >= 100").groupBy("doc_id", "text_hash").sum("n_tokens")
+    expected = [(doc_id, len(encoding.encode_ordinary(text)) + 1) for doc_id, text in set(added)]
+    assert bag(totals.drop("text_hash")) == bag(expected)
+
+
 def test_no_documents_pass_through_every_stage(spark, small_dir):
     docs = read_corpus_table(spark, small_dir, "documents").limit(0)
     for _, stage in corpus_pipeline.STAGES:

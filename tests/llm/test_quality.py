@@ -4,10 +4,20 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from spinledger.llm.quality import QualityModel, drop_low_quality, fit_quality_model, quality_scores, score_quality
-from tests.llm.corpus import ODD_TEXTS, documents_of, prose, stored_table
+from spinledger.llm.quality import (
+    SHARPNESS,
+    QualityModel,
+    drop_low_quality,
+    fit_quality_model,
+    quality_scores,
+    score_quality,
+    term_weights,
+)
+from tests.llm.corpus import ODD_TEXTS, documents_of, prose, stored_table, stored_texts
 
 LABELS = "doc_id BIGINT, quality INT"
 
@@ -34,6 +44,43 @@ def test_held_out_labels_are_predicted(spark, medium_dir):
         assert predicted.count(label) >= 0.9 * len(predicted) > 0
 
 
+def is_held_out(doc_id: int) -> bool:
+    return zlib.crc32(str(doc_id).encode()) % 5 == 0
+
+
+def test_scores_on_a_dirty_table_are_those_of_sorting_all_examples(spark, dirty_dir):
+    texts, rows = stored_texts(dirty_dir), stored_table(dirty_dir, "labels").to_pylist()
+    labels = {row["doc_id"]: row["quality"] for row in rows if row["quality"] is not None and row["doc_id"] in texts}
+    labels = {doc_id: label for doc_id, label in labels.items() if not is_held_out(doc_id)}
+    terms = dict(zip(texts, term_weights(pa.array(texts.values(), pa.string()))))
+    known = np.array([terms[doc_id] for doc_id in labels])
+    rarity = np.log((1 + len(known)) / (1 + (known > 0).sum(axis=0))) + 1
+
+    def unit(vector: np.ndarray) -> np.ndarray:
+        return vector / (np.linalg.norm(vector) or 1)
+
+    directions = np.linalg.svd([unit(row * rarity) for row in known], full_matrices=False)[2][:48]
+    places = {doc_id: unit(directions @ (row * rarity)) for doc_id, row in terms.items()}
+
+    def score(doc_id: int) -> float:
+        votes = sorted(((places[doc_id] @ places[other], label) for other, label in labels.items()), reverse=True)
+        votes = [(cosine**SHARPNESS, label) for cosine, label in votes if cosine > max(votes[14][0] - 1e-9, 0)]
+        weights, voted = zip(*votes or [(1, label) for label in labels.values()])
+        return np.average(voted, weights=weights)
+
+    scores = dict(quality_scores(spark, dirty_dir).select("doc_id", "score").collect())
+    assert scores == pytest.approx({doc_id: score(doc_id) for doc_id in texts}, abs=1e-3)
+
+
+def test_held_out_labels_language_and_source_change_no_score(spark, small_dir, tmp_path):
+    documents, labels = stored_table(small_dir, "documents"), stored_table(small_dir, "labels")
+    flipped = [{**row, "quality": row["quality"] ^ is_held_out(row["doc_id"])} for row in labels.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(flipped, labels.schema), tmp_path / "labels.parquet")
+    pq.write_table(documents.select(["doc_id", "text"]), tmp_path / "documents.parquet")
+    assert flipped != labels.to_pylist()
+    assert sorted(quality_scores(spark, str(tmp_path)).collect()) == sorted(quality_scores(spark, small_dir).collect())
+
+
 def test_votes_are_weighted_by_similarity_and_ties_all_count():
     examples = np.array([[1, 0], [0.8, 0.6], [0.8, -0.6], [0, 1]])
     model = QualityModel(np.eye(2), examples, np.array([1.0, 0.0, 0.0, 1.0]))

@@ -53,7 +53,7 @@ def test_the_next_level_tells_authors_of_a_common_passage_apart(spark):
 
 
 def test_a_common_line_makes_no_link_but_a_sentence_does_and_prompts_stay(spark):
-    texts = ["The printer is broken. It eats paper. Who can help?\nThanks", "> When does the shop open?\n> Thanks\nAt nine."]
+    texts = ["The printer is broken. It eats paper. Who can help?\nThanks", "> When do you open?\n> Thanks\nAt nine."]
     rows = linked(spark, [*texts, "> It eats paper.\nTry:\n>>> print(1)", "> >>> print(1)\nIt works."])
     assert [rows[at].parent_id for at in range(4)] == [None, None, 0, 2]
     assert rows[2].text == "Try:\n>>> print(1)"
@@ -81,7 +81,8 @@ def plain_parent(texts: list[str]) -> int | None:
         for strict in (True, False):
             if authors := [at for at, *said in written if said[0] == body and (said[1] == context or not strict)]:
                 shares[level, strict, grain, max(authors)] += share
-    enough = [(-level, strict, share, at, grain) for (level, strict, grain, at), share in shares.items() if share >= 0.5]
+    matches = [(-level, strict, share, at, grain) for (level, strict, grain, at), share in shares.items()]
+    enough = [match for match in matches if match[2] >= 0.5]
     coarse = [match for match in enough if match[0] == -min(quoted)[0] and match[4] == 0]
     return max(coarse or enough)[3] if enough else None
 
@@ -89,7 +90,7 @@ def plain_parent(texts: list[str]) -> int | None:
 def test_parents_are_those_of_comparing_all_messages(spark):
     rng, texts = random.Random(11), []
     for _ in range(150):
-        own = "".join(f"Remark {int(300 ** rng.random())} here.{rng.choice(['  ', chr(10), chr(10) * 2])}" for _ in range(3))
+        own = "".join(f"Remark {int(300 ** rng.random())} here." + rng.choice(["  ", "\n", "\n\n"]) for _ in range(3))
         lines = rng.choice(texts or [""]).split("\n")[rng.choice([0, 0, 1, 2]) :]
         if rng.random() < 0.3:
             lines = textwrap.wrap(" ".join(line for line in lines if ">" not in line)[rng.randrange(20) :], 25)

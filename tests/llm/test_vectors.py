@@ -121,3 +121,15 @@ def test_odd_vectors_take_no_part_in_a_search(spark):
     assert bag(nearest_neighbours(embeddings, embeddings)) == [(10, 1, 11, 5.0), (11, 1, 10, 5.0)]
     assert nearest_neighbours(embeddings.limit(0), embeddings).isEmpty()
     assert nearest_neighbours(embeddings, embeddings.limit(0)).isEmpty()
+
+
+def test_both_operators_on_a_dirty_table(spark, dirty_dir):
+    rows = stored_table(dirty_dir, "embeddings").sort_by("vec_id").to_pylist()
+    given = {row["vec_id"]: np.array(row["embedding"] or [], float) for row in rows}
+    ids = [vec_id for vec_id, vector in given.items() if np.isfinite(vector).all() and vector.any()]
+    vectors = np.array([given[vec_id] for vec_id in ids])
+    nearest = nearest_by_sorting(vectors, [at for at, vec_id in enumerate(ids) if vec_id % 100 == 0], 10)
+    expected = [(ids[query], rank, ids[at], distance) for query, rank, at, distance in nearest]
+    assert bag(nearest_embeddings(spark, dirty_dir)) == bag(expected)
+    n_links = dict.fromkeys(given, 0) | dict(zip(ids, all_links(vectors).sum(axis=1).tolist()))
+    assert bag(embedding_duplicate_groups(spark, dirty_dir).select("vec_id", "n_links")) == bag(n_links.items())
