@@ -45,9 +45,9 @@ def test_the_load_is_one_scan_without_shuffle_or_python(spark, tmp_path, plan_of
     assert not re.search("Exchange|Python|Arrow", plan)
 
 
-def test_artist_profiles_scan_the_archive_once_and_join_nothing(spark, small_dir, plan_of):
+def test_artist_profiles_sort_no_rows_for_their_distinct_counts(spark, small_dir, plan_of):
     plan = plan_of(artists.artist_profiles(spark, small_dir))
-    assert plan.count("ReadSchema") == 1 and "Join" not in plan
+    assert re.search(r"HashAggregate \(\d+\)\n[ :]*\+- Expand", plan)
 
 
 @pytest.mark.parametrize(
