@@ -2,7 +2,8 @@
 
 Each stage takes (spark, docs, sf_dir): the documents that the stage before it kept, and the data folder for any
 other table. All but the last return the columns of `docs`, with any further columns passed on. No documents give
-no rows, and rows without a `doc_id` are never dropped as poor or as duplicates.
+no rows, and rows without a `doc_id` are never dropped as poor or as near copies. Texts of any length are judged
+whole. Repeated rows share their fate in the first three stages, and are packed once.
 """
 
 from __future__ import annotations

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spinledger.jobs import JOBS, SUBJECTS
 from spinledger.plans.history.retirement import KEPT_DAYS, retire
+from spinledger.plans.ingestion.track_store import TrackStore
 from spinledger.plans.loading.bundles import load_bundles
 from spinledger.plans.loading.facts import load_landing
 from spinledger.plans.loading.failures import report_live_failures
@@ -94,7 +95,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--requests-per-second", type=float, default=5.0, help="of all workers together")
     refresh.add_argument("--markets-per-wave", type=int, default=MARKETS_PER_WAVE, help="what a stop can cost")
     refresh.add_argument("--once-per-album", action="store_true", help="share each album's answer among markets")
-    refresh.add_argument("--all-pages", action="store_true", help="follow each track list to its last page")
+    tracks = refresh.add_mutually_exclusive_group()
+    tracks.add_argument("--all-pages", action="store_true", help="follow each track list to its last page")
+    tracks.add_argument("--track-store", type=TrackStore, metavar="FOLDER", help="reuse answers for two weeks")
     refresh.add_argument("--resume-from", type=int, metavar="RUN_ID", help="ask only for what that run didn't get")
     refresh.set_defaults(run=_run_refresh)
 
@@ -187,6 +190,7 @@ def _run_refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         options.load_date,
         once_per_album=options.once_per_album,
         all_pages=options.all_pages,
+        store=options.track_store,
         resume_from=options.resume_from,
         markets_per_wave=options.markets_per_wave,
     )

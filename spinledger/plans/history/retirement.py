@@ -12,7 +12,7 @@ from spinledger.operators.joins import join_on
 from spinledger.plans.history.terms import SNAPSHOT, snapshot_figures
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.tables import output_folder, read_history
-from spinledger.workspace import child_names, create_folder, exists, mark, written_once
+from spinledger.workspace import child_names, exists, mark, qualified, written_once
 
 KEPT_DAYS = 56
 
@@ -66,10 +66,10 @@ def retire(spark: SparkSession, history: HistoryTable, cold: HistoryTable, kept_
 def retire_old_loads(
     spark: SparkSession, data_dir: str, output: str | None = None, kept_days: int = KEPT_DAYS
 ) -> DataFrame:
-    """Copy the history to a new database in the folder `output`, and move its old snapshots to a cold table there."""
-    database = f"spinledger_{uuid.uuid4().hex}"
-    folder = create_folder(spark, output_folder(spark, output, "warehouse"))
-    spark.sql("CREATE DATABASE IDENTIFIER(:database) LOCATION :folder", {"database": database, "folder": folder})
+    """Move old snapshots to a cold table, in a database at `output` whose history starts as the data folder's."""
+    folder = qualified(spark, output_folder(spark, output, "warehouse"))
+    database = f"spinledger_{uuid.uuid5(uuid.NAMESPACE_URL, folder).hex}"
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": database, "folder": folder})
     history, cold = (HistoryTable(f"{database}.{name}", in_catalog=True) for name in ("track_history", "cold_history"))
-    history.append(read_history(spark, data_dir))
+    history.append_once(read_history(spark, data_dir), "start")
     return retire(spark, history, cold, kept_days)

@@ -58,7 +58,8 @@ def join_pages(attempts: DataFrame) -> DataFrame:
         }
     )
     is_good = items.startswith("[").eqNullSafe(True)
-    elements = F.nullif(F.btrim(F.substr(items, F.lit(2), F.length(items) - 2), F.lit(json_text.WHITE_SPACE)), F.lit(""))
+    between_brackets = F.substr(items, F.lit(2), F.length(items) - 2)
+    elements = F.nullif(F.btrim(between_brackets, F.lit(json_text.WHITE_SPACE)), F.lit(""))
     first = F.struct("attempt", "requested_at", "status", "retry_after", F.when(~is_good, F.col("body")).alias("body"))
     lists = pages.groupBy(*ENTRY_KEY, "album_id").agg(
         F.min_by(first, page).alias("first"),
@@ -67,7 +68,8 @@ def join_pages(attempts: DataFrame) -> DataFrame:
         json_text.collect_array_text("page", F.when(is_good, elements)).alias("items"),
         F.max_by("next", F.when(is_good, page)).alias("next"),
     )
-    failed, joined = F.col("page_count") == 0, json_text.with_member(json_text.to_text(F.struct("next")), "items", items)
+    failed = F.col("page_count") == 0
+    joined = json_text.with_member(json_text.to_text(F.struct("next")), "items", items)
     outcome = F.when(failed, "failed").when(F.col("next").isNotNull(), "partial").otherwise("complete")
     return (
         lists.select("*", "first.*")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Container, Mapping
 from dataclasses import dataclass, replace
 from functools import reduce
 from typing import Any
@@ -19,7 +19,7 @@ from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.fetching import recorded_api
 from spinledger.plans.ingestion.responses import ENTRY_KEY
 from spinledger.sources.batch_tables import BATCH, BatchLog
-from spinledger.sources.tables import no_rows, output_folder, read_table
+from spinledger.sources.tables import no_rows, output_folder, read_table, write_table
 from spinledger.sources.web_api import OK, Answer, Lanes, WebApi
 from spinledger.workspace import create_folder, discard, exists, materialize, remove_own, supersede
 
@@ -100,10 +100,19 @@ class TrackStore:
         discard(queue, pending, *rounds)
         remove_own(spark, journal)
 
-    def track_log(self, spark: SparkSession) -> DataFrame:
+    def fetch(self, entries: DataFrame, api: WebApi, log_path: str, runs: DataFrame) -> DataFrame:
+        """`serve` the entries of some `runs` as the next delivery, and store and return its `track_log`."""
+        spark = entries.sparkSession
+        delivery_no = max(self.outcomes.batch_ids(spark), default=-1) + 1
+        self.serve(entries.join(runs, "run_id"), api, delivery_no)
+        return write_table(self.track_log(spark, [delivery_no]), log_path)
+
+    def track_log(self, spark: SparkSession, deliveries: Container[int] | None = None) -> DataFrame:
         """The answer that each entry used, as the ingestion reads it from a track log."""
-        answers = self.answers.read(spark).select("album_id", F.col("run_id").alias("answer_run_id"), "body")
-        used = join_on(self.outcomes.read(spark), never_broadcast(answers), ["album_id", "answer_run_id"])
+        outcomes = self.outcomes.read(spark, deliveries)
+        recent = self.answers.read(spark).where(F.col("run_id") >= outcomes.agg(F.min("answer_run_id")).scalar())
+        answers = recent.select("album_id", F.col("run_id").alias("answer_run_id"), "body")
+        used = join_on(outcomes, never_broadcast(answers), ["album_id", "answer_run_id"])
         return used.select(*ENTRY_KEY, "album_id", F.lit(1).alias("attempt"), F.lit(OK).alias("status"), "body")
 
     @property

@@ -47,9 +47,10 @@ def report_failures(runs: DataFrame, markets: DataFrame, listing_log: DataFrame,
     landed = F.when(usable, F.struct("turn", "run_id", "load_date", "rows"))
     failed = scan_in_order(due, ["market"], ["turn"], maxima={"stale": landed}).where(~usable)
     discard(listings, turns)
+    cause = F.when(outcome.isNull(), "not_recorded").when(outcome == "failed", "http_error").otherwise(outcome)
     return failed.select(
         *LISTING_KEY,
-        F.when(outcome.isNull(), "not_recorded").when(outcome == "failed", "http_error").otherwise(outcome).alias("cause"),
+        cause.alias("cause"),
         "status",
         "body",
         F.col("stale.run_id").alias("stale_run_id"),

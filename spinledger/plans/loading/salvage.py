@@ -75,7 +75,8 @@ def _whole_milliseconds(duration: Column) -> Column:
 
 def _artist_list(artists: Column) -> Column:
     """A list as it is, and an object as a list of one."""
-    return F.coalesce(artists.try_cast("ARRAY<STRUCT<name: STRING>>"), F.array(artists.try_cast("STRUCT<name: STRING>")))
+    artist = "STRUCT<name: STRING>"
+    return F.coalesce(artists.try_cast(f"ARRAY<{artist}>"), F.array(artists.try_cast(artist)))
 
 
 def salvage_files(quarantine: DataFrame, folder: str) -> Salvaged:

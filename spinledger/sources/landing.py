@@ -33,7 +33,7 @@ REPLACED_IN_PLACE = "_REPLACED_IN_PLACE"
 
 
 def scan_both_layouts(reader: Callable[[], DataFrameReader | DataStreamReader], folder: str) -> list[DataFrame]:
-    """The whole files and the lines in and below `folder` as (`file`, `modified_at`, `value`), from a new `reader` each."""
+    """(`file`, `modified_at`, `value`) of the whole files and of the lines below `folder`, from a new `reader` each."""
     files, lines = (
         reader().text(folder, wholetext=names == WHOLE_FILE, pathGlobFilter=names, recursiveFileLookup=True)
         for names in (WHOLE_FILE, DOCUMENT_PER_LINE)

@@ -77,3 +77,14 @@ def test_refresh_fetches_lands_and_loads_with_one_token(spark, run, tmp_path, mo
     run("refresh", tmp_path / "cycle", tmp_path / "history", *options, *addresses)
     assert "Market NO was not landed: no_answer, status None" in capsys.readouterr().out
     assert bag(HistoryTable(str(tmp_path / "history")).read(spark)) == [FACT]
+
+
+def test_a_bundle_is_loaded_into_the_catalog_and_its_old_load_retired(spark, run, tmp_path, capsys):
+    # The last document is cut off on purpose.
+    (tmp_path / "export.json").write_text(f"{json.dumps(DOCUMENT, indent=2)}\n{json.dumps(DOCUMENT)[:-1]}")
+    for day in ("2024-01-08", "2024-01-15"):
+        run("load", tmp_path, "exported", "--in-catalog", "--load-date", day, "--quarantine", tmp_path / "broken")
+    run("retire", "exported", "exported_cold", "--kept-days", 0)
+    assert bag(spark.table("exported_cold")) == [FACT] and spark.table("exported").count() == 1
+    assert spark.read.parquet(str(tmp_path / "broken")).count() == 2
+    assert "exported/load_date=2024-01-08" in capsys.readouterr().out

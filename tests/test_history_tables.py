@@ -105,7 +105,8 @@ def test_an_assembly_ends_in_the_same_table_wherever_it_stops(spark, frame, tmp_
     files = {path: path.stat().st_mtime_ns for path in Path(target.location).glob("load_date=*/part-*")}
     target.append(frame([row("SE", 7, 8)]))
     assemble_history(sources, target)
-    assemble_history({"history": target.read(spark), "late": frame([row("SE", 7, 8, "No"), row("FI", 7, 8)])}, target, "more")
+    late = frame([row("SE", 7, 8, "Skipped"), row("FI", 7, 8)])
+    assemble_history({"history": target.read(spark), "late": late}, target, "more")
     assert bag(target.read(spark)) == bag([*kept, row("SE", 7, 8), row("FI", 7, 8)])
     assert all(path.stat().st_mtime_ns == modified for path, modified in files.items())
 
@@ -196,10 +197,11 @@ def test_a_repeated_batch_changes_no_key_and_adds_nothing_twice(spark, frame, tm
 
 
 def sightings(spark, doc_id: int, first: int, count: int):
-    documents = spark.createDataFrame([(doc_id, datetime(2024, 7, 1), "DK", [{"tracks": [{}]}])], TABLES["market_documents"])
-    album = F.col("data")[0]
+    document = doc_id, datetime(2024, 7, 1), "DK", [{"tracks": [{}]}]
+    documents = spark.createDataFrame([document], TABLES["market_documents"])
+    album, ids = F.col("data")[0], F.sequence(F.lit(first), F.lit(first + count - 1)).cast("ARRAY<STRING>")
     track = album["tracks"][0].withField("name", F.lit(f"From {doc_id}"))
-    tracks = F.transform(F.sequence(F.lit(first), F.lit(first + count - 1)), lambda n: track.withField("id", n.cast("string")))
+    tracks = F.transform(ids, lambda track_id: track.withField("id", track_id))
     return documents.withColumn("data", F.array(album.withField("tracks", tracks)))
 
 

@@ -22,7 +22,7 @@ from tests.comparison import bag, sql_rows
 WRITTEN_AT, DAY = datetime(2024, 9, 2, 23, 59, tzinfo=timezone.utc), date(2024, 9, 2)
 
 VALUES = st.recursive(
-    st.none() | st.booleans() | st.integers(-20, 20) | st.sampled_from([1.5, -2e-30]) | st.text('a"\\é}],\n', max_size=3),
+    st.sampled_from([None, True, False, 1.5, -2e-30]) | st.integers(-20, 20) | st.text('a"\\é}],\n', max_size=3),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text('k"{', max_size=2), inner, max_size=3),
     max_leaves=8,
 )
@@ -34,9 +34,10 @@ def is_beginning(text: str) -> bool:
         brackets = re.sub(r'(?s)"(?:[^"\\]|\\.)*"|[^][{}"]+', "", text + token)
         while (shorter := brackets.replace("[]", "").replace("{}", "")) != brackets:
             brackets = shorter
+        closers = brackets[::-1].translate(str.maketrans("[{", "]}"))
         for member in ("", ":0", '"":0') if brackets.startswith("{") else ():
             try:
-                json.loads(text + token + member + brackets[::-1].translate(str.maketrans("[{", "]}")), parse_constant=int)
+                json.loads(text + token + member + closers, parse_constant=int)
             except ValueError:
                 continue
             return True
@@ -118,7 +119,8 @@ def test_a_file_that_is_cut_at_every_byte(spark, tmp_path, market_first):
 
 
 def test_repairs_and_the_report(spark, tmp_path):
-    durations = {'"0012"': 12, "7.99999999999999999999": 7, "-0.5": -1, "2e3": 2000, "2147483647.5": 2**31 - 1, "-3": -3}
+    durations = {'"0012"': 12, "7.99999999999999999999": 7, "-0.5": -1, "2e3": 2000}
+    durations |= {"2147483647.5": 2**31 - 1, "-3": -3}
     durations |= dict.fromkeys(['"1.5"', '" 1"', '"-1"', '"٣"', '""', '"1\\n"', "true", "[1]", "1e300", "2147483648"])
     durations |= dict.fromkeys(["-2147483648.5", "9" * 30, f'"{"9" * 30}"', "null"])
     timed = ", ".join('{"duration_ms": %s}' % text for text in durations)

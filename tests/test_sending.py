@@ -14,6 +14,9 @@ from spinledger.operators.shipping import ship_with_tasks
 from spinledger.plans.ingestion.fetching import send_track_requests
 from spinledger.plans.ingestion.paging import describe_track_lists
 from spinledger.plans.ingestion.track_store import TrackStore
+from spinledger.plans.loading.refresh import refresh_from_api
+from spinledger.sources.history import HistoryTable
+from spinledger.sources.markets import market_table
 from spinledger.sources.web_api import Answer, Client, Request, WebApi
 from tests.comparison import bag
 from tests.test_ingestion import events, listing, run_ingestion, scripted_api, tracks
@@ -56,7 +59,8 @@ def test_track_lists_are_followed_to_their_last_page(spark, tmp_path):
         "none": [page(5)],
     }
     landed = run_ingestion(spark, scripted_api(script, tmp_path / "diary"), tmp_path / "run", "DK", all_pages=True)
-    assert [[track["id"] for track in album["tracks"]] for album in landed["DK"]] == [list("aba"), ["c"], ["d"], ["e"], [], []]
+    ids = [[track["id"] for track in album["tracks"]] for album in landed["DK"]]
+    assert ids == [["a", "b", "a"], ["c"], ["d"], ["e"], [], []]
     assert landed["DK"][0]["tracks"][2] == {"id": "a", "more": [1]}
     assert requests_in(tmp_path / "diary") == sorted([*script, "long?2"]) and 7 in events(tmp_path / "diary")
     lists = describe_track_lists(spark.read.parquet(f"{tmp_path}/run/track_responses.parquet"))
@@ -80,7 +84,8 @@ def test_the_workers_that_have_requests_share_the_whole_rate_limit(spark, tmp_pa
         with (tmp_path / "clock").open("a") as lines:
             lines.write(json.dumps([TaskContext.get().partitionId(), seconds]) + "\n")
 
-    rows = [(1, market, at, "a", START) for market, count in {"DK": 12, "NO": 5, "SE": 3}.items() for at in range(count)]
+    sizes = {"DK": 12, "NO": 5, "SE": 3}
+    rows = [(1, market, at, "a", START) for market, count in sizes.items() for at in range(count)]
     api = WebApi(Client(lambda request: tracks(), wait=wait, workers=16, requests_per_second=0.01))
     send_track_requests(spark.createDataFrame(rows, ENTRIES), api, str(tmp_path / "log"))
     waits = defaultdict(list)
@@ -93,7 +98,7 @@ def test_the_workers_that_have_requests_share_the_whole_rate_limit(spark, tmp_pa
 @pytest.mark.parametrize("entries_per_round", [2, 1000])
 def test_only_albums_without_a_fresh_answer_are_requested(spark, tmp_path, entries_per_round):
     def delivery(*runs: tuple[int, int, str]):
-        rows = [(run, "DK", at, name, START + timedelta(hours=age)) for run, age, ids in runs for at, name in enumerate(ids)]
+        rows = [(run, "DK", *entry, START + timedelta(hours=age)) for run, age, ids in runs for entry in enumerate(ids)]
         return spark.createDataFrame(rows, ENTRIES)
 
     script = {"a": [Answer(429), tracks("One", "Two")], "e": [tracks()], "z": [tracks("Three")]}
@@ -117,3 +122,12 @@ def test_only_albums_without_a_fresh_answer_are_requested(spark, tmp_path, entri
     assert requests_in(tmp_path / "diary") == list("aaaaaaeez")
     used = store.track_log(spark).select("album_id", "body")
     assert bag(used) == [("a", script["a"][1].body)] * 7 + [("z", script["z"][0].body)]
+
+
+def test_the_weekly_run_lands_tracks_from_the_store(spark, tmp_path):
+    api = scripted_api({"DK?50": [listing("a", "b")], "a": [tracks("One")], "b": [Answer(500)]}, tmp_path / "diary")
+    history, store = HistoryTable(str(tmp_path / "history")), TrackStore(str(tmp_path / "store"))
+    for run_id in (1, 2):
+        counts = refresh_from_api(run_id, market_table(spark, ["DK"]), api, str(tmp_path), history, store=store)
+        assert counts.facts == 1
+    assert requests_in(tmp_path / "diary") == ["DK?50", "DK?50", "a", "b", "b"]
