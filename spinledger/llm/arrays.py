@@ -52,62 +52,19 @@ def by_bucket(buckets: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         yield int(buckets[order[start]]), order[start : start + length]
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Integer columns of any lengths as one compressed value, so that a shuffle moves few and small rows.
-
-    An ascending column is stored by its steps, and all bytes are regrouped by significance, which makes small
-    or repeated numbers nearly free.
-    """
-    ascending = [bool((column[1:] >= column[:-1]).all()) for column in columns]
-    planes = []
-    for column, by_steps in zip(columns, ascending):
-        values = column.astype("<i8")
-        if by_steps:
-            values[1:] -= values[:-1]
-        planes.append(values.view(np.uint8).reshape(-1, 8).T.tobytes())
-    header = np.array([len(columns), *map(len, columns), *ascending], "<i4")
-    return header.tobytes() + pa.compress(b"".join(planes), "zstd", asbytes=True)
-
-
-def unpack(packed: bytes) -> list[np.ndarray]:
-    """The columns that `pack` was given."""
-    count = int.from_bytes(packed[:4], "little")
-    lengths, ascending = np.frombuffer(packed, "<i4", 2 * count, 4).reshape(2, -1)
-    offsets = 8 * offsets_of(lengths)
-    raw = np.frombuffer(pa.decompress(packed[4 + 8 * count :], int(offsets[-1]), "zstd"), np.uint8)
-    columns = [raw[start:end].reshape(8, -1).T.copy().view("<i8").ravel() for start, end in zip(offsets, offsets[1:])]
-    return [np.cumsum(column) if by_steps else column for column, by_steps in zip(columns, ascending)]
-
-
-def packed_values(packed: bytes) -> int:
-    """How many values all columns of a pack hold."""
-    return int(np.frombuffer(packed, "<i4", int.from_bytes(packed[:4], "little"), 4).sum())
-
-
-def unpack_all(packs: Iterable[bytes]) -> list[np.ndarray]:
-    """The columns of one or more packs, each joined end to end."""
-    return [np.concatenate(parts) for parts in zip(*map(unpack, packs))]
-
-
-def bucket_rows(packs: Iterable[tuple[int, bytes]]) -> pa.Table:
-    """Rows of (`bucket`, `packed`)."""
-    packs = list(packs)
-    buckets = pa.array([bucket for bucket, _ in packs], pa.int32())
-    return pa.table({"bucket": buckets, "packed": pa.array([packed for _, packed in packs], pa.binary())})
-
-
-BUCKET_ROWS = "bucket INT, packed BINARY"
-
-
-def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
-    """Each run of rows with equal integer `keys`. For many small groups this is far cheaper than a grouped map."""
+def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """The batches, cut anew so that no run of rows with equal integer `keys` lies in two of them."""
     unfinished = None
-    for batch in batches:
+    for batch in filter(len, batches):
         rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
-        for start, length in zip(*runs(*(rows[key].to_numpy() for key in keys))):
-            if start + length < len(rows):
-                yield rows.slice(start, length)
-            else:
-                unfinished = rows.slice(start)
+        last = runs(*(rows[key].to_numpy() for key in keys))[0][-1]
+        unfinished = rows.slice(last)
+        yield rows.slice(0, last)
     if unfinished is not None:
         yield unfinished
+
+
+def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
+    """Each run of rows with equal integer `keys`. For many small groups this is far cheaper than a grouped map."""
+    for rows in whole_groups(batches, keys):
+        yield from map(rows.slice, *runs(*(rows[key].to_numpy() for key in keys)))

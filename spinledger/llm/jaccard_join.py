@@ -21,21 +21,10 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.llm.arrays import (
-    BUCKET_ROWS,
-    bucket_rows,
-    by_bucket,
-    changes,
-    mix,
-    offsets_of,
-    pack,
-    runs,
-    sorted_groups,
-    unpack,
-    unpack_all,
-)
+from spinledger.llm.arrays import changes, mix, offsets_of, runs, sorted_groups
 from spinledger.llm.divide_skip import InvertedLists
-from spinledger.llm.tables import grouped_by_bucket, numbers_below, read_corpus_table, relayed, spans, without_documents
+from spinledger.llm.packs import BUCKET_ROWS, pack_by_bucket, relayed, spans, unpack_all
+from spinledger.llm.tables import grouped_by_bucket, numbers_below, read_corpus_table, without_documents
 from spinledger.llm.text import shingle_hashes, text_chunks, word_hashes
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.joins import join_on
@@ -109,8 +98,8 @@ def _shared_sets(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     to_lists, first_span, first_home_span = partial(_to_lists, buckets, crowded), spans(buckets)[0], spans(homes)[0]
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for postings in _postings(batches, width):
-            yield from to_lists(postings, first_span).to_batches()
+        for shingles, ids in _postings(batches, width):
+            yield from to_lists([ids, shingles], first_span).to_batches()
 
     def describe_lists(key, rows):
         return _to_homes(homes, _describe_lists(key[0].as_py(), rows, buckets, crowded), first_home_span)
@@ -164,11 +153,11 @@ def _places_in(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _to_lists(buckets: int, crowded: Broadcast, postings: Sequence[np.ndarray], span: int) -> pa.Table:
-    shingles, ids = postings
+    ids, shingles = postings
     address = shingles.copy()
     salted, _ = _places_in(crowded.value[0], shingles)
     address[salted] += mix(ids[salted])
-    return bucket_rows((to, pack(shingles[rows], ids[rows])) for to, rows in by_bucket(address % buckets // span))
+    return pack_by_bucket((address % buckets // span, postings))
 
 
 def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcast) -> list[np.ndarray]:
@@ -177,7 +166,7 @@ def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcas
     The answers are kept small. A list is named by its origin and its number there, its length is given in bits,
     and its leader by the distance from the document.
     """
-    shingles, ids = unpack_all(rows["packed"].to_pylist())
+    ids, shingles = unpack_all(rows["packed"].to_pylist())
     order = np.argsort(ids)
     order = order[np.argsort(shingles[order], kind="stable")]
     order = order[changes(shingles[order], ids[order])]
@@ -201,11 +190,7 @@ def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcas
 
 def _to_homes(homes: int, columns: Sequence[np.ndarray], span: int) -> pa.Table:
     """Pack both kinds of answers by a hash of their first column, the document."""
-    packs, own, shared = [], np.array(columns[:2]), np.array(columns[2:])
-    own_at, shared_at = (dict(by_bucket(mix(answers[0]) % homes // span)) for answers in (own, shared))
-    for home in own_at.keys() | shared_at.keys():
-        packs.append((home, pack(*own[:, own_at.get(home, [])], *shared[:, shared_at.get(home, [])])))
-    return bucket_rows(packs)
+    return pack_by_bucket(*((mix(answers[0]) % homes // span, answers) for answers in (columns[:2], columns[2:])))
 
 
 def _assemble_sets(rows: pa.Table, share: Fraction, buckets: int) -> pa.Table:
@@ -218,13 +203,15 @@ def _assemble_sets(rows: pa.Table, share: Fraction, buckets: int) -> pa.Table:
     # Of any partner's overlap, the rarest shingle lies among this many of the rarest shared ones.
     prefixes = shared - _ceil_share(sizes, share) + 1
 
-    packed, cells = [None] * len(ids), [None] * len(ids)
-    for document in np.flatnonzero(prefixes > 0):
+    can_link, sets, cells = np.flatnonzero(prefixes > 0), [tokens[:0]], [None] * len(ids)
+    for document in can_link:
         answers = order[bounds[document] : bounds[document + 1]]
         rarest = answers[np.lexsort((tokens[answers], length_bits[answers]))[: prefixes[document]]]
-        packed[document] = pack(np.sort(tokens[answers]))
+        sets.append(np.sort(tokens[answers]))
         cells[document] = np.unique(ids[document] - distances[rarest])
-    columns = {"tokens": pa.array(packed, pa.binary()), "cells": pa.array(cells, pa.list_(pa.int64()))}
+    packs = pack_by_bucket((np.repeat(can_link, shared[can_link]), [np.concatenate(sets)]))["packed"]
+    packs = packs.take(pa.array(np.cumsum(prefixes > 0) - 1, mask=prefixes <= 0))
+    columns = {"tokens": packs, "cells": pa.array(cells, pa.list_(pa.int64()))}
     return pa.table({"doc_id": ids, "size": sizes, "shared": shared, **columns})
 
 
@@ -258,7 +245,7 @@ def _links(sets: DataFrame, share: Fraction, block_size: int) -> DataFrame:
     def search(placed: DataFrame) -> DataFrame:
         return materialize(
             placed.select("cell", "block", "visit", "doc_id", "settled", "searches")
-            .join(sets.where(F.col("tokens").isNotNull()).select("doc_id", "size", "tokens"), "doc_id")
+            .join(sets.where(F.col("tokens").isNotNull()).select("doc_id", "size", "shared", "tokens"), "doc_id")
             .repartition("cell", "block", "visit")
             .sortWithinPartitions("cell", "block", "visit", F.desc("settled"), "doc_id")
             .mapInArrow(partial(_search_blocks, share=share), LINKS)
@@ -318,7 +305,8 @@ def _link_rows(found: list[np.ndarray]) -> pa.RecordBatch:
 
 def _connect(block: pa.RecordBatch, settled: np.ndarray, share: Fraction) -> np.ndarray:
     """For each row of a block, the first row that links lead to. The `settled` rows come first and are connected."""
-    index = InvertedLists([unpack(tokens)[0] for tokens in block["tokens"].to_pylist()])
+    (tokens,) = unpack_all(block["tokens"].to_pylist())
+    index = InvertedLists(np.split(tokens, np.cumsum(block["shared"])[:-1]))
     sizes, searches = block["size"].to_numpy(), block["searches"].to_numpy(zero_copy_only=False)
     groups = np.where(settled, 0, np.arange(len(block)))
     # Rows that search have either met each other already, or all rows search and each pair is tried once.

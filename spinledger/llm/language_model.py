@@ -16,9 +16,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.llm.arrays import BUCKET_ROWS, bucket_rows, by_bucket, mix, pack, runs, unpack, unpack_all
+from spinledger.llm.arrays import mix, runs
 from spinledger.llm.ngram_trie import STEPS, Head, look_up, write_shard
-from spinledger.llm.tables import in_fold, read_corpus_table, relayed, spans
+from spinledger.llm.packs import BUCKET_ROWS, gathered, pack_by_bucket, relayed, spans, unpack_all
+from spinledger.llm.tables import in_fold, read_corpus_table
 from spinledger.llm.text import GOLDEN, text_chunks, word_hashes
 from spinledger.workspace import create_folder, discard, materialize, qualified, working_folder
 
@@ -40,7 +41,7 @@ def train_language_model(
     output: str | None = None,
     *,
     bigram_prior: float = 1000.0,
-    trigram_prior: float = 100.0,
+    trigram_prior: float = 10.0,
     most_head_words: int = 2**23,
     tokens_per_shard: int = 750_000,
 ) -> str:
@@ -71,7 +72,7 @@ def train_language_model(
         yield pa.record_batch({"shard": [key[0].as_py()]})
 
     # Every shard gets an empty pack, so that it has a file even if no n-gram falls into it.
-    empty = spark.range(n_shards).select(F.col("id").alias("bucket"), F.lit(pack(*np.zeros((7, 0)))).alias("packed"))
+    empty = spark.range(n_shards).select("id", F.lit(0), F.lit(b"")).toDF("bucket", "n_values", "packed")
     packs = texts.mapInArrow(partial(_count_trigrams, folder=folder, span=spans(n_shards)[0]), BUCKET_ROWS)
     packs = relayed(packs, n_shards, partial(_repacked, folder=folder, combine=True)).unionByName(empty)
     discard(materialize(packs.groupBy("bucket").applyInArrow(build, "shard BIGINT")))
@@ -114,22 +115,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _packs(head: Head, trigrams: np.ndarray, values: np.ndarray, span: int) -> pa.Table:
     """Trigrams with a value each, by shard. Rare words' long keys go apart, so that the short ones compress."""
-    n_head, packs = len(head.counts), []
-    for shard, rows in by_bucket(head.shard_of(trigrams) // span):
-        keys = trigrams[:, rows]
-        packs.append((shard, pack(values[rows], *np.minimum(keys, n_head), *(key[key >= n_head] for key in keys))))
-    return bucket_rows(packs)
+    n_head, shards = len(head.counts), head.shard_of(trigrams) // span
+    rare = ((shards[keys >= n_head], [keys[keys >= n_head]]) for keys in trigrams)
+    return pack_by_bucket((shards, [values, *np.minimum(trigrams, n_head)]), *rare)
 
 
 def _repacked(held: list[bytes], span: int, folder: str, combine: bool) -> pa.Table:
     head = Head.open(folder)
-    rows = np.hstack([_unpacked(head, packed) for packed in held])
+    rows = _unpacked(head, held)
     return _packs(head, *(_combined(rows[:3], rows[3]) if combine else (rows[:3], rows[3])), span)
 
 
-def _unpacked(head: Head, packed: bytes) -> np.ndarray:
-    """The rows u, v, w and value of a pack."""
-    values, *keys = unpack(packed)
+def _unpacked(head: Head, packs: list[bytes]) -> np.ndarray:
+    """The rows u, v, w and value of some packs."""
+    values, *keys = unpack_all(packs)
     for short, rare in zip(keys[:3], keys[3:]):
         short[short == len(head.counts)] = rare
     return np.array([*keys[:3], values])
@@ -152,16 +151,13 @@ def _count_trigrams(batches: Iterator[pa.RecordBatch], folder: str, span: int) -
 
 
 def _merge_counts(batches: Iterator[pa.RecordBatch], head: Head, limit: int) -> tuple[np.ndarray, np.ndarray]:
-    held, size = [], 0
-    for batch in batches:
-        for packed in batch["packed"]:
-            held.append(_unpacked(head, packed.as_py()))
-            size += held[-1].shape[1]
-            if size > limit:
-                rows = np.hstack(held)
-                held = [np.vstack(_combined(rows[:3], rows[3]))]
-                size = held[0].shape[1]
-                limit = max(limit, 2 * size)
+    held, least = [np.zeros((4, 0), np.int64)], limit
+    for packs in gathered(batches, 4 * TOKENS_PER_LOOKUP):
+        held.append(_unpacked(head, packs))
+        if sum(rows.shape[1] for rows in held) > limit:
+            rows = np.hstack(held)
+            held = [np.vstack(_combined(rows[:3], rows[3]))]
+            limit = max(least, 2 * held[0].shape[1])
     rows = np.hstack(held)
     return _combined(rows[:3], rows[3])
 
@@ -175,29 +171,18 @@ def _ask(batches: Iterator[pa.RecordBatch], folder: str, span: int) -> Iterator[
 
 def _answer(batches: Iterator[pa.RecordBatch], folder: str, homes: int, span: int) -> Iterator[pa.RecordBatch]:
     head = Head.open(folder)
-
-    def answers(shard: int, held: list[np.ndarray]) -> list[pa.RecordBatch]:
-        rows = np.hstack(held)
-        counts, steps = look_up(folder, shard, head, rows[:3])
-        base = np.rint(-np.log10(head.probability(counts)) / BASE_UNIT).astype(np.int64)
-        sums = _sums_by_id(rows[3], np.ones_like(counts), counts == 0, base, -steps)
-        return _to_homes(sums, homes, span).to_batches()
-
-    packs = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["packed"]))
-    for shard, group in groupby(packs, key=lambda row: row[0]):
-        held, size = [], 0
-        for _, packed in group:
-            held.append(_unpacked(head, packed.as_py()))
-            size += held[-1].shape[1]
-            if size >= TOKENS_PER_LOOKUP:
-                yield from answers(shard, held)
-                held, size = [], 0
-        if held:
-            yield from answers(shard, held)
+    parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch["bucket"].to_numpy())))
+    for shard, own in groupby(parts, key=lambda part: part["bucket"][0].as_py()):
+        for packs in gathered(own, 4 * TOKENS_PER_LOOKUP):
+            rows = _unpacked(head, packs)
+            counts, steps = look_up(folder, shard, head, rows[:3])
+            base = np.rint(-np.log10(head.probability(counts)) / BASE_UNIT).astype(np.int64)
+            sums = _sums_by_id(rows[3], np.ones_like(counts), counts == 0, base, -steps)
+            yield from _to_homes(sums, homes, span).to_batches()
 
 
 def _to_homes(sums: np.ndarray, homes: int, span: int) -> pa.Table:
-    return bucket_rows((home, pack(*sums[:, at])) for home, at in by_bucket(mix(sums[0]) % homes // span))
+    return pack_by_bucket((mix(sums[0]) % homes // span, sums))
 
 
 def _sums_by_id(ids: np.ndarray, *values: np.ndarray) -> np.ndarray:

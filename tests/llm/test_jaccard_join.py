@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spinledger.llm import jaccard_join, tables
+from spinledger.llm import jaccard_join, packs
 from spinledger.llm.divide_skip import InvertedLists, merge_skip
 from spinledger.llm.jaccard_join import drop_near_duplicates, jaccard_components, similar_document_groups
 from spinledger.llm.text import word_hashes
@@ -61,7 +61,7 @@ def test_groups_are_those_of_comparing_all_pairs(spark, width, percent, block_si
 
 
 def test_relays_and_more_crowded_shingles_than_are_broadcast_change_nothing(spark, monkeypatch):
-    monkeypatch.setattr(tables, "MOST_PACKS", 3)
+    monkeypatch.setattr(packs, "MOST_PACKS", 3)
     monkeypatch.setattr(jaccard_join, "POSTINGS_PER_BUCKET", 2000)
     monkeypatch.setattr(jaccard_join, "MOST_CROWDED_SHINGLES", 50)
     texts = planted_texts()

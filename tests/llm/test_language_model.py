@@ -11,7 +11,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from spinledger.llm import language_model, tables
+from spinledger.llm import language_model, packs
 from spinledger.llm.elias_fano import EliasFano, PackedIntegers, TrieLevel
 from spinledger.llm.language_model import language_model_scores, score_documents, train_language_model
 from spinledger.llm.ngram_trie import STEPS, Head
@@ -23,7 +23,7 @@ NUMBERS = st.lists(st.integers(0, 40) | st.integers(0, 2**20) | st.integers(0, 2
 class PlainModel:
     """The same model from dictionaries and without rounding. None is the end token."""
 
-    def __init__(self, texts, bigram_prior=1000.0, trigram_prior=100.0):
+    def __init__(self, texts, bigram_prior=1000.0, trigram_prior=10.0):
         self.counts = Counter(gram[cut:] for text in texts for gram in self.trigrams(text) for cut in range(3))
         singles = [count for gram, count in self.counts.items() if len(gram) == 1]
         self.n_tokens, self.total = sum(singles), sum(singles) + 0.5 * (len(singles) + 1)
@@ -50,7 +50,7 @@ class PlainModel:
 
 @pytest.mark.parametrize(("most_head_words", "most_packs"), [(1, 8192), (60, 3), (2**23, 8192)])
 def test_scores_are_those_of_plain_counting_in_any_layout(spark, tmp_path, monkeypatch, most_head_words, most_packs):
-    monkeypatch.setattr(tables, "MOST_PACKS", most_packs)
+    monkeypatch.setattr(packs, "MOST_PACKS", most_packs)
     monkeypatch.setattr(language_model, "DOCUMENTS_PER_HOME", 100)
     rng = random.Random(4)
     texts = [" ".join(prose(rng, rng.randrange(40), 150)) for _ in range(300)] + ODD_TEXTS[:-1] + ["w1 " * 200]
