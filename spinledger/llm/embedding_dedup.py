@@ -1,14 +1,15 @@
 """Groups embeddings with a high cosine, comparing only those that meet in a lattice cell.
 
-Equal vectors are searched once. The cells are counted by ids alone, and vectors go only to those in which they
-meet another. A crowded cell is cut into tiles. A tile reports each vector's number of links and one tie to its
-group, so the pairs of a large group are never written out.
+Equal vectors are searched once. Only their ids and 16-byte sketches go to the cells, a few tables at a time, and a
+crowded cell is cut into tiles. A vector itself follows only to the tiles in which another's sketch is like its own.
+A tile reports each vector's number of links and one tie to its group, so the pairs of a large group are never
+written out.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,17 +17,29 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spinledger.llm.arrays import by_bucket, sorted_groups
+from spinledger.llm.arrays import by_bucket, changes, ranges, runs, whole_groups
 from spinledger.llm.lattice import LatticeHash
 from spinledger.llm.tables import numbers_below, read_corpus_table
-from spinledger.llm.vectors import as_matrix, is_usable, row_norms
+from spinledger.llm.vectors import as_matrix, differing_signs, is_usable, most_differing_signs, row_norms, sign_sketches
 from spinledger.operators.graphs import connected_components
 from spinledger.operators.joins import join_on
 from spinledger.workspace import discard, materialize
 
 TILE = ["cell", "host_block", "guest_block"]
+SKETCH = ["first_signs", "last_signs"]
+ENTRIES = "first_id BIGINT, first_signs BIGINT, last_signs BIGINT, cell BIGINT, table INT, resident BOOLEAN"
 TIES = "source BIGINT, target BIGINT, links BIGINT"
 
+# The entries of this many tables are on disk at once, however many tables a corpus needs.
+TABLES_PER_WAVE = 4
+
+# How many pairs of sketches, and how many vectors of small tiles, a task works on together.
+PAIRS_AT_ONCE = 2**16
+ROWS_AT_ONCE = 512
+
+# Of the pairs that may be missed, the share that their sketches may cost.
+SKETCH_SHARE = 0.01
+
 
 def near_duplicate_vectors(
     embeddings: DataFrame, threshold: float = 0.9, recall: float = 0.99, block_size: int = 512
@@ -39,7 +52,7 @@ def near_duplicate_vectors(
 
     Vectors that are null, zero or have a null or non-finite component link with nothing, and neither do vectors
     of different lengths. Of rows that share an id the least usable vector counts. Rows without an id are left
-    out, and other columns are ignored.
+    out, other columns are ignored, and no rows give none.
     """
     if not (0 < threshold <= 1 and 0 < recall < 1):
         raise ValueError("The threshold must be above 0 and at most 1, and the recall between 0 and 1.")
@@ -54,14 +67,22 @@ def near_duplicate_vectors(
         .groupBy("digest")
         .agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"))
     )
-    hashing = LatticeHash.for_corpus(distinct.count(), threshold, recall)
-
+    risk = (1 - recall) * SKETCH_SHARE
+    hashing = LatticeHash.for_corpus(distinct.count(), threshold, recall + risk)
+    limit, tables = most_differing_signs(threshold, risk), range(hashing.tables)
+
+    waves = [
+        _promising(distinct, hashing, tables[first : first + TABLES_PER_WAVE], block_size, limit)
+        for first in tables[::TABLES_PER_WAVE]
+    ]
     found = materialize(
-        _tiles(distinct, hashing, block_size)
+        reduce(DataFrame.unionByName, waves)
+        .join(distinct.drop("digest"), "first_id")
         .repartition(*TILE)
         .sortWithinPartitions(*TILE)
-        .mapInArrow(partial(_verify, hashing=hashing, threshold=threshold), TIES)
+        .mapInArrow(partial(_verify, hashing=hashing, threshold=threshold, limit=limit), TIES)
     )
+    discard(*waves)
     links = found.groupBy(F.col("source").alias("first_id")).agg(F.sum("links").alias("links"))
     groups = (
         distinct.drop("embedding")
@@ -77,39 +98,40 @@ def near_duplicate_vectors(
     )
 
 
-def _tiles(distinct: DataFrame, hashing: LatticeHash, block_size: int) -> DataFrame:
-    """Each vector in every tile where it is a host, who lives in the cell, or a guest, who lives in or probes it."""
-    entries = materialize(
-        distinct.select("first_id", "embedding").mapInArrow(
-            partial(_hash_vectors, hashing=hashing), "first_id BIGINT, cell BIGINT, table INT, resident BOOLEAN"
-        )
-    )
-    cells = (
+def _promising(distinct: DataFrame, hashing: LatticeHash, tables: range, block_size: int, limit: int) -> DataFrame:
+    """A stored table of the `_tiles` of some tables, with only the vectors that meet a similar sketch there."""
+    hashed = partial(_hash_vectors, hashing=hashing, tables=tables)
+    entries = materialize(distinct.select("first_id", "embedding").mapInArrow(hashed, ENTRIES))
+    crowded = materialize(
         entries.groupBy("cell")
-        .agg(F.count("*").alias("guests"), F.count_if("resident").alias("hosts"))
-        .where((F.col("hosts") > 0) & (F.col("guests") > 1))
+        .agg(F.count("*").alias("guests"), F.greatest(F.count_if("resident"), F.lit(1)).alias("hosts"))
+        .where(F.col("guests") > block_size)
         .select("cell", *(F.ceil(F.col(role) / block_size).alias(f"{role}_blocks") for role in ("hosts", "guests")))
     )
-    as_host, as_guest = (F.pmod(F.xxhash64("first_id"), f"{role}_blocks") for role in ("hosts", "guests"))
-
-    def tile(host_block: Column, guest_block: Column) -> Column:
-        return F.struct(host_block.alias("host_block"), guest_block.alias("guest_block"))
-
-    visited = F.transform(numbers_below("hosts_blocks"), lambda block: tile(block, as_guest))
-    hosted = F.transform(F.array_remove(numbers_below("guests_blocks"), as_guest), lambda block: tile(as_host, block))
-    placed = materialize(
-        join_on(entries, cells, ["cell"])
-        .select("*", F.inline(F.when(F.col("resident"), F.concat(visited, hosted)).otherwise(visited)))
-        .select(
-            "first_id",
-            "table",
-            *TILE,
-            (F.col("resident") & (F.col("host_block") == as_host)).alias("is_host"),
-            (F.col("guest_block") == as_guest).alias("is_guest"),
-        )
+    tiles = _tiles(join_on(entries, crowded, ["cell"], "left").fillna(1, ["hosts_blocks", "guests_blocks"]))
+    in_order = tiles.repartition(*TILE).sortWithinPartitions(*TILE)
+    promising = materialize(in_order.mapInArrow(partial(_screen, limit=limit), tiles.schema))
+    discard(entries, crowded)
+    return promising
+
+
+def _tiles(entries: DataFrame) -> DataFrame:
+    """Each vector in every tile where it is a host, who lives in the cell, or a guest, who lives in or probes it."""
+    hosts, guests, visit = F.col("hosts_blocks"), F.col("guests_blocks"), F.col("visit")
+    as_host, as_guest = (F.pmod(F.xxhash64("first_id"), blocks) for blocks in (hosts, guests))
+    # A vector visits every block of hosts, and a resident then receives each of the other blocks of guests.
+    visits = entries.withColumn("visit", F.explode(numbers_below(hosts + F.col("resident").cast("int") * (guests - 1))))
+    is_guest = visit < hosts
+    return visits.select(
+        "first_id",
+        *SKETCH,
+        "table",
+        "cell",
+        F.when(is_guest, visit).otherwise(as_host).alias("host_block"),
+        F.when(is_guest, as_guest).otherwise((as_guest + 1 + visit - hosts) % guests).alias("guest_block"),
+        (F.col("resident") & (~is_guest | (visit == as_host))).alias("is_host"),
+        is_guest.alias("is_guest"),
     )
-    discard(entries)
-    return placed.join(distinct.drop("digest"), "first_id")
 
 
 def _unit_vectors(vectors: pa.Array) -> np.ndarray:
@@ -118,15 +140,16 @@ def _unit_vectors(vectors: pa.Array) -> np.ndarray:
     return matrix / row_norms(matrix)[:, None]
 
 
-def _hash_vectors(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> Iterator[pa.RecordBatch]:
+def _hash_vectors(batches: Iterator[pa.RecordBatch], hashing: LatticeHash, tables: range) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for _, rows in by_bucket(pc.list_value_length(batch["embedding"]).to_numpy()):
             units, ids = _unit_vectors(batch["embedding"].take(rows)), batch["first_id"].to_numpy()[rows]
-            for table in range(hashing.tables):
+            own = dict(zip(["first_id", *SKETCH], [ids, *sign_sketches(units)]))
+            for table in tables:
                 cells = hashing.cells(units, table)
                 yield pa.record_batch(
                     {
-                        "first_id": np.repeat(ids, cells.shape[1]),
+                        **{name: np.repeat(values, cells.shape[1]) for name, values in own.items()},
                         "cell": cells.ravel(),
                         "table": np.full(cells.size, table, np.int32),
                         "resident": np.arange(cells.size) % cells.shape[1] == 0,
@@ -134,37 +157,70 @@ def _hash_vectors(batches: Iterator[pa.RecordBatch], hashing: LatticeHash) -> It
                 )
 
 
-def _verify(batches: Iterator[pa.RecordBatch], hashing: LatticeHash, threshold: float) -> Iterator[pa.RecordBatch]:
-    for tile in sorted_groups(batches, TILE):
-        units, ids = _unit_vectors(tile["embedding"]), tile["first_id"].to_numpy()
-        hosts, guests = (tile[role].to_numpy(zero_copy_only=False).nonzero()[0] for role in ("is_host", "is_guest"))
-        left, right = ((units[hosts] @ units[guests].T >= threshold) & (hosts[:, None] != guests)).nonzero()
-        if len(left) == 0:
-            continue
-        left, right = _first_meetings(units, ids, hosts[left], guests[right], hashing, tile["table"][0].as_py())
-        copies = tile["copies"].to_numpy()
-        links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
-        columns = {"source": ids, "target": ids[_components(len(ids), left, right)], "links": links.astype(np.int64)}
-        yield pa.record_batch({name: values[links > 0] for name, values in columns.items()})
+def _roles(rows: pa.RecordBatch) -> list[np.ndarray]:
+    return [rows[role].to_numpy(zero_copy_only=False) for role in ("is_host", "is_guest")]
+
+
+def _sketches(rows: pa.RecordBatch) -> np.ndarray:
+    return np.array([rows[name].to_numpy() for name in SKETCH])
+
+
+def _screen(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, TILE):
+        tiles = np.cumsum(changes(*(rows[key].to_numpy() for key in TILE)))
+        (hosts, guests), sketches = map(np.flatnonzero, _roles(rows)), _sketches(rows)
+        firsts = np.searchsorted(tiles[guests], tiles[hosts])
+        counts, promising = np.searchsorted(tiles[guests], tiles[hosts], "right") - firsts, np.zeros(len(rows), bool)
+        for part in np.split(np.arange(len(hosts)), runs(np.cumsum(counts) // PAIRS_AT_ONCE)[0][1:]):
+            left, right = np.repeat(hosts[part], counts[part]), guests[ranges(firsts[part], counts[part])]
+            alike = (left != right) & (differing_signs(sketches, left, right) <= limit)
+            promising[left[alike]] = promising[right[alike]] = True
+        yield rows.filter(promising)
+
+
+def _verify(
+    batches: Iterator[pa.RecordBatch], hashing: LatticeHash, threshold: float, limit: int
+) -> Iterator[pa.RecordBatch]:
+    for rows in whole_groups(batches, TILE):
+        starts, sizes = runs(*(rows[key].to_numpy() for key in TILE))
+        for some_tiles in map(rows.slice, *runs(np.repeat(starts // ROWS_AT_ONCE, sizes))):
+            for _, of_one_length in by_bucket(pc.list_value_length(some_tiles["embedding"]).to_numpy()):
+                yield _ties(some_tiles.take(of_one_length), hashing, threshold, limit)
+
+
+def _ties(rows: pa.RecordBatch, hashing: LatticeHash, threshold: float, limit: int) -> pa.RecordBatch:
+    """For whole tiles: each vector's number of new links in a tile, and the first vector of its group there."""
+    units, (is_host, is_guest), pairs = _unit_vectors(rows["embedding"]), _roles(rows), []
+    for start, size in zip(*runs(*(rows[key].to_numpy() for key in TILE))):
+        hosts, guests = (start + np.flatnonzero(role[start : start + size]) for role in (is_host, is_guest))
+        left, right = (units[hosts] @ units[guests].T >= threshold).nonzero()
+        pairs.append([hosts[left], guests[right]])
+    left, right = np.hstack(pairs)
+    alike = (left != right) & (differing_signs(_sketches(rows), left, right) <= limit)
+
+    ids, copies, tables = (rows[name].to_numpy() for name in ("first_id", "copies", "table"))
+    left, right = _first_meetings(units, ids, tables, left[alike], right[alike], hashing)
+    links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+    columns = {"source": ids, "target": ids[_components(len(ids), left, right)], "links": links.astype(np.int64)}
+    return pa.record_batch(columns).filter(links > 0)
 
 
 def _first_meetings(
-    units: np.ndarray, ids: np.ndarray, hosts: np.ndarray, guests: np.ndarray, hashing: LatticeHash, table: int
+    units: np.ndarray, ids: np.ndarray, tables: np.ndarray, hosts: np.ndarray, guests: np.ndarray, hashing: LatticeHash
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs that this tile is the one to count: they met in no earlier table, nor here at a lesser host."""
-    for earlier in range(table + 1):
-        if len(hosts) == 0:
+    """The pairs that their tile is the one to count: they met in no earlier table, nor there at a lesser host."""
+    is_first, doubtful = np.ones(len(hosts), bool), np.arange(len(hosts))
+    for table in range(hashing.tables):
+        doubtful = doubtful[is_first[doubtful] & (tables[hosts[doubtful]] >= table)]
+        if len(doubtful) == 0:
             break
-        involved = np.bincount(np.concatenate((hosts, guests)), minlength=len(ids)) > 0
+        left, right = hosts[doubtful], guests[doubtful]
+        involved = np.bincount(np.concatenate((left, right)), minlength=len(ids)) > 0
         cells = np.zeros((len(ids), hashing.probes + 1), np.int64)
-        cells[involved] = hashing.cells(units[involved], earlier)
-        met = (cells[hosts] == cells[guests, :1]).any(axis=1)
-        if earlier < table:
-            met |= (cells[guests] == cells[hosts, :1]).any(axis=1)
-        else:
-            met &= ids[guests] < ids[hosts]
-        hosts, guests = hosts[~met], guests[~met]
-    return hosts, guests
+        cells[involved] = hashing.cells(units[involved], table)
+        at_guest, at_host = (cells[left] == cells[right, :1]).any(axis=1), (cells[right] == cells[left, :1]).any(axis=1)
+        is_first[doubtful] = ~np.where(tables[left] > table, at_guest | at_host, at_guest & (ids[right] < ids[left]))
+    return hosts[is_first], guests[is_first]
 
 
 def _components(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:

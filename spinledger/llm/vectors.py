@@ -1,12 +1,17 @@
-"""Embedding columns: which vectors count, and how they become matrices."""
+"""Embedding columns: which vectors count, and how they become matrices and sketches."""
 
 from __future__ import annotations
 
+import math
+from itertools import accumulate
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SKETCH_BITS = 128
+
 
 def is_usable(vector: Column) -> Column:
     """Whether a vector has only finite components and isn't zero. It is never null."""
@@ -22,3 +27,20 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def row_norms(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(matrix).sum(axis=1))
+
+
+def sign_sketches(units: np.ndarray) -> np.ndarray:
+    """Two rows of 64-bit numbers that tell on which side of each of `SKETCH_BITS` random planes a vector lies."""
+    planes = np.random.default_rng(units.shape[1]).normal(size=(units.shape[1], SKETCH_BITS))
+    return np.packbits(units @ planes > 0, axis=1).view(np.int64).T.copy()
+
+
+def differing_signs(sketches: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return sum(np.bitwise_count((half[left] ^ half[right]).view(np.uint64)) for half in sketches)
+
+
+def most_differing_signs(cosine: float, risk: float) -> int:
+    """A number that two vectors at this cosine exceed with at most the given `risk`. A plane parts them by angle."""
+    chance, bits = math.acos(cosine) / math.pi, SKETCH_BITS
+    odds = (math.comb(bits, count) * chance**count * (1 - chance) ** (bits - count) for count in range(bits))
+    return sum(so_far < 1 - risk for so_far in accumulate(odds))
