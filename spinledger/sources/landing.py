@@ -102,3 +102,15 @@ def read_document_texts(spark: SparkSession, landing: str) -> DataFrame:
 def write_run_documents(documents: DataFrame, folder: str) -> None:
     """Write the (`run_id`, `document`) rows to a new folder as JSON Lines, in a folder `run_id=<n>` per run."""
     documents.select("run_id", "document").write.partitionBy("run_id").text(folder)
+
+
+def read_run_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """What `write_run_documents` wrote, by the declared schema and with the `run_id`."""
+    return spark.read.schema(f"{LANDED_DOCUMENT}, run_id BIGINT").json(folder)
+
+
+def read_run_texts(spark: SparkSession, folder: str, run_ids: list[int]) -> DataFrame:
+    """(`run_id`, `market`, `document`) for what `write_run_documents` wrote for some runs."""
+    lines = spark.read.text([f"{folder}/run_id={run_id}" for run_id in set(run_ids)])
+    run_id = F.regexp_extract("_metadata.file_path", r"=(-?[0-9]+)/[^/]+\z", 1).cast("long")
+    return lines.select(run_id, F.get_json_object("value", "$.market"), "value").toDF("run_id", "market", "document")
