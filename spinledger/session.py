@@ -11,6 +11,8 @@ FILE_OPEN_COST = "256k"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
+    # Noting the Python call site of every expression takes most of the time that building a plan does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
