@@ -35,7 +35,8 @@ def retire(spark: SparkSession, history: HistoryTable, cold: HistoryTable, kept_
 
     What is to move is stored first. It is appended to the cold table exactly once, and only then is each affected
     date switched to a folder of the rows that stay. So every row is in one of the tables at any time, and a rerun
-    completes a stopped move before it plans the next. Other dates aren't read beyond their markets.
+    completes a stopped move before it plans the next. Other dates aren't read beyond their markets, and loads may
+    write to them meanwhile. Nothing else may write to an old date while the job is running.
     """
     if not history.in_catalog:
         raise ValueError("Only a catalog table can give up a date's rows in one step.")

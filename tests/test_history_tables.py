@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
 
@@ -159,6 +160,9 @@ def test_a_catalog_table_takes_every_kind_of_load(spark, frame, database, tmp_pa
     stream(8)
     stream(8)
     expected = [row("SE", 1, 1, None), row("FI", 1, 8), row("SE", 1, 8, None), row("IS", 1, 15), row("FI", 1, 22)]
+    for mistaken in (replace(history, format="orc"), replace(history, lineage="file_id BIGINT")):
+        with pytest.raises(ValueError):
+            mistaken.append_once(history.read(spark), "mistaken")
     assert bag(spark.table(history.location)) == bag(expected)
 
 
