@@ -30,8 +30,8 @@ from spinledger.workspace import discard, materialize
 # Text whose words are merged together. More of it means fewer repeated words, and more memory.
 BATCH_BYTES = 6 * 2**20
 
-# With more pieces than this, a step of the fold merges all pairs of the least rank and not only the leftmost.
-MANY_PIECES = 512
+# In a word of more bytes, a step of the fold merges all pairs of the least rank. That needs no places.
+LONG_WORD = 512
 
 # With the number of shared words, this bounds the size of their broadcast.
 LONGEST_SHARED_WORD = 32
@@ -146,10 +146,10 @@ def _fold_merges(byte_ids: Column, ranks: Column, edge: int) -> Column:
     def rank(left: Column, right: Column) -> Column:
         return F.coalesce(ranks[left.bitwiseXOR(right)][left], F.lit(NO_MERGE))
 
-    def start(tokens: Column) -> Column:
+    def start(tokens: Column, placed: bool = False) -> Column:
         def piece(token: Column, at: Column) -> Column:
-            following = F.coalesce(F.get(tokens, at + 1), token)
-            return rank(token, following).bitwiseOR(F.shiftleft(at % 2**PLACE_BITS, TOKEN_BITS)).bitwiseOR(token)
+            ranked = rank(token, F.coalesce(F.get(tokens, at + 1), token)).bitwiseOR(token)
+            return ranked.bitwiseOR(F.shiftleft(at, TOKEN_BITS)) if placed else ranked
 
         return F.transform(tokens, piece)
 
@@ -187,20 +187,29 @@ def _fold_merges(byte_ids: Column, ranks: Column, edge: int) -> Column:
 
     def step(pieces: Column, _: Column) -> Column:
         def merged(best: Column) -> Column:
-            before, token = F.array_position(pieces, best).cast("int") - 2, F.shiftright(best, RANK_SHIFT)
-            return (
-                F.when(best >= NO_MERGE, F.concat(F.array(F.lit(FINISHED + edge).cast("long")), pieces))
-                .when(F.array_size(pieces) <= MANY_PIECES, bound(before, partial(merge, pieces, best)))
-                .otherwise(bound(token, partial(merge_all, pieces)))
-            )
+            before = F.array_position(pieces, best).cast("int") - 2
+            return F.when(best >= NO_MERGE, pieces).otherwise(bound(before, partial(merge, pieces, best)))
 
-        return F.when(pieces[0] < 0, pieces).otherwise(bound(F.array_min(pieces), merged))
+        return bound(F.array_min(pieces), merged)
+
+    def stride(pieces: Column, _: Column) -> Column:
+        """A step for long words. It leaves most steps idle, so a finished word is marked and not searched again."""
+
+        def merged(token: Column) -> Column:
+            marked = F.concat(F.array(F.lit(FINISHED + edge).cast("long")), pieces)
+            return F.when(token >= NO_MERGE >> RANK_SHIFT, marked).otherwise(merge_all(pieces, token))
+
+        return F.when(pieces[0] < 0, pieces).otherwise(bound(F.shiftright(F.array_min(pieces), RANK_SHIFT), merged))
 
     def finish(pieces: Column) -> Column:
         return F.array_remove(F.transform(pieces, lambda piece: piece.bitwiseAND(TOKEN_MASK).cast("int")), edge)
 
-    edges = F.array(F.lit(edge))
-    return F.aggregate(byte_ids, bound(F.concat(edges, byte_ids, edges).cast("ARRAY<BIGINT>"), start), step, finish)
+    def folded(by: Callable[[Column, Column], Column], placed: bool) -> Column:
+        edges = F.array(F.lit(edge))
+        tokens = F.concat(edges, byte_ids, edges).cast("ARRAY<BIGINT>")
+        return F.aggregate(byte_ids, bound(tokens, partial(start, placed=placed)), by, finish)
+
+    return F.when(F.array_size(byte_ids) <= LONG_WORD, folded(step, True)).otherwise(folded(stride, False))
 
 
 def _matches(parts: pa.Array, pattern: str, vocabulary: Vocabulary) -> pa.ListArray:
