@@ -201,7 +201,7 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its log probability under a model of four fifths of the corpus, and whether it was held out.
 
     That sum mostly tells a text's length. Texts are compared by their `perplexity`, and by their `context_gain`, what
-    a token gains on average from the words before it, which is high for a text that the corpus repeats.
+    a token gains on average from the words before it.
     """
     documents, held_out = read_corpus_table(spark, data_dir, "documents"), in_fold(HELD_OUT_FOLD)
     scores = score_documents(documents, train_language_model(documents.where(~held_out)))
