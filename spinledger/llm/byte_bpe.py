@@ -12,7 +12,7 @@ import json
 import re
 from collections.abc import Callable, Container, Iterator, Sequence
 from functools import partial
-from itertools import accumulate
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +35,8 @@ LONG_WORD = 512
 
 # With the number of shared words, this bounds the size of their broadcast.
 LONGEST_SHARED_WORD = 32
+# Arrow batches of shared words that are merged in one row.
+BATCHES_PER_ROW = 8
 
 # In the fold, a piece is one number: the rank of merging it with the next, its place in the word, and its token.
 # The least of a word's numbers is therefore the leftmost merge of the least rank.
@@ -58,21 +60,23 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most_shared_words: int
     texts = documents.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text"))
     ranks, matches = _rank_map(vocabulary), partial(_matches, pattern=spelled_out_pattern(), vocabulary=vocabulary)
 
-    def tokens_of(word: Column, table: Column) -> Column:
-        return F.when(word.merged, word.pieces).otherwise(_fold_merges(word.pieces, table, len(vocabulary.pieces)))
+    def encode_words(table: Column) -> Column:
+        def tokens_of(word: Column) -> Column:
+            return F.when(word.merged, word.pieces).otherwise(_fold_merges(word.pieces, table, len(vocabulary.pieces)))
+
+        return F.transform("words", tokens_of)
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (batch.append_column("start", _starting_pieces(batch["word"], vocabulary)) for batch in batches)
+        while parts := [batch["word"] for batch in islice(batches, BATCHES_PER_ROW)]:
+            words = pa.concat_arrays(parts)
+            yield _one_row({"word": words, "words": _starting_pieces(words, vocabulary)})
 
-    recurring = _recurring_words(texts, matches, most_shared_words)
-    spelled = recurring.mapInArrow(spell, f"word BINARY, start {WORD}")
-    merged = materialize(spelled.select("word", bound(ranks, partial(tokens_of, F.col("start"))).alias("tokens")))
+    recurring, tokens = _recurring_words(texts, matches, most_shared_words), bound(ranks, encode_words)
+    spelled = recurring.mapInArrow(spell, f"word ARRAY<BINARY>, words ARRAY<{WORD}>")
+    merged = materialize(spelled.select(F.inline(F.arrays_zip("word", tokens))).toDF("word", "tokens"))
     shared = documents.sparkSession.sparkContext.broadcast(merged.toArrow())
     discard(merged)
 
-    def encode_words(table: Column) -> Column:
-        return F.transform("words", lambda word: tokens_of(word, table))
-
     def encode_documents(words: Column) -> Column:
         def token_ids(document: Column) -> Column:
             return F.flatten(F.transform(document.words, lambda number: words[number])).alias("token_ids")
@@ -81,7 +85,7 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most_shared_words: int
 
     gather = partial(_word_batches, matches=matches, vocabulary=vocabulary, shared=shared)
     batches = texts.mapInArrow(gather, WORD_BATCHES)
-    return batches.select(F.inline(bound(bound(ranks, encode_words), encode_documents)))
+    return batches.select(F.inline(bound(tokens, encode_documents)))
 
 
 def _recurring_words(texts: DataFrame, matches: Callable, most: int) -> DataFrame:
@@ -115,36 +119,50 @@ def as_uint32_bytes(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def _concatenated(ids: Column, pieces: Sequence[bytes]) -> Column:
     # Only strings can be joined in one pass. The casts leave the bytes as they are, valid UTF-8 or not.
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "ARRAY<BINARY>").cast("ARRAY<STRING>")
+    encoded = _literal([base64.b64encode(piece).decode() for piece in pieces])
+    table = F.from_json(encoded, "ARRAY<BINARY>").cast("ARRAY<STRING>")
     return F.array_join(F.transform(ids, lambda token: F.get(table, token)), "").cast("binary")
 
 
-def _literal(value: list, schema: str) -> Column:
-    """A large constant. It reaches the JVM as one text, which the optimizer parses once."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), schema)
+def _literal(value: list) -> Column:
+    """A large constant as one JSON text, which reaches the JVM in a single call."""
+    return F.lit(json.dumps(value, separators=(",", ":")))
 
 
 def _rank_map(vocabulary: Vocabulary) -> Column:
-    """The shifted rank of every two tokens whose bytes together are a token, at `[left ^ right][left]`.
+    """The rank of every two tokens that can be merged, at `[left ^ right][left]`.
 
-    Spark scans a map for its key, which is why this is many small maps.
+    Spark scans a map for its key, which is why this is many small maps. They stay a text until a task needs them
+    for a row of many words. The optimizer would otherwise build them all, to be printed and sent with every plan.
     """
     ranks = vocabulary.ranks()
     if len(ranks) >= TOKEN_MASK:
         raise ValueError(f"A vocabulary must have fewer than {TOKEN_MASK} tokens.")
     maps: list[dict[int, int]] = [{} for _ in range(2 ** len(ranks).bit_length())]
     for piece, rank in ranks.items():
-        for cut in range(1, len(piece)):
-            if (left := ranks.get(piece[:cut])) is not None and (right := ranks.get(piece[cut:])) is not None:
-                maps[left ^ right][left] = rank << RANK_SHIFT
-    return _literal(maps, "ARRAY<MAP<STRING, BIGINT>>").cast("ARRAY<MAP<BIGINT, BIGINT>>")
+        if cut := _last_cut(piece, ranks):
+            left, right = ranks[piece[:cut]], ranks[piece[cut:]]
+            maps[left ^ right][left] = rank
+    parsed = bound(_literal(maps), lambda text: F.from_json(text, "ARRAY<MAP<STRING, BIGINT>>"))
+    return parsed.cast("ARRAY<MAP<BIGINT, BIGINT>>")
+
+
+def _last_cut(token: bytes, ranks: dict[bytes, int]) -> int | None:
+    """Where the two pieces meet that merges make a token from, if they do. That is the same within any word."""
+    cuts = list(range(len(token) + 1))
+    while len(cuts) > 3:
+        rank, at = min((ranks.get(token[a:b], NO_MERGE), at) for at, (a, b) in enumerate(zip(cuts, cuts[2:]), 1))
+        if rank == NO_MERGE:
+            return None
+        del cuts[at]
+    return cuts[-2]
 
 
 def _fold_merges(byte_ids: Column, ranks: Column, edge: int) -> Column:
     """Merge the leftmost pair of the least rank until no pair has one. The token `edge` stands at both ends."""
 
     def rank(left: Column, right: Column) -> Column:
-        return F.coalesce(ranks[left.bitwiseXOR(right)][left], F.lit(NO_MERGE))
+        return F.coalesce(F.shiftleft(ranks[left.bitwiseXOR(right)][left], RANK_SHIFT), F.lit(NO_MERGE))
 
     def start(tokens: Column, placed: bool = False) -> Column:
         def piece(token: Column, at: Column) -> Column:
@@ -266,7 +284,11 @@ def _word_batches(
             "words": pa.StructArray.from_arrays([pieces, merged], ["pieces", "merged"]),
             "documents": pa.StructArray.from_arrays([chunk["doc_id"], used], ["doc_id", "words"]),
         }
-        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()})
+        yield _one_row(columns)
+
+
+def _one_row(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(rows)], rows) for name, rows in columns.items()})
 
 
 def _starting_pieces(words: pa.Array, vocabulary: Vocabulary) -> pa.StructArray:
