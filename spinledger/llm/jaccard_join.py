@@ -2,8 +2,8 @@
 
 1. The inverted lists of all shingles are built in hash buckets. Each list tells its documents its length and
    its leader, which is its least document.
-2. A document with too many shingles of its own can't link, and drops out. Two others can link only if they
-   share one of their rarest shingles, so each goes to the cells of those shingles' leaders.
+2. A document with too many shingles of its own can't link, and drops out, and one stands for all with equal sets.
+   Two others can link only if they share one of their rarest shingles, so each goes to the cells of their leaders.
 3. A cell is cut into blocks of bounded size, and each block is searched with DivideSkip.
 4. Every block also holds the cell's anchor. Documents that reach it need not meet each other, so a group of
    copies costs in proportion to its size. Only the strays that don't reach it visit the other blocks.
@@ -221,7 +221,9 @@ def _ceil_share(values: np.ndarray, share: Fraction) -> np.ndarray:
 
 def _links(sets: DataFrame, share: Fraction, block_size: int) -> DataFrame:
     """Enough links (`source`, `target`) to connect all documents that any links connect."""
-    visits = sets.select("doc_id", "size", "shared", F.explode("cells").alias("cell"))
+    copies = _copies(sets)
+    different = sets.join(copies.select(F.col("source").alias("doc_id")), "doc_id", "left_anti")
+    visits = different.select("doc_id", "size", "shared", F.explode("cells").alias("cell"))
     blocks = F.ceil(F.greatest(F.count("*") / block_size, F.sum("shared") / SHINGLES_PER_BLOCK))
     cells = materialize(
         visits.groupBy("cell")
@@ -264,7 +266,15 @@ def _links(sets: DataFrame, share: Fraction, block_size: int) -> DataFrame:
         links = links.unionByName(search(_stray_visits(split)))
     discard(cells, members, split)
     edges = links.select(F.col("doc_id").alias("source"), F.col("linked_to").alias("target"))
-    return edges.where(F.col("source") != F.col("target"))
+    return edges.where(F.col("source") != F.col("target")).unionByName(copies)
+
+
+def _copies(sets: DataFrame) -> DataFrame:
+    """A stored link from each document to the least one with the same set, if that is another."""
+    wholly_shared = sets.where(F.col("shared") == F.col("size"))
+    digests = wholly_shared.select(F.col("doc_id").alias("source"), F.unhex(F.md5("tokens")).alias("digest"))
+    links = join_on(digests, digests.groupBy("digest").agg(F.min("source").alias("target")), ["digest"])
+    return materialize(links.where(F.col("source") != F.col("target")).select("source", "target"))
 
 
 def _stray_visits(members: DataFrame) -> DataFrame:
