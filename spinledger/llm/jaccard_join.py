@@ -14,9 +14,11 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,13 +37,35 @@ BUCKETS_PER_HOME = 2
 SHINGLES_PER_BLOCK = 2**19
 
 # A shingle in this many documents of one chunk may have a list too long for a task. The commonest such shingles
-# are broadcast with their counts, and their postings are dealt over all buckets. The rest stay in one bucket.
+# are broadcast with their counts, and their postings are dealt over all buckets.
 CROWD = 4
 MOST_CROWDED_SHINGLES = 2**18
 
+# Any further shingles with lists longer than this are dealt out too. They are marked in a bitmap of so many words.
+LONGEST_LIST = 2**20
+BITMAP_WORDS = 2**21
+
 LINKS = "doc_id BIGINT, linked_to BIGINT, cell BIGINT, stray BOOLEAN"
 
 
+class Crowded(NamedTuple):
+    """The commonest `shingles` in order, with their lists' `lengths` and `leaders`, and the used part of the bitmap.
+
+    A marked shingle counts as shared and is a cell of its own. So a mark that another shingle happens to hit costs
+    some work, but no link.
+    """
+
+    shingles: np.ndarray
+    lengths: np.ndarray
+    leaders: np.ndarray
+    words: np.ndarray
+    bits: np.ndarray
+
+    def marked(self, shingles: np.ndarray) -> np.ndarray:
+        hits, places = _places_in(self.words, (shingles >> 6) & (BITMAP_WORDS - 1))
+        return hits[(self.bits[places] >> (shingles[hits] & 63)) & 1 == 1]
+
+
 def jaccard_components(
     documents: DataFrame, width: int = 5, threshold: float = 0.8, block_size: int = 1024
 ) -> DataFrame:
@@ -92,8 +116,7 @@ def _shared_sets(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     postings = crowds.where(F.col("shingle").isNull()).agg(F.sum("count")).first()[0] or 0
     buckets = max(postings // POSTINGS_PER_BUCKET + 1, context.defaultParallelism)
     homes = buckets // BUCKETS_PER_HOME + 1
-    commonest = crowds.dropna().orderBy(F.desc("count"), "shingle").limit(MOST_CROWDED_SHINGLES).toArrow()
-    crowded = context.broadcast([column.to_numpy() for column in commonest.sort_by("shingle").columns])
+    crowded = context.broadcast(_crowded_columns(crowds.dropna()))
 
     to_lists, first_span, first_home_span = partial(_to_lists, buckets, crowded), spans(buckets)[0], spans(homes)[0]
 
@@ -118,6 +141,16 @@ def _shared_sets(texts: DataFrame, width: int, share: Fraction) -> DataFrame:
     return sets
 
 
+def _crowded_columns(crowds: DataFrame) -> list[np.ndarray]:
+    """The fields of `Crowded`. Both of its parts have a bounded size."""
+    commonest = crowds.orderBy(F.desc("count"), "shingle").limit(MOST_CROWDED_SHINGLES).toArrow().sort_by("shingle")
+    further = crowds.where(F.col("count").between(LONGEST_LIST + 1, pc.min(commonest["count"]).as_py()))
+    word = F.shiftright("shingle", 6).bitwiseAND(BITMAP_WORDS - 1).alias("word")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("shingle").bitwiseAND(63).cast("int"))
+    bitmap = further.groupBy(word).agg(F.bit_or(bit)).toArrow().sort_by("word")
+    return [column.to_numpy() for column in (*commonest.columns, *bitmap.columns)]
+
+
 def _postings(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Chunks of (shingle, doc_id), with each shingle once per row."""
     for chunk in text_chunks(batches):
@@ -153,10 +186,9 @@ def _places_in(ascending: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, n
 
 
 def _to_lists(buckets: int, crowded: Broadcast, postings: Sequence[np.ndarray], span: int) -> pa.Table:
-    ids, shingles = postings
-    address = shingles.copy()
-    salted, _ = _places_in(crowded.value[0], shingles)
-    address[salted] += mix(ids[salted])
+    (ids, shingles), known = postings, Crowded(*crowded.value)
+    address, salted = shingles.copy(), np.append(_places_in(known.shingles, shingles)[0], known.marked(shingles))
+    address[salted] = shingles[salted] + mix(ids[salted])
     return pack_by_bucket((address % buckets // span, postings))
 
 
@@ -175,10 +207,13 @@ def _describe_lists(bucket: int, rows: pa.Table, buckets: int, crowded: Broadcas
     starts, postings = runs(shingles)
     lengths, leaders = postings.copy(), ids[starts]
     origins, numbers = np.full(len(starts), bucket), np.cumsum(lengths > 1)
-    crowded_shingles, crowded_lengths, crowded_leaders = crowded.value
-    hits, places = _places_in(crowded_shingles, shingles[starts])
+    known = Crowded(*crowded.value)
+    marked = known.marked(shingles[starts])
+    origins[marked], lengths[marked] = buckets, LONGEST_LIST
+    numbers[marked] = leaders[marked] = shingles[starts[marked]]
+    hits, places = _places_in(known.shingles, shingles[starts])
     origins[hits], numbers[hits] = buckets, places
-    lengths[hits], leaders[hits] = crowded_lengths[places], crowded_leaders[places]
+    lengths[hits], leaders[hits] = known.lengths[places], known.leaders[places]
 
     is_shared = lengths > 1
     owners, n_own = np.unique(ids[starts[~is_shared]], return_counts=True)

@@ -64,10 +64,21 @@ def test_relays_and_more_crowded_shingles_than_are_broadcast_change_nothing(spar
     monkeypatch.setattr(packs, "MOST_PACKS", 3)
     monkeypatch.setattr(jaccard_join, "POSTINGS_PER_BUCKET", 2000)
     monkeypatch.setattr(jaccard_join, "MOST_CROWDED_SHINGLES", 50)
+    monkeypatch.setattr(jaccard_join, "LONGEST_LIST", 20)
+    monkeypatch.setattr(jaccard_join, "BITMAP_WORDS", 32)
     texts = planted_texts()
     assert bag(jaccard_components(documents_of(spark, texts))) == brute_force(dict(enumerate(texts)), 5, 80)
 
 
+def test_every_long_list_is_dealt_over_the_buckets_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "MOST_CROWDED_SHINGLES", 1)
+    counts = {5: 10**9, -(2**62) - 1: 10**8, 7: 10}
+    crowds = spark.createDataFrame([(*row, 0) for row in counts.items()], "shingle BIGINT, count BIGINT, leader BIGINT")
+    crowded = spark.sparkContext.broadcast(jaccard_join._crowded_columns(crowds))
+    dealt = [jaccard_join._to_lists(50, crowded, [np.arange(5000), np.full(5000, shingle)], 1) for shingle in counts]
+    assert list(map(len, dealt)) == [50, 50, 1]
+
+
 @pytest.mark.parametrize("data_dir", ["medium", "dirty"], indirect=True)
 def test_groups_of_a_data_folder(spark, data_dir):
     assert bag(similar_document_groups(spark, data_dir)) == brute_force(stored_texts(data_dir), 4, 85)
