@@ -78,14 +78,16 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, most_shared_words: int
     discard(merged)
 
     def encode_documents(words: Column) -> Column:
-        def token_ids(document: Column) -> Column:
-            return F.flatten(F.transform(document.words, lambda number: words[number])).alias("token_ids")
+        def by_word(document: Column) -> Column:
+            return F.transform(document.words, lambda number: words[number]).alias("by_word")
 
-        return F.transform("documents", lambda document: F.struct(document.doc_id.alias("doc_id"), token_ids(document)))
+        return F.transform("documents", lambda document: F.struct(document.doc_id.alias("doc_id"), by_word(document)))
 
     gather = partial(_word_batches, matches=matches, vocabulary=vocabulary, shared=shared)
     batches = texts.mapInArrow(gather, WORD_BATCHES)
-    return batches.select(F.inline(bound(tokens, encode_documents)))
+    encoded = batches.select(F.inline(bound(tokens, encode_documents)))
+    # Outside a lambda this is compiled, and no object is made for a token.
+    return encoded.select("doc_id", F.flatten("by_word").alias("token_ids"))
 
 
 def _recurring_words(texts: DataFrame, matches: Callable, most: int) -> DataFrame:
