@@ -27,6 +27,7 @@ from spinledger.streaming import archive_feeds, fetch_health, file_load, market_
 
 STREAMS = {
     "load": file_load.load_new_files,
+    "repairing-load": file_load.load_and_repair_new_files,
     "land-markets": market_landing.land_finished_markets,
     "track-facts": track_facts.update_track_facts,
     "error-rates": fetch_health.update_error_rates,

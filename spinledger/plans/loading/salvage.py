@@ -32,8 +32,8 @@ class Salvaged(NamedTuple):
     report: DataFrame
 
 
-def repair_documents(quarantine: DataFrame) -> DataFrame:
-    """Each quarantined file as the typed document that can be made of it, and whether it was `readable` at all.
+def repair_documents(quarantine: DataFrame, *carried: Column | str) -> DataFrame:
+    """Each file's `carried` columns, the typed document that can be made of it, and whether it was `readable` at all.
 
     A cut-off file keeps the albums that were complete, and its market if that was. Without a market, the one in
     the file's name counts. Durations and artists are repaired where their meaning is plain.
@@ -49,10 +49,7 @@ def repair_documents(quarantine: DataFrame) -> DataFrame:
 
     albums = F.transform("document.data", lambda album: album.withField("tracks", F.transform(album["tracks"], track)))
     return with_parsed_object(whole, text, _LENIENT_DOCUMENT, "document").select(
-        "file_id",
-        "file_name",
-        "verdict",
-        utc_day("written_at").alias("load_date"),
+        *carried,
         F.col("document").isNotNull().alias("readable"),
         F.coalesce("document.market", in_name).alias("market"),
         albums.alias("data"),
@@ -79,13 +76,25 @@ def _artist_list(artists: Column) -> Column:
     return F.coalesce(artists.try_cast(f"ARRAY<{artist}>"), F.array(artists.try_cast(artist)))
 
 
+def repair_figures() -> list[Column]:
+    """What one of the `repair_documents` came to: its `album_count`, its `row_count` and its `outcome`."""
+    outcome = (
+        F.when(track_count() > 0, "salvaged")
+        .when(F.col("readable"), "no_tracks")
+        .when(F.col("verdict") == "empty", "empty")
+        .otherwise("unreadable")
+    )
+    return [length_or_zero("data").alias("album_count"), track_count().alias("row_count"), outcome.alias("outcome")]
+
+
 def salvage_files(quarantine: DataFrame, folder: str) -> Salvaged:
     """Write the track rows of quarantined files to `<folder>/tracks`, each with its file and its place there.
 
     `quarantine` has the columns that `sort_out_files` gives its shelf of that name. `<folder>/report` has a row per
     file, in folders by outcome: 'salvaged', or for a file that gave no rows 'empty', 'unreadable' or 'no_tracks'.
     """
-    documents = materialize(repair_documents(quarantine))
+    file = ["file_id", "file_name", "verdict"]
+    documents = materialize(repair_documents(quarantine, *file, utc_day("written_at").alias("load_date")))
     albums = documents.select("*", F.posexplode("data").alias("album_pos", "album"))
     rows = albums.select("*", F.posexplode("album.tracks").alias("track_pos", "track")).select(
         "file_id",
@@ -99,14 +108,7 @@ def salvage_files(quarantine: DataFrame, folder: str) -> Salvaged:
         joined_names(F.col("track.artists")).alias("artists"),
         "load_date",
     )
-    outcome = (
-        F.when(track_count() > 0, "salvaged")
-        .when(F.col("readable"), "no_tracks")
-        .when(F.col("verdict") == "empty", "empty")
-        .otherwise("unreadable")
-    )
-    counts = length_or_zero("data").alias("album_count"), track_count().alias("row_count")
-    report = documents.select("file_id", "file_name", "verdict", *counts, outcome.alias("outcome"))
+    report = documents.select(*file, *repair_figures())
     salvaged = Salvaged(write_table(rows, f"{folder}/tracks"), write_table(report, f"{folder}/report", ["outcome"]))
     discard(documents)
     return salvaged

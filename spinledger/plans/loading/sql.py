@@ -66,6 +66,63 @@ SELECT file_id, file_name, document ->> '$.market' AS market,
         WHEN file_name <> 'new_releases_' || market || '.json' THEN 'misnamed' ELSE 'ok' END AS verdict
 FROM files"""
 
+# Follows `quarantine`. A corrupt text is the beginning of an object if some ending makes it one. It is then closed at
+# the last place where that leaves no album incomplete.
+CLOSED_TEXTS = r"""
+lexed AS (
+    SELECT file_id, regexp_extract_all(file_text, '(?s)"(?:[^"\\]|\\.)*"|".*|[\[\]{}]|[^"\[\]{}]+') AS tokens
+    FROM quarantine WHERE verdict = 'corrupt' AND regexp_matches(file_text, '^[ \t\r\n]*\{')
+), tokens AS (
+    SELECT *, (sum(length(token)) OVER so_far)::BIGINT AS reach,
+        sum((token IN ('[', '{'))::INT - (token IN (']', '}'))::INT) OVER so_far AS depth
+    FROM (SELECT file_id, unnest(tokens) AS token, generate_subscripts(tokens, 1) AS place FROM lexed)
+    WINDOW so_far AS (PARTITION BY file_id ORDER BY place)
+), unclosed AS (
+    SELECT file_id, string_agg(translate(token, '[{', ']}'), '' ORDER BY place DESC) AS closers
+    FROM (FROM tokens QUALIFY depth = min(depth) OVER (PARTITION BY file_id ORDER BY place DESC))
+    WHERE token IN ('[', '{') GROUP BY file_id
+), beginnings AS (
+    SELECT DISTINCT file_id, file_text
+    FROM unclosed JOIN quarantine USING (file_id),
+        unnest(['', '"', 'n"', '0000"', '0', 'rue', 'ue', 'e', 'alse', 'lse', 'se', 'ull', 'll', 'l']) AS t(token_end),
+        unnest(['', ':0', '"":0']) AS m(member_end)
+    WHERE json_valid(file_text || token_end || member_end || closers)
+), closed_texts AS (
+    SELECT file_id, arg_max(file_text[:reach] || closing, reach) AS closed_text
+    FROM (SELECT *, if(depth = 1, '}', ']}') AS closing FROM tokens WHERE depth <= 2) JOIN beginnings USING (file_id)
+    WHERE json_valid(file_text[:reach] || closing) GROUP BY file_id
+)"""
+
+SALVAGE_QUARANTINED_FILES = f"""
+WITH quarantine AS (
+    SELECT * EXCLUDE market FROM ({VALIDATE_LANDED_FILES}) JOIN landed_files USING (file_id, file_name)
+    WHERE verdict NOT IN ('ok', 'ignored', 'empty')
+), {CLOSED_TEXTS}, mended AS (
+    SELECT file_id, verdict, make_timestamp(epoch_us(written_at))::DATE AS load_date,
+        nullif(regexp_extract(file_name, '(?s)^new_releases_(.+)[.]json$', 1), '') AS named_market,
+        if(verdict = 'corrupt', closed_text, file_text)::JSON AS document
+    FROM quarantine LEFT JOIN closed_texts USING (file_id)
+), kept_albums AS (
+    SELECT * EXCLUDE albums, unnest(albums) AS album, (generate_subscripts(albums, 1) - 1)::INT AS album_pos
+    FROM (
+        SELECT file_id, verdict, load_date, coalesce(document ->> '$.market', named_market) AS market,
+            json_extract(document, '$.data[*]') AS albums
+        FROM mended)
+), kept_tracks AS (
+    SELECT * EXCLUDE album, album ->> '$.release_date' AS release_date,
+        unnest(json_extract(album, '$.tracks[*]')) AS track,
+        (generate_subscripts(json_extract(album, '$.tracks[*]'), 1) - 1)::INT AS track_pos
+    FROM kept_albums
+)
+SELECT file_id, album_pos, track_pos, verdict, market, release_date, track ->> '$.name' AS track_name,
+    CASE WHEN json_type(track, '$.duration_ms') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+            OR regexp_full_match(track ->> '$.duration_ms', '[0-9]+')
+        THEN try_cast(floor(try_cast(track ->> '$.duration_ms' AS DOUBLE)) AS INT) END AS duration_ms,
+    coalesce(if(json_type(track, '$.artists') = 'OBJECT', track ->> '$.artists.name',
+        array_to_string(json_extract_string(track, '$.artists[*].name'), ', ')), '') AS artists,
+    load_date
+FROM kept_tracks"""
+
 LANDED_SCHEMA_DRIFT = f"""
 WITH RECURSIVE {FILES}, walk AS (
     SELECT file_id, written_on, '' AS path, document AS value FROM files WHERE document IS NOT NULL

@@ -44,19 +44,18 @@ def scan_both_layouts(reader: Callable[[], DataFrameReader | DataStreamReader],
 
 
 def belongs_to(spark: SparkSession, folder: str, file: str = "_metadata.file_path") -> Column:
-    """Whether a file lies in `folder` itself, in its partitions `key=value`, or in the `documents` of an ingestion."""
-    above_partitions = F.regexp_replace(file, r"(/[^/=]+=[^/]*|/documents)*/[^/]+\z", "")
+    """Whether a file lies in `folder` itself, in its partitions `key=value`, or in `documents` or `<run>/documents`."""
+    above_partitions = F.regexp_replace(file, r"(/[^/=]+=[^/]*|(/-?[0-9]+)?/documents)*/[^/]+\z", "")
     return F.regexp_count(above_partitions, F.lit("[^/]+")) <= len(re.findall("[^/]+", qualified(spark, folder)))
 
 
-def parse_documents(texts: DataFrame, *, strict: bool = False) -> DataFrame:
-    """Replace each text `value` by its documents, as `market` and `data` by the declared schema.
+def parse_pieces(texts: DataFrame) -> DataFrame:
+    """A row per `piece` of each text `value`: its `doc_pos`, its `document` if it is one, and whether it is `mistyped`.
 
     Spark's JSON source overlooks whatever follows a first document. Here a text can hold one document, an array
-    of them, or several that each begin a line. What is none of these becomes a row of nulls with its `corrupt_text`,
-    and a mistyped value becomes null. `strict` fails on both instead.
+    of them, or several that each begin a line. A blank text has no piece.
     """
-    text, piece, is_corrupt = F.col("value"), F.col("piece"), F.col("document").isNull()
+    text = F.col("value")
     pieces = (
         F.when(text == "", F.array())
         .when(text.startswith("[") & is_one_value(text), F.array_compact(F.from_json(text, "ARRAY<STRING>")))
@@ -64,7 +63,17 @@ def parse_documents(texts: DataFrame, *, strict: bool = False) -> DataFrame:
         .otherwise(F.array(text))
     )
     trimmed = with_computed(texts, "value", F.ltrim(text, F.lit(BYTE_ORDER_MARK + WHITE_SPACE)))
-    parsed = with_parsed_object(trimmed.withColumn("piece", F.explode(pieces)), piece, LANDED_DOCUMENT, "document")
+    cut = trimmed.select(*texts.drop("value").columns, F.posexplode(pieces).alias("doc_pos", "piece"))
+    return with_parsed_object(cut, F.col("piece"), LANDED_DOCUMENT, "document")
+
+
+def parse_documents(texts: DataFrame, *, strict: bool = False) -> DataFrame:
+    """Replace each text `value` by its documents, as `market` and `data` by the declared schema.
+
+    A piece that is no document becomes a row of nulls with its `corrupt_text`, and a mistyped value becomes null.
+    `strict` fails on both instead.
+    """
+    parsed, piece, is_corrupt = parse_pieces(texts), F.col("piece"), F.col("document").isNull()
     if strict:
         complaint = F.concat(F.lit("MALFORMED_RECORD: a document is broken or mistyped in "), "file")
         parsed = parsed.where(F.when(is_corrupt | F.col("mistyped"), F.raise_error(complaint)).otherwise(True))

@@ -1,15 +1,31 @@
-"""The load job for a folder that keeps every landed file, loading each exactly once."""
+"""The load jobs for a folder that keeps every landed file, loading each exactly once."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import utc_day
-from spinledger.plans.loading.facts import flatten_tracks
+from spinledger.plans.loading.facts import flatten_tracks, unread_texts, warn_of_unread
+from spinledger.plans.loading.salvage import repair_documents, repair_figures
+from spinledger.sources.batch_tables import BatchLog
 from spinledger.sources.history import HistoryTable
-from spinledger.sources.landing import TEXT, holds_landing_area, parse_documents, scan_both_layouts
+from spinledger.sources.landing import (
+    TEXT,
+    belongs_to,
+    holds_landing_area,
+    parse_documents,
+    parse_pieces,
+    scan_both_layouts,
+)
 from spinledger.streaming.runner import arrivals, catch_up
+from spinledger.workspace import discard, materialize
+
+_ORIGIN = ["file_id", "load_date"]
+_QUARANTINE = (
+    "file STRING, doc_pos INT, file_id BIGINT, load_date DATE, verdict STRING, outcome STRING, "
+    "album_count INT, row_count BIGINT, text STRING"
+)
 
 
 def load_new_files(spark: SparkSession, inbox: str, target: str | HistoryTable, state_dir: str) -> DataFrame:
@@ -19,21 +35,94 @@ def load_new_files(spark: SparkSession, inbox: str, target: str | HistoryTable,
     landing area, whose files are replaced in place, is therefore refused. The load date is the day in an
     enclosing folder `written_on=<day>`, or else the UTC day on which the file was last modified. Batch loads
     can append to the same table before and after. A table given by its path also keeps each row's `file_id`.
+
+    As in the batch load, only files that belong to `inbox` are read, and text that is no document is logged.
+    """
+    history = _as_table(target)
+    documents = parse_documents(_arriving_texts(spark, inbox)).observe("unread", *unread_texts())
+
+    def append(facts: DataFrame, batch_id: int) -> None:
+        history.append_once(facts, _batch_name(spark, batch_id))
+
+    query = catch_up(spark, flatten_tracks(documents, *_ORIGIN).writeStream.foreachBatch(append), state_dir)
+    for batch in query.recentProgress:
+        for unread in batch.observedMetrics.values():
+            warn_of_unread(**unread.asDict())
+    return history.read_if_any(spark)
+
+
+def load_and_repair_new_files(spark: SparkSession, inbox: str, target: str | HistoryTable, state_dir: str) -> DataFrame:
+    """Load the files not loaded before, repairing the faulty documents and keeping their texts in a quarantine.
+
+    Sound documents give the rows of `load_new_files`. One that is 'corrupt' or 'mistyped' or has 'no_market' gives
+    the rows that a salvage wins back instead, so no later job has to find and replace what a plain load made of it.
+    Each file is read once, a bad one never stops the stream, and a restart repeats nothing in either table.
     """
+    history, is_sound = _as_table(target), F.col("verdict") == "ok"
+
+    def apply(pieces: DataFrame, batch_id: int) -> None:
+        judged = materialize(pieces)
+        faulty = judged.where(~is_sound).withColumns({"file_name": _landed_name(), "file_text": F.col("text")})
+        repaired = materialize(repair_documents(faulty, "file", "doc_pos", *_ORIGIN, "verdict", "text"))
+        quarantine_of(state_dir).write(repaired.select("*", *repair_figures()), batch_id)
+
+        sound = judged.where(is_sound).select(*_ORIGIN, "document.*")
+        documents = sound.unionByName(repaired.select(*sound.columns))
+        history.append_once(flatten_tracks(documents, *_ORIGIN), _batch_name(spark, batch_id))
+        discard(judged, repaired)
+
+    catch_up(spark, _judged(_arriving_texts(spark, inbox)).writeStream.foreachBatch(apply), state_dir)
+    return history.read_if_any(spark)
+
+
+def quarantine_of(state_dir: str) -> BatchLog:
+    """The faulty documents that `load_and_repair_new_files` has met: where, why, what they gave, and their `text`."""
+    return BatchLog(f"{state_dir}/quarantine", _QUARANTINE)
+
+
+def _arriving_texts(spark: SparkSession, inbox: str) -> DataFrame:
     if holds_landing_area(spark, inbox):
         raise ValueError(f"The documents in {inbox} are replaced in place, so only the batch load can follow them.")
-    history = HistoryTable(target, lineage="file_id BIGINT") if isinstance(target, str) else target
     folder_day = F.regexp_extract("file", r"/written_on=([0-9-]+)/", 1).try_cast("date")
     origin = {
         "file_id": F.regexp_extract("file", r"/(-?[0-9]+)-[^/]*\z", 1).try_cast("long"),
         "load_date": F.coalesce(folder_day, utc_day("modified_at")),
     }
     files, lines = scan_both_layouts(lambda: arrivals(spark, TEXT), inbox)
-    documents = parse_documents(files.unionByName(lines).withColumns(origin))
+    return files.unionByName(lines).where(belongs_to(spark, inbox, "file")).withColumns(origin)
 
-    def append(facts: DataFrame, batch_id: int) -> None:
-        stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        history.append_once(facts, f"{stream_id}-{batch_id}")
 
-    catch_up(spark, flatten_tracks(documents, *origin).writeStream.foreachBatch(append), state_dir)
-    return history.read_if_any(spark)
+def _judged(texts: DataFrame) -> DataFrame:
+    """Each piece's `verdict`, with its `document` if that is 'ok' and with its `text` if not."""
+    verdict = (
+        F.when(F.col("document").isNull(), "corrupt")
+        .when(F.col("mistyped"), "mistyped")
+        .when(F.col("document.market").isNull(), "no_market")
+        .otherwise("ok")
+    )
+    return parse_pieces(texts).select(
+        "file",
+        "doc_pos",
+        *_ORIGIN,
+        verdict.alias("verdict"),
+        F.when(verdict == "ok", F.col("document")).alias("document"),
+        F.when(verdict != "ok", F.col("piece")).alias("text"),
+    )
+
+
+def _landed_name() -> Column:
+    """A file's name without its id. It was percent-encoded when it was landed, and is so once more in its address."""
+
+    def decoded(name: Column) -> Column:
+        return F.coalesce(F.try_url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), name)
+
+    return decoded(decoded(F.regexp_extract("file", r"/(?:-?[0-9]+-)?([^/]*)\z", 1)))
+
+
+def _as_table(target: str | HistoryTable) -> HistoryTable:
+    return HistoryTable(target, lineage="file_id BIGINT") if isinstance(target, str) else target
+
+
+def _batch_name(spark: SparkSession, batch_id: int) -> str:
+    stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{stream_id}-{batch_id}"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from spinledger.session import tuned_for_small_files
 
@@ -20,11 +20,13 @@ def arrivals(spark: SparkSession, schema: str) -> DataStreamReader:
     return spark.readStream.schema(schema).options(maxFileAge=NO_AGE_LIMIT, maxBytesPerTrigger=BYTES_PER_BATCH)
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter, state_dir: str) -> None:
-    """Process all that has arrived and then stop. A failure raises."""
+def catch_up(spark: SparkSession, writer: DataStreamWriter, state_dir: str) -> StreamingQuery:
+    """Process all that has arrived, and return the stopped query. A failure raises."""
     resuming = writer.option("checkpointLocation", f"{state_dir}/progress").trigger(availableNow=True)
     with tuned_for_small_files(spark):
-        resuming.start().awaitTermination()
+        query = resuming.start()
+        query.awaitTermination()
+    return query
 
 
 def apply_changes(stream: DataFrame, apply: Callable[[DataFrame, int], None], state_dir: str) -> None:
