@@ -15,6 +15,7 @@ from spinledger.plans.ingestion.fetching import due_listings
 from spinledger.plans.ingestion.responses import LISTING_KEY
 from spinledger.plans.loading.facts import track_count
 from spinledger.plans.loading.refresh import failed_markets, run_turns
+from spinledger.session import side_by_side
 from spinledger.sources.landing import read_documents
 from spinledger.sources.tables import read_logs, read_stored_logs, read_table
 from spinledger.workspace import discard, materialize
@@ -29,13 +30,13 @@ def report_failures(runs: DataFrame, markets: DataFrame, listing_log: DataFrame,
     usable, outcome = F.col("outcome").eqNullSafe("ok"), F.col("outcome")
     once = first_per_key(listing_log.select(*LISTING_KEY, "status", "body"), LISTING_KEY, ["status"])
     body, albums = F.when(~usable, F.col("body")).alias("body"), F.when(usable, F.col("album_id")).alias("album_id")
-    listings = materialize(responses.parse_listings(once).select(*LISTING_KEY, "status", "outcome", body, albums))
+    judged = responses.parse_listings(once).select(*LISTING_KEY, "status", "outcome", body, albums)
+    listings, turns = side_by_side(runs.sparkSession, lambda: materialize(judged), lambda: run_turns(runs))
     sizes = (
         albums_with_tracks(listings.where(usable), track_log, "ARRAY<STRUCT<id: STRING>>")
         .groupBy(*LISTING_KEY)
         .agg(F.sum(F.array_size("tracks")).alias("rows"))
     )
-    turns = run_turns(runs)
     due = (
         due_listings(turns, markets)
         .join(turns, "run_id")

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
+from threading import Lock
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 FILE_OPEN_COST = "256k"
@@ -18,8 +22,9 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # A row can hold a whole JSON document, so the default batch of 4,096 rows can take a gigabyte.
     "spark.sql.parquet.columnarReaderBatchSize": "1024",
-    # The tables compress twenty- to fortyfold: even a small file holds enough work to be split.
+    # The tables compress twenty- to fortyfold: even a small file or shuffle holds enough work to be split.
     "spark.sql.files.openCostInBytes": FILE_OPEN_COST,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": FILE_OPEN_COST,
 }
 
 # Streaming state is kept for as long as late rows may come, which outgrows the heap on a cluster.
@@ -30,6 +35,10 @@ CLUSTER_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# How many blocks, in any thread, rely on each setting that `default_settings` has added to a session.
+_HOLDERS: Counter[tuple[SparkSession, str]] = Counter()
+_HOLDERS_LOCK = Lock()
+
 
 def build_session(local_cores: int | None = None, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session: on the cluster it was submitted to, or on `local_cores` of this machine."""
@@ -44,14 +53,32 @@ def build_session(local_cores: int | None = None, overrides: Mapping[str, str] |
 @contextmanager
 def default_settings(spark: SparkSession, wanted: Mapping[str, str | int]) -> Iterator[None]:
     """Apply settings for the length of a block. What the session already sets is left as it is."""
-    added = {key: value for key, value in wanted.items() if spark.conf.get(key, None) is None}
-    for key, value in added.items():
-        spark.conf.set(key, value)
+    with _HOLDERS_LOCK:
+        held = [key for key in wanted if _HOLDERS[spark, key] or spark.conf.get(key, None) is None]
+        for key in held:
+            if not _HOLDERS[spark, key]:
+                spark.conf.set(key, wanted[key])
+            _HOLDERS[spark, key] += 1
     try:
         yield
     finally:
-        for key in added:
-            spark.conf.unset(key)
+        with _HOLDERS_LOCK:
+            for key in held:
+                _HOLDERS[spark, key] -= 1
+                if not _HOLDERS[spark, key]:
+                    del _HOLDERS[spark, key]
+                    spark.conf.unset(key)
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """The results of steps that don't depend on each other, run at once so that short jobs fill a long one's gaps.
+
+    Their jobs join the caller's job group and pool. A failure is raised only when all steps have ended, so that
+    none is still writing when the caller starts again.
+    """
+    with ThreadPoolExecutor(max(len(steps), 1)) as threads:
+        started = [threads.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in started]
 
 
 def tuned_for_small_files(spark: SparkSession) -> AbstractContextManager[None]:

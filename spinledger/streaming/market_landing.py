@@ -15,6 +15,7 @@ from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.documents import nest_documents
 from spinledger.plans.ingestion.responses import ALBUM_KEY, ALBUMS_PER_LISTING, ENTRY_KEY, LISTING_KEY
 from spinledger.schemas import LISTING_LOG, TRACK_LOG
+from spinledger.session import side_by_side
 from spinledger.sources.batch_tables import BATCH, BatchLog, KeyedTable
 from spinledger.sources.landing import open_landing_area, publish_documents, read_document_texts
 from spinledger.sources.web_api import THROTTLED
@@ -53,15 +54,17 @@ def land_finished_markets(
         earlier = progress.read_before(batch_id, touched).select(F.explode("batches")).distinct().collect()
         rows = journal.read(spark, {batch_id, *(number for (number,) in earlier)})
         states = materialize(_progress(join_on(rows, touched, LISTING_KEY, "left_semi")))
-        progress.upsert(states, batch_id)
+        side_by_side(spark, lambda: progress.upsert(states, batch_id), lambda: land(rows, states, batch_id))
+        discard(touched, states)
 
+    def land(rows: DataFrame, states: DataFrame, batch_id: int) -> None:
         finished = states.where(F.col("requested_at").isNotNull() & (F.col("open_entries") == 0)).select(landed.columns)
         rivals = finished.unionByName(landed.read_before(batch_id, finished.select("market")))
         newest = last_per_key(rivals, ["market"], ["requested_at", "run_id"])
         due = materialize(newest.join(finished, LISTING_KEY, "left_semi"))
-        publish_documents(_documents(join_on(rows, due, LISTING_KEY, "left_semi")), landing)
-        landed.upsert(due, batch_id)
-        discard(touched, states, due)
+        documents = _documents(join_on(rows, due, LISTING_KEY, "left_semi"))
+        side_by_side(spark, lambda: publish_documents(documents, landing), lambda: landed.upsert(due, batch_id))
+        discard(due)
 
     open_landing_area(spark, landing)
     logs = arrivals(spark, LISTING_LOG).parquet(listing_dir), arrivals(spark, TRACK_LOG).parquet(track_dir)

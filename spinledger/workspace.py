@@ -5,6 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from fnmatch import fnmatchcase
 from weakref import WeakKeyDictionary
 
@@ -16,6 +17,9 @@ from spinledger.session import default_settings
 _OWN_FOLDERS: set[str] = set()
 _WORKING_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
+# A rename is a round trip, and in an object store a copy, so this many are under way at once.
+RENAMES_AT_ONCE = 16
+
 
 def shared_root(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a session on a single machine may fall back to a temporary one."""
@@ -141,11 +145,15 @@ def move_files(spark: SparkSession, targets: Mapping[str, str]) -> None:
         return
     file_system, _ = _locate(spark, next(iter(targets)))
     as_path = _hadoop(spark, "Path")
-    for folder in {target.rpartition("/")[0] for target in targets.values()}:
-        file_system.mkdirs(as_path(folder))
-    for source, target in targets.items():
-        if not file_system.rename(as_path(source), as_path(target)):
-            raise OSError(f"Could not move {source} to {target}.")
+
+    def move(source: str) -> None:
+        if not file_system.rename(as_path(source), as_path(targets[source])):
+            raise OSError(f"Could not move {source} to {targets[source]}.")
+
+    folders = {target.rpartition("/")[0] for target in targets.values()}
+    with ThreadPoolExecutor(RENAMES_AT_ONCE) as threads:
+        list(threads.map(file_system.mkdirs, map(as_path, folders)))
+        list(threads.map(move, targets))
 
 
 def remove_own(spark: SparkSession, folder: str) -> None:
