@@ -80,12 +80,14 @@ class SecretScanner:
     """What counts as a secret. Patterns see UTF-8 bytes, and must suit both RE2 and Python's `re`.
 
     A candidate is a longest string of characters from any of the `classes`. If one of the `allowed` patterns is
-    found in it, its entropy is not held against it. What a rule finds is never suppressed.
+    found in it, its entropy is not held against it. What a rule finds is never suppressed. With
+    `whole_matches`, a rule's span is all that it matched, such as a name with its value, and not the secret alone.
     """
 
     rules: Sequence[Rule] = RULES
     classes: Sequence[CharacterClass] = CLASSES
     allowed: Sequence[str] = ALLOWED
+    whole_matches: bool = False
 
     def find(self, texts: pa.Array) -> pa.ListArray:
         """Each text's secrets as (`kind`, `start`, `end`), in code points from 0 and without the end.
@@ -93,7 +95,8 @@ class SecretScanner:
         They come in order of start and then of the rules, the kind 'entropy' last. Different kinds may overlap.
         """
         data, offsets = text_bytes(texts)
-        found = [_matches(rule, texts, offsets) for rule in self.rules] + [self._random_stretches(data, offsets)]
+        found = [_matches(rule, texts, offsets, 0 if self.whole_matches else 1) for rule in self.rules]
+        found.append(self._random_stretches(data, offsets))
         kinds, bounds = np.repeat(np.arange(len(found)), [len(pairs) for pairs in found]), np.concatenate(found)
         order = np.argsort(bounds[:, 0], kind="stable")
         kinds, bounds = kinds[order], bounds[order]
@@ -124,15 +127,15 @@ class SecretScanner:
         return np.column_stack((starts, starts + lengths))
 
 
-def _matches(rule: Rule, texts: pa.Array, offsets: np.ndarray) -> np.ndarray:
-    """The first byte and the end of each secret that a rule finds. Only texts with a match become Python objects."""
+def _matches(rule: Rule, texts: pa.Array, offsets: np.ndarray, group: int) -> np.ndarray:
+    """The first byte and the end of a `group` of each match of a rule. Only texts with one become Python objects."""
     pattern, encoded = re.compile(rule.pattern.encode()), texts.cast(pa.large_binary())
 
     def secrets() -> Iterator[tuple[int, int]]:
         for number in pc.indices_nonzero(pc.match_substring_regex(encoded, rule.pattern)).to_pylist():
             for match in pattern.finditer(encoded[number].as_py()):
                 if len(match[1]) >= rule.least:
-                    yield offsets[number] + match.start(1), offsets[number] + match.end(1)
+                    yield offsets[number] + match.start(group), offsets[number] + match.end(group)
 
     return np.fromiter(secrets(), np.dtype((np.int64, 2)))
 
@@ -229,7 +232,7 @@ def redact_secrets(documents: DataFrame, scanner: SecretScanner = SecretScanner(
 
 
 def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: how many secrets each rule found, a digest of those, and the spans of all secrets."""
+    """Per document: how many secrets each rule found, a digest of those whole matches, and the spans of all secrets."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*kinds))
@@ -238,7 +241,7 @@ def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
 
     kinds = [rule.kind for rule in RULES]
-    return scan_secrets(read_corpus_table(spark, data_dir, "documents")).select(
+    return scan_secrets(read_corpus_table(spark, data_dir, "documents"), SecretScanner(whole_matches=True)).select(
         "doc_id",
         *(F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
         F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),

@@ -43,11 +43,11 @@ def entropy(window: str) -> float:
     return -sum(count / len(window) * log2(count / len(window)) for count in Counter(window).values())
 
 
-def plain_spans(text: str | None) -> list[tuple[str, int, int]]:
+def plain_spans(text: str | None, group: int = 1) -> list[tuple[str, int, int]]:
     """The spans from matching each form, and from counting every window afresh."""
     text, marks = text or "", [" "] * len(text or "")
     spans = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, least) in FORMS.items()
         for match in re.finditer(pattern, text)
         if len(match[1]) >= least
@@ -134,7 +134,7 @@ def test_odd_rows_and_redaction(spark):
 @pytest.mark.parametrize("data_dir", ["medium", "dirty"], indirect=True)
 def test_the_report_of_a_data_folder(spark, data_dir):
     def report(text: str | None) -> tuple:
-        spans = plain_spans(text)
+        spans = plain_spans(text, group=0)
         by_rule = ",".join("%s:%d:%d" % span for span in spans if span[0] != "entropy")
         counts = (sum(span[0] == kind for span in spans) for kind in FORMS)
         return *counts, sha256(by_rule.encode()).hexdigest(), ",".join("%s:%d:%d" % span for span in spans)
@@ -142,3 +142,10 @@ def test_the_report_of_a_data_folder(spark, data_dir):
     rows = bag(secret_report(spark, data_dir))
     assert rows == bag((doc_id, *report(text)) for doc_id, text in stored_texts(data_dir).items())
     assert any(row[-1] for row in rows) and all(any(row[1:4]) for row in rows if row[-1])
+
+
+def test_the_report_spans_an_assignment_from_its_name_on(spark, tmp_path):
+    rows = [(1, "é token = '" + "a" * 32 + "' secret=short")]
+    spark.createDataFrame(rows, "doc_id BIGINT, text STRING").write.parquet(str(tmp_path / "documents.parquet"))
+    spans = "assign:2:43,hex:11:43"
+    assert bag(secret_report(spark, str(tmp_path))) == [(1, 1, 0, 1, sha256(spans.encode()).hexdigest(), spans)]
