@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spinledger.operators.gathering import ANSWERS_PER_TASK, look_up, packed, tasks_for
 from spinledger.operators.joins import never_broadcast
 from spinledger.operators.shipping import ship_with_tasks
-from spinledger.sources.web_api import Answer, Client, Request, WebApi
+from spinledger.sources.web_api import Answer, Client, Lanes, Request, WebApi
+from spinledger.workspace import materialize
 
 ship_with_tasks(__name__)
 
+_ENTRY_KEY = ["run_id", "market", "album_pos"]
+
 
 def recorded_answer(request: Request) -> Answer:
     """The transport of a replay: the answer that travels in the request's own row, if there is one."""
@@ -26,6 +30,27 @@ def skip_waiting(seconds: float) -> None:
     """A replay plans the same pauses as a live run but has no reason to sit through them."""
 
 
+def with_recorded(requests: DataFrame, track_log: DataFrame, **answers: Column) -> tuple[DataFrame, int]:
+    """The track requests with `answers`, aggregates of their attempts in the log, and the tasks that they need.
+
+    Only the answers of the runs that ask are shuffled, and one that a run got many times travels once.
+    """
+    requests = materialize(requests)
+    asked = track_log.join(F.broadcast(requests.select("run_id").distinct()), "run_id", "left_semi")
+    packs = packed(asked.select(*_ENTRY_KEY, "attempt", "status", "retry_after", "body"), ["run_id", "body"])
+    tasks = tasks_for(requests, ANSWERS_PER_TASK)
+    return look_up(requests, packs, _ENTRY_KEY, tasks, **answers), tasks
+
+
+def replay_tracks(api: WebApi, requests: DataFrame, tasks: int, **how) -> DataFrame:
+    """Send requests that carry their answers. Unless the client sets a pace, `tasks` workers take an album at a time,
+    which bounds what each has to sort and keeps equal answers side by side."""
+    if not (api.client.workers or api.client.requests_per_second):
+        api = replace(api, client=replace(api.client, workers=tasks))
+        how = {"lanes": Lanes(["run_id", "album_id"]), **how}
+    return WebApi.get_tracks(api, requests, **how)
+
+
 @dataclass(frozen=True, kw_only=True)
 class RecordedApi(WebApi):
     """Answers requests from the logs, which are joined to the requests since they fit in no one worker."""
@@ -40,9 +65,6 @@ class RecordedApi(WebApi):
         return super().get_listings(requests.join(never_broadcast(recorded), keys, "left"))
 
     def get_tracks(self, requests: DataFrame, **how) -> DataFrame:
-        keys = ["run_id", "market", "album_pos"]
         answer = F.struct("status", "body", "retry_after")
-        recorded = self.track_log.groupBy(*keys).agg(
-            *(F.first(F.when(F.col("attempt") == n, answer), ignorenulls=True).alias(f"recorded_{n}") for n in (1, 2))
-        )
-        return super().get_tracks(requests.join(never_broadcast(recorded), keys, "left"), **how)
+        answers = {f"recorded_{n}": F.first(F.when(F.col("attempt") == n, answer), ignorenulls=True) for n in (1, 2)}
+        return replay_tracks(self, *with_recorded(requests, self.track_log, **answers), **how)
