@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators import gathering
+from spinledger.plans.history import terms
 from spinledger.plans.ingestion import documents, fetching
+from spinledger.schemas import HISTORY
 from spinledger.sources.replay import RecordedApi
 from tests.comparison import bag
 
@@ -28,6 +30,20 @@ def shuffles(rows: DataFrame) -> list[list[str]]:
     return [re.findall(r"(\w+)#", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*)\)", plan(rows))]
 
 
+def track_tasks(rows: DataFrame) -> list[int]:
+    """The number of tasks after each shuffle that holds the tracks' names."""
+    return [int(count) for count in re.findall(r"Exchange hashpartitioning\(.*track_name.*, (\d+)\)", plan(rows))]
+
+
+@pytest.fixture
+def history(spark, monkeypatch):
+    """Five tracks in three markets and two loads, each row twice, as if a task could hold only ten rows."""
+    monkeypatch.setattr(terms, "ROWS_PER_TASK", 10)
+    days, markets = (date(2024, 1, 1), date(2024, 1, 8)), ("DK", "NO", "SE")
+    rows = [(market, "2024-01-01", f"T{n}", 1000, "A", day) for n in range(5) for market in markets for day in days]
+    return spark.createDataFrame(rows * 2, HISTORY)
+
+
 @pytest.fixture
 def logs(spark):
     """Two runs in which three markets list the same album."""
@@ -68,3 +84,9 @@ def test_a_replay_shuffles_answers_by_run_and_assembles_documents_in_one_shuffle
     assembled = documents.assemble_documents(documents.judged_listings(logs[0]), logs[1])
     assert shuffles(assembled) == [["run_id"], ["run_id", "market"]]
     assert [row.track_count for row in assembled.collect()] == [1] * 6
+
+
+def test_snapshot_figures_take_more_tasks_for_more_rows(history):
+    figures = terms.snapshot_figures(history)
+    assert track_tasks(figures) == [6]
+    assert [row[2:] for row in figures.collect()] == [(10, 5, 10_000)] * 6
