@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.arrays import chunks, quotient
 from spinledger.functions.json_text import collect_array_text, to_text, with_member
+from spinledger.operators.gathering import ROWS_PER_TASK
+from spinledger.operators.joins import join_on
 from spinledger.operators.ordered import with_position
-from spinledger.plans.history.terms import TRACK, listed_tracks, load_calendar, total_duration
+from spinledger.plans.history.terms import SNAPSHOT, TRACK, listed_tracks, load_calendar, total_duration
+from spinledger.session import writing_compactly
+from spinledger.sources.landing import write_document_lines
 from spinledger.sources.tables import output_folder, read_history, read_table
 from spinledger.workspace import materialize
 
 TRACKS_PER_DOCUMENT = 200
 ALBUMS_PER_DOCUMENT = 10
+# The largest snapshot that one task puts in order by itself.
+MOST_SNAPSHOT_ROWS = 1_000_000
 
 
 def change_feed(history: DataFrame) -> DataFrame:
@@ -44,36 +50,61 @@ def load_to_load_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def nest_history(history: DataFrame, tracks_per_document: int = TRACKS_PER_DOCUMENT) -> DataFrame:
     """Each load and market as numbered JSON documents of bounded size; loading them gives the rows back.
 
-    Rows are ordered by release date, name, duration and artists, and then cut into chunks.
+    Rows are ordered by release date, name, duration and artists, and then cut into chunks. A snapshot that fits
+    one task is shuffled once and nested there. A larger one is ordered by many, and shuffled again by chunk.
     """
-    snapshot, order = ["load_date", "market"], ["release_date", "track_name", "duration_ms", "artists"]
-    chunk = [*snapshot, "chunk_no"]
+    order, size = ["release_date", "track_name", "duration_ms", "artists"], F.col("count")
+    fits = size <= MOST_SNAPSHOT_ROWS
+    # This window holds one row per load and market.
+    rows_before = F.sum(F.when(fits, size)).over(Window.orderBy(*SNAPSHOT)) - size
+    task = F.when(fits, quotient(rows_before, ROWS_PER_TASK)).cast("int")
+    snapshots = materialize(history.groupBy(*SNAPSHOT).count().withColumn("task", task))
+    last_task, in_large = snapshots.agg(F.max("task"), F.sum(F.when(~fits, size))).first()
+
+    def rows_of(wanted: Column) -> DataFrame:
+        return join_on(history, F.broadcast(snapshots.where(wanted).drop("count")), SNAPSHOT)
+
+    cores = history.sparkSession.sparkContext.defaultParallelism
+    small = rows_of(fits)
+    small = small.repartitionById(last_task + 1, "task") if (last_task or 0) >= cores else small
+    position = F.row_number().over(Window.partitionBy("task", *SNAPSHOT).orderBy(*order)) - 1
+    documents = _nest_chunks(_with_chunk(small.withColumn("position", position), tracks_per_document))
+    if not in_large:
+        return documents
+    large = _with_chunk(with_position(rows_of(~fits), SNAPSHOT, order, "position"), tracks_per_document)
+    tasks = max(cores, in_large // ROWS_PER_TASK)
+    return documents.unionByName(_nest_chunks(large.repartition(tasks, *SNAPSHOT, "chunk_no")))
+
+
+def _with_chunk(placed: DataFrame, size: int) -> DataFrame:
+    return placed.withColumn("chunk_no", (quotient(F.col("position"), size) + 1).cast("int"))
+
+
+def _nest_chunks(rows: DataFrame) -> DataFrame:
+    """One document per chunk. Grouping by `task` as well tells Spark that the rows already lie together."""
+    chunk = ["task", *SNAPSHOT, "chunk_no"]
     credit = F.array(F.struct(F.col("artists").alias("name")))
     track = F.struct(F.col("track_name").alias("name"), "duration_ms", credit.alias("artists"))
-    releases = (
-        with_position(history, snapshot, order, "position")
-        .withColumn("chunk_no", (quotient(F.col("position"), tracks_per_document) + 1).cast("int"))
-        .groupBy(*chunk, "release_date")
-        .agg(
-            collect_array_text("position", to_text(track)).alias("tracks"),
-            F.count("*").alias("track_count"),
-            F.sum("duration_ms").alias("duration_ms"),
-        )
+    releases = rows.groupBy(*chunk, "release_date").agg(
+        collect_array_text("position", to_text(track)).alias("tracks"),
+        F.count("*").alias("track_count"),
+        F.sum("duration_ms").alias("duration_ms"),
     )
     release = with_member(to_text(F.struct("release_date")), "tracks", F.col("tracks"))
-    return releases.groupBy(*chunk).agg(
+    documents = releases.groupBy(*chunk).agg(
         F.count("*").cast("int").alias("release_count"),
         F.sum("track_count").cast("int").alias("track_count"),
         total_duration(),
         with_member(to_text(F.struct("market")), "data", collect_array_text("release_date", release)).alias("document"),
     )
+    return documents.drop("task")
 
 
 def nest_history_documents(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the history as JSON Lines in folders by load date, and return the documents with their figures."""
-    documents = materialize(nest_history(read_history(spark, data_dir)))
-    lines = documents.select("load_date", "document")
-    lines.write.partitionBy("load_date").text(output_folder(spark, output, "history-documents"))
+    with writing_compactly(spark):
+        documents = materialize(nest_history(read_history(spark, data_dir)))
+    write_document_lines(documents, output_folder(spark, output, "history-documents"), "load_date", documents.count())
     return documents
 
 

@@ -102,3 +102,8 @@ def writing_unsorted(spark: SparkSession) -> AbstractContextManager[None]:
     that remain once it has `OPEN_OUTPUT_FILES` files open.
     """
     return default_settings(spark, {"spark.sql.maxConcurrentOutputFileWriters": OPEN_OUTPUT_FILES})
+
+
+def writing_compactly(spark: SparkSession) -> AbstractContextManager[None]:
+    """For the length of a block, write Parquet with a codec that packs JSON and other long texts much tighter."""
+    return default_settings(spark, {"spark.sql.parquet.compression.codec": "zstd"})

@@ -18,14 +18,19 @@ from spinledger.functions.json_text import WHITE_SPACE, is_one_value
 from spinledger.functions.text import landing_file_name, percent_encoded
 from spinledger.operators.parsing import with_computed, with_parsed_object
 from spinledger.schemas import LANDED_DOCUMENT
+from spinledger.session import default_settings
 from spinledger.sources.task_files import write_named_files
 from spinledger.workspace import exists, mark, qualified
 
 # Files that are read whole, and files with a document on each line, as those that Spark names itself have.
 WHOLE_FILE = "*.json"
-DOCUMENT_PER_LINE = "{*.jsonl,part-*.txt,part-*.json}"
+DOCUMENT_PER_LINE = "{*.jsonl,part-*.txt,part-*.json,part-*.txt.gz}"
 TEXT = "value STRING"
 
+# A collection of more documents than this, of some 15 KB each, is written with gzip.
+MOST_PLAIN_DOCUMENTS = 10_000
+DOCUMENTS_PER_TASK = 5_000
+
 BYTE_ORDER_MARK = "\ufeff"
 
 # Marks a landing area, so that a reader which follows new file names can tell that it would miss documents.
@@ -108,6 +113,18 @@ def read_document_texts(spark: SparkSession, landing: str) -> DataFrame:
     return spark.read.text(landing, wholetext=True, pathGlobFilter=WHOLE_FILE).toDF("document")
 
 
+def write_document_lines(documents: DataFrame, folder: str, by: str, count: int) -> None:
+    """Write about `count` rows' `document` to a new folder as JSON Lines, in a folder per value of the column `by`.
+
+    A task sorts its rows by folder, so a stored table is read in pieces of a bounded number of documents.
+    """
+    packing = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"} if count > MOST_PLAIN_DOCUMENTS else {}
+    spark = documents.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, count // DOCUMENTS_PER_TASK)
+    with default_settings(spark, {"spark.sql.files.minPartitionNum": tasks}):
+        documents.select(by, "document").write.options(**packing).partitionBy(by).text(folder)
+
+
 def write_run_documents(documents: DataFrame, folder: str) -> None:
     """Write the (`run_id`, `document`) rows to a new folder as JSON Lines, in a folder `run_id=<n>` per run."""
     documents.select("run_id", "document").write.partitionBy("run_id").text(folder)

@@ -11,9 +11,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators import gathering
-from spinledger.plans.history import terms
+from spinledger.plans.history import exports, terms
 from spinledger.plans.ingestion import documents, fetching
+from spinledger.plans.loading.facts import load_landing
 from spinledger.schemas import HISTORY
+from spinledger.sources import landing
+from spinledger.sources.history import HistoryTable
 from spinledger.sources.replay import RecordedApi
 from tests.comparison import bag
 
@@ -90,3 +93,25 @@ def test_snapshot_figures_take_more_tasks_for_more_rows(history):
     figures = terms.snapshot_figures(history)
     assert track_tasks(figures) == [6]
     assert [row[2:] for row in figures.collect()] == [(10, 5, 10_000)] * 6
+
+
+def test_snapshots_of_any_size_give_the_same_documents_and_small_ones_in_one_shuffle(history, monkeypatch):
+    uneven = history.unionByName(history.where("market = 'DK'").withColumn("market", F.lit(None).cast("string")))
+    uneven = uneven.unionByName(history.where("market = 'SE'"))
+    nested = exports.nest_history(uneven, 3)
+    assert len(shuffles(nested)) == 1
+    expected = bag(nested)
+    monkeypatch.setattr(exports, "ROWS_PER_TASK", 10)
+    for most_rows in (0, 10):
+        monkeypatch.setattr(exports, "MOST_SNAPSHOT_ROWS", most_rows)
+        assert bag(exports.nest_history(uneven, 3)) == expected
+
+
+def test_a_large_export_is_packed_and_can_be_loaded(spark, history, monkeypatch, tmp_path):
+    monkeypatch.setattr(landing, "MOST_PLAIN_DOCUMENTS", 2)
+    history.write.parquet(str(tmp_path / "track_history.parquet"))
+    exports.nest_history_documents(spark, str(tmp_path), str(tmp_path / "export"))
+    assert {path.suffix for path in tmp_path.glob("export/*/part-*")} == {".gz"}
+    restored = HistoryTable(str(tmp_path / "restored"))
+    load_landing(spark, str(tmp_path / "export"), restored)
+    assert bag(restored.read(spark).drop("load_date")) == bag(history.drop("load_date"))
