@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spinledger.operators.joins import join_on
+from spinledger.session import writing_unsorted
 from spinledger.sources.tables import no_rows, replacing_partitions
 from spinledger.workspace import child_names, claim, discard, materialize, remove_own
 
@@ -87,10 +88,11 @@ class KeyedTable:
     def columns(self) -> list[str]:
         return StructType.fromDDL(self.schema).names
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, *, is_stored: bool = False) -> None:
+        """Apply a batch. The rows are read several times, so they are copied first unless their source `is_stored`."""
         spark = rows.sparkSession
         typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in StructType.fromDDL(self.schema)))
-        stored = materialize(typed) if self.buckets > 1 else typed
+        stored = materialize(typed) if self.buckets > 1 and not is_stored else typed
         touched = self._touched(stored)
         due = [bucket for bucket in touched if self._is_snapshot(bucket, batch_id)]
         for folder in self.superseded(spark, batch_id):
@@ -98,9 +100,12 @@ class KeyedTable:
 
         changes = stored.withColumn(BATCH, F.lit(batch_id))
         if due:
-            changes = self._newest(self._versions(spark, due, batch_id).unionByName(changes))
+            is_due = self._bucket().isin(due)
+            whole = self._newest(self._versions(spark, due, batch_id).unionByName(changes.where(is_due)))
+            changes = whole if len(due) == len(touched) else whole.unionByName(changes.where(~is_due).drop(BATCH))
         placed = changes.withColumns({BUCKET: self._bucket(), BATCH: F.lit(batch_id)})
-        replacing_partitions(placed.hint("rebalance", BUCKET), BUCKET, BATCH).parquet(self.path)
+        with writing_unsorted(spark):
+            replacing_partitions(placed.hint("rebalance", BUCKET), BUCKET, BATCH).parquet(self.path)
         for bucket in touched:
             claim(self._folder(bucket, batch_id))
         discard(stored)

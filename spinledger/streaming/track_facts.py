@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.operators.gathering import ANSWERS_PER_TASK, tasks_for
 from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.responses import ALBUM_KEY, ENTRY_KEY
 from spinledger.plans.loading.facts import track_columns
 from spinledger.schemas import LANDED_TRACKS, LISTING_LOG, TRACK_LOG
+from spinledger.session import writing_compactly
 from spinledger.sources.batch_tables import KeyedTable
 from spinledger.streaming.runner import apply_changes, arrivals
 from spinledger.workspace import discard, materialize
@@ -47,10 +49,13 @@ def update_track_facts(spark: SparkSession, listing_dir: str, track_dir: str, st
     table = KeyedTable(f"{state_dir}/table", _STORED_TRACK, ENTRY_KEY, buckets=BUCKETS)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(_merged(batch))
-        touched = materialize(_merged(arrived.unionByName(albums.read_before(batch_id, arrived.select(*ALBUM_KEY)))))
-        albums.upsert(touched, batch_id)
-        table.upsert(_track_rows(touched), batch_id)
+        with writing_compactly(batch.sparkSession):
+            arrived = materialize(batch)
+            news = arrived.unionByName(albums.read_before(batch_id, arrived.select(*ALBUM_KEY)))
+            # Markets get the same tracks for an album, and side by side those take little room in shuffles and files.
+            touched = materialize(_merged(news.repartition(tasks_for(arrived, ANSWERS_PER_TASK), "run_id", "album_id")))
+            albums.upsert(touched, batch_id, is_stored=True)
+            table.upsert(_track_rows(touched), batch_id, is_stored=True)
         discard(arrived, touched)
 
     apply_changes(entries.unionByName(answers, allowMissingColumns=True), apply, state_dir)
@@ -58,7 +63,7 @@ def update_track_facts(spark: SparkSession, listing_dir: str, track_dir: str, st
 
 
 def _merged(albums: DataFrame) -> DataFrame:
-    return albums.groupBy(*ALBUM_KEY).agg(
+    return albums.groupBy("run_id", "album_id", "market").agg(
         F.array_distinct(F.flatten(F.collect_set("entries"))).alias("entries"),
         F.max("answered").alias("answered"),
         F.max_by("tracks", "answered").alias("tracks"),

@@ -15,7 +15,7 @@ from spinledger.plans.history import exports, terms
 from spinledger.plans.ingestion import documents, fetching
 from spinledger.plans.loading.facts import load_landing
 from spinledger.schemas import HISTORY
-from spinledger.sources import landing
+from spinledger.sources import batch_tables, landing
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.replay import RecordedApi
 from tests.comparison import bag
@@ -115,3 +115,19 @@ def test_a_large_export_is_packed_and_can_be_loaded(spark, history, monkeypatch,
     restored = HistoryTable(str(tmp_path / "restored"))
     load_landing(spark, str(tmp_path / "export"), restored)
     assert bag(restored.read(spark).drop("load_date")) == bag(history.drop("load_date"))
+
+
+def test_a_keyed_table_copies_no_stored_rows_and_merges_only_the_buckets_that_are_due(spark, monkeypatch, tmp_path):
+    table = batch_tables.KeyedTable(str(tmp_path), "key BIGINT, value INT", ["key"], snapshot_every=4, buckets=4)
+    merged, newest = [], batch_tables.KeyedTable._newest
+
+    def spy(self, versions):
+        merged.append(versions.count())
+        return newest(self, versions)
+
+    monkeypatch.setattr(batch_tables.KeyedTable, "_newest", spy)
+    monkeypatch.delattr(batch_tables, "materialize")
+    for batch_id in (0, 1):
+        table.upsert(spark.range(400).selectExpr("id AS key", f"{batch_id} AS value"), batch_id, is_stored=True)
+    assert max(merged) < 400
+    assert bag(table.read(spark)) == bag((key, 1) for key in range(400))
