@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spinledger.operators.gathering import COPIES, ROWS_PER_TASK, gathered, tasks_for
 from spinledger.operators.joins import join_on
 from spinledger.operators.ordered import consecutive_parts
+from spinledger.plans.history.terms import TRACK, distinct_rows
 from spinledger.schemas import HISTORY_COLUMNS
 from spinledger.sources.batch_tables import BATCH, BatchLog
 from spinledger.sources.tables import output_folder, read_history
@@ -41,28 +43,39 @@ class StarSchema:
 
         Batches are numbered upwards. Each task numbers its new members from a range of its own, above all earlier
         keys. The facts are written last, so a batch that has them is done, and any other is started afresh.
+
+        A track's facts, one per load and market, travel through the joins as one row.
         """
         spark = loads.sparkSession
         if batch_id in self.facts.batch_ids(spark):
             return
-        facts = counted = materialize(loads.groupBy(*HISTORY_COLUMNS).agg(F.count("*").alias("row_count")))
-        for table in map(self.dimension, DIMENSIONS):
-            (key, *values), known = table.columns, table.read_before(spark, batch_id)
-            new = join_on(counted.select(*values).distinct(), known, values, "left_anti")
-            first_free = F.coalesce(known.agg(F.max(key)).scalar(), F.lit(0)) + 1
-            table.write(new.withColumn(key, first_free + F.monotonically_increasing_id()), batch_id)
-            facts = join_on(facts, table.read_before(spark, batch_id + 1).drop(BATCH), values)
-        self.facts.write(facts, batch_id)
-        discard(counted)
+        listings = F.collect_list(F.struct("load_date", "market", F.col(COPIES).alias("row_count"))).alias("listings")
+        tracks = materialize(distinct_rows(loads).groupBy("release_date", *TRACK).agg(listings))
+        facts = self._with_key("credit", self._with_key("track", tracks, tracks, batch_id), tracks, batch_id)
+        facts = facts.select("track_key", "credit_key", F.inline("listings"))
+        self.facts.write(self._with_key("market", facts, tracks.select(F.inline("listings")), batch_id), batch_id)
+        discard(tracks)
+
+    def _with_key(self, name: str, rows: DataFrame, stored: DataFrame, batch_id: int) -> DataFrame:
+        """Add to a dimension the new members among the `stored` rows, and to `rows` the key of theirs."""
+        spark, table = rows.sparkSession, self.dimension(name)
+        (key, *values), known = table.columns, table.read_before(spark, batch_id)
+        new = join_on(stored.select(*values).distinct(), known, values, "left_anti")
+        first_free = F.coalesce(known.agg(F.max(key)).scalar(), F.lit(0)) + 1
+        table.write(new.withColumn(key, first_free + F.monotonically_increasing_id()), batch_id)
+        return join_on(rows, table.read_before(spark, batch_id + 1).drop(BATCH), values)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The facts with their members' values, and the first load of each one's track in any market."""
-        facts = self.facts.read(spark).drop(BATCH)
-        first_loads = facts.groupBy("track_key").agg(F.min("load_date").alias("track_first_load"))
+        stored, keys = self.facts.read(spark).drop(BATCH), ["track_key", "credit_key"]
         members = {name: self.dimension(name).read(spark).drop(BATCH) for name in DIMENSIONS}
-        members["track"] = members["track"].drop("artists").join(first_loads, "track_key")
-        for name, rows in members.items():
-            facts = join_on(facts, rows, [f"{name}_key"])
+        listings = F.collect_list(F.struct("load_date", "market_key", "row_count", COPIES)).alias("listings")
+        # A track has one credit, since its artists are part of it.
+        together = gathered(stored, keys, tasks_for(stored, ROWS_PER_TASK)).groupBy(*keys)
+        tracks = together.agg(listings, F.min("load_date").alias("track_first_load"))
+        tracks = join_on(join_on(tracks, members["credit"], keys[1:]), members["track"].drop("artists"), keys[:1])
+        facts = tracks.select("*", F.inline("listings")).withColumn("row_count", F.col("row_count") * F.col(COPIES))
+        facts = join_on(facts, members["market"], ["market_key"])
         return facts.select(*self.facts.columns[:-1], *HISTORY_COLUMNS[:-1], "track_first_load", "row_count")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators import gathering
-from spinledger.plans.history import exports, terms
+from spinledger.plans.history import exports, star_schema, terms
 from spinledger.plans.ingestion import documents, fetching
 from spinledger.plans.loading.facts import load_landing
 from spinledger.schemas import HISTORY
@@ -131,3 +131,19 @@ def test_a_keyed_table_copies_no_stored_rows_and_merges_only_the_buckets_that_ar
         table.upsert(spark.range(400).selectExpr("id AS key", f"{batch_id} AS value"), batch_id, is_stored=True)
     assert max(merged) < 400
     assert bag(table.read(spark)) == bag((key, 1) for key in range(400))
+
+
+def test_the_star_schema_joins_tracks_and_credits_once_per_track(spark, history, monkeypatch, tmp_path):
+    joined, join_on = [], star_schema.join_on
+
+    def spy(left, right, keys, how="inner"):
+        if not keys[0].startswith("market"):
+            joined.append(left.count())
+        return join_on(left, right, keys, how)
+
+    monkeypatch.setattr(star_schema, "join_on", spy)
+    star = star_schema.StarSchema(str(tmp_path))
+    star.add(history, 0)
+    facts = star.read(spark).select(*history.columns, "row_count")
+    assert bag(facts) == bag((*row, 2) for row in set(history.collect()))
+    assert max(joined) == 5
