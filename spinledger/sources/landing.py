@@ -125,9 +125,9 @@ def write_document_lines(documents: DataFrame, folder: str, by: str, count: int)
         documents.select(by, "document").write.options(**packing).partitionBy(by).text(folder)
 
 
-def write_run_documents(documents: DataFrame, folder: str) -> None:
-    """Write the (`run_id`, `document`) rows to a new folder as JSON Lines, in a folder `run_id=<n>` per run."""
-    documents.select("run_id", "document").write.partitionBy("run_id").text(folder)
+def write_run_documents(documents: DataFrame, folder: str, count: int = 0) -> None:
+    """`write_document_lines` for (`run_id`, `document`) rows, in a folder `run_id=<n>` per run."""
+    write_document_lines(documents, folder, "run_id", count)
 
 
 def read_run_documents(spark: SparkSession, folder: str) -> DataFrame:

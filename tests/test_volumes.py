@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from spinledger.operators import gathering
 from spinledger.plans.history import exports, star_schema, terms
 from spinledger.plans.ingestion import documents, fetching
+from spinledger.plans.loading import refresh
 from spinledger.plans.loading.facts import load_landing
 from spinledger.schemas import HISTORY
 from spinledger.sources import batch_tables, landing
@@ -147,3 +148,13 @@ def test_the_star_schema_joins_tracks_and_credits_once_per_track(spark, history,
     facts = star.read(spark).select(*history.columns, "row_count")
     assert bag(facts) == bag((*row, 2) for row in set(history.collect()))
     assert max(joined) == 5
+
+
+def test_a_long_cycle_packs_its_documents_and_loads_them_all(spark, logs, monkeypatch, tmp_path):
+    monkeypatch.setattr(landing, "MOST_PLAIN_DOCUMENTS", 2)
+    runs = spark.range(1, 4).select(F.col("id").alias("run_id"), F.timestamp_seconds("id").alias("started_at"))
+    table = HistoryTable(str(tmp_path / "history"), lineage=refresh.RUN_LINEAGE)
+    refresh.refresh_from_logs(runs, *logs, str(tmp_path), table)
+    assert {path.suffix for path in tmp_path.glob("documents/*/part-*")} == {".gz"}
+    assert bag(table.read(spark).select("run_id", "source_run_id")) == bag([(1, 1), (2, 2), (3, 2)] * 3)
+    assert {json.loads(path.read_text())["market"] for path in tmp_path.glob("landing/*.json")} == {"DK", "NO", "SE"}
