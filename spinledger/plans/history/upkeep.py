@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spinledger.functions.arrays import greatest_common_divisor, quotient
 from spinledger.operators.expansion import repeat_rows
 from spinledger.operators.joins import join_on
-from spinledger.plans.history.terms import ENTRY, load_calendar, total_duration
+from spinledger.plans.history.terms import ENTRY, distinct_rows, load_calendar, total_duration
 from spinledger.plans.loading.facts import read_archive_facts
 from spinledger.schemas import HISTORY_COLUMNS
+from spinledger.session import writing_unsorted
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.tables import output_folder, read_history, write_table
 from spinledger.workspace import child_names, materialize
@@ -76,7 +77,7 @@ def undo_repeated_loads(history: DataFrame) -> DataFrame:
     A single load rightly holds equal rows, so dropping duplicates would be wrong. But a load that ran n
     times multiplies the copies of every row by n, which shows as their greatest common divisor.
     """
-    counted = materialize(history.groupBy(*HISTORY_COLUMNS).agg(F.count("*").alias("copies")))
+    counted = materialize(distinct_rows(history))
     # A date with n rows has fewer than sqrt(2n) different numbers of copies.
     loads = counted.groupBy("load_date").agg(F.collect_set("copies").alias("counts"))
     repeats = materialize(loads.select("load_date", greatest_common_divisor(F.col("counts")).alias("times_loaded")))
@@ -90,7 +91,8 @@ def undo_repeated_loads(history: DataFrame) -> DataFrame:
 def repair_repeated_loads(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the repaired history as a new table."""
     repaired = undo_repeated_loads(read_history(spark, data_dir))
-    return write_table(repaired, output_folder(spark, output, "repaired-history"), ["load_date"])
+    with writing_unsorted(spark):
+        return write_table(repaired, output_folder(spark, output, "repaired-history"), ["load_date"])
 
 
 def find_spells(history: DataFrame) -> DataFrame:

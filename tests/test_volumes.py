@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators import gathering
-from spinledger.plans.history import exports, star_schema, terms
+from spinledger.plans.history import exports, star_schema, terms, upkeep
 from spinledger.plans.ingestion import documents, fetching
 from spinledger.plans.loading import refresh
 from spinledger.plans.loading.facts import load_landing
@@ -48,6 +48,18 @@ def history(spark, monkeypatch):
     return spark.createDataFrame(rows * 2, HISTORY)
 
 
+@pytest.fixture
+def stored_by(monkeypatch):
+    """Notes the rows that a module stores as working tables."""
+
+    def watched(module) -> list[DataFrame]:
+        stored, materialize = [], module.materialize
+        monkeypatch.setattr(module, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+        return stored
+
+    return watched
+
+
 @pytest.fixture
 def logs(spark):
     """Two runs in which three markets list the same album."""
@@ -158,3 +170,9 @@ def test_a_long_cycle_packs_its_documents_and_loads_them_all(spark, logs, monkey
     assert {path.suffix for path in tmp_path.glob("documents/*/part-*")} == {".gz"}
     assert bag(table.read(spark).select("run_id", "source_run_id")) == bag([(1, 1), (2, 2), (3, 2)] * 3)
     assert {json.loads(path.read_text())["market"] for path in tmp_path.glob("landing/*.json")} == {"DK", "NO", "SE"}
+
+
+def test_the_repair_counts_rows_in_more_tasks_for_more_rows(history, stored_by):
+    stored = stored_by(upkeep)
+    assert bag(upkeep.undo_repeated_loads(history)) == bag((*row, 2) for row in set(history.collect()))
+    assert track_tasks(stored[0]) == [6]
