@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.functions import json_text
+from spinledger.operators.gathering import ANSWERS_PER_TASK, COPIES, MEMBERS, packed, tasks_for
 from spinledger.operators.shipping import ship_with_tasks
 from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.fetching import track_requests
 from spinledger.plans.ingestion.responses import ENTRY_KEY
+from spinledger.session import writing_compactly
 from spinledger.sources.tables import write_table
 from spinledger.sources.web_api import Answer, WebApi
 
@@ -51,17 +53,22 @@ def join_pages(attempts: DataFrame) -> DataFrame:
     leaves the first answer as it is, 'partial' if the last good page still has a `next`, and else 'complete'.
     """
     items, page = F.col("items"), F.col("page")
-    pages = responses.parse_track_answers(attempts.where("is_final"), "items STRING, next VARIANT").withColumns(
-        {
-            "items": F.when(F.col("answer").isNotNull(), responses.items_text()),
-            "next": json_text.only_if_string(F.col("answer.next")),
-        }
+    is_good, album = items.startswith("[").eqNullSafe(True), ["run_id", "album_id"]
+    # A run gets the same page for an album in many markets, which is parsed and shuffled once.
+    details = ["market", "album_pos", "page", "attempt", "requested_at", "logged_at", "retry_after"]
+    packs = packed(attempts.where("is_final").select(*album, "status", "body", *details), [*album, "status", "body"])
+    pages = (
+        responses.parse_track_answers(packs, "items STRING, next VARIANT")
+        .withColumn("items", F.when(F.col("answer").isNotNull(), responses.items_text()))
+        .withColumns({"next": json_text.only_if_string(F.col("answer.next")), "body": F.when(~is_good, F.col("body"))})
+        .repartition(tasks_for(attempts, ANSWERS_PER_TASK), *album)
+        .select(*album, "status", "body", "items", "next", F.inline(MEMBERS))
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), COPIES)))
     )
-    is_good = items.startswith("[").eqNullSafe(True)
     between_brackets = F.substr(items, F.lit(2), F.length(items) - 2)
     elements = F.nullif(F.btrim(between_brackets, F.lit(json_text.WHITE_SPACE)), F.lit(""))
-    first = F.struct("attempt", "requested_at", "status", "retry_after", F.when(~is_good, F.col("body")).alias("body"))
-    lists = pages.groupBy(*ENTRY_KEY, "album_id").agg(
+    first = F.struct("attempt", "requested_at", "status", "retry_after", "body")
+    lists = pages.groupBy(*album, "market", "album_pos").agg(
         F.min_by(first, page).alias("first"),
         F.max("logged_at").alias("logged_at"),
         F.count_if(is_good).cast("int").alias("page_count"),
@@ -72,17 +79,18 @@ def join_pages(attempts: DataFrame) -> DataFrame:
     joined = json_text.with_member(json_text.to_text(F.struct("next")), "items", items)
     outcome = F.when(failed, "failed").when(F.col("next").isNotNull(), "partial").otherwise("complete")
     return (
-        lists.select("*", "first.*")
+        lists.select(*ENTRY_KEY, "album_id", "logged_at", "page_count", "items", "next", "first.*")
         .withColumns({"body": F.when(failed, F.col("body")).otherwise(joined), "outcome": outcome})
-        .drop("first", "items", "next")
+        .drop("items", "next")
     )
 
 
 def fetch_track_lists(entries: DataFrame, api: WebApi, log_path: str, pages_path: str) -> DataFrame:
     """Ask for all pages of each entry's tracks, store every attempt in `pages_path` and the `join_pages` of them in
     `log_path`, and return the latter. A throttled page is tried once more."""
-    attempts = write_table(api.get_tracks(track_requests(entries, api), errand=follow_links), pages_path)
-    return write_table(join_pages(attempts), log_path)
+    with writing_compactly(entries.sparkSession):
+        attempts = write_table(api.get_tracks(track_requests(entries, api), errand=follow_links), pages_path)
+        return write_table(join_pages(attempts), log_path)
 
 
 def describe_track_lists(lists: DataFrame) -> DataFrame:

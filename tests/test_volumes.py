@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from spinledger.operators import gathering
 from spinledger.plans.history import exports, star_schema, terms, upkeep
-from spinledger.plans.ingestion import documents, fetching
+from spinledger.plans.ingestion import documents, fetching, paging
 from spinledger.plans.loading import refresh
 from spinledger.plans.loading.facts import load_landing
 from spinledger.schemas import HISTORY
@@ -176,3 +176,12 @@ def test_the_repair_counts_rows_in_more_tasks_for_more_rows(history, stored_by):
     stored = stored_by(upkeep)
     assert bag(upkeep.undo_repeated_loads(history)) == bag((*row, 2) for row in set(history.collect()))
     assert track_tasks(stored[0]) == [6]
+
+
+def test_pages_are_joined_by_album_in_more_tasks_for_more_pages(logs, monkeypatch):
+    monkeypatch.setattr(paging, "ANSWERS_PER_TASK", 2)
+    now = F.timestamp_seconds(F.lit(0))
+    sent = {"page": F.explode(F.lit([0, 1])), "is_final": F.lit(True), "requested_at": now, "logged_at": now}
+    lists = paging.describe_track_lists(paging.join_pages(logs[1].withColumns(sent)))
+    assert re.findall(r"Exchange hashpartitioning\(run_id\S+ album_id\S+ (\d+)\)", plan(lists)) == ["6"]
+    assert [row[4:] for row in lists.collect()] == [(2, "complete", ["t", "t"])] * 6
