@@ -125,7 +125,7 @@ def write_document_lines(documents: DataFrame, folder: str, by: str, count: int)
         documents.select(by, "document").write.options(**packing).partitionBy(by).text(folder)
 
 
-def write_run_documents(documents: DataFrame, folder: str, count: int = 0) -> None:
+def write_run_documents(documents: DataFrame, folder: str, count: int) -> None:
     """`write_document_lines` for (`run_id`, `document`) rows, in a folder `run_id=<n>` per run."""
     write_document_lines(documents, folder, "run_id", count)
 

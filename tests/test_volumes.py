@@ -185,3 +185,10 @@ def test_pages_are_joined_by_album_in_more_tasks_for_more_pages(logs, monkeypatc
     lists = paging.describe_track_lists(paging.join_pages(logs[1].withColumns(sent)))
     assert re.findall(r"Exchange hashpartitioning\(run_id\S+ album_id\S+ (\d+)\)", plan(lists)) == ["6"]
     assert [row[4:] for row in lists.collect()] == [(2, "complete", ["t", "t"])] * 6
+
+
+def test_a_large_ingestion_lands_packed_documents_that_the_load_reads(spark, logs, monkeypatch, tmp_path):
+    monkeypatch.setattr(landing, "MOST_PLAIN_DOCUMENTS", 2)
+    documents.ingest(*logs, str(tmp_path))
+    assert {path.suffix for path in tmp_path.glob("documents/*/part-*")} == {".gz"}
+    assert load_landing(spark, str(tmp_path), HistoryTable(str(tmp_path / "history"))) == (6, 6, 6, 6)
