@@ -101,7 +101,7 @@ def find_spells(history: DataFrame) -> DataFrame:
     A week without any load breaks no stay. Copies are counted first, so an entry has one row per load.
     """
     calendar = load_calendar(history).select("load_date", "load_no")
-    presence = history.groupBy(*ENTRY, "load_date").agg(F.count("*").alias("copies")).join(calendar, "load_date")
+    presence = distinct_rows(history).join(calendar, "load_date")
     spell = F.col("load_no") - F.row_number().over(Window.partitionBy(*ENTRY).orderBy("load_no"))
     spells = (
         presence.withColumn("spell", spell)

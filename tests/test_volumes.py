@@ -192,3 +192,9 @@ def test_a_large_ingestion_lands_packed_documents_that_the_load_reads(spark, log
     documents.ingest(*logs, str(tmp_path))
     assert {path.suffix for path in tmp_path.glob("documents/*/part-*")} == {".gz"}
     assert load_landing(spark, str(tmp_path), HistoryTable(str(tmp_path / "history"))) == (6, 6, 6, 6)
+
+
+def test_spells_shuffle_the_tracks_once(history):
+    spells = upkeep.find_spells(history)
+    assert track_tasks(spells) == [6]
+    assert [(row.load_count, row.row_count) for row in spells.collect()] == [(2, 4)] * 15
