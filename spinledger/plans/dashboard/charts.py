@@ -9,7 +9,7 @@ from spinledger.functions.arrays import quotient
 from spinledger.functions.dates import full_date
 from spinledger.operators.ranking import top_per_key
 from spinledger.plans.dashboard.overview import MS_PER_MINUTE
-from spinledger.plans.history.terms import TRACK, listed_tracks, positive_duration
+from spinledger.plans.history.terms import TRACK, by_track, listed_tracks, positive_duration
 from spinledger.sources.tables import output_folder, read_history, write_table
 from spinledger.workspace import materialize
 
@@ -32,9 +32,11 @@ def chart_data(history: DataFrame) -> DataFrame:
     """
     view = ["load_date", "market"]
     tracks = (
-        listed_tracks(history)
-        .groupingSets([[*view, *TRACK], ["load_date", *TRACK]], *view, *TRACK)
-        .agg(F.min(full_date(F.col("release_date"))).alias("released_on"))
+        by_track(listed_tracks(history), *view, "release_date")
+        .withColumn("released_on", full_date(F.col("release_date")))
+        .withColumn("market", F.explode(F.array("market", F.lit(None))))
+        .groupBy(*view, *TRACK)
+        .agg(F.min("released_on").alias("released_on"))
     )
     minutes = quotient(positive_duration(), MS_PER_MINUTE)
     labels = {

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators import gathering
+from spinledger.plans.dashboard import charts
 from spinledger.plans.history import exports, star_schema, terms, upkeep
 from spinledger.plans.ingestion import documents, fetching, paging
 from spinledger.plans.loading import refresh
@@ -198,3 +199,9 @@ def test_spells_shuffle_the_tracks_once(history):
     spells = upkeep.find_spells(history)
     assert track_tasks(spells) == [6]
     assert [(row.load_count, row.row_count) for row in spells.collect()] == [(2, 4)] * 15
+
+
+def test_charts_shuffle_a_track_once_for_all_views(history, stored_by):
+    stored = stored_by(charts)
+    assert [row.track_count for row in charts.chart_data(history).collect()] == [5] * 32
+    assert track_tasks(stored[0]) == [6]
