@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from spinledger.functions.arrays import quotient, sum_of
 from spinledger.functions.dates import month_of
 from spinledger.operators.quantiles import exact_percentiles, value_counts
-from spinledger.plans.history.terms import TRACK, timed_tracks
+from spinledger.plans.history.terms import TRACK, by_track, timed_tracks
 from spinledger.sources.tables import read_history
 
 BUCKET_SECONDS = 30
@@ -20,7 +20,7 @@ def length_histogram(history: DataFrame) -> DataFrame:
     """Each market's tracks in buckets of 30 seconds, empty buckets included; the last is open-ended."""
     start = F.least(quotient(F.col("duration_ms"), BUCKET_SECONDS * 1000) * BUCKET_SECONDS, F.lit(LAST_BUCKET_SECONDS))
     markets = (
-        timed_tracks(history)
+        by_track(timed_tracks(history), "market")
         .select("market", *TRACK)
         .distinct()
         .groupBy("market", start.cast("int").alias("start"))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators import gathering
-from spinledger.plans.dashboard import charts
+from spinledger.plans.dashboard import charts, durations
 from spinledger.plans.history import exports, star_schema, terms, upkeep
 from spinledger.plans.ingestion import documents, fetching, paging
 from spinledger.plans.loading import refresh
@@ -205,3 +205,9 @@ def test_charts_shuffle_a_track_once_for_all_views(history, stored_by):
     stored = stored_by(charts)
     assert [row.track_count for row in charts.chart_data(history).collect()] == [5] * 32
     assert track_tasks(stored[0]) == [6]
+
+
+def test_the_histogram_takes_more_tasks_for_more_rows(history):
+    histogram = durations.length_histogram(history)
+    assert track_tasks(histogram) == [6]
+    assert [row[1:] for row in histogram.where("track_count > 0").collect()] == [(0, 5, 1.0)] * 3
