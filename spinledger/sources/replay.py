@@ -16,6 +16,7 @@ from spinledger.workspace import materialize
 ship_with_tasks(__name__)
 
 _ENTRY_KEY = ["run_id", "market", "album_pos"]
+MOST_BROADCAST_REQUESTS = 100_000
 
 
 def recorded_answer(request: Request) -> Answer:
@@ -33,10 +34,13 @@ def skip_waiting(seconds: float) -> None:
 def with_recorded(requests: DataFrame, track_log: DataFrame, **answers: Column) -> tuple[DataFrame, int]:
     """The track requests with `answers`, aggregates of their attempts in the log, and the tasks that they need.
 
-    Only the answers of the runs that ask are shuffled, and one that a run got many times travels once.
+    Only the answers of the runs that ask are shuffled, and for a few requests only their own. An answer that a run
+    got many times travels once.
     """
     requests = materialize(requests)
-    asked = track_log.join(F.broadcast(requests.select("run_id").distinct()), "run_id", "left_semi")
+    are_few = requests.count() <= MOST_BROADCAST_REQUESTS
+    asking = requests.select(*_ENTRY_KEY) if are_few else requests.select("run_id").distinct()
+    asked = track_log.join(F.broadcast(asking), asking.columns, "left_semi")
     packs = packed(asked.select(*_ENTRY_KEY, "attempt", "status", "retry_after", "body"), ["run_id", "body"])
     tasks = tasks_for(requests, ANSWERS_PER_TASK)
     return look_up(requests, packs, _ENTRY_KEY, tasks, **answers), tasks

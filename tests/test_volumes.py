@@ -17,7 +17,7 @@ from spinledger.plans.ingestion import documents, fetching, paging
 from spinledger.plans.loading import refresh
 from spinledger.plans.loading.facts import load_landing
 from spinledger.schemas import HISTORY
-from spinledger.sources import batch_tables, landing
+from spinledger.sources import batch_tables, landing, replay
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.replay import RecordedApi
 from tests.comparison import bag
@@ -211,3 +211,11 @@ def test_the_histogram_takes_more_tasks_for_more_rows(history):
     histogram = durations.length_histogram(history)
     assert track_tasks(histogram) == [6]
     assert [row[1:] for row in histogram.where("track_count > 0").collect()] == [(0, 5, 1.0)] * 3
+
+
+def test_a_few_requests_move_only_their_own_recorded_answers(logs, monkeypatch):
+    moved = []
+    monkeypatch.setattr(replay, "packed", lambda rows, by: moved.append(rows.count()) or gathering.packed(rows, by))
+    api, asked = RecordedApi(listing_log=logs[0], track_log=logs[1]), logs[1].where("market = 'DK'")
+    assert bag(api.get_tracks(fetching.track_requests(asked, api)).select(*asked.columns)) == bag(asked)
+    assert moved == [2]
