@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.dates import month_of
 from spinledger.operators.joins import join_on
-from spinledger.plans.history.terms import ENTRY, TRACK, listed_tracks, positive_duration
+from spinledger.plans.history.terms import ENTRY, TRACK, by_track, listed_tracks, positive_duration
 from spinledger.sources.tables import output_folder, read_history, write_table
 from spinledger.workspace import materialize
 
@@ -40,9 +40,9 @@ def summarize_loads(history: DataFrame) -> DataFrame:
     once, so a load that ran twice doesn't change them."""
     length = positive_duration()
     return (
-        listed_tracks(history)
+        by_track(listed_tracks(history), "load_date", "market")
         .groupBy("load_date", "market", *TRACK)
-        .agg(F.count("*").alias("copies"))
+        .agg(F.sum("copies").alias("copies"))
         .groupBy("load_date", "market")
         .agg(
             F.sum("copies").alias("row_count"),

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spinledger.operators import gathering
-from spinledger.plans.dashboard import charts, durations
+from spinledger.plans.dashboard import charts, durations, overview
 from spinledger.plans.history import exports, star_schema, terms, upkeep
 from spinledger.plans.ingestion import documents, fetching, paging
 from spinledger.plans.loading import refresh
@@ -219,3 +219,9 @@ def test_a_few_requests_move_only_their_own_recorded_answers(logs, monkeypatch):
     api, asked = RecordedApi(listing_log=logs[0], track_log=logs[1]), logs[1].where("market = 'DK'")
     assert bag(api.get_tracks(fetching.track_requests(asked, api)).select(*asked.columns)) == bag(asked)
     assert moved == [2]
+
+
+def test_the_load_summary_takes_more_tasks_for_more_rows(history):
+    summary = overview.summarize_loads(history)
+    assert track_tasks(summary) == [6]
+    assert [row[2:5] for row in summary.collect()] == [(10, 5, 1)] * 6
