@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spinledger.functions.dates import full_date, mondays, week_of, weeks_between
 from spinledger.operators.quantiles import exact_percentiles, value_counts
-from spinledger.plans.history.terms import ENTRY, TRACK, listed_tracks
+from spinledger.plans.history.terms import ENTRY, TRACK, by_track, listed_tracks
 from spinledger.sources.tables import read_history
 from spinledger.workspace import materialize
 
@@ -42,7 +42,8 @@ def release_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
 def listing_lags(history: DataFrame) -> DataFrame:
     """Per market, how many releases were first loaded before, within a week of, or later than their
     release, and the exact median of the days in between."""
-    releases = listed_tracks(history).groupBy(*ENTRY).agg(F.min("load_date").alias("first_load"))
+    listed = by_track(listed_tracks(history), "market", "release_date", "load_date")
+    releases = listed.groupBy(*ENTRY).agg(F.min("load_date").alias("first_load"))
     lags = _with_release_day(releases).withColumn("lag", F.datediff("first_load", "released_on"))
     counts, lag = value_counts(lags, ["market"], "lag"), F.col("value")
     spans = {

@@ -10,8 +10,8 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spinledger.operators import gathering
-from spinledger.plans.dashboard import charts, durations, overview
+from spinledger.operators import gathering, quantiles
+from spinledger.plans.dashboard import charts, durations, overview, trends
 from spinledger.plans.history import exports, star_schema, terms, upkeep
 from spinledger.plans.ingestion import documents, fetching, paging
 from spinledger.plans.loading import refresh
@@ -225,3 +225,9 @@ def test_the_load_summary_takes_more_tasks_for_more_rows(history):
     summary = overview.summarize_loads(history)
     assert track_tasks(summary) == [6]
     assert [row[2:5] for row in summary.collect()] == [(10, 5, 1)] * 6
+
+
+def test_lags_take_more_tasks_for_more_rows(history, stored_by):
+    stored = stored_by(quantiles)
+    assert [row[1:] for row in trends.listing_lags(history).collect()] == [(5, 0, 5, 0, 0.0)] * 3
+    assert track_tasks(stored[0]) == [6]
