@@ -68,7 +68,7 @@ def new_tracks_by_week(history: DataFrame) -> DataFrame:
     """Per market and week, the tracks that it never had before, with the change, a four-week average and
     the running total. Weeks without a load count as weeks without new tracks."""
     arrivals = materialize(
-        listed_tracks(history)
+        by_track(listed_tracks(history), "market", "load_date")
         .groupBy("market", *TRACK)
         .agg(F.min("load_date").alias("first_load"), F.max("load_date").alias("last_load"))
         .groupBy("market", week_of("first_load").alias("week_start"))

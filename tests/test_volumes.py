@@ -231,3 +231,9 @@ def test_lags_take_more_tasks_for_more_rows(history, stored_by):
     stored = stored_by(quantiles)
     assert [row[1:] for row in trends.listing_lags(history).collect()] == [(5, 0, 5, 0, 0.0)] * 3
     assert track_tasks(stored[0]) == [6]
+
+
+def test_the_weekly_trend_takes_more_tasks_for_more_rows(history, stored_by):
+    stored = stored_by(trends)
+    assert bag(trends.new_tracks_by_week(history).select("new_tracks", "total_so_far")) == bag([(5, 5), (0, 5)] * 3)
+    assert track_tasks(stored[0]) == [6]
