@@ -10,7 +10,7 @@ from spinledger.functions.json_text import collect_array_text, to_text, with_mem
 from spinledger.operators.gathering import ROWS_PER_TASK
 from spinledger.operators.joins import join_on
 from spinledger.operators.ordered import with_position
-from spinledger.plans.history.terms import SNAPSHOT, TRACK, listed_tracks, load_calendar, total_duration
+from spinledger.plans.history.terms import SNAPSHOT, TRACK, by_track, listed_tracks, load_calendar, total_duration
 from spinledger.session import writing_compactly
 from spinledger.sources.landing import write_document_lines
 from spinledger.sources.tables import output_folder, read_history, read_table
@@ -27,7 +27,7 @@ def change_feed(history: DataFrame) -> DataFrame:
     calendar = load_calendar(history)
     # A track's set holds one number per load at most.
     presence = (
-        listed_tracks(history)
+        by_track(listed_tracks(history), "market", "load_date")
         .join(calendar, "load_date")
         .groupBy("market", *TRACK)
         .agg(F.collect_set("load_no").alias("held"))

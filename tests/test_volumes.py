@@ -237,3 +237,9 @@ def test_the_weekly_trend_takes_more_tasks_for_more_rows(history, stored_by):
     stored = stored_by(trends)
     assert bag(trends.new_tracks_by_week(history).select("new_tracks", "total_so_far")) == bag([(5, 5), (0, 5)] * 3)
     assert track_tasks(stored[0]) == [6]
+
+
+def test_the_change_feed_takes_more_tasks_for_more_rows(history):
+    feed = exports.change_feed(history.where("track_name <> 'T0' OR load_date = '2024-01-01'"))
+    assert track_tasks(feed) == [6]
+    assert [(row.track_name, row.change_type) for row in feed.collect()] == [("T0", "removed")] * 3
