stale_market_loads: compare only snapshots that may be equal

Symptom: Every history row was held in a hash table, shuffled twice and sorted, so tasks fill up and spill as the history grows.
Evidence: On 6.8 million rows the three large stages held 134, 84 and 101 MB in a task and shuffled 738 MB, to find 110 stale loads. Nothing spills at that size, so spill itself was not measured.
Fix: A first pass keeps a few min-hashes per market and load. Only snapshots that agree with a neighbour go on to the exact comparison, which still decides.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 730 -> 223 s, shuffle 8.94 -> 1.07 GB, spill 1.01 -> 0.00 GB, read 0.42 -> 0.85 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 772 -> 369 MB; at 6 GB of input CPU 4191 -> 774 s, shuffle 54.09 -> 6.15 GB, spill 6.83 -> 0.00 GB, read 2.54 -> 5.07 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 1040 -> 336 MB; with hot keys, at 1 GB of input CPU 778 -> 112 s, shuffle 8.87 -> 0.00 GB, spill 1.16 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 29 -> 6 s, peak JVM execution memory of a task 772 -> 34 MB.

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.dates import full_date, mondays, release_period, week_of
-from spinledger.plans.history.terms import ENTRY
+from spinledger.operators.joins import join_on
+from spinledger.plans.history.terms import ENTRY, SNAPSHOT
 from spinledger.plans.loading.facts import read_archive_facts
 from spinledger.schemas import HISTORY_COLUMNS
 from spinledger.sources.tables import read_history, read_table
 from spinledger.workspace import materialize
 
+# Two snapshots that share nine in ten of their entries agree in this many min-hashes about once in thirty times.
+MIN_HASHES = 32
+
 
 def profile_loads(history: DataFrame, markets: DataFrame) -> DataFrame:
     """Per load, the rows with missing or implausible values, and the surplus over its distinct rows."""
@@ -54,17 +58,39 @@ def history_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_loads(read_history(spark, data_dir), read_table(spark, data_dir, "markets"))
 
 
+def snapshots_to_compare(history: DataFrame) -> DataFrame:
+    """The snapshots that `may_repeat` their market's previous one, and those previous ones.
+
+    Equal sets have equal min-hashes, whatever their order and repeats, so no stale snapshot is missed. A task holds
+    a few numbers per snapshot and no entries. Undated rows can't be placed among the loads, and are never ruled out.
+    """
+    by_date = Window.partitionBy("market").orderBy("load_date")
+    least = (F.min(F.xxhash64("digest", F.lit(seed))) for seed in range(MIN_HASHES))
+    return (
+        history.select(*SNAPSHOT, F.xxhash64(*ENTRY).alias("digest"))
+        .groupBy(*SNAPSHOT)
+        .agg(F.array(*least).alias("min_hashes"))
+        .withColumn("may_repeat", F.col("min_hashes").eqNullSafe(F.lag("min_hashes").over(by_date)))
+        .withColumn("may_be_repeated", F.lead("may_repeat").over(by_date))
+        .where(F.col("may_repeat") | F.col("may_be_repeated") | F.col("load_date").isNull())
+        .select(*SNAPSHOT, "may_repeat")
+    )
+
+
 def find_stale_loads(history: DataFrame) -> DataFrame:
     """The loads in which a market has exactly the entries of its previous load, which is what a failed
     fetch causes by leaving the old file in place.
 
     Two sets are equal if they have the same size and each entry of the later was last seen in the
-    earlier. So the sets are compared exactly, yet never gathered or hashed.
+    earlier. So the sets are compared exactly, yet never gathered. Hashes only rule out the snapshots
+    that surely differ, whose rows are then neither shuffled nor sorted.
     """
+    listed = history.where(F.col("market").isNotNull())
+    # Stored first, so that the planner knows how few they are and needn't shuffle the history to join them.
+    compared = materialize(snapshots_to_compare(listed))
     last_seen = F.lag("load_date").over(Window.partitionBy(*ENTRY).orderBy("load_date"))
     snapshots = (
-        history.where(F.col("market").isNotNull())
-        .select(*ENTRY, "load_date")
+        join_on(listed.select(*ENTRY, "load_date"), compared, SNAPSHOT, "left_semi")
         .distinct()
         .withColumn("last_seen", last_seen)
         .groupBy("market", "load_date")
@@ -76,12 +102,14 @@ def find_stale_loads(history: DataFrame) -> DataFrame:
     )
     by_date, size = Window.partitionBy("market").orderBy("load_date"), F.col("distinct_rows")
     stale = (
-        (F.col("seen_before") == size)
+        F.col("may_repeat")
+        & (F.col("seen_before") == size)
         & (F.col("all_seen_since") == F.lag("load_date").over(by_date))
         & (size == F.lag(size).over(by_date))
     )
     return (
-        snapshots.withColumn("fresh_on", F.when(stale, None).otherwise(F.col("load_date")))
+        join_on(snapshots, compared, SNAPSHOT)
+        .withColumn("fresh_on", F.when(stale, None).otherwise(F.col("load_date")))
         .withColumn("fresh_load_date", F.max("fresh_on").over(by_date))
         .where(F.col("fresh_on").isNull())
         .withColumn("days_stale", F.datediff("load_date", "fresh_load_date"))
