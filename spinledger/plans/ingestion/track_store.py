@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Container, Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spinledger.functions.arrays import quotient
@@ -19,9 +19,9 @@ from spinledger.plans.ingestion import responses
 from spinledger.plans.ingestion.fetching import recorded_api
 from spinledger.plans.ingestion.responses import ENTRY_KEY
 from spinledger.sources.batch_tables import BATCH, BatchLog
-from spinledger.sources.tables import no_rows, output_folder, read_table, write_table
+from spinledger.sources.tables import output_folder, read_table, write_table
 from spinledger.sources.web_api import OK, Answer, Lanes, WebApi
-from spinledger.workspace import create_folder, discard, exists, materialize, remove_own, supersede
+from spinledger.workspace import create_folder, discard, exists, materialize, materialize_with, remove_own, supersede
 
 ship_with_tasks(__name__)
 
@@ -37,18 +37,30 @@ _OUTCOMES = f"{_ENTRY}, source STRING, attempts INT, answer_run_id BIGINT, track
 
 @dataclass
 class _UnlessFresh:
-    """Goes through an album's entries in order, and asks for those that its last answer doesn't serve."""
+    """Goes through an album's entries in order, and asks for those that its last answer doesn't serve.
+
+    After the entry that `is_last_in_turn` it sees only each run's first. If one of those fails, the next in turn may
+    be missing, so the album waits for the next round.
+    """
 
     lifetime: int
     last: Mapping[str, Any] | None = None
+    thinned_albums: set[str] = field(default_factory=set)
+    waiting_albums: set[str] = field(default_factory=set)
 
     def __call__(self, row: Mapping[str, Any], get: Callable[[str], Answer]) -> None:
+        if row["album_id"] in self.waiting_albums:
+            return
+        if row["is_last_in_turn"]:
+            self.thinned_albums.add(row["album_id"])
         if self.last and self.last["album_id"] == row["album_id"]:
             if self.last["run_id"] == row["run_id"] or row["started"] - self.last["started"] < self.lifetime:
                 return
         page = get(row["url"]).page()
         if page and page["items"]:
             self.last = row
+        elif row["album_id"] in self.thinned_albums:
+            self.waiting_albums.add(row["album_id"])
 
 
 @dataclass(frozen=True)
@@ -72,9 +84,10 @@ class TrackStore:
     def serve(self, entries: DataFrame, api: WebApi, delivery_no: int) -> None:
         """Get the tracks for listing entries that have their run's `started_at`, as if one by one in that order.
 
-        In each round an album's next `entries_per_round` go to one worker, and a join serves all others that the
-        new answers can, so an album may be in any number of listings. Deliveries are numbered upwards. One that was
-        stopped is repeated from its journal, and one that was finished is passed over.
+        In each round one worker gets an album's first entry in each run and the next `entries_per_round` of its
+        others, and a join serves all that the new answers can, so an album may be in any number of listings.
+        Deliveries are numbered upwards. One that was stopped is repeated from its journal, and one that was finished
+        is passed over.
         """
         spark, journal = entries.sparkSession, f"{self.folder}/journals/{delivery_no}"
         if delivery_no in self.outcomes.batch_ids(spark):
@@ -82,18 +95,19 @@ class TrackStore:
         journal = journal if exists(spark, journal) else create_folder(spark, journal)
         api = replace(api, client=replace(api.client, journal=journal))
 
-        queue = materialize(entries.select(*ENTRY_KEY, "album_id", F.unix_micros("started_at").alias("started")))
-        oldest = queue.agg(F.min("started")).first()[0] or 0
-        stored = self.answers.read_before(spark, delivery_no).where(F.col("started") >= oldest - self._lifetime)
-        rounds, pending = [no_rows(spark, _ANSWERS)], materialize(self._with_answers(queue, stored, "left_anti"))
+        timed = entries.select(*ENTRY_KEY, "album_id", F.unix_micros("started_at").alias("started"))
+        queue, queued = materialize_with(timed, oldest=F.min("started"))
+        is_recent = F.col("started") >= (queued["oldest"] or 0) - self._lifetime
+        stored = self.answers.read_before(spark, delivery_no).where(is_recent).drop(BATCH)
+        rounds = [materialize(self._ask(self._with_answers(queue, stored, "left_anti"), api))]
+        pending = materialize(self._left_over(queue, rounds[0], rounds[0].unionByName(stored)))
         while not pending.isEmpty():
             rounds.append(materialize(self._ask(pending, api)))
-            unasked = pending.join(rounds[-1], ENTRY_KEY, "left_anti")
-            pending = supersede(pending, self._with_answers(unasked, rounds[-1], "left_anti"))
+            pending = supersede(pending, self._left_over(pending, rounds[-1], rounds[-1]))
 
         asked = reduce(DataFrame.unionByName, rounds)
         self.answers.write(asked.where(_is_usable()), delivery_no)
-        served = self._served(queue.join(asked, ENTRY_KEY, "left_anti"), asked.unionByName(stored.drop(BATCH)))
+        served = self._served(queue.join(asked, ENTRY_KEY, "left_anti"), asked.unionByName(stored))
         source = F.when(_is_usable(), "api").otherwise("failed")
         fetched = asked.withColumns({"source": source, "answer_run_id": F.when(_is_usable(), F.col("run_id"))})
         self.outcomes.write(fetched.select(*served.columns).unionByName(served), delivery_no)
@@ -123,9 +137,18 @@ class TrackStore:
         return quotient(instant - F.pmod(instant, F.lit(self._lifetime + 1)), self._lifetime + 1)
 
     def _ask(self, pending: DataFrame, api: WebApi) -> DataFrame:
-        """The final answers to the requests that the first entries of each album need."""
-        requests = top_per_key(pending, ["album_id"], _ORDER, self.entries_per_round).select(
-            *pending.columns, responses.tracks_url(api).alias("url"), F.lit(0).alias("pause_seconds")
+        """The final answers to the requests that the first entries of each album need.
+
+        An answer serves the rest of its run, so a run's first entry is exempt from the limit. That way one round
+        reaches all runs of a much listed album.
+        """
+        in_run = Window.partitionBy("album_id", "started", "run_id").orderBy("market", "album_pos")
+        marked = pending.withColumn("opens", F.when(F.row_number().over(in_run) == 1, F.struct("started", "run_id")))
+        requests = top_per_key(marked, ["album_id", "opens"], _ORDER, self.entries_per_round).select(
+            *pending.columns,
+            (F.col("place") == self.entries_per_round).alias("is_last_in_turn"),
+            responses.tracks_url(api).alias("url"),
+            F.lit(0).alias("pause_seconds"),
         )
         lanes = Lanes(["album_id"], _ORDER, F.count_distinct("album_id", self._period(F.col("started"))))
         attempts = api.get_tracks(requests, errand=_UnlessFresh(self._lifetime), lanes=lanes)
@@ -136,6 +159,10 @@ class TrackStore:
             "body",
         )
 
+    def _left_over(self, entries: DataFrame, asked: DataFrame, answers: DataFrame) -> DataFrame:
+        """The entries that weren't `asked` for, and that none of the `answers` serves."""
+        return self._with_answers(entries.join(asked, ENTRY_KEY, "left_anti"), answers, "left_anti")
+
     def _with_answers(self, entries: DataFrame, answers: DataFrame, how: str) -> DataFrame:
         """Join each entry to any earlier `answer` that is fresh for it.
 

@@ -11,6 +11,7 @@ import pytest
 from pyspark import TaskContext
 
 from spinledger.operators.shipping import ship_with_tasks
+from spinledger.plans.ingestion import track_store
 from spinledger.plans.ingestion.fetching import send_track_requests
 from spinledger.plans.ingestion.paging import describe_track_lists
 from spinledger.plans.ingestion.track_store import TrackStore
@@ -18,6 +19,7 @@ from spinledger.plans.loading.refresh import refresh_from_api
 from spinledger.sources.history import HistoryTable
 from spinledger.sources.markets import market_table
 from spinledger.sources.web_api import Answer, Client, Request, WebApi
+from spinledger.workspace import materialize
 from tests.comparison import bag
 from tests.test_ingestion import events, listing, run_ingestion, scripted_api, tracks
 
@@ -124,6 +126,59 @@ def test_only_albums_without_a_fresh_answer_are_requested(spark, tmp_path, entri
     assert bag(used) == [("a", script["a"][1].body)] * 7 + [("z", script["z"][0].body)]
 
 
+def listed_in_three_runs(spark):
+    """One album, five times in each of three runs that lie a day apart."""
+    rows = [(run, "DK", at, "a", START + timedelta(days=run)) for run in range(3) for at in range(5)]
+    return spark.createDataFrame(rows, ENTRIES)
+
+
+def test_one_round_reaches_all_runs_of_a_much_listed_album(spark, tmp_path, monkeypatch):
+    sizes = []
+
+    def spy(rows):
+        table = materialize(rows)
+        sizes.append(table.count())
+        return table
+
+    monkeypatch.setattr(track_store, "materialize", spy)
+    store = TrackStore(str(tmp_path / "store"), fresh_hours=10, entries_per_round=2)
+    store.serve(listed_in_three_runs(spark), scripted_api({"a": [tracks("One")]}, tmp_path / "diary"), 0)
+    assert sizes == [3, 0]
+    assert bag(store.outcomes.read(spark).groupBy("source").count()) == [("api", 3), ("store", 12)]
+
+
+def test_a_failure_beyond_the_limit_sends_no_request_out_of_turn(spark, tmp_path):
+    def transport(request: Request) -> Answer:
+        entry = request.row["run_id"], request.row["album_pos"]
+        with (tmp_path / "diary").open("a") as lines:
+            lines.write(json.dumps(entry) + "\n")
+        return Answer(500) if entry < (1, 1) else tracks("One")
+
+    store = TrackStore(str(tmp_path / "store"), fresh_hours=30, entries_per_round=4)
+    store.serve(listed_in_three_runs(spark), WebApi(Client(transport)), 0)
+    assert events(tmp_path / "diary") == [*([0, at] for at in range(5)), [1, 0], [1, 1]]
+    sources = store.outcomes.read(spark).groupBy("source", "answer_run_id").count()
+    assert bag(sources) == bag([("failed", None, 6), ("api", 1, 1), ("store", 1, 8)])
+
+
+def test_the_store_bears_empty_served_repeated_and_undated_deliveries(spark, tmp_path):
+    api = scripted_api({"a": [tracks("One")], "e": [Answer(500)], "u": [tracks("Two")]}, tmp_path / "diary")
+    store = TrackStore(str(tmp_path / "store"))
+    deliveries = [
+        [],
+        [(1, "DK", 0, "a", START), (1, "DK", 1, "a", START), (1, "DK", 2, "e", START)] * 2,
+        [(2, None, 0, "a", START)],
+        [(3, "DK", at, "u", None) for at in (0, 1)],
+    ]
+    for number, rows in enumerate(deliveries):
+        store.serve(spark.createDataFrame(rows, ENTRIES), api, number)
+    assert bag(store.outcomes.read(spark).select("run_id", "market", "album_pos", "source")) == bag(
+        [(1, "DK", 0, "api"), (1, "DK", 1, "store"), (1, "DK", 2, "failed"), (1, "DK", 2, "failed")]
+        + [(2, None, 0, "store"), (3, "DK", 0, "api"), (3, "DK", 1, "api")]
+    )
+    assert requests_in(tmp_path / "diary") == list("aeuu")
+
+
 def test_the_weekly_run_lands_tracks_from_the_store(spark, tmp_path):
     api = scripted_api({"DK?50": [listing("a", "b")], "a": [tracks("One")], "b": [Answer(500)]}, tmp_path / "diary")
     history, store = HistoryTable(str(tmp_path / "history")), TrackStore(str(tmp_path / "store"))
