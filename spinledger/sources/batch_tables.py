@@ -123,6 +123,14 @@ class KeyedTable:
         """The folders that no batch from `before` on reads. A process removes only those that it wrote itself."""
         return [folder for bucket in range(self.buckets) for folder in self._folders(spark, bucket, before)[0]]
 
+    def touched_buckets(self) -> Column:
+        """An aggregate of the buckets that rows fall in, to be taken in a pass that is made over them anyway."""
+        return F.collect_set(self._bucket())
+
+    def touching(self, buckets: Sequence[int] | None) -> KeyedTable:
+        """This table for one batch whose rows all lie in `buckets`. Only with None are the rows read to find them."""
+        return self if buckets is None else _TouchedTable(**vars(self) | {"touched": buckets})
+
     def _bucket(self) -> Column:
         kind = StructType.fromDDL(self.schema)[self.keys[0]].dataType
         return F.pmod(F.xxhash64(F.col(self.keys[0]).cast(kind)), F.lit(self.buckets)).cast("int")
@@ -154,3 +162,11 @@ class KeyedTable:
     def _newest(self, versions: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self.keys).orderBy(F.desc(BATCH)))
         return versions.withColumn("_age", age).where(F.col("_age") == 1).select(*self.columns)
+
+
+@dataclass(frozen=True)
+class _TouchedTable(KeyedTable):
+    touched: Sequence[int] = ()
+
+    def _touched(self, rows: DataFrame) -> list[int]:
+        return list(self.touched)

@@ -13,7 +13,7 @@ from spinledger.schemas import LANDED_TRACKS, LISTING_LOG, TRACK_LOG
 from spinledger.session import writing_compactly
 from spinledger.sources.batch_tables import KeyedTable
 from spinledger.streaming.runner import apply_changes, arrivals
-from spinledger.workspace import discard, materialize
+from spinledger.workspace import discard, materialize, materialize_with
 
 BUCKETS = 16
 
@@ -50,12 +50,14 @@ def update_track_facts(spark: SparkSession, listing_dir: str, track_dir: str, st
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with writing_compactly(batch.sparkSession):
-            arrived = materialize(batch)
-            news = arrived.unionByName(albums.read_before(batch_id, arrived.select(*ALBUM_KEY)))
+            # A run has the same bucket in both tables, so the buckets are noted once, as the batch is stored.
+            arrived, seen = materialize_with(batch, buckets=albums.touched_buckets())
+            its_albums, its_tracks = albums.touching(seen["buckets"]), table.touching(seen["buckets"])
+            news = arrived.unionByName(its_albums.read_before(batch_id, arrived.select(*ALBUM_KEY)))
             # Markets get the same tracks for an album, and side by side those take little room in shuffles and files.
             touched = materialize(_merged(news.repartition(tasks_for(arrived, ANSWERS_PER_TASK), "run_id", "album_id")))
-            albums.upsert(touched, batch_id, is_stored=True)
-            table.upsert(_track_rows(touched), batch_id, is_stored=True)
+            its_albums.upsert(touched, batch_id, is_stored=True)
+            its_tracks.upsert(_track_rows(touched), batch_id, is_stored=True)
         discard(arrived, touched)
 
     apply_changes(entries.unionByName(answers, allowMissingColumns=True), apply, state_dir)
